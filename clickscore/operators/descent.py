@@ -1,0 +1,122 @@
+"""Linear classifiers by gradient descent: logistic (LRsgd) and hinge loss (SVM).
+
+``pyspark.ml`` has no estimator with this update rule, and its solvers reach other weights. Each
+step is one aggregation that returns a number per feature. Several fits, such as the folds of a
+validation and the final model, advance together and share every pass over the examples.
+"""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from clickscore.functions.hashing import seeded_hash, to_uniform
+from clickscore.functions.vectors import dot, label_sign, sigmoid
+from clickscore.models import LinearModel
+from clickscore.operators.folds import FOLD
+from clickscore.schema import LABEL
+from clickscore.settings import Settings
+from clickscore.sources.scratch import cached
+
+DESCENT_MODELS = ("LRsgd", "SVM")
+
+
+@dataclass
+class Descent:
+    """The state of one fit, which starts from zero weights."""
+
+    settings: Settings
+    features: tuple[str, ...]
+    held_out: int | None = None
+
+    def __post_init__(self) -> None:
+        self.weights = np.zeros(len(self.features))
+        self.steps = 0
+        self.converged = False
+
+    @property
+    def finished(self) -> bool:
+        return self.converged or self.steps >= self.settings["iterations"]
+
+    @property
+    def model(self) -> LinearModel:
+        weights = tuple(self.weights.tolist())
+        return LinearModel(self.settings.model_type, self.features, weights, self.settings)
+
+    def advance(self, gradient: np.ndarray | None) -> None:
+        """Take a step along the batch's mean gradient; an empty batch changes nothing."""
+        self.steps += 1
+        if gradient is None:
+            return
+        rate = self.settings["step"] / math.sqrt(self.steps)
+        penalty = rate * self.settings["regParam"]
+        decay = 1 - penalty if self.settings["regType"] == "l2" else 1
+        weights = decay * self.weights - rate * gradient
+        if self.settings["regType"] == "l1":
+            weights = np.sign(weights) * np.maximum(np.abs(weights) - penalty, 0)
+        tolerance = self.settings["convergenceTol"] * max(np.linalg.norm(weights), 1)
+        self.converged = self.steps > 1 and np.linalg.norm(weights - self.weights) < tolerance
+        self.weights = weights
+
+    def slope(self, weights: Sequence[Column], step: Column) -> Column:
+        """The loss's derivative by the margin, or null for a row outside this step's batch."""
+        margin, label = dot(self.features, weights), F.col(LABEL)
+        if self.settings.model_type == "SVM":
+            sign = label_sign(label)
+            slope = F.when(sign * margin < 1, -sign).otherwise(0.0)
+        else:
+            slope = sigmoid(margin) - label
+        if self.settings["miniBatchFraction"] < 1:
+            draw = seeded_hash("batch", self.settings["seed"], step, *self.features, LABEL)
+            slope = F.when(to_uniform(draw) < self.settings["miniBatchFraction"], slope)
+        return slope if self.held_out is None else F.when(F.col(FOLD) != self.held_out, slope)
+
+
+def descend(examples: DataFrame, fits: Sequence[Descent]) -> None:
+    """Advance the fits until each has converged or used up its iterations."""
+    with cached(examples):
+        while running := [fit for fit in fits if not fit.finished]:
+            gradients = _GradientPass(examples, running)
+            while not any(fit.finished for fit in running):
+                for fit, gradient in zip(running, gradients.run(), strict=True):
+                    fit.advance(gradient)
+
+
+class _GradientPass:
+    """The aggregation that gives the mean gradient of several fits at their current weights."""
+
+    def __init__(self, examples: DataFrame, fits: Sequence[Descent]):
+        self._examples = examples
+        self._fits = fits
+        state, place = F.col("state"), 1
+        slopes, sums = {}, []
+        for number, fit in enumerate(fits):
+            weights = [state[place + offset] for offset in range(len(fit.features))]
+            place += len(weights)
+            slopes[f"slope_{number}"] = fit.slope(weights, step=state[0])
+            slope = F.col(f"slope_{number}")
+            sums.append(F.array(F.count(slope), *(F.sum(slope * F.col(f)) for f in fit.features)))
+        self._slopes = slopes
+        self._sums = F.array(*sums)
+
+    def run(self) -> list[np.ndarray | None]:
+        # Number literals would be compiled into the query's code, anew for every step. An array
+        # behind a generator is passed by reference, so all steps run the same compiled code.
+        state = [self._fits[0].steps, *np.concatenate([fit.weights for fit in self._fits])]
+        numbers = ", ".join(f"double('{float(number)!r}')" for number in state)
+        rows = self._examples.selectExpr("*", f"explode(array(array({numbers}))) AS state")
+        [(sums,)] = rows.withColumns(self._slopes).agg(self._sums).collect()
+        return [np.array(gradient) / size if size else None for size, *gradient in sums]
+
+
+def largest_magnitudes(examples: DataFrame, features: Sequence[str]) -> dict[str, float]:
+    """Each feature's largest absolute value, or 1 where that is 0."""
+    largest = examples.agg(*(F.max(F.abs(F.col(name).cast("double"))) for name in features))
+    return {name: value or 1.0 for name, value in zip(features, largest.first(), strict=True)}
+
+
+def scale_features(examples: DataFrame, divisors: dict[str, float]) -> DataFrame:
+    return examples.withColumns({name: F.col(name) / value for name, value in divisors.items()})

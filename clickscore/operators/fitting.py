@@ -1,0 +1,121 @@
+"""Fitting and validating any of the classifiers on one prepared table of examples."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clickscore.concurrency import map_concurrently
+from clickscore.models import Classifier, Clusters
+from clickscore.operators.descent import DESCENT_MODELS, Descent, descend
+from clickscore.operators.features import with_cluster
+from clickscore.operators.folds import FOLD, FOLDS, SEED, split_fold, with_fold
+from clickscore.operators.forest import fit_forest
+from clickscore.operators.mllib_fits import fit_boosting, fit_logistic
+from clickscore.operators.prediction import with_result
+from clickscore.schema import LABEL, feature_names
+from clickscore.settings import Settings
+from clickscore.sources.scratch import materialise
+
+_TRAINERS = {"RF": fit_forest, "GBDT": fit_boosting, "LRlbfgs": fit_logistic}
+
+
+@dataclass(frozen=True)
+class Fit:
+    """One model to fit: on all examples, or without the fold that is ``held_out``."""
+
+    settings: Settings
+    held_out: int | None = None
+    clustering: bool = True
+
+    @property
+    def features(self) -> tuple[str, ...]:
+        return feature_names(self.clustering)
+
+
+@dataclass(frozen=True)
+class Validation:
+    """How a model did on the fold that it has not seen."""
+
+    fit: Fit
+    model: Classifier
+    valid_rows: int
+    correct_rows: int
+
+    @property
+    def accuracy(self) -> float:
+        return self.correct_rows / self.valid_rows
+
+
+@dataclass(frozen=True)
+class TrainingSet:
+    """Examples and their folds in a shared table, so that no fit repeats the deduplication."""
+
+    rows: DataFrame
+    fold_sizes: tuple[int, ...]
+    positives: int
+
+    @classmethod
+    def of(cls, examples: DataFrame, folds: int = FOLDS, seed: int = SEED) -> "TrainingSet":
+        rows = materialise(with_fold(examples, folds, seed), "examples")
+        sizes = F.array(*(F.count_if(F.col(FOLD) == fold) for fold in range(folds)))
+        fold_sizes, positives = rows.agg(sizes, F.sum(LABEL)).first()
+        if not any(fold_sizes):
+            raise ValueError("there are no valid examples to train on")
+        return cls(rows, tuple(fold_sizes), positives)
+
+    @property
+    def size(self) -> int:
+        return sum(self.fold_sizes)
+
+    def clustered(self, clusters: Clusters | None) -> "TrainingSet":
+        return replace(self, rows=with_cluster(self.rows, clusters))
+
+    def fitted_rows(self, fit: Fit) -> DataFrame:
+        return self.rows if fit.held_out is None else split_fold(self.rows, fit.held_out)[0]
+
+    def fit(self, fits: Sequence[Fit]) -> list[Classifier]:
+        """The models in the order asked for. They are fitted side by side."""
+        for fit in fits:
+            self._check(fit)
+        descents = {
+            place: Descent(fit.settings, fit.features, fit.held_out)
+            for place, fit in enumerate(fits)
+            if fit.settings.model_type in DESCENT_MODELS
+        }
+        jobs = {p: partial(self._train, fit) for p, fit in enumerate(fits) if p not in descents}
+        if descents:
+            jobs = {"descents": partial(descend, self.rows, list(descents.values())), **jobs}
+        results = map_concurrently(self.rows.sparkSession, lambda job: job(), jobs.values())
+        models = dict(zip(jobs, results, strict=True)) | {p: d.model for p, d in descents.items()}
+        return [models[place] for place in range(len(fits))]
+
+    def _check(self, fit: Fit) -> None:
+        if any(no not in range(len(fit.features)) for no in fit.settings.categories):
+            raise ValueError(f"categorical features must be numbered within {fit.features}")
+        if fit.held_out is not None and self.fold_sizes[fit.held_out] in (0, self.size):
+            raise ValueError(
+                f"fold {fit.held_out} holds {self.fold_sizes[fit.held_out]} of {self.size} "
+                "examples, which leaves the validation set or the training set empty"
+            )
+
+    def _train(self, fit: Fit) -> Classifier:
+        trainer = _TRAINERS[fit.settings.model_type]
+        return trainer(self.fitted_rows(fit), fit.features, fit.settings)
+
+    def measure(self, fits: Sequence[Fit], models: Sequence[Classifier]) -> list[Validation]:
+        """Count each model's right answers on its own held-out fold, all in one pass."""
+        rows = self.rows.where(F.col(FOLD).isin(sorted({fit.held_out for fit in fits})))
+        names = [f"result_{place}" for place in range(len(fits))]
+        for name, fit, model in zip(names, fits, models, strict=True):
+            rows = with_result(rows, model, name, wanted=F.col(FOLD) == fit.held_out)
+        counts = rows.agg(*(F.count_if(F.col(name) == F.col(LABEL)) for name in names)).first()
+        return [
+            Validation(fit, model, self.fold_sizes[fit.held_out], correct)
+            for fit, model, correct in zip(fits, models, counts, strict=True)
+        ]
+
+    def validate(self, fits: Sequence[Fit]) -> list[Validation]:
+        return self.measure(fits, self.fit(fits))

@@ -1,0 +1,232 @@
+"""Random forests whose nodes stay in a table.
+
+At depth 30, noisy labels give about two nodes per example. MLlib's trainer gathers all of them
+in one process, which caps the data it can learn from. Here the growing follows PLANET (Panda et
+al., 2009): while a node holds more than ``TASK_WEIGHT`` rows, it is split from a histogram that
+Spark aggregates; a smaller node's rows are shuffled to one task, which finishes the subtree.
+
+Bootstrap weights and feature subsets are hashes, so a retried task grows the same nodes.
+"""
+
+import math
+from collections.abc import Sequence
+from dataclasses import replace
+from functools import reduce
+from itertools import accumulate, combinations
+
+import numpy as np
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from clickscore.functions.hashing import seeded_hash, to_uniform
+from clickscore.functions.vectors import total
+from clickscore.models import TreeEnsemble
+from clickscore.operators.skew import lookup
+from clickscore.operators.tree_splits import BIN_BITS, BIN_MASK, Splitter
+from clickscore.schema import LABEL
+from clickscore.settings import Settings
+from clickscore.sources.scratch import ScratchTable, materialise
+
+# The most rows, counted with their bootstrap weights, that one task is given at a time.
+TASK_WEIGHT = 2_000_000
+
+_QUANTILES = 1024
+_POISSON_STEPS = list(accumulate(math.exp(-1) / math.factorial(count) for count in range(12)))
+_NODE_KEY = ("tree_no", "node_no")
+_SPLITS = (
+    "tree_no int, node_no int, feature_no int, threshold double, left_categories bigint, "
+    "majority double, left_bins bigint, left_weight double, right_weight double"
+)
+
+
+def fit_forest(examples: DataFrame, features: Sequence[str], settings: Settings) -> TreeEnsemble:
+    """Bagged Gini trees, each split chosen among the square root of the number of features.
+
+    A single tree is grown from all rows and all features instead. Every node's ``leaf_value``
+    is its majority label, which lets ``cut_forest`` turn any node into a leaf.
+    """
+    size = examples.count()
+    if not size:
+        raise ValueError("there are no examples to grow a forest from")
+    edges = _bin_edges(examples, features, settings)
+    trees = settings["numTrees"]
+    tried = len(features) if trees == 1 else math.ceil(math.sqrt(len(features)))
+    splitter = Splitter(
+        edges=np.array([[*e, *[np.inf] * (settings["maxBins"] - len(e))] for e in edges]),
+        categorical=np.array([no in settings.categories for no in range(len(features))]),
+        subsets=np.array(list(combinations(range(len(features)), tried))),
+        max_depth=settings["maxDepth"],
+        seed=settings["seed"],
+    )
+    rows = _bootstrap(_binned(examples, features, edges, settings), settings)
+    if size <= TASK_WEIGHT:
+        grown = [_grow_subtrees(rows, splitter, size * trees)]
+    else:
+        grown = _grow_by_levels(rows, splitter)
+    nodes = _node_table(reduce(DataFrame.unionByName, grown), trees)
+    return TreeEnsemble(settings.model_type, tuple(features), nodes, trees, nodes.count(), settings)
+
+
+def cut_forest(forest: TreeEnsemble, trees: int, depth: int) -> TreeEnsemble:
+    """The forest that ``fit_forest`` grows with fewer trees, but at least two, and less depth."""
+    node_no, first_at_depth = F.col("node_no"), 2**depth - 1
+    kept = forest.nodes.where((F.col("tree_no") < trees) & (node_no <= 2 * first_at_depth))
+    leaf = {"feature_no": -1, "threshold": 0.0, "left_categories": 0, "left_no": -1, "right_no": -1}
+    nodes = kept.withColumns(
+        {name: F.when(node_no < first_at_depth, F.col(name)).otherwise(leaf[name]) for name in leaf}
+    )
+    overrides = {**forest.settings.overrides, "numTrees": trees, "maxDepth": depth}
+    settings = Settings(forest.model_type, overrides)
+    return replace(forest, nodes=nodes, num_trees=trees, num_nodes=nodes.count(), settings=settings)
+
+
+def _bin_edges(
+    examples: DataFrame, features: Sequence[str], settings: Settings
+) -> list[list[float]]:
+    """Per feature, the top value of every bin but the last."""
+    grid = np.linspace(0, 1, _QUANTILES + 1).tolist()
+    quantiles = examples.approxQuantile(list(features), grid, 0.5 / _QUANTILES)
+    edges = [_even_edges(values, settings["maxBins"]) for values in quantiles]
+    for no, arity in settings.categories.items():
+        if quantiles[no][0] < 0 or quantiles[no][-1] >= arity:
+            raise ValueError(f"{features[no]} has values outside its {arity} categories")
+        edges[no] = list(range(arity - 1))
+    return edges
+
+
+def _even_edges(quantiles: list[float], bins: int) -> list[float]:
+    """Fill the bins evenly, without letting a very common value use up more than one."""
+    values, counts = np.unique(quantiles, return_counts=True)
+    edges, filled, unplaced = [], 0, len(quantiles)
+    for place, (value, count) in enumerate(zip(values[:-1], counts[:-1], strict=True)):
+        filled += count
+        bins_left = bins - len(edges)
+        if bins_left > 1 and (filled * bins_left >= unplaced or len(values) - place <= bins_left):
+            edges.append(float(value))
+            filled, unplaced = 0, unplaced - filled
+    return edges or [float(values[0])]
+
+
+def _binned(
+    examples: DataFrame, features: Sequence[str], edges: list[list[float]], settings: Settings
+) -> DataFrame:
+    bin_columns = [f"bin_{no}" for no in range(len(features))]
+    # Bucketizer's bins exclude their top, whereas a value on a threshold goes left.
+    splits = [[-np.inf, *np.nextafter(tops, np.inf).tolist(), np.inf] for tops in edges]
+    bucketizer = Bucketizer(splitsArray=splits, inputCols=list(features), outputCols=bin_columns)
+    packed = total(
+        F.shiftleft(F.col(name).cast("bigint"), no * BIN_BITS) for no, name in enumerate(bin_columns)
+    )
+    return bucketizer.transform(examples).select(
+        packed.alias("bins"),
+        F.col(LABEL).cast("tinyint").alias("label"),
+        seeded_hash("bootstrap", settings["seed"], *features, LABEL).alias("identity"),
+    )
+
+
+def _bootstrap(binned: DataFrame, settings: Settings) -> DataFrame:
+    """Put each example in each tree's root as many times as a Poisson draw with mean 1 says."""
+    trees = F.explode(F.sequence(F.lit(0), F.lit(settings["numTrees"] - 1))).alias("tree_no")
+    draw = F.col("draw")
+    weight = total((draw >= step).cast("int") for step in _POISSON_STEPS)
+    rows = binned.select("*", trees).withColumn("draw", to_uniform(F.xxhash64("identity", "tree_no")))
+    if settings["numTrees"] == 1:
+        weight = F.lit(1)
+    else:
+        rows = rows.where(draw >= _POISSON_STEPS[0])
+    root = F.lit(0).alias("node_no")
+    return rows.select("tree_no", root, "bins", "label", weight.cast("tinyint").alias("weight"))
+
+
+def _grow_subtrees(rows: DataFrame, splitter: Splitter, weight: float) -> DataFrame:
+    """Finish the subtrees of nodes that each fit a task and together have the given weight."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(2 * cores, math.ceil(weight / TASK_WEIGHT))
+    by_node = rows.repartition(tasks, *_NODE_KEY).groupBy(*_NODE_KEY)
+    return materialise(by_node.applyInArrow(lambda r: splitter.grow_subtree(r), _SPLITS), "subtrees")
+
+
+def _grow_by_levels(rows: DataFrame, splitter: Splitter) -> list[DataFrame]:
+    """Split the large nodes a level at a time, handing each small child to ``_grow_subtrees``."""
+    grown, previous = [], None
+    while True:
+        level = materialise(_split_nodes(rows, splitter), "forest-level")
+        grown.append(level)
+        child = F.explode(F.array("left_weight", "right_weight")).alias("weight")
+        weight = F.col("weight")
+        nodes, large_children, small_weight = (
+            level.select(child, "feature_no")
+            .agg(
+                F.count("*") / 2,
+                F.count_if((F.col("feature_no") >= 0) & (weight > TASK_WEIGHT)),
+                F.sum(F.when((F.col("feature_no") >= 0) & (weight <= TASK_WEIGHT), weight)),
+            )
+            .first()
+        )
+        routed = _route(rows, level, int(nodes))
+        if small_weight:
+            grown.append(_grow_subtrees(routed.where("NOT large"), splitter, small_weight))
+        current = ScratchTable(routed.where("large"), "forest-rows") if large_children else None
+        if previous:
+            previous.discard()
+        if not current:
+            return grown
+        rows, previous = current.rows.drop("large"), current
+
+
+def _bin_of(feature_no: Column) -> Column:
+    return F.call_function("shiftright", F.col("bins"), feature_no * BIN_BITS).bitwiseAND(BIN_MASK)
+
+
+def _split_nodes(rows: DataFrame, splitter: Splitter) -> DataFrame:
+    """One split per node, from a histogram that is summed before it is shuffled."""
+    subsets = F.array(*(F.lit(subset.astype(np.int32)) for subset in splitter.subsets))
+    drawn = splitter.subset_no(*(F.col(name).cast("bigint") for name in _NODE_KEY))
+    tried = rows.select("*", F.posexplode(subsets[drawn]).alias("candidate", "feature_no"))
+    cells = tried.groupBy(
+        *_NODE_KEY, "label", "candidate", _bin_of(F.col("feature_no")).alias("bin")
+    ).agg(F.sum("weight").alias("weight"))
+    return cells.groupBy(*_NODE_KEY).applyInArrow(lambda c: splitter.split_node(c), _SPLITS)
+
+
+def _route(rows: DataFrame, level: DataFrame, nodes: int) -> DataFrame:
+    """Move each row to its child and tell whether that is ``large``; rows in leaves are done."""
+    splits = level.select(*_NODE_KEY, "feature_no", "left_bins", "left_weight", "right_weight")
+    goes_left = F.getbit("left_bins", _bin_of(F.col("feature_no")).cast("int")) == 1
+    child_weight = F.when(goes_left, F.col("left_weight")).otherwise(F.col("right_weight"))
+    return (
+        lookup(rows, splits, _NODE_KEY, nodes)
+        .where(F.col("feature_no") >= 0)
+        .select(
+            "tree_no",
+            (2 * F.col("node_no") + F.when(goes_left, 1).otherwise(2)).alias("node_no"),
+            "bins",
+            "label",
+            "weight",
+            (child_weight > TASK_WEIGHT).alias("large"),
+        )
+    )
+
+
+def _node_table(splits: DataFrame, trees: int) -> DataFrame:
+    """The splits as ``schema.TREE_NODES``."""
+    # A tree whose bootstrap sample drew no row at all is a single leaf that votes 0.
+    roots = splits.where("node_no = 0").select("tree_no")
+    numbers = splits.sparkSession.range(trees).select(F.col("id").cast("int").alias("tree_no"))
+    unsampled = numbers.join(roots, "tree_no", "left_anti")
+    if not unsampled.isEmpty():
+        leaf = {"node_no": 0, "feature_no": -1, "threshold": 0, "left_categories": 0, "majority": 0}
+        splits = splits.unionByName(unsampled, allowMissingColumns=True).fillna(leaf)
+    is_split, node_no = F.col("feature_no") >= 0, F.col("node_no")
+    return splits.select(
+        "tree_no",
+        F.lit(1.0).alias("tree_weight"),
+        "node_no",
+        "feature_no",
+        "threshold",
+        "left_categories",
+        F.when(is_split, 2 * node_no + 1).otherwise(-1).alias("left_no"),
+        F.when(is_split, 2 * node_no + 2).otherwise(-1).alias("right_no"),
+        F.col("majority").alias("leaf_value"),
+    )

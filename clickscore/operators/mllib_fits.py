@@ -1,0 +1,91 @@
+"""The classifiers that ``pyspark.ml`` fits: L-BFGS logistic regression and boosted trees.
+
+Both models have a fixed size, whatever the number of examples.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clickscore.functions.vectors import label_sign
+from clickscore.models import LinearModel, TreeEnsemble
+from clickscore.operators.features import labelled_vectors
+from clickscore.settings import Settings
+from clickscore.sources.scratch import fresh_folder
+
+_REGRESSION_LOSSES = {"leastSquaresError": "squared", "leastAbsoluteError": "absolute"}
+
+
+def fit_logistic(examples: DataFrame, features: Sequence[str], settings: Settings) -> LinearModel:
+    """Logistic regression without intercept. A penalty applies to the standardised weights."""
+    estimator = LogisticRegression(
+        family="binomial",
+        fitIntercept=False,
+        maxIter=settings["iterations"],
+        tol=settings["tolerance"],
+        regParam=settings["regParam"] if settings["regType"] else 0.0,
+        elasticNetParam=1.0 if settings["regType"] == "l1" else 0.0,
+    )
+    weights = estimator.fit(_vectors(examples, features, settings)).coefficients.toArray()
+    return LinearModel(settings.model_type, tuple(features), tuple(weights.tolist()), settings)
+
+
+def fit_boosting(examples: DataFrame, features: Sequence[str], settings: Settings) -> TreeEnsemble:
+    """Boosted regression trees on the labels -1 and +1; a positive sum predicts 1."""
+    spark = examples.sparkSession
+    folder = fresh_folder(spark, "boosting")
+    vectors = _vectors(examples, features, settings)
+    if settings["loss"] == "logLoss":
+        estimator = GBTClassifier()
+    else:
+        # The classifier knows only log loss, and recodes its labels in this same way.
+        estimator = GBTRegressor(lossType=_REGRESSION_LOSSES[settings["loss"]])
+        vectors = vectors.withColumn("label", label_sign(F.col("label")))
+    fitted = estimator.setParams(
+        maxIter=settings["numIterations"],
+        stepSize=settings["learningRate"],
+        maxDepth=settings["maxDepth"],
+        maxBins=settings["maxBins"],
+    ).fit(vectors)
+    fitted.write().save(folder)
+    nodes = _node_table(spark.read.parquet(f"{folder}/data"), settings["learningRate"])
+    return TreeEnsemble(
+        settings.model_type,
+        tuple(features),
+        nodes,
+        len(fitted.treeWeights),
+        fitted.totalNumNodes,
+        settings,
+    )
+
+
+def _vectors(examples: DataFrame, features: Sequence[str], settings: Settings) -> DataFrame:
+    nominal = [{"idx": no, "num_vals": arity} for no, arity in settings.categories.items()]
+    described = {"num_attrs": len(features), **({"attrs": {"nominal": nominal}} if nominal else {})}
+    vector = array_to_vector(F.col("features")).alias("features", metadata={"ml_attr": described})
+    return labelled_vectors(examples, features).select("label", vector)
+
+
+def _node_table(saved: DataFrame, learning_rate: float) -> DataFrame:
+    """The nodes of a saved MLlib ensemble as ``schema.TREE_NODES``."""
+    node, split = F.col("nodeData"), F.col("nodeData.split")
+    is_leaf = node["leftChild"] < 0
+    is_categorical = ~is_leaf & (split["numCategories"] > 0)
+    values = split["leftCategoriesOrThreshold"]
+    no_bits = F.lit(0).cast("bigint")
+    mask = F.aggregate(values, no_bits, lambda bits, value: bits + F.pow(2, value).cast("bigint"))
+    return saved.select(
+        F.col("treeID").alias("tree_no"),
+        F.when(F.col("treeID") == 0, 1.0).otherwise(float(learning_rate)).alias("tree_weight"),
+        node["id"].alias("node_no"),
+        F.when(is_leaf, -1).otherwise(split["featureIndex"]).alias("feature_no"),
+        F.when(is_leaf | is_categorical, 0.0).otherwise(F.get(values, 0)).alias("threshold"),
+        F.when(is_categorical, mask).otherwise(no_bits).alias("left_categories"),
+        node["leftChild"].alias("left_no"),
+        node["rightChild"].alias("right_no"),
+        F.when(is_leaf, node["prediction"]).otherwise(0.0).alias("leaf_value"),
+    )

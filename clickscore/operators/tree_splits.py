@@ -1,0 +1,117 @@
+"""The arithmetic of choosing Gini splits from histograms. It runs inside Spark's tasks.
+
+Rows arrive with ``bins``, all their features' bin numbers packed into one integer, a ``label``
+and a bootstrap ``weight``. Node n's children are 2n + 1 and 2n + 2, so any task can number its
+part of a tree on its own.
+"""
+
+import sys
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+# These functions travel with the tasks, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+BIN_BITS = 6
+BIN_MASK = 2**BIN_BITS - 1
+
+# The modulus and two multipliers of the Lehmer random number generator.
+_MODULUS = 2**31 - 1
+_MULTIPLIERS = (48271, 69621)
+
+Level = dict[str, np.ndarray]
+
+
+@dataclass(frozen=True)
+class Splitter:
+    """``edges`` holds the top of each feature's bins, ``subsets`` the sets a node may draw."""
+
+    edges: np.ndarray
+    categorical: np.ndarray
+    subsets: np.ndarray
+    max_depth: int
+    seed: int
+
+    def subset_no(self, tree_no, node_no):
+        """The feature subset that a node draws; works on bigint Columns and on arrays alike."""
+        mixed = node_no * _MULTIPLIERS[0] + tree_no * _MULTIPLIERS[1] + self.seed % _MODULUS
+        for increment in _MULTIPLIERS:
+            mixed = mixed % _MODULUS
+            mixed = mixed * mixed + increment
+        return mixed % _MODULUS % len(self.subsets)
+
+    def split_node(self, cells: pa.Table) -> pa.Table:
+        """Split one node, given its weight per label, candidate feature and bin."""
+        histogram = np.zeros((2, 1, self.subsets.shape[1], self.edges.shape[1]))
+        label, candidate, bin_no = (cells[n].to_numpy() for n in ("label", "candidate", "bin"))
+        histogram[label, 0, candidate, bin_no] = cells["weight"].to_numpy()
+        node_nos = np.array([cells["node_no"][0].as_py()])
+        return pa.table(self._split(cells["tree_no"][0].as_py(), node_nos, histogram))
+
+    def grow_subtree(self, rows: pa.Table) -> pa.Table:
+        """Grow everything from one node down, given all the rows in that node."""
+        tree_no, node_nos = rows["tree_no"][0].as_py(), np.array([rows["node_no"][0].as_py()])
+        bins, label, weight = (rows[name].to_numpy() for name in ("bins", "label", "weight"))
+        place, levels = np.zeros(len(rows), np.intp), []
+        while len(node_nos):
+            cells = len(node_nos) * self.edges.shape[1]
+            first_cell = label * np.intp(cells) + place * self.edges.shape[1]
+            by_candidate = [
+                np.bincount(first_cell + (bins >> shift.take(place) & BIN_MASK), weight, 2 * cells)
+                for shift in self.subsets[self.subset_no(tree_no, node_nos)].T * BIN_BITS
+            ]
+            histogram = np.stack([h.reshape(2, len(node_nos), -1) for h in by_candidate], axis=2)
+            level = self._split(tree_no, node_nos, histogram)
+            levels.append(pa.table(level))
+
+            is_split = level["feature_no"] >= 0
+            kept = np.flatnonzero(is_split.take(place))
+            bins, label, weight, place = (a.take(kept) for a in (bins, label, weight, place))
+            bin_no = bins >> level["feature_no"].take(place) * BIN_BITS & BIN_MASK
+            goes_left = level["left_bins"].take(place) >> bin_no & 1
+            place = 2 * is_split.cumsum().take(place) - 1 - goes_left
+            node_nos = (2 * node_nos[is_split, None] + [1, 2]).ravel()
+        return pa.concat_tables(levels)
+
+    def _split(self, tree_no: int, node_nos: np.ndarray, histogram: np.ndarray) -> Level:
+        """The best split of each node; the histogram's axes are label, node, candidate and bin."""
+        each = np.arange(len(node_nos))
+        candidates = self.subsets[self.subset_no(tree_no, node_nos)]
+        order = np.broadcast_to(np.arange(histogram.shape[3]), histogram.shape[1:])
+        if self.categorical.any():
+            # With two labels, the best set of categories is a prefix in order of positive rate.
+            size = histogram.sum(axis=0)
+            rate = np.divide(histogram[1], size, out=np.full(size.shape, np.inf), where=size > 0)
+            order = np.where(self.categorical[candidates, None], rate.argsort(stable=True), order)
+            histogram = np.take_along_axis(histogram, order[None], axis=3)
+
+        left = histogram.cumsum(axis=3)
+        whole = left[:, :, 0, -1]
+        impurity = _gini_mass(left) + _gini_mass(whole[:, :, None, None] - left)
+        choice, cut = np.divmod(impurity.reshape(len(each), -1).argmin(axis=1), order.shape[2])
+        gains = impurity[each, choice, cut] < _gini_mass(whole) * (1 - 1e-12)
+        is_split = gains & (node_nos < 2**self.max_depth - 1)
+
+        feature = candidates[each, choice]
+        by_set = is_split & self.categorical[feature]
+        left_bins = (1 << order[each, choice]).cumsum(axis=1)[each, cut]
+        left_weight = left[:, each, choice, cut].sum(axis=0)
+        return {
+            "tree_no": np.full(len(each), tree_no, np.int32),
+            "node_no": node_nos.astype(np.int32),
+            "feature_no": np.where(is_split, feature, -1).astype(np.int32),
+            "threshold": np.where(is_split & ~by_set, self.edges[feature, cut], 0.0),
+            "left_categories": np.where(by_set, left_bins, 0),
+            "majority": (whole[1] > whole[0]).astype(float),
+            "left_bins": left_bins,
+            "left_weight": left_weight,
+            "right_weight": whole.sum(axis=0) - left_weight,
+        }
+
+
+def _gini_mass(counts: np.ndarray) -> np.ndarray:
+    """Half the Gini impurity times the size, from the weights of the two labels."""
+    return counts[0] * counts[1] / np.maximum(counts[0] + counts[1], 1)

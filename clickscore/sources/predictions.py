@@ -1,0 +1,41 @@
+"""Predictions as headered CSV."""
+
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
+
+from clickscore.functions.file_names import folder_name
+
+OUTPUT_PARTITION = "output"
+
+
+def write_predictions(predictions: DataFrame, path: str) -> DataFrame:
+    """Replace the folder's content with the predictions, and return them as stored."""
+    # Cast to text, a time shows a fraction of a second only if it has one.
+    times = [f.name for f in predictions.schema if isinstance(f.dataType, TimestampNTZType)]
+    as_text = predictions.withColumns({name: F.col(name).cast("string") for name in times})
+    as_text.write.mode("overwrite").csv(path, header=True)
+    return predictions.sparkSession.read.csv(path, predictions.schema, header=True)
+
+
+def write_named_predictions(predictions: DataFrame, output_dir: str) -> None:
+    """Write one output per ``output_name``, each in place of an earlier one of that name.
+
+    An output is the folder ``output=<safe form of its name>``; other outputs stay as they are.
+    Rows with a null ``result`` are left out, and an output that has no others becomes a file
+    with just the header, so that no outdated rows remain under its name.
+    """
+    columns = [name for name in predictions.columns if name != "output_name"]
+    folder = folder_name(F.col("output_name")).alias(OUTPUT_PARTITION)
+    # Rebalancing gathers each small output in one task and spreads a large one over many.
+    rows = predictions.where(F.col("result").isNotNull()).hint("rebalance", "output_name")
+    _replacing(rows.select(folder, *columns)).csv(output_dir, header=True)
+
+    sizes = predictions.groupBy("output_name").agg(F.count("result").alias("size"))
+    headers = sizes.where("size = 0").select(folder, *(F.lit(n).alias(n) for n in columns))
+    _replacing(headers).csv(output_dir, header=False)
+
+
+def _replacing(rows: DataFrame) -> DataFrameWriter:
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    return writer.partitionBy(OUTPUT_PARTITION)
