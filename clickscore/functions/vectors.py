@@ -22,7 +22,7 @@ def squared_distance(features: Sequence[str], centre: Sequence[float | Column])
     return total(gap * gap for gap in gaps)
 
 
-def nearest_centre(features: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
+def nearest_centre(features: Sequence[str], centres: Sequence[Sequence[float | Column]]) -> Column:
     """The position of the nearest centre: the lowest on ties, and null if a feature is null."""
     distances = F.array(*(squared_distance(features, centre) for centre in centres))
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

@@ -17,6 +17,7 @@ from clickscore.functions.hashing import seeded_hash, to_uniform
 from clickscore.functions.vectors import dot, label_sign, sigmoid
 from clickscore.models import LinearModel
 from clickscore.operators.folds import FOLD
+from clickscore.operators.iteration import state, with_state
 from clickscore.schema import LABEL
 from clickscore.settings import Settings
 from clickscore.sources.scratch import cached
@@ -91,24 +92,20 @@ class _GradientPass:
     def __init__(self, examples: DataFrame, fits: Sequence[Descent]):
         self._examples = examples
         self._fits = fits
-        state, place = F.col("state"), 1
+        [step], place = state(0, 1), 1
         slopes, sums = {}, []
         for number, fit in enumerate(fits):
-            weights = [state[place + offset] for offset in range(len(fit.features))]
-            place += len(weights)
-            slopes[f"slope_{number}"] = fit.slope(weights, step=state[0])
+            slopes[f"slope_{number}"] = fit.slope(state(place, len(fit.features)), step)
+            place += len(fit.features)
             slope = F.col(f"slope_{number}")
             sums.append(F.array(F.count(slope), *(F.sum(slope * F.col(f)) for f in fit.features)))
         self._slopes = slopes
         self._sums = F.array(*sums)
 
     def run(self) -> list[np.ndarray | None]:
-        # Number literals would be compiled into the query's code, anew for every step. An array
-        # behind a generator is passed by reference, so all steps run the same compiled code.
-        state = [self._fits[0].steps, *np.concatenate([fit.weights for fit in self._fits])]
-        numbers = ", ".join(f"double('{float(number)!r}')" for number in state)
-        rows = self._examples.selectExpr("*", f"explode(array(array({numbers}))) AS state")
-        [(sums,)] = rows.withColumns(self._slopes).agg(self._sums).collect()
+        numbers = [self._fits[0].steps, *np.concatenate([fit.weights for fit in self._fits])]
+        rows = with_state(self._examples, numbers).withColumns(self._slopes)
+        [(sums,)] = rows.agg(self._sums).collect()
         return [np.array(gradient) / size if size else None for size, *gradient in sums]
 
 

@@ -1,0 +1,20 @@
+"""Passing an iterative fit's current numbers to its next pass over the rows."""
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def with_state(rows: DataFrame, numbers: Iterable[float]) -> DataFrame:
+    """Attach the numbers to every row, to be read with ``state``.
+
+    Number literals would be compiled into the query's code, anew for every step. An array behind
+    a generator is passed by reference, so all steps run the same compiled code.
+    """
+    listed = ", ".join(f"double('{float(number)!r}')" for number in numbers)
+    return rows.selectExpr("*", f"explode(array(array({listed}))) AS state")
+
+
+def state(start: int, count: int) -> list[Column]:
+    return [F.col("state")[place] for place in range(start, start + count)]

@@ -2,10 +2,10 @@
 
 Examples are first counted by the clustered columns, which leaves the objective unchanged. For
 weekday and hour that gives at most 168 points however many clicks there are, so the whole fit
-costs one pass over the data.
+costs one pass over the data. Where the points are many, each step is a Spark aggregation.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,103 +14,128 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickscore.functions.hashing import seeded_hash, to_uniform
+from clickscore.functions.vectors import nearest_centre
 from clickscore.models import Clusters
+from clickscore.operators.iteration import state, with_state
 from clickscore.schema import SLOT
 from clickscore.settings import KMEANS, Settings
 from clickscore.sources.scratch import cached
 
 WEIGHT = "examples"
 
-# Up to this many distinct points are a summary that is iterated on in place; more go to MLlib.
+# No more than this many points are ever collected.
 SUMMARY_POINTS = 4096
 
 # On a summary, further random starts cost nothing and guard against a poor local optimum.
-SUMMARY_STARTS = 10
+RANDOM_STARTS = 10
+
+Centres = Sequence[Sequence[float]]
 
 
 def weighted_points(examples: DataFrame, columns: Sequence[str] = SLOT) -> DataFrame:
-    """The distinct values of the columns, with their number of ``examples``."""
+    """The distinct values of the columns, followed by their number of ``examples``."""
     return examples.groupBy(*columns).agg(F.count("*").alias(WEIGHT))
 
 
 @dataclass(frozen=True)
 class PointSummary:
-    """A few weighted points in sorted order, so that no result depends on partitioning."""
+    """Weighted points in sorted order: all of them if they are few, and otherwise a sample."""
 
     columns: tuple[str, ...]
     points: np.ndarray
     weights: np.ndarray
+    is_complete: bool
 
     @classmethod
-    def of(cls, points: DataFrame) -> "PointSummary | None":
-        """Collect the output of ``weighted_points``, or return None if it is too large."""
-        rows = sorted(points.limit(SUMMARY_POINTS + 1).collect())
-        if len(rows) > SUMMARY_POINTS:
-            return None
-        table = np.array(rows, dtype=float).reshape(-1, len(points.columns))
-        return cls(tuple(points.columns[:-1]), table[:, :-1], table[:, -1])
-
-    def _distances(self, centres: np.ndarray) -> np.ndarray:
-        return np.square(self.points[:, None] - centres).sum(axis=2)
-
-    def sizes(self, centres: Sequence[Sequence[float]]) -> np.ndarray:
-        """The weight that is nearest to each centre."""
-        nearest = self._distances(np.array(centres)).argmin(axis=1)
-        return np.bincount(nearest, self.weights, len(centres))
-
-    def cost(self, centres: Sequence[Sequence[float]]) -> float:
+    def of(cls, points: DataFrame, seed: int = 0) -> "PointSummary":
+        """Priority sampling (Duffield et al., 2007), which keeps weighted sums unbiased."""
+        columns = tuple(points.columns[:-1])
+        priority = F.col(WEIGHT) / (1 - to_uniform(seeded_hash("start", seed, *columns)))
+        ranked = points.withColumn("priority", priority).orderBy(F.desc("priority"), *columns)
+        rows = ranked.limit(SUMMARY_POINTS + 1).collect()
+        is_complete = len(rows) <= SUMMARY_POINTS
+        least_weight = 0 if is_complete else rows.pop().priority
+        table = np.array(sorted(rows), dtype=float).reshape(-1, len(columns) + 2)
+        return cls(columns, table[:, :-2], np.maximum(table[:, -2], least_weight), is_complete)
+
+    def _distances(self, centres: Centres) -> np.ndarray:
+        return np.square(self.points[:, None] - np.array(centres)).sum(axis=2)
+
+    def totals(self, centres: Centres) -> np.ndarray:
+        """Per centre, the weight of its points and then their weighted sums."""
+        nearest = self._distances(centres).argmin(axis=1)
+        members = (nearest == np.arange(len(centres))[:, None]) * self.weights
+        return np.column_stack([members.sum(axis=1), members @ self.points])
+
+    def cost(self, centres: Centres) -> float:
         """The weighted sum of squared distances to the nearest centre."""
-        return float(self.weights @ self._distances(np.array(centres)).min(axis=1))
-
-    def refine(self, start: Sequence[Sequence[float]], settings: Settings) -> tuple[Clusters, int]:
-        """Run Lloyd's steps from ``start``; return the clusters and the number of steps.
-
-        Ties go to the lowest number, and a centre without points stays where it is.
-        """
-        centres, steps, moved = np.array(start, dtype=float), 0, np.inf
-        while steps < settings["maxIterations"] and moved > settings["epsilon"]:
-            nearest = self._distances(centres).argmin(axis=1)
-            members = (nearest == np.arange(len(centres))[:, None]) * self.weights
-            sizes = members.sum(axis=1, keepdims=True)
-            means = np.divide(members @ self.points, sizes, out=centres.copy(), where=sizes > 0)
-            moved = np.linalg.norm(means - centres, axis=1).max()
-            centres, steps = means, steps + 1
-        return Clusters(tuple(map(tuple, centres.tolist())), self.columns, settings), steps
-
-    def fit(self, settings: Settings) -> Clusters:
-        """The cheapest outcome of several starts from k distinct random points."""
+        return float(self.weights @ self._distances(centres).min(axis=1))
+
+    def best_centres(self, settings: Settings) -> Centres:
+        """The cheapest outcome of several starts, each from k distinct random points."""
         if not len(self.points):
             raise ValueError("there are no examples to cluster")
         random = np.random.default_rng(settings["seed"])
         k, chances = min(settings["k"], len(self.points)), self.weights / self.weights.sum()
-        starts = (random.choice(self.points, k, False, chances) for _ in range(SUMMARY_STARTS))
-        outcomes = (self.refine(start, settings)[0] for start in starts)
-        return min(outcomes, key=lambda clusters: self.cost(clusters.centres))
+        starts = (random.choice(self.points, k, False, chances) for _ in range(RANDOM_STARTS))
+        return min((lloyd(self.totals, start, settings)[0] for start in starts), key=self.cost)
+
+
+def lloyd(
+    totals: Callable[[np.ndarray], np.ndarray], start: Centres, settings: Settings
+) -> tuple[Centres, int]:
+    """Move each centre to the mean of its points until they settle; also count the steps.
+
+    Ties go to the lowest number, and a centre without points stays where it is.
+    """
+    centres, steps, moved = np.array(start, dtype=float), 0, np.inf
+    while steps < settings["maxIterations"] and moved > settings["epsilon"]:
+        sizes, sums = np.hsplit(totals(centres), [1])
+        means = np.divide(sums, sizes, out=centres.copy(), where=sizes > 0)
+        moved = np.linalg.norm(means - centres, axis=1).max()
+        centres, steps = means, steps + 1
+    return tuple(map(tuple, centres.tolist())), steps
 
 
 def fit_kmeans(points: DataFrame, settings: Settings | None = None) -> Clusters:
-    """Euclidean k-means on the output of ``weighted_points``, without scaling or wrapping."""
+    """Euclidean k-means on the output of ``weighted_points``, without scaling or wrapping.
+
+    MLlib's random start depends on partitioning and cannot be given, so it is used only for
+    ``k-means||``. With many points, the summary chooses the start and all points refine it.
+    """
     settings = settings or Settings(KMEANS)
-    columns = tuple(points.columns[:-1])
-    summary = PointSummary.of(points)
-    if summary and (settings["initializationMode"] == "random" or len(summary.points) < 2):
-        return summary.fit(settings)
-    if settings["k"] == 1:
-        weight = F.col(WEIGHT).cast("double")
-        mean = points.agg(*(F.sum(weight * F.col(name)) / F.sum(weight) for name in columns))
-        return Clusters((tuple(mean.first()),), columns, settings)
+    summary = PointSummary.of(points, settings["seed"])
+    centres = summary.best_centres(settings)
+    if settings["initializationMode"] == "k-means||" and len(centres) > 1:
+        centres = _parallel_start_centres(points, settings)
+    elif not summary.is_complete:
+        with cached(points):
+            centres, _ = lloyd(_spark_totals(points, len(centres)), centres, settings)
+    return Clusters(centres, summary.columns, settings)
+
+
+def _spark_totals(points: DataFrame, k: int) -> Callable[[np.ndarray], np.ndarray]:
+    columns, weight = points.columns[:-1], F.col(WEIGHT).cast("double")
+    nearest = nearest_centre(columns, [state(no * len(columns), len(columns)) for no in range(k)])
+    sums = F.array(F.sum(weight), *(F.sum(weight * F.col(name)) for name in columns))
+
+    def totals(centres: np.ndarray) -> np.ndarray:
+        found = dict(with_state(points, centres.ravel()).groupBy(nearest).agg(sums).collect())
+        return np.array([found.get(no, [0.0] * (len(columns) + 1)) for no in range(k)])
+
+    return totals
+
+
+def _parallel_start_centres(points: DataFrame, settings: Settings) -> Centres:
     estimator = KMeans(
         k=settings["k"],
         maxIter=settings["maxIterations"],
-        initMode=settings["initializationMode"],
         initSteps=settings["initializationSteps"],
         tol=settings["epsilon"],
         seed=settings["seed"],
         weightCol=WEIGHT,
     )
-    # MLlib draws its start by position, so the points are put in a repeatable order.
-    ordered = points.repartition(*columns).sortWithinPartitions(*columns)
-    vector = array_to_vector(F.array(*columns).cast("array<double>")).alias("features")
-    with cached(ordered):
-        centres = estimator.fit(ordered.select(vector, WEIGHT)).clusterCenters()
-    return Clusters(tuple(tuple(centre.tolist()) for centre in centres), columns, settings)
+    vector = array_to_vector(F.array(*points.columns[:-1]).cast("array<double>"))
+    fitted = estimator.fit(points.select(vector.alias("features"), WEIGHT))
+    return tuple(tuple(centre.tolist()) for centre in fitted.clusterCenters())

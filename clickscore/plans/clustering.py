@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from clickscore.functions.vectors import share, squared_distance
 from clickscore.models import Clusters
 from clickscore.operators.features import counted_examples, distinct_examples, valid_features
-from clickscore.operators.kmeans import WEIGHT, PointSummary, fit_kmeans, weighted_points
+from clickscore.operators.kmeans import WEIGHT, PointSummary, fit_kmeans, lloyd, weighted_points
 from clickscore.plans.training import ensure_clusters
 from clickscore.schema import CLUSTER, LABEL, SLOT
 from clickscore.settings import KMEANS, Settings
@@ -42,11 +42,11 @@ def cluster_columns(
 def refresh_centres(clicks: DataFrame, saved: Clusters) -> DataFrame:
     """Move the saved centres to fit the clicks, keeping their numbers, and tell how far."""
     slots = PointSummary.of(weighted_points(distinct_examples(clicks)))
-    fresh, rounds = slots.refine(saved.centres, saved.settings or Settings(KMEANS))
-    sizes = slots.sizes(fresh.centres)
+    centres, rounds = lloyd(slots.totals, saved.centres, saved.settings or Settings(KMEANS))
+    sizes = slots.totals(centres)[:, 0]
     rows = [
         (number, *centre, int(sizes[number]), math.dist(centre, saved.centres[number]), rounds)
-        for number, centre in enumerate(fresh.centres)
+        for number, centre in enumerate(centres)
     ]
     columns = "cluster_no int, centre_weekday double, centre_hour double, examples bigint"
     return small_frame(clicks.sparkSession, rows, f"{columns}, moved double, rounds int")
@@ -56,7 +56,7 @@ def compare_cluster_counts(clicks: DataFrame, counts: Iterable[int] = range(2, 9
     """For each ``k``, every slot's cluster and the whole clustering's ``cost``."""
     points = materialise(weighted_points(distinct_examples(clicks)), "slots")
     slots = PointSummary.of(points)
-    fitted = {k: slots.fit(Settings(KMEANS, {"k": k})) for k in counts}
+    fitted = {k: Clusters(slots.best_centres(Settings(KMEANS, {"k": k}))) for k in counts}
     outcomes = [
         F.struct(
             F.lit(k).alias("k"),
