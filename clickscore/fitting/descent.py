@@ -7,45 +7,22 @@ validation and the final model, advance together and share every pass over the e
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickscore.fitting.passes import LinearFit, many_passes, state, with_states
 from clickscore.functions.hashing import seeded_hash, to_uniform
 from clickscore.functions.vectors import dot, label_sign, sigmoid
-from clickscore.models import LinearModel
 from clickscore.operators.folds import FOLD
-from clickscore.operators.iteration import state, with_state
 from clickscore.schema import LABEL
-from clickscore.settings import Settings
-from clickscore.sources.scratch import cached
 
 DESCENT_MODELS = ("LRsgd", "SVM")
 
 
-@dataclass
-class Descent:
-    """The state of one fit, which starts from zero weights."""
-
-    settings: Settings
-    features: tuple[str, ...]
-    held_out: int | None = None
-
-    def __post_init__(self) -> None:
-        self.weights = np.zeros(len(self.features))
-        self.steps = 0
-        self.converged = False
-
-    @property
-    def finished(self) -> bool:
-        return self.converged or self.steps >= self.settings["iterations"]
-
-    @property
-    def model(self) -> LinearModel:
-        weights = tuple(self.weights.tolist())
-        return LinearModel(self.settings.model_type, self.features, weights, self.settings)
+class Descent(LinearFit):
+    """Step t has the length ``step / sqrt(t)``; the fit ends once the weights hardly move."""
 
     def advance(self, gradient: np.ndarray | None) -> None:
         """Take a step along the batch's mean gradient; an empty batch changes nothing."""
@@ -58,6 +35,8 @@ class Descent:
         weights = decay * self.weights - rate * gradient
         if self.settings["regType"] == "l1":
             weights = np.sign(weights) * np.maximum(np.abs(weights) - penalty, 0)
+        if not np.isfinite(weights).all():
+            raise ArithmeticError(f"{self.settings.model_type} diverged; choose a smaller step")
         tolerance = self.settings["convergenceTol"] * max(np.linalg.norm(weights), 1)
         self.converged = self.steps > 1 and np.linalg.norm(weights - self.weights) < tolerance
         self.weights = weights
@@ -78,9 +57,9 @@ class Descent:
 
 def descend(examples: DataFrame, fits: Sequence[Descent]) -> None:
     """Advance the fits until each has converged or used up its iterations."""
-    with cached(examples):
+    with many_passes(examples) as rows:
         while running := [fit for fit in fits if not fit.finished]:
-            gradients = _GradientPass(examples, running)
+            gradients = _GradientPass(rows, running)
             while not any(fit.finished for fit in running):
                 for fit, gradient in zip(running, gradients.run(), strict=True):
                     fit.advance(gradient)
@@ -93,19 +72,19 @@ class _GradientPass:
         self._examples = examples
         self._fits = fits
         [step], place = state(0, 1), 1
-        slopes, sums = {}, []
+        slopes, sums = [], []
         for number, fit in enumerate(fits):
-            slopes[f"slope_{number}"] = fit.slope(state(place, len(fit.features)), step)
+            slopes.append(fit.slope(state(place, len(fit.features)), step).alias(f"slope_{number}"))
             place += len(fit.features)
             slope = F.col(f"slope_{number}")
             sums.append(F.array(F.count(slope), *(F.sum(slope * F.col(f)) for f in fit.features)))
         self._slopes = slopes
-        self._sums = F.array(*sums)
+        self._sums = F.array(*sums).alias("sums")
 
     def run(self) -> list[np.ndarray | None]:
         numbers = [self._fits[0].steps, *np.concatenate([fit.weights for fit in self._fits])]
-        rows = with_state(self._examples, numbers).withColumns(self._slopes)
-        [(sums,)] = rows.agg(self._sums).collect()
+        rows = with_states(self._examples, [numbers]).select("*", *self._slopes)
+        [(sums,)] = rows.select(self._sums).collect()
         return [np.array(gradient) / size if size else None for size, *gradient in sums]
 
 

@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 from clickscore.functions.hashing import seeded_hash, to_uniform
 from clickscore.functions.vectors import nearest_centre
 from clickscore.models import Clusters
-from clickscore.operators.iteration import state, with_state
+from clickscore.fitting.passes import many_passes, state, with_states
 from clickscore.schema import SLOT
 from clickscore.settings import KMEANS, Settings
-from clickscore.sources.scratch import cached
 
 WEIGHT = "examples"
 
@@ -110,18 +109,19 @@ def fit_kmeans(points: DataFrame, settings: Settings | None = None) -> Clusters:
     if settings["initializationMode"] == "k-means||" and len(centres) > 1:
         centres = _parallel_start_centres(points, settings)
     elif not summary.is_complete:
-        with cached(points):
-            centres, _ = lloyd(_spark_totals(points, len(centres)), centres, settings)
+        with many_passes(points) as rows:
+            centres, _ = lloyd(_spark_totals(rows, len(centres)), centres, settings)
     return Clusters(centres, summary.columns, settings)
 
 
 def _spark_totals(points: DataFrame, k: int) -> Callable[[np.ndarray], np.ndarray]:
-    columns, weight = points.columns[:-1], F.col(WEIGHT).cast("double")
+    columns, weight = points.columns[:-1], F.col(WEIGHT)
     nearest = nearest_centre(columns, [state(no * len(columns), len(columns)) for no in range(k)])
     sums = F.array(F.sum(weight), *(F.sum(weight * F.col(name)) for name in columns))
 
     def totals(centres: np.ndarray) -> np.ndarray:
-        found = dict(with_state(points, centres.ravel()).groupBy(nearest).agg(sums).collect())
+        members = with_states(points, [centres.ravel()]).groupBy(nearest.alias("cluster_no"))
+        found = dict(members.agg(sums).collect())
         return np.array([found.get(no, [0.0] * (len(columns) + 1)) for no in range(k)])
 
     return totals

@@ -1,25 +1,28 @@
 """Fitting and validating any of the classifiers on one prepared table of examples."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickscore.concurrency import map_concurrently
 from clickscore.models import Classifier, Clusters
-from clickscore.operators.descent import DESCENT_MODELS, Descent, descend
+from clickscore.fitting.descent import DESCENT_MODELS, Descent, descend
 from clickscore.operators.features import with_cluster
 from clickscore.operators.folds import FOLD, FOLDS, SEED, split_fold, with_fold
-from clickscore.operators.forest import fit_forest
-from clickscore.operators.mllib_fits import fit_boosting, fit_logistic
+from clickscore.fitting.forest import fit_forest
+from clickscore.fitting.boosting import fit_boosting
+from clickscore.fitting.logistic import Newton, fit_by_lbfgs, fit_by_newton
+from clickscore.fitting.passes import LinearFit
 from clickscore.operators.prediction import with_result
 from clickscore.schema import LABEL, feature_names
 from clickscore.settings import Settings
 from clickscore.sources.scratch import materialise
 
-_TRAINERS = {"RF": fit_forest, "GBDT": fit_boosting, "LRlbfgs": fit_logistic}
+_TRAINERS = {"RF": fit_forest, "GBDT": fit_boosting, "LRlbfgs": fit_by_lbfgs}
+_JOINT_TRAINERS = {Descent: descend, Newton: fit_by_newton}
 
 
 @dataclass(frozen=True)
@@ -34,6 +37,14 @@ class Fit:
     def features(self) -> tuple[str, ...]:
         return feature_names(self.clustering)
 
+    @property
+    def joint_method(self) -> type[LinearFit] | None:
+        """The method, if it is one whose fits can share their passes over the examples."""
+        if self.settings.model_type in DESCENT_MODELS:
+            return Descent
+        is_newton = self.settings.model_type == "LRlbfgs" and self.settings["solver"] == "newton"
+        return Newton if is_newton else None
+
 
 @dataclass(frozen=True)
 class Validation:
@@ -78,18 +89,12 @@ class TrainingSet:
 
     def fit(self, fits: Sequence[Fit]) -> list[Classifier]:
         """The models in the order asked for. They are fitted side by side."""
-        for fit in fits:
+        jobs = defaultdict(dict)
+        for place, fit in enumerate(fits):
             self._check(fit)
-        descents = {
-            place: Descent(fit.settings, fit.features, fit.held_out)
-            for place, fit in enumerate(fits)
-            if fit.settings.model_type in DESCENT_MODELS
-        }
-        jobs = {p: partial(self._train, fit) for p, fit in enumerate(fits) if p not in descents}
-        if descents:
-            jobs = {"descents": partial(descend, self.rows, list(descents.values())), **jobs}
-        results = map_concurrently(self.rows.sparkSession, lambda job: job(), jobs.values())
-        models = dict(zip(jobs, results, strict=True)) | {p: d.model for p, d in descents.items()}
+            jobs[fit.joint_method or place][place] = fit
+        done = map_concurrently(self.rows.sparkSession, self._train, jobs.values())
+        models = {place: model for job in done for place, model in job.items()}
         return [models[place] for place in range(len(fits))]
 
     def _check(self, fit: Fit) -> None:
@@ -101,9 +106,16 @@ class TrainingSet:
                 "examples, which leaves the validation set or the training set empty"
             )
 
-    def _train(self, fit: Fit) -> Classifier:
-        trainer = _TRAINERS[fit.settings.model_type]
-        return trainer(self.fitted_rows(fit), fit.features, fit.settings)
+    def _train(self, job: dict[int, Fit]) -> dict[int, Classifier]:
+        """Fit one model, or all those of one joint method."""
+        [method] = {fit.joint_method for fit in job.values()}
+        if method is None:
+            [(place, fit)] = job.items()
+            trainer = _TRAINERS[fit.settings.model_type]
+            return {place: trainer(self.fitted_rows(fit), fit.features, fit.settings)}
+        states = {place: method(f.settings, f.features, f.held_out) for place, f in job.items()}
+        _JOINT_TRAINERS[method](self.rows, list(states.values()))
+        return {place: state.model for place, state in states.items()}
 
     def measure(self, fits: Sequence[Fit], models: Sequence[Classifier]) -> list[Validation]:
         """Count each model's right answers on its own held-out fold, all in one pass."""

@@ -1,6 +1,6 @@
 """The arithmetic of choosing Gini splits from histograms. It runs inside Spark's tasks.
 
-Rows arrive with ``bins``, all their features' bin numbers packed into one integer, a ``label``
+Cells arrive with ``bins``, all their features' bin numbers packed into one integer, a ``label``
 and a bootstrap ``weight``. Node n's children are 2n + 1 and 2n + 2, so any task can number its
 part of a tree on its own.
 """
@@ -18,6 +18,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BIN_BITS = 6
 BIN_MASK = 2**BIN_BITS - 1
 
+SPLITS = (
+    "tree_no int, node_no int, feature_no int, threshold double, left_categories bigint, "
+    "majority double, left_bins bigint"
+)
+SIZED_SPLITS = f"{SPLITS}, left_cells bigint, right_cells bigint"
+
 # The modulus and two multipliers of the Lehmer random number generator.
 _MODULUS = 2**31 - 1
 _MULTIPLIERS = (48271, 69621)
@@ -43,16 +49,21 @@ class Splitter:
             mixed = mixed * mixed + increment
         return mixed % _MODULUS % len(self.subsets)
 
-    def split_node(self, cells: pa.Table) -> pa.Table:
-        """Split one node, given its weight per label, candidate feature and bin."""
+    def split_node(self, counts: pa.Table) -> pa.Table:
+        """Split one node, given its weight and its cells per label, candidate feature and bin."""
+        tree_no, node_nos = counts["tree_no"][0].as_py(), np.array([counts["node_no"][0].as_py()])
+        label, candidate, bin_no = (counts[n].to_numpy() for n in ("label", "candidate", "bin"))
         histogram = np.zeros((2, 1, self.subsets.shape[1], self.edges.shape[1]))
-        label, candidate, bin_no = (cells[n].to_numpy() for n in ("label", "candidate", "bin"))
-        histogram[label, 0, candidate, bin_no] = cells["weight"].to_numpy()
-        node_nos = np.array([cells["node_no"][0].as_py()])
-        return pa.table(self._split(cells["tree_no"][0].as_py(), node_nos, histogram))
+        histogram[label, 0, candidate, bin_no] = counts["weight"].to_numpy()
+        level = self._split(tree_no, node_nos, histogram)
+
+        feature_no = self.subsets[self.subset_no(tree_no, node_nos), candidate]
+        cells = counts["cells"].to_numpy() * (feature_no == level["feature_no"])
+        left = cells @ (level["left_bins"] >> bin_no & 1)
+        return pa.table(level | {"left_cells": [left], "right_cells": [cells.sum() - left]})
 
     def grow_subtree(self, rows: pa.Table) -> pa.Table:
-        """Grow everything from one node down, given all the rows in that node."""
+        """Grow everything from one node down, given all the cells in that node."""
         tree_no, node_nos = rows["tree_no"][0].as_py(), np.array([rows["node_no"][0].as_py()])
         bins, label, weight = (rows[name].to_numpy() for name in ("bins", "label", "weight"))
         place, levels = np.zeros(len(rows), np.intp), []
@@ -98,7 +109,6 @@ class Splitter:
         feature = candidates[each, choice]
         by_set = is_split & self.categorical[feature]
         left_bins = (1 << order[each, choice]).cumsum(axis=1)[each, cut]
-        left_weight = left[:, each, choice, cut].sum(axis=0)
         return {
             "tree_no": np.full(len(each), tree_no, np.int32),
             "node_no": node_nos.astype(np.int32),
@@ -107,8 +117,6 @@ class Splitter:
             "left_categories": np.where(by_set, left_bins, 0),
             "majority": (whole[1] > whole[0]).astype(float),
             "left_bins": left_bins,
-            "left_weight": left_weight,
-            "right_weight": whole.sum(axis=0) - left_weight,
         }
 
 

@@ -4,9 +4,15 @@ Unlike ``rand()``, they give the same answer after a repartition or a retried ta
 for different purposes or seeds are independent.
 """
 
+import math
+from itertools import accumulate
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The chances that a Poisson count with mean 1 is at most 0, 1, 2 and so on.
+_POISSON_STEPS = list(accumulate(math.exp(-1) / math.factorial(count) for count in range(12)))
+
 
 def seeded_hash(purpose: str, seed: int, *columns: Column | str) -> Column:
     return F.xxhash64(F.lit(f"{purpose}:{seed}"), *columns)
@@ -20,3 +26,9 @@ def to_bucket(hashed: Column, buckets: int) -> Column:
 def to_uniform(hashed: Column) -> Column:
     """A double from 0 up to, but not including, 1."""
     return F.shiftrightunsigned(hashed, 11) * 2.0**-53
+
+
+def to_poisson(hash_column: str) -> Column:
+    """A count with mean 1: how often a sample with replacement draws the row."""
+    steps = (int((2 * chance - 1) * 2**63) for chance in _POISSON_STEPS)
+    return F.expr(" + ".join(f"int({hash_column} >= {step})" for step in steps))

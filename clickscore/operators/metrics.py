@@ -77,8 +77,9 @@ def area_under_roc(scored: DataFrame, model_types: Sequence[str]) -> DataFrame:
     """
     margins = scored.unpivot(LABEL, list(model_types), "model_type", "margin")
     positives, negatives = F.col("positives"), F.col("negatives")
+    rounded = F.rint(F.col("margin") * 10.0**MARGIN_DECIMALS) / 10.0**MARGIN_DECIMALS
     ranges = (
-        margins.groupBy("model_type", F.round("margin", MARGIN_DECIMALS).alias("lowest"))
+        margins.groupBy("model_type", rounded.alias("lowest"))
         .agg(
             F.count_if(F.col(LABEL) == 1).alias("positives"),
             F.count_if(F.col(LABEL) == 0).alias("negatives"),

@@ -61,15 +61,14 @@ def heavy_addresses(clicks: DataFrame, min_share: float = 0.002) -> DataFrame:
             F.count("*").alias("clicks"),
         )
     )
-    merged = groups.agg(
+    # Combining no sketches is an error, and under a constant key no input means no group.
+    merged = groups.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         F.sum("clicks").alias("total_clicks"),
     )
     most = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(int(2 / min_share)))
-    return (
-        merged.select(F.inline(most).alias("ip", "approx_clicks"), "total_clicks")
-        .where(F.col("approx_clicks") >= 0.75 * min_share * F.col("total_clicks"))
-    )
+    addresses = merged.select(F.inline(most).alias("ip", "approx_clicks"), "total_clicks")
+    return addresses.where(F.col("approx_clicks") >= 0.75 * min_share * F.col("total_clicks"))
 
 
 def quantile_edges(examples: DataFrame, features: Sequence[str], bins: int = 32) -> DataFrame:

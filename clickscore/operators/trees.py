@@ -26,7 +26,7 @@ from clickscore.sources.scratch import materialise
 # About 300 MB once packed.
 BROADCAST_NODES = 10_000_000
 
-_NODE_KEY = ("tree_no", "node_no")
+NODE_KEY = ("tree_no", "node_no")
 _broadcasts: WeakKeyDictionary[TreeEnsemble, Broadcast] = WeakKeyDictionary()
 
 
@@ -124,7 +124,7 @@ def _walk_by_joins(points: DataFrame, model: TreeEnsemble) -> DataFrame:
     while not walking.isEmpty() or not landed:
         if len(landed) > MAX_TREE_DEPTH:
             raise ValueError(f"{model.model_type} has a tree deeper than {MAX_TREE_DEPTH}")
-        step = lookup(walking, nodes, _NODE_KEY).select(
+        step = lookup(walking, nodes, NODE_KEY).select(
             *model.features,
             "tree_no",
             child.otherwise(F.col("right_no")).alias("node_no"),
@@ -133,7 +133,7 @@ def _walk_by_joins(points: DataFrame, model: TreeEnsemble) -> DataFrame:
         step = materialise(step, "tree-walk")
         landed.append(step.where(F.col("output").isNotNull()))
         walking = step.where(F.col("output").isNull()).drop("output")
-    leaves = F.array_sort(F.collect_list(F.struct(*_NODE_KEY, "output"))).alias("leaves")
+    leaves = F.array_sort(F.collect_list(F.struct(*NODE_KEY, "output"))).alias("leaves")
     return reduce(DataFrame.unionByName, landed).groupBy(*model.features).agg(leaves)
 
 

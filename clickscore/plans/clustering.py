@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from clickscore.functions.vectors import share, squared_distance
 from clickscore.models import Clusters
 from clickscore.operators.features import counted_examples, distinct_examples, valid_features
-from clickscore.operators.kmeans import WEIGHT, PointSummary, fit_kmeans, lloyd, weighted_points
+from clickscore.fitting.kmeans import WEIGHT, PointSummary, fit_kmeans, lloyd, weighted_points
 from clickscore.plans.training import ensure_clusters
 from clickscore.schema import CLUSTER, LABEL, SLOT
 from clickscore.settings import KMEANS, Settings

@@ -35,12 +35,10 @@ def quarantine_lines(blocks: DataFrame, clicks_path: str, quarantine_path: str)
     place, its text, the first column that fails and the reason.
     """
     keys, failed = file_columns(blocks), F.col("reason").isNotNull()
-    checked = ScratchTable(check_training_lines(blocks), "checked-lines")
-    write_table(checked.rows.where(~failed).select(*keys, *TRAIN_CLICKS.names), clicks_path)
-    faults = checked.rows.where(failed).select(*keys, "line_no", "line_text", "column_name", "reason")
-    quarantine = write_table(faults, quarantine_path)
-    checked.discard()
-    return quarantine
+    with ScratchTable(check_training_lines(blocks), "checked-lines") as lines:
+        write_table(lines.where(~failed).select(*keys, *TRAIN_CLICKS.names), clicks_path)
+        faults = lines.where(failed).select(*keys, "line_no", "line_text", "column_name", "reason")
+        return write_table(faults, quarantine_path)
 
 
 def table_by_slot(spark: SparkSession, path: str, schema: str) -> UpdatableTable:

@@ -52,9 +52,9 @@ DEFAULTS = {
 # Settings that are rarely changed. Reports show them only when they are overridden.
 ADVANCED = {
     "RF": {"maxBins": 32, "seed": 42},
-    "GBDT": {"maxDepth": 3, "maxBins": 32},
+    "GBDT": {"maxDepth": 3, "maxBins": 32, "seed": 42},
     "LRsgd": {"convergenceTol": 1e-3, "seed": 42},
-    "LRlbfgs": {"tolerance": 1e-10},
+    "LRlbfgs": {"tolerance": 1e-10, "solver": "newton"},
     "SVM": {"convergenceTol": 1e-3, "seed": 42},
     "KMeans": {},
 }
@@ -62,6 +62,7 @@ ADVANCED = {
 _CHOICES = {
     "loss": ("leastSquaresError", "leastAbsoluteError", "logLoss"),
     "regType": ("l2", "l1", None),
+    "solver": ("newton", "l-bfgs"),
     "initializationMode": ("random", "k-means||"),
 }
 

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,24 +30,46 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 
 class ScratchTable:
-    """Rows computed once into a fresh shared folder, where they outlive any executor."""
+    """Rows computed once into a fresh shared folder, where they outlive any executor.
+
+    As a context manager, it gives the rows and frees the folder afterwards.
+    """
+
+    _live: ClassVar[set["ScratchTable"]] = set()
 
     def __init__(self, rows: DataFrame, purpose: str):
         self._spark = rows.sparkSession
         self._path = fresh_folder(self._spark, purpose)
+        self._live.add(self)
         rows.write.parquet(self._path)
-        self.rows = self._spark.read.schema(rows.schema).parquet(self._path)
+        self._schema = rows.schema
+
+    def __enter__(self) -> DataFrame:
+        return self.read()
+
+    def __exit__(self, *_) -> None:
+        self.discard()
+
+    def read(self) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(self._path)
 
     def discard(self) -> None:
         """Free the folder that this table made for itself."""
         folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._path)
         settings = self._spark.sparkContext._jsc.hadoopConfiguration()
         folder.getFileSystem(settings).delete(folder, True)
+        self._live.discard(self)
+
+    @classmethod
+    def discard_all(cls) -> None:
+        """Free every table that this process has made; call it once all results are stored."""
+        for table in list(cls._live):
+            table.discard()
 
 
 def materialise(rows: DataFrame, purpose: str) -> DataFrame:
     """The same rows with their lineage cut, for reading more than once."""
-    return ScratchTable(rows, purpose).rows
+    return ScratchTable(rows, purpose).read()
 
 
 @contextmanager

@@ -1,9 +1,9 @@
-"""Keeping the gradient-descent logistic model current, one step per batch of labelled clicks.
+"""Keeping the gradient-descent logistic model current with each batch of labelled clicks.
 
-A fixed step size cannot suit both ip codes in the millions and weekdays below seven. Each step is
-therefore scaled by a bound on the loss's curvature, a quarter of the features' second moments
-(Böhning and Lindsay, 1988). It never raises its batch's penalised loss, and needs no tuning.
-Earlier batches' curvature is remembered with a decay, so a small batch moves the weights little.
+A fixed step size cannot suit both ip codes in the millions and weekdays below seven, so the steps
+are scaled by the loss's curvature. Earlier batches are remembered by theirs, which ties the
+weights to their old values (Chapelle and Li, 2011): a small batch moves the model little, and no
+past click has to be kept.
 """
 
 from dataclasses import dataclass, replace
@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickscore.functions.vectors import hard_label, log_loss, sigmoid
+from clickscore.fitting.logistic import LossPass, Newton, Penalty
+from clickscore.functions.vectors import log_loss
 from clickscore.models import LinearModel
 from clickscore.operators.features import distinct_examples, with_cluster
 from clickscore.operators.metrics import accuracy
+from clickscore.operators.prediction import with_result
+from clickscore.sources.scratch import cached
 from clickscore.schema import LABEL
 from clickscore.settings import Settings
 from clickscore.sources.literals import small_frame
@@ -25,6 +28,9 @@ from clickscore.streaming.batches import start_batches
 
 MODEL_TYPE = "LRsgd"
 
+# A batch is left after the step that gains less than this tolerance in mean loss.
+_BATCH_SOLVER = Settings("LRlbfgs", {"tolerance": 1e-4})
+
 # The losses and the accuracy are measured before the model learns from the batch; first_log_loss
 # is that of the weights which the stream started from.
 _PROGRESS = (
@@ -61,11 +67,13 @@ class OnlineLearner:
         model = self.store.load_classifier(MODEL_TYPE, self.clustering)
         first = replace(model, weights=tuple(state.get("first_weights", model.weights)))
         clusters = self.store.load_clusters() if self.clustering else None
-        batch = _batch_sums(with_cluster(distinct_examples(clicks), clusters), model, first)
-        if not batch.examples:
-            return
+        with cached(with_cluster(distinct_examples(clicks), clusters)) as examples:
+            batch = _measure(examples, model, first)
+            if not batch.examples:
+                return
+            past = state.get("curvature")
+            weights, curvature = self._update(model, examples, batch.examples, past)
 
-        weights, curvature = self._step(model, batch, state.get("curvature"))
         progress = (batch_id, batch.examples, batch.first_loss, batch.loss, batch.accuracy, weights)
         report = small_frame(self.store.spark, [progress], _PROGRESS)
         report.write.mode("overwrite").json(f"{self.progress_dir}/batch-{batch_id}")
@@ -77,22 +85,20 @@ class OnlineLearner:
         }
         self.store.save(replace(model, weights=tuple(weights)), overwrite=True, notes=state)
 
-    def _step(self, model: LinearModel, batch: Row, past: list | None) -> tuple[list, list]:
-        """The next weights, and the curvature to remember."""
+    def _update(
+        self, model: LinearModel, examples: DataFrame, size: int, past: list | None
+    ) -> tuple[list, list]:
+        """The next weights, and the summed curvature to remember."""
+        fit, losses = Newton(_BATCH_SOLVER, model.features), LossPass(model.features)
+        fit.weights = np.array(model.weights)
+        [shape] = losses.shapes(examples, [fit])
+        tie = self.prior_examples * shape.curvature if past is None else np.array(past)
         settings = model.settings or Settings(MODEL_TYPE)
-        penalty = batch.examples * settings["regParam"] if settings["regType"] == "l2" else 0.0
-        weights = np.array(model.weights)
-        bound = np.zeros((len(weights), len(weights)))
-        bound[np.tril_indices(len(weights))] = np.array(batch.moments) / 4
-        bound += np.tril(bound, -1).T + penalty * np.eye(len(weights))
-        prior = np.diag(bound.diagonal()) * self.prior_examples / batch.examples
-        curvature = bound + (prior if past is None else self.memory * np.array(past))
-
-        # Solving on a unit diagonal keeps the precision that the ip code would otherwise take.
-        scale = np.sqrt(np.where(curvature.diagonal() > 0, curvature.diagonal(), 1))
-        gradient = (np.array(batch.gradient) + penalty * weights) / scale
-        step = np.linalg.lstsq(curvature / np.outer(scale, scale), gradient)[0] / scale
-        return (weights - step).tolist(), curvature.tolist()
+        decay = settings["regParam"] * (settings["regType"] == "l2") * np.eye(len(tie))
+        fit.penalty = Penalty(decay + tie / size, pull=tie @ fit.weights / size)
+        fit.advance(shape)
+        losses.minimise(examples, [fit])
+        return fit.weights.tolist(), (self.memory * (tie + size * fit.shape.curvature)).tolist()
 
 
 def read_progress(spark: SparkSession, progress_dir: str) -> DataFrame:
@@ -100,18 +106,11 @@ def read_progress(spark: SparkSession, progress_dir: str) -> DataFrame:
     return spark.read.schema(_PROGRESS).json(progress_dir, recursiveFileLookup=True)
 
 
-def _batch_sums(examples: DataFrame, model: LinearModel, first: LinearModel) -> Row:
-    margin, label = F.col("margin"), F.col(LABEL)
-    values = [F.col(name).cast("double") for name in model.features]
-    rows = examples.withColumn("margin", model.margin()).withColumns(
-        {"residual": sigmoid(margin) - label, "result": hard_label(margin)}
-    )
-    moments = (F.sum(a * b) for place, a in enumerate(values) for b in values[: place + 1])
-    return rows.agg(
+def _measure(examples: DataFrame, model: LinearModel, first: LinearModel) -> Row:
+    figures = with_result(examples, model).agg(
         F.count("*").alias("examples"),
-        F.avg(log_loss(first.margin(), label)).alias("first_loss"),
-        F.avg(log_loss(margin, label)).alias("loss"),
+        F.avg(log_loss(first.margin(), F.col(LABEL))).alias("first_loss"),
+        F.avg(log_loss(model.margin(), F.col(LABEL))).alias("loss"),
         accuracy().alias("accuracy"),
-        F.array(*(F.sum(F.col("residual") * value) for value in values)).alias("gradient"),
-        F.array(*moments).alias("moments"),
-    ).first()
+    )
+    return figures.first()

@@ -37,7 +37,11 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     inexact = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     order = [name for name in actual.column_names if name not in inexact] + inexact
     for got, wanted in zip(_sorted_rows(actual, order), _sorted_rows(expected, order), strict=True):
-        assert got == wanted or got == pytest.approx(wanted, rel=1e-9, abs=1e-9)
+        assert got == wanted or got == tuple(map(_up_to_rounding, wanted))
+
+
+def _up_to_rounding(value):
+    return pytest.approx(value, rel=1e-9, abs=1e-9) if isinstance(value, float) else value
 
 
 def _plain_type(data_type: pa.DataType) -> str:

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from clickscore.models import Clusters
-from clickscore.operators import kmeans
+from clickscore.fitting import kmeans
 from clickscore.plans import clustering
 from clickscore.settings import Settings
 from tests.samples import click, example_rows, frame, noisy_clicks, rows_of

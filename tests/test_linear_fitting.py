@@ -2,10 +2,11 @@ import numpy as np
 import pytest
 from pyspark.mllib.classification import LogisticRegressionWithSGD, SVMWithSGD
 from pyspark.mllib.regression import LabeledPoint
+from pyspark.sql import functions as F
 
-from clickscore.operators.descent import Descent, descend
+from clickscore.fitting.descent import Descent, descend
 from clickscore.operators.folds import with_fold
-from clickscore.operators.mllib_fits import fit_logistic
+from clickscore.fitting.logistic import Newton, fit_by_lbfgs, fit_by_newton
 from clickscore.plans import tuning
 from clickscore.schema import BASE_FEATURES, EXAMPLE_COLUMNS
 from clickscore.settings import Settings
@@ -90,10 +91,52 @@ def test_mini_batches_stay_near_full_batches_and_empty_ones_change_nothing(examp
 
 @pytest.mark.parametrize("penalty", [0.0, 0.1])
 def test_logistic_regression_reaches_the_exact_minimum(examples, penalty):
-    model = fit_logistic(examples, BASE_FEATURES, Settings("LRlbfgs", {"regParam": penalty}))
+    model = fit_by_lbfgs(examples, BASE_FEATURES, Settings("LRlbfgs", {"regParam": penalty}))
     assert model.weights == pytest.approx(tuple(newton_logistic(X, Y, penalty)), rel=1e-3)
 
 
+def test_newton_fits_that_share_passes_each_reach_their_own_minimum(examples):
+    fits = [
+        Newton(Settings("LRlbfgs"), BASE_FEATURES),
+        Newton(Settings("LRlbfgs", {"regParam": 0.1}), BASE_FEATURES, held_out=0),
+        Newton(Settings("LRlbfgs"), ("hour", "app"), held_out=3),
+    ]
+    fit_by_newton(examples, fits)
+    table = np.array(rows_of(examples))
+    for fit in fits:
+        rows = table[table[:, 8] != fit.held_out]
+        x = rows[:, [BASE_FEATURES.index(name) for name in fit.features]]
+        exact = newton_logistic(x, rows[:, 7], fit.settings["regParam"])
+        assert fit.weights == pytest.approx(exact, rel=1e-7)
+        assert fit.steps <= 10
+
+
+def test_both_solvers_drop_the_same_features_and_a_constant_one(examples):
+    rows = examples.withColumn("device", F.lit(3))
+    settings = Settings("LRlbfgs", {"regType": "l1", "regParam": 0.05})
+    fit = Newton(settings, BASE_FEATURES)
+    fit_by_newton(rows, [fit])
+    theirs = fit_by_lbfgs(rows, BASE_FEATURES, settings).weights
+    assert fit.model.weights == pytest.approx(theirs, rel=1e-3, abs=0)
+    assert fit.weights[2] == 0
+
+
+def test_separable_and_collinear_examples_give_finite_weights(spark):
+    rows = [(ip * 2**40, app, app, 0, 5, 0, 0, int(app > 5)) for ip in (1, 2) for app in range(11)]
+    fit = Newton(Settings("LRlbfgs"), BASE_FEATURES)
+    fit_by_newton(frame(spark, rows, EXAMPLE_COLUMNS).coalesce(1), [fit])
+    table = np.array(rows, dtype=float)
+    assert fit.converged
+    assert mean_log_loss(table[:, :7], table[:, 7], fit.weights) < 1e-8
+
+
+def test_newton_recovers_from_weights_that_make_it_overshoot(examples):
+    fit = Newton(Settings("LRlbfgs"), BASE_FEATURES)
+    fit.weights = np.full(len(BASE_FEATURES), 0.1)
+    fit_by_newton(examples, [fit])
+    assert fit.weights == pytest.approx(newton_logistic(X, Y), rel=1e-7)
+
+
 def test_l1_weights_meet_the_conditions_for_a_minimum(spark):
     path = tuning.l1_path(frame(spark, CLICKS), CLUSTERS, [0.01, 0.1]).collect()
     nearest = np.square(X[:, None, 5:] - np.array(CLUSTERS.centres)).sum(axis=2).argmin(axis=1)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from clickscore.operators.features import distinct_examples
-from clickscore.operators.fitting import Fit, TrainingSet
+from clickscore.fitting.training_set import Fit, TrainingSet
 from clickscore.operators.prediction import Scorer
 from clickscore.operators.validation import InvalidClicksError
 from clickscore.plans import scoring, training
@@ -26,6 +26,8 @@ from tests.samples import (
 
 CLICKS = noisy_clicks(700)
 EXAMPLES = example_rows(CLICKS)
+# Scoring ignores labels, so clicks with a bad one have a profile too.
+PROFILES = [row[:7] for row in example_rows([(*row[:7], 0) for row in CLICKS])]
 BRIEF = {
     "RF": {"numTrees": 5},
     "GBDT": {"numIterations": 3},
@@ -78,9 +80,9 @@ def test_every_classifier_trains_reloads_and_scores(spark, store, reports, clust
         assert json.loads(row.params) == DEFAULTS[row.model_type] | BRIEF.get(row.model_type, {})
         assert (row.kmeans_params is not None) == clustering
         scorer = Scorer.load(store, row.model_type, clustering)
-        results = scoring.score_profiles(frame(spark, CLICKS), scorer).select("result").collect()
-        assert len(results) == len({example[:-1] for example in EXAMPLES})
-        assert {result for (result,) in results} <= {0, 1}
+        scored = rows_of(scoring.score_profiles(frame(spark, CLICKS), scorer))
+        assert [profile[:7] for profile in scored] == PROFILES
+        assert {profile[-1] for profile in scored} <= {0, 1}
     assert min(row.accuracy for row in report if row.model_type in ("RF", "GBDT")) > 0.85
     assert (store.load("RF").num_trees, store.load("GBDT").num_trees) == (5, 3)
 

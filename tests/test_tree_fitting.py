@@ -8,12 +8,12 @@ from pyspark.mllib.regression import LabeledPoint
 from pyspark.mllib.tree import GradientBoostedTrees
 from pyspark.sql import functions as F
 
-from clickscore.operators import forest
+from clickscore.fitting import forest
 from clickscore.operators.features import distinct_examples, labelled_vectors
-from clickscore.operators.fitting import Fit, TrainingSet
+from clickscore.fitting.training_set import Fit, TrainingSet
 from clickscore.operators.folds import split_fold
 from clickscore.operators.metrics import accuracy
-from clickscore.operators.mllib_fits import fit_boosting
+from clickscore.fitting.boosting import fit_boosting
 from clickscore.operators.prediction import with_result
 from clickscore.schema import BASE_FEATURES, EXAMPLE_COLUMNS
 from clickscore.settings import Settings
@@ -66,7 +66,7 @@ def test_every_split_of_a_single_tree_is_the_best_there_is(spark):
 
 def test_splitting_by_histograms_grows_the_same_forest_as_single_tasks(examples, monkeypatch):
     in_tasks = grow(examples, numTrees=3, maxDepth=6, **HOURS_AS_CATEGORIES)
-    monkeypatch.setattr(forest, "TASK_WEIGHT", 250)
+    monkeypatch.setattr(forest, "TASK_CELLS", 250)
     by_levels = grow(examples, numTrees=3, maxDepth=6, **HOURS_AS_CATEGORIES)
     assert rows_of(by_levels.nodes) == rows_of(in_tasks.nodes)
     assert by_levels.num_nodes == in_tasks.num_nodes > 100
