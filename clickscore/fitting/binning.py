@@ -45,6 +45,11 @@ class Binning:
             edges[feature_no] = [float(value) for value in range(arity - 1)]
         return cls(tuple(features), edges)
 
+    @property
+    def sizes(self) -> list[int]:
+        """Each feature's number of bins."""
+        return [len(tops) + 1 for tops in self.edges]
+
     def with_bins(self, examples: DataFrame) -> DataFrame:
         """Add ``BINS``, all the row's bin numbers in one integer; ``bin_of`` unpacks it."""
         names = [f"bin_{no}" for no in range(len(self.features))]

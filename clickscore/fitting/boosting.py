@@ -1,89 +1,231 @@
-"""Gradient-boosted trees, fitted by MLlib on counted cells.
+"""Gradient-boosted trees of depth 3, at about one pass over the cells per tree.
 
-A hundred trees of depth 3 take three hundred passes. Counting the examples per cell first costs
-one shuffle, and bounds what each of those passes has to read.
+Growing a level at a time takes three passes per tree, and each fold or loss takes its own. Here a
+pass sums a histogram for every *pair* of features, on both sides of a root split, which settles
+the two levels below that root. The root itself is foreseen from the previous pass and confirmed
+by this one; a wrong guess only costs another pass, so the trees are the exact greedy ones. All
+fits share the passes, and what a task returns has a fixed size of about 0.5 MB per fit.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickscore.fitting.binning import BINS, Binning, bin_of
-from clickscore.functions.vectors import label_sign
+from clickscore.fitting import pair_histograms
+from clickscore.fitting.binning import BINS, Binning
+from clickscore.fitting.pair_histograms import BLOCKS, SUMS, Request, SmallTrees
+from clickscore.fitting.passes import Fit, for_passes
 from clickscore.models import TreeEnsemble
-from clickscore.schema import LABEL
+from clickscore.schema import LABEL, TREE_NODES
 from clickscore.settings import Settings
-from clickscore.sources.scratch import ScratchTable, fresh_folder
-
-_REGRESSION_LOSSES = {"leastSquaresError": "squared", "leastAbsoluteError": "absolute"}
-
-# Each tree extends the lineage of the running predictions, which MLlib cuts after this many.
-_CHECKPOINT_TREES = 25
-
-
-def fit_boosting(examples: DataFrame, features: Sequence[str], settings: Settings) -> TreeEnsemble:
-    """Boosted regression trees on the labels -1 and +1; a positive sum predicts 1."""
-    spark, binning = examples.sparkSession, Binning.of(examples, features, settings)
-    if settings["loss"] == "logLoss":
-        estimator, label = GBTClassifier(), F.col(LABEL)
-    else:
-        # The classifier knows only log loss, and recodes its labels in this same way.
-        estimator = GBTRegressor(lossType=_REGRESSION_LOSSES[settings["loss"]])
-        label = label_sign(F.col(LABEL))
-    estimator.setParams(
-        maxIter=settings["numIterations"],
-        stepSize=settings["learningRate"],
-        maxDepth=settings["maxDepth"],
-        maxBins=settings["maxBins"] + 1,
-        weightCol="count",
-        checkpointInterval=_CHECKPOINT_TREES,
-        seed=settings["seed"],
-    )
-    with ScratchTable(binning.with_bins(examples).groupBy(BINS, LABEL).count(), "cells") as cells:
-        vectors = cells.select(_bin_vector(len(features), settings), label.alias("label"), "count")
-        fitted = estimator.fit(vectors)
-
-    folder = fresh_folder(spark, "boosting")
-    fitted.write().save(folder)
-    nodes = _node_table(spark.read.parquet(f"{folder}/data"), binning, settings["learningRate"])
-    trees, size = len(fitted.treeWeights), fitted.totalNumNodes
-    return TreeEnsemble(settings.model_type, binning.features, nodes, trees, size, settings)
-
-
-def _bin_vector(size: int, settings: Settings) -> Column:
-    """A cell as MLlib's features, in which each bin is a value of its own.
-
-    MLlib only guesses whether a numeric feature is ever 0, so those bins count from 1, and one
-    spare bin is allowed for a wrong guess.
+from clickscore.sources.literals import small_frame
+from clickscore.sources.scratch import ScratchTable, cached
+
+DEPTH = 3
+
+# A task is given about this many cells at least, and about this many at most.
+TASK_CELLS = (50_000, 4_000_000)
+
+# No task, and no collect, receives the sums of many more tasks than this.
+MERGED_TASKS = 64
+
+# A pass applies the trees grown since the blocks were cached, so they are renewed this often.
+CACHED_PASSES = 32
+
+# About how far a target falls when the margin rises by 1. Only the guessed root depends on it.
+_STEEPNESS = {"leastSquaresError": 2.0, "leastAbsoluteError": 10.0, "logLoss": 0.8}
+
+_LEAVES = 2**DEPTH
+
+
+class Split(NamedTuple):
+    """Which of a feature's bins go ``left``; all of them do if no split gains anything."""
+
+    feature_no: int
+    left: np.ndarray
+
+    @property
+    def halves(self) -> tuple[np.ndarray, np.ndarray]:
+        return self.left, ~self.left
+
+    def same_as(self, other: "Split") -> bool:
+        return self.feature_no == other.feature_no and np.array_equal(self.left, other.left)
+
+
+class Tree(NamedTuple):
+    """Node n's children are 2n + 1 and 2n + 2; ``means`` holds every node's mean target."""
+
+    weight: float
+    splits: dict[int, Split]
+    means: dict[int, float]
+
+
+def best_split(histogram: np.ndarray, categorical: np.ndarray) -> Split:
+    """The split that leaves the least variance, given weights and targets by feature and bin."""
+    weights, targets = histogram
+    means = np.divide(targets, weights, out=np.full(weights.shape, np.inf), where=weights > 0)
+    # The best set of categories is a prefix in the order of their means.
+    order = np.where(categorical[:, None], means.argsort(stable=True), np.arange(means.shape[1]))
+    left_weight, left_sum = np.take_along_axis(histogram, order[None], axis=2).cumsum(axis=2)
+    weight, whole_sum = left_weight[:, -1:], left_sum[:, -1:]
+    balance = left_weight * (weight - left_weight) * weight**2
+    gains = (left_sum * weight - whole_sum * left_weight) ** 2 / np.where(balance, balance, np.inf)
+    feature_no, cut = np.unravel_index(gains.argmax(), gains.shape)
+    if gains[feature_no, cut] < 1e-20:
+        return Split(0, np.ones(means.shape[1], bool))
+    return Split(int(feature_no), order[feature_no].argsort() <= cut)
+
+
+class Boosting:
+    """A model on its way from no trees to all of them."""
+
+    def __init__(self, fit_no: int, settings: Settings, binning: Binning):
+        self.settings = settings
+        self.trees: list[Tree] = []
+        self._fit_no = fit_no
+        self._binning = binning
+        self._categorical = np.isin(range(len(binning.sizes)), list(settings.categories))
+        self._root, self._is_confirmed = Split(0, np.ones(max(binning.sizes), bool)), False
+        self._cached_trees = 0
+
+    @property
+    def finished(self) -> bool:
+        return len(self.trees) >= self.settings["numIterations"]
+
+    def trees_to_cache(self) -> SmallTrees:
+        """All trees so far; later requests carry only the ones that follow."""
+        self._cached_trees = len(self.trees)
+        return self._as_bit_tables(self.trees)
+
+    def request(self) -> Request:
+        loss = self.settings["loss"] if self.trees else None
+        new_trees = self._as_bit_tables(self.trees[self._cached_trees :])
+        return Request(self._fit_no, loss, new_trees, self._root.feature_no, ~self._root.left)
+
+    def advance(self, pairs: np.ndarray) -> None:
+        """Grow the next tree or, if the pass was for the wrong root, ask for the right one."""
+        root = best_split(pairs[:, 0].sum(axis=(0, 1)), self._categorical)
+        if self._is_confirmed or root.same_as(self._root):
+            self._root, self._is_confirmed = self._grow(pairs), False
+        else:
+            self._root, self._is_confirmed = root, True
+
+    def _grow(self, pairs: np.ndarray) -> Split:
+        """Add the tree below the current root, and return the likely root of the next one."""
+        histograms = {0: pairs[:, 0].sum(axis=(0, 1))}
+        splits, leaf_weights = {0: self._root}, {}
+        for top, side in enumerate(pairs, 1):
+            histograms[top] = side[0].sum(axis=0)
+            splits[top] = best_split(histograms[top], self._categorical)
+            for middle, half in enumerate(splits[top].halves, 2 * top + 1):
+                histograms[middle] = side[splits[top].feature_no, half].sum(axis=0)
+                splits[middle] = last = best_split(histograms[middle], self._categorical)
+                share = _ratio(histograms[middle][0], histograms[top][0])
+                for leaf, quarter in enumerate(last.halves, 2 * middle + 1):
+                    histograms[leaf] = histograms[middle][:, [last.feature_no]] * quarter
+                    # An estimate: it takes the two lower splits as independent within each bin.
+                    leaf_weights[leaf] = share * side[last.feature_no, quarter, 0].sum(axis=0)
+        totals = {no: histogram[:, 0].sum(axis=1) for no, histogram in histograms.items()}
+        means = {no: float(_ratio(targets, weight)) for no, (weight, targets) in totals.items()}
+        fitted = sum(
+            totals[leaf][1] * _ratio(weights, weights.sum(axis=1, keepdims=True))
+            for leaf, weights in leaf_weights.items()
+        )
+        rate = self.settings["learningRate"] if self.trees else 1.0
+        fall = rate * _STEEPNESS[self.settings["loss"]] if self.trees else 1.0
+        self.trees.append(Tree(rate, splits, means))
+        weights, targets = histograms[0]
+        return best_split(np.array([weights, targets - fall * fitted]), self._categorical)
+
+    def _as_bit_tables(self, trees: Sequence[Tree]) -> SmallTrees:
+        sizes = self._binning.sizes
+        reachable = np.full((len(sizes), max(sizes), len(trees)), 0xFF, np.uint8)
+        outputs = np.zeros((len(trees), 2 ** (_LEAVES - 1) + 1))
+        for tree_no, tree in enumerate(trees):
+            for node_no, (feature_no, left) in tree.splits.items():
+                ruled_out = np.where(left, _leaves_below(2 * node_no + 2), _leaves_below(2 * node_no + 1))
+                reachable[feature_no, :, tree_no] &= ~ruled_out
+            for leaf in range(_LEAVES - 1, 2 * _LEAVES - 1):
+                outputs[tree_no, _leaves_below(leaf)] = tree.weight * tree.means[leaf]
+        return SmallTrees(reachable, outputs)
+
+    def node_rows(self, tree_no: int, node_no: int = 0) -> Iterator[tuple]:
+        """A node and all below it as rows of ``schema.TREE_NODES``, in the features' own units."""
+        tree = self.trees[tree_no]
+        split, key = tree.splits.get(node_no), (tree_no, float(tree.weight), node_no)
+        if split is None or split.left.all():
+            yield *key, -1, 0.0, 0, -1, -1, tree.means[node_no]
+            return
+        left_bins, children = np.flatnonzero(split.left), (2 * node_no + 1, 2 * node_no + 2)
+        if self._categorical[split.feature_no]:
+            condition = 0.0, int(np.sum(1 << left_bins))
+        else:
+            condition = self._binning.edges[split.feature_no][left_bins[-1]], 0
+        yield *key, split.feature_no, *condition, *children, 0.0
+        for child in children:
+            yield from self.node_rows(tree_no, child)
+
+
+def boost(examples: DataFrame, fits: Sequence[Fit]) -> list[TreeEnsemble]:
+    """Boosted regression trees on the labels -1 and +1; a positive sum predicts 1.
+
+    The fits must agree on features, categories and number of bins. The bins' edges come from all
+    the examples, held-out ones too, but never from a label.
     """
-    numbers = (bin_of(no) + (0.0 if no in settings.categories else 1.0) for no in range(size))
-    nominal = [{"idx": no, "num_vals": arity} for no, arity in settings.categories.items()]
-    described = {"num_attrs": size, **({"attrs": {"nominal": nominal}} if nominal else {})}
-    return array_to_vector(F.array(*numbers)).alias("features", metadata={"ml_attr": described})
-
-
-def _node_table(saved: DataFrame, binning: Binning, learning_rate: float) -> DataFrame:
-    """The nodes of a saved MLlib ensemble as ``schema.TREE_NODES``, in the features' own units."""
-    node, split = F.col("nodeData"), F.col("nodeData.split")
-    is_leaf = node["leftChild"] < 0
-    is_categorical = ~is_leaf & (split["numCategories"] > 0)
-    values = split["leftCategoriesOrThreshold"]
-    last_left_bin = F.floor(F.get(values, 0)).cast("int") - 1
-    threshold = F.lit(binning.edges)[split["featureIndex"]][last_left_bin]
-    no_bits = F.lit(0).cast("bigint")
-    mask = F.aggregate(values, no_bits, lambda bits, value: bits + F.pow(2, value).cast("bigint"))
-    return saved.select(
-        F.col("treeID").alias("tree_no"),
-        F.when(F.col("treeID") == 0, 1.0).otherwise(float(learning_rate)).alias("tree_weight"),
-        node["id"].alias("node_no"),
-        F.when(is_leaf, -1).otherwise(split["featureIndex"]).alias("feature_no"),
-        F.when(is_leaf | is_categorical, 0.0).otherwise(threshold).alias("threshold"),
-        F.when(is_categorical, mask).otherwise(no_bits).alias("left_categories"),
-        node["leftChild"].alias("left_no"),
-        node["rightChild"].alias("right_no"),
-        F.when(is_leaf, node["prediction"]).otherwise(0.0).alias("leaf_value"),
-    )
+    binning = Binning.of(examples, fits[0].features, fits[0].settings)
+    states = [Boosting(no, fit.settings, binning) for no, fit in enumerate(fits)]
+    weights = (F.count_if(fit.learns_from()).alias(f"weight_{no}") for no, fit in enumerate(fits))
+    counted = binning.with_bins(examples).groupBy(BINS, LABEL).agg(*weights)
+    with ScratchTable(counted, "cells") as cells:
+        _advance_all(cells, states, binning.sizes)
+    models = []
+    for state in states:
+        rows = [row for tree_no in range(len(state.trees)) for row in state.node_rows(tree_no)]
+        nodes = small_frame(examples.sparkSession, rows, TREE_NODES.toDDL())
+        size = len(state.trees), len(rows)
+        models.append(TreeEnsemble("GBDT", binning.features, nodes, *size, state.settings))
+    return models
+
+
+def _advance_all(cells: DataFrame, states: Sequence[Boosting], sizes: Sequence[int]) -> None:
+    """Blocks are always made from the stored cells, so a lost one is rebuilt in a single step."""
+    most, fewest = np.ceil(cells.count() / np.array(TASK_CELLS)).astype(int).tolist()
+    tasks = min(most, max(fewest, cells.sparkSession.sparkContext.defaultParallelism))
+    cells = for_passes(cells).repartition(tasks, BINS)
+    while not all(state.finished for state in states):
+        trees = [state.trees_to_cache() for state in states]
+        pack = partial(pair_histograms.pack_blocks, len(sizes), trees)
+        with cached(cells.mapInArrow(pack, BLOCKS)) as blocks:
+            for _ in range(CACHED_PASSES):
+                if running := [state for state in states if not state.finished]:
+                    _run_pass(blocks, tasks, running, sizes)
+
+
+def _run_pass(
+    blocks: DataFrame, tasks: int, states: Sequence[Boosting], sizes: Sequence[int]
+) -> None:
+    measure = partial(pair_histograms.measure_block, sizes, [state.request() for state in states])
+    sums = blocks.mapInArrow(partial(pair_histograms.add_up, measure), SUMS)
+    while tasks > MERGED_TASKS:
+        tasks = math.ceil(tasks / MERGED_TASKS)
+        merge = partial(pair_histograms.add_up, pair_histograms.read_sums)
+        sums = sums.repartition(tasks).mapInArrow(merge, SUMS)
+    total = sum(map(pair_histograms.read_sums, sums.toArrow().to_pylist()))
+    for state, own in zip(states, np.split(total, len(states)), strict=True):
+        state.advance(pair_histograms.unfold(sizes, own))
+
+
+def _leaves_below(node_no: int) -> np.uint8:
+    """A bit for each of the eight leaves that is the node or lies below it."""
+    count = _LEAVES >> (node_no + 1).bit_length() - 1
+    return np.uint8(2**count - 1 << (node_no + 1) * count - _LEAVES)
+
+
+def _ratio(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    """``part / whole``, or 0 where the whole is 0."""
+    return part / np.where(whole, whole, np.inf)

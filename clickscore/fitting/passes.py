@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickscore.models import LinearModel
+from clickscore.operators.folds import FOLD
+from clickscore.schema import feature_names
 from clickscore.sessions import with_settings
 from clickscore.settings import Settings
 from clickscore.sources.scratch import cached
@@ -19,6 +21,22 @@ STATE_NO = "state_no"
 _PASS_SETTINGS = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": 4}
 
 
+@dataclass(frozen=True)
+class Fit:
+    """One model to fit: on all examples, or without the fold that is ``held_out``."""
+
+    settings: Settings
+    held_out: int | None = None
+    clustering: bool = True
+
+    @property
+    def features(self) -> tuple[str, ...]:
+        return feature_names(self.clustering)
+
+    def learns_from(self) -> Column:
+        return F.lit(True) if self.held_out is None else F.col(FOLD) != self.held_out
+
+
 @dataclass
 class LinearFit:
     """A linear model on its way from zero weights to its final ones."""
@@ -42,12 +60,17 @@ class LinearFit:
         return LinearModel(self.settings.model_type, self.features, weights, self.settings)
 
 
+def for_passes(rows: DataFrame) -> DataFrame:
+    """The same rows, under the settings that suit many short aggregations."""
+    return with_settings(rows, _PASS_SETTINGS)
+
+
 @contextmanager
 def many_passes(rows: DataFrame) -> Iterator[DataFrame]:
     """Numeric rows, cached as doubles: unlike integers, those need no decoding on each pass."""
     doubles = rows.select(*(F.col(name).cast("double") for name in rows.columns))
     with cached(doubles):
-        yield with_settings(doubles, _PASS_SETTINGS)
+        yield for_passes(doubles)
 
 
 def with_states(rows: DataFrame, states: Iterable[Iterable[float]]) -> DataFrame:

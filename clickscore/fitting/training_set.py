@@ -1,49 +1,53 @@
 """Fitting and validating any of the classifiers on one prepared table of examples."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Hashable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickscore.concurrency import map_concurrently
-from clickscore.models import Classifier, Clusters
+from clickscore.fitting import boosting
 from clickscore.fitting.descent import DESCENT_MODELS, Descent, descend
-from clickscore.operators.features import with_cluster
-from clickscore.operators.folds import FOLD, FOLDS, SEED, split_fold, with_fold
 from clickscore.fitting.forest import fit_forest
-from clickscore.fitting.boosting import fit_boosting
 from clickscore.fitting.logistic import Newton, fit_by_lbfgs, fit_by_newton
-from clickscore.fitting.passes import LinearFit
+from clickscore.fitting.mllib_boosting import boost_by_levels
+from clickscore.fitting.passes import Fit, LinearFit
+from clickscore.models import Classifier, Clusters
+from clickscore.operators.features import with_cluster
+from clickscore.operators.folds import FOLD, FOLDS, SEED, with_fold
 from clickscore.operators.prediction import with_result
-from clickscore.schema import LABEL, feature_names
-from clickscore.settings import Settings
+from clickscore.schema import LABEL
 from clickscore.sources.scratch import materialise
 
-_TRAINERS = {"RF": fit_forest, "GBDT": fit_boosting, "LRlbfgs": fit_by_lbfgs}
-_JOINT_TRAINERS = {Descent: descend, Newton: fit_by_newton}
+Trainer = Callable[[DataFrame, Sequence[Fit]], Sequence[Classifier]]
 
 
-@dataclass(frozen=True)
-class Fit:
-    """One model to fit: on all examples, or without the fold that is ``held_out``."""
+def _alone(train: Callable, examples: DataFrame, fits: Sequence[Fit]) -> list[Classifier]:
+    return [train(examples.where(fit.learns_from()), fit.features, fit.settings) for fit in fits]
 
-    settings: Settings
-    held_out: int | None = None
-    clustering: bool = True
 
-    @property
-    def features(self) -> tuple[str, ...]:
-        return feature_names(self.clustering)
+def _in_step(
+    method: type[LinearFit], advance: Callable, examples: DataFrame, fits: Sequence[Fit]
+) -> list[Classifier]:
+    states = [method(fit.settings, fit.features, fit.held_out) for fit in fits]
+    advance(examples, states)
+    return [state.model for state in states]
 
-    @property
-    def joint_method(self) -> type[LinearFit] | None:
-        """The method, if it is one whose fits can share their passes over the examples."""
-        if self.settings.model_type in DESCENT_MODELS:
-            return Descent
-        is_newton = self.settings.model_type == "LRlbfgs" and self.settings["solver"] == "newton"
-        return Newton if is_newton else None
+
+def _trainer(fit: Fit) -> tuple[Trainer, Hashable | None]:
+    """How to fit a model and, if it can share its passes, what the others must have in common."""
+    settings = fit.settings
+    if settings.model_type in DESCENT_MODELS:
+        return partial(_in_step, Descent, descend), Descent
+    if settings.model_type == "LRlbfgs" and settings["solver"] == "newton":
+        return partial(_in_step, Newton, fit_by_newton), Newton
+    if settings.model_type == "GBDT" and settings["maxDepth"] == boosting.DEPTH:
+        return boosting.boost, (fit.features, settings["maxBins"], *settings.categories.items())
+    train = {"RF": fit_forest, "GBDT": boost_by_levels, "LRlbfgs": fit_by_lbfgs}
+    return partial(_alone, train[settings.model_type]), None
 
 
 @dataclass(frozen=True)
@@ -84,15 +88,13 @@ class TrainingSet:
     def clustered(self, clusters: Clusters | None) -> "TrainingSet":
         return replace(self, rows=with_cluster(self.rows, clusters))
 
-    def fitted_rows(self, fit: Fit) -> DataFrame:
-        return self.rows if fit.held_out is None else split_fold(self.rows, fit.held_out)[0]
-
     def fit(self, fits: Sequence[Fit]) -> list[Classifier]:
         """The models in the order asked for. They are fitted side by side."""
         jobs = defaultdict(dict)
         for place, fit in enumerate(fits):
             self._check(fit)
-            jobs[fit.joint_method or place][place] = fit
+            _, shared = _trainer(fit)
+            jobs[shared or place][place] = fit
         done = map_concurrently(self.rows.sparkSession, self._train, jobs.values())
         models = {place: model for job in done for place, model in job.items()}
         return [models[place] for place in range(len(fits))]
@@ -107,15 +109,9 @@ class TrainingSet:
             )
 
     def _train(self, job: dict[int, Fit]) -> dict[int, Classifier]:
-        """Fit one model, or all those of one joint method."""
-        [method] = {fit.joint_method for fit in job.values()}
-        if method is None:
-            [(place, fit)] = job.items()
-            trainer = _TRAINERS[fit.settings.model_type]
-            return {place: trainer(self.fitted_rows(fit), fit.features, fit.settings)}
-        states = {place: method(f.settings, f.features, f.held_out) for place, f in job.items()}
-        _JOINT_TRAINERS[method](self.rows, list(states.values()))
-        return {place: state.model for place, state in states.items()}
+        fits = list(job.values())
+        train, _ = _trainer(fits[0])
+        return dict(zip(job, train(self.rows, fits), strict=True))
 
     def measure(self, fits: Sequence[Fit], models: Sequence[Classifier]) -> list[Validation]:
         """Count each model's right answers on its own held-out fold, all in one pass."""

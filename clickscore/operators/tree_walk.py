@@ -1,7 +1,7 @@
 """The per-batch arithmetic of sending rows down trees. It runs inside Spark's tasks."""
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -12,19 +12,44 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Trees = dict[str, np.ndarray]
 
+LANDED = "row_id bigint, tree_no int, node_no int, output double"
+
 _TOP_LEVELS = 3
 _TOP_SPLITS = 2**_TOP_LEVELS - 1
 
 
 def pack(nodes: pa.Table) -> Trees:
-    """Turn node rows into flat arrays, in which a leaf is its own left and right child."""
-    nodes = nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
+    """Whole trees as flat arrays."""
+    trees = _flatten(_in_order(nodes))
+    return trees | _top_tables(trees, np.flatnonzero(trees["node_no"] == 0))
+
+
+def land(rows: pa.Table, nodes: pa.Table, features: Sequence[str]) -> pa.Table:
+    """The leaf that each row reaches from its ``tree_no`` and ``place``, given that subtree."""
+    nodes = _in_order(nodes)
+    subtrees, places = _flatten(nodes), _keys(nodes, "place")
+    by_place = places.argsort()
+    starts = by_place[np.searchsorted(places[by_place], _keys(rows, "place"))]
+    values = np.array([rows[name].to_numpy() for name in features], dtype=float)
+    reached = _descend(subtrees, values, starts)
+    found = {name: subtrees[name].take(reached) for name in ("node_no", "output")}
+    return pa.table({"row_id": rows["row_id"], "tree_no": rows["tree_no"], **found})
+
+
+def _in_order(nodes: pa.Table) -> pa.Table:
+    return nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
+
+
+def _keys(table: pa.Table, number: str) -> np.ndarray:
+    return (table["tree_no"].to_numpy().astype(np.int64) << 32) + table[number].to_numpy()
+
+
+def _flatten(nodes: pa.Table) -> Trees:
+    """Turn sorted node rows into arrays, in which a leaf is its own left and right child."""
     column = {name: nodes[name].to_numpy() for name in nodes.column_names}
-    tree_key = column["tree_no"].astype(np.int64) << 32
-    node_key = tree_key + column["node_no"]
-    is_leaf = column["feature_no"] < 0
+    node_key, is_leaf = _keys(nodes, "node_no"), column["feature_no"] < 0
     children = [
-        np.searchsorted(node_key, np.where(is_leaf, node_key, tree_key + column[side]))
+        np.searchsorted(node_key, np.where(is_leaf, node_key, _keys(nodes, side)))
         for side in ("left_no", "right_no")
     ]
     trees = {
@@ -37,7 +62,7 @@ def pack(nodes: pa.Table) -> Trees:
     }
     if column["left_categories"].any():
         trees["left_categories"] = column["left_categories"]
-    return trees | _top_tables(trees, np.flatnonzero(column["node_no"] == 0))
+    return trees
 
 
 def _top_tables(trees: Trees, roots: np.ndarray) -> Trees:
@@ -68,22 +93,24 @@ def leaves(trees: Trees, features: np.ndarray) -> Iterator[np.ndarray]:
     The top splits are tested for all rows at once, which settles a boosted tree outright. Below
     them, the rows that have not reached a leaf go down one level at a time.
     """
-    size = features.shape[1]
-    flat, children = features.ravel(), trees["children"].ravel()
     for top_splits, below_top in zip(trees["top_splits"], trees["below_top"], strict=True):
-        outcomes = np.zeros(size, np.uint8)
+        outcomes = np.zeros(features.shape[1], np.uint8)
         for bit, node in enumerate(top_splits):
             right = _goes_right(trees, node, features[trees["feature"][node]])
             outcomes += right.view(np.uint8) * np.uint8(1 << bit)
         reached = below_top.take(outcomes)
-        rows = np.arange(0 if trees["is_leaf"][below_top].all() else size)
-        nodes = reached[rows]
-        while (unsettled := np.flatnonzero(~trees["is_leaf"].take(nodes))).size:
-            rows, nodes = rows.take(unsettled), nodes.take(unsettled)
-            values = flat.take(trees["feature"].take(nodes).astype(np.intp) * size + rows)
-            nodes = children.take(2 * nodes + _goes_right(trees, nodes, values)).astype(np.intp)
-            reached[rows] = nodes
-        yield reached
+        yield reached if trees["is_leaf"][below_top].all() else _descend(trees, features, reached)
+
+
+def _descend(trees: Trees, features: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    size, flat, children = len(starts), features.ravel(), trees["children"].ravel()
+    rows, nodes, reached = np.arange(size), starts, starts.copy()
+    while (unsettled := np.flatnonzero(~trees["is_leaf"].take(nodes))).size:
+        rows, nodes = rows.take(unsettled), nodes.take(unsettled)
+        values = flat.take(trees["feature"].take(nodes).astype(np.intp) * size + rows)
+        nodes = children.take(2 * nodes + _goes_right(trees, nodes, values)).astype(np.intp)
+        reached[rows] = nodes
+    return reached
 
 
 def margins(trees: Trees, features: np.ndarray) -> pa.Array:

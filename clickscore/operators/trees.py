@@ -1,31 +1,38 @@
 """Applying forests and boosted trees to rows.
 
-An ensemble of up to ``BROADCAST_NODES`` nodes is broadcast, and scoring needs no shuffle. A larger
-one stays in its table, and the rows are joined to it one level at a time.
+An ensemble of up to ``BROADCAST_NODES`` nodes is broadcast, and scoring needs no shuffle. Of a
+larger one, only the top levels are. They lead each row to one subtree per tree, and a single
+shuffle brings the rows to their subtrees, however deep those are.
 """
 
+import math
 from collections.abc import Callable
-from functools import reduce
+from dataclasses import replace
 from typing import NamedTuple
 from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from clickscore.functions.hashing import to_bucket
 from clickscore.functions.vectors import label_sign
 from clickscore.models import TreeEnsemble
 from clickscore.operators import tree_walk
 from clickscore.operators.skew import lookup
+from clickscore.operators.tree_shape import ancestor_at, with_place
 from clickscore.operators.validation import all_present
-from clickscore.settings import MAX_TREE_DEPTH
 from clickscore.sources.scratch import materialise
 
 # About 300 MB once packed.
 BROADCAST_NODES = 10_000_000
 
+# Below the broadcast levels, a task walks about this many rows through about this many nodes.
+GROUP_ROWS = 1_000_000
+GROUP_NODES = 250_000
+
 NODE_KEY = ("tree_no", "node_no")
 _broadcasts: WeakKeyDictionary[TreeEnsemble, Broadcast] = WeakKeyDictionary()
 
@@ -82,10 +89,11 @@ def _with_reading(
         return rows.withColumn(name, _batch_walker(model, reading)(wanted, *model.features))
     if rows.isStreaming:
         raise ValueError(f"{model.model_type} is too large to broadcast; score it in foreachBatch")
-    rows = materialise(rows, "tree-rows")
-    reached = _walk_by_joins(rows.where(wanted).select(*model.features).distinct(), model)
-    readings = reached.select(*model.features, reading.from_leaves(F.col("leaves")).alias(name))
-    return lookup(rows, readings, model.features).withColumn(name, F.when(wanted, F.col(name)))
+    marks = {"row_id": F.monotonically_increasing_id(), "is_wanted": wanted}
+    rows = materialise(rows.withColumns(marks), "tree-rows")
+    reached = _walk_in_groups(rows.where("is_wanted").select("row_id", *model.features), model)
+    readings = reached.select("row_id", reading.from_leaves(F.col("leaves")).alias(name))
+    return rows.drop(name).join(readings, "row_id", "left").drop(*marks)
 
 
 def _scoring_nodes(model: TreeEnsemble) -> DataFrame:
@@ -109,58 +117,50 @@ def _batch_walker(model: TreeEnsemble, reading: _Reading) -> Callable[..., Colum
     return F.arrow_udf(walk, reading.data_type)
 
 
-def _walk_by_joins(points: DataFrame, model: TreeEnsemble) -> DataFrame:
-    """Each distinct point with its ``leaves``, one per tree and in tree order."""
-    nodes = _scoring_nodes(model)
-    value = F.get(F.array(*model.features), F.col("feature_no"))
-    mask = F.col("left_categories")
-    listed = F.when(value.between(0, 62), F.getbit(mask, value.cast("int")) == 1).otherwise(False)
-    goes_left = F.when(mask != 0, listed).otherwise(value <= F.col("threshold"))
-    is_leaf = F.col("feature_no") < 0
-    child = F.when(is_leaf, F.col("node_no")).when(goes_left, F.col("left_no"))
-
-    trees = F.explode(F.sequence(F.lit(0), F.lit(model.num_trees - 1))).alias("tree_no")
-    walking, landed = points.select("*", trees, F.lit(0).alias("node_no")), []
-    while not walking.isEmpty() or not landed:
-        if len(landed) > MAX_TREE_DEPTH:
-            raise ValueError(f"{model.model_type} has a tree deeper than {MAX_TREE_DEPTH}")
-        step = lookup(walking, nodes, NODE_KEY).select(
-            *model.features,
-            "tree_no",
-            child.otherwise(F.col("right_no")).alias("node_no"),
-            F.when(is_leaf, F.col("output")).alias("output"),
-        )
-        step = materialise(step, "tree-walk")
-        landed.append(step.where(F.col("output").isNotNull()))
-        walking = step.where(F.col("output").isNull()).drop("output")
-    leaves = F.array_sort(F.collect_list(F.struct(*NODE_KEY, "output"))).alias("leaves")
-    return reduce(DataFrame.unionByName, landed).groupBy(*model.features).agg(leaves)
-
-
-def with_depth(nodes: DataFrame, *model_columns: str) -> DataFrame:
-    """Add each node's number of edges from its root; ``model_columns`` tell ensembles apart.
+def _walk_in_groups(points: DataFrame, model: TreeEnsemble) -> DataFrame:
+    """Each ``row_id`` with its ``leaves``, one per tree and in tree order.
 
-    Every join doubles the distance to the ancestor that a node knows, so five reach any root.
+    Subtrees are dealt into bundles. A bundle is copied once for every ``GROUP_ROWS`` rows that
+    come to it, so a popular subtree occupies many tasks.
     """
-    tree = [*model_columns, "tree_no"]
-    children = F.explode(F.array("left_no", "right_no")).alias("node_no")
-    reach = nodes.where(F.col("feature_no") >= 0).select(
-        *tree, F.col("node_no").alias("ancestor"), children, F.lit(1).alias("depth")
+    depth = max((BROADCAST_NODES // model.num_trees).bit_length() - 2, 0)
+    model = replace(model, nodes=materialise(with_place(model.nodes), "tree-nodes"))
+    bundles = math.ceil(model.num_nodes / GROUP_NODES)
+    subtree = F.xxhash64("tree_no", ancestor_at(depth, F.col("place")))
+    bundle = to_bucket(subtree, bundles).alias("bundle")
+
+    places = _batch_walker(_top_levels(model, depth), _LEAVES)(F.lit(True), *model.features)
+    points = materialise(points.withColumn("places", places), "tree-tops")
+    arrivals = points.select("*", F.posexplode("places").alias("tree_no", "place"))
+    arrivals = arrivals.select("row_id", *model.features, "tree_no", "place", bundle)
+    needed = F.ceil(F.count("*") / GROUP_ROWS).alias("copies")
+    copies = materialise(arrivals.groupBy("bundle").agg(needed), "tree-copies")
+
+    def grouped(rows: DataFrame, copy: Column) -> GroupedData:
+        dealt = lookup(rows, copies, ["bundle"], bundles).withColumn("copy", copy).drop("copies")
+        return dealt.repartition(tasks, "bundle", "copy").groupBy("bundle", "copy")
+
+    tasks, features = copies.agg(F.sum("copies")).first()[0] or 1, model.features
+    one_copy = F.pmod(F.xxhash64("row_id"), F.col("copies"))
+    every_copy = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("copies") - 1))
+    landed = (
+        grouped(arrivals, one_copy)
+        .cogroup(grouped(_scoring_nodes(model).select("*", bundle), every_copy))
+        .applyInArrow(lambda rows, nodes: tree_walk.land(rows, nodes, features), tree_walk.LANDED)
+    )
+    leaves = F.array_sort(F.collect_list(F.struct(*NODE_KEY, "output"))).alias("leaves")
+    return landed.groupBy("row_id").agg(leaves)
+
+
+def _top_levels(model: TreeEnsemble, depth: int) -> TreeEnsemble:
+    """The trees cut off at ``depth``, with every node numbered by its ``place``."""
+    place, first_at_depth = F.col("place"), 2**depth - 1
+    nodes = model.nodes.where(place <= 2 * first_at_depth).withColumns(
+        {
+            "node_no": place,
+            "feature_no": F.when(place < first_at_depth, F.col("feature_no")).otherwise(-1),
+            "left_no": 2 * place + 1,
+            "right_no": 2 * place + 2,
+        }
     )
-    for _ in range(MAX_TREE_DEPTH.bit_length()):
-        above = reach.select(
-            *tree,
-            F.col("node_no").alias("via"),
-            F.col("ancestor").alias("next_ancestor"),
-            F.col("depth").alias("further"),
-        )
-        # Nodes that have reached the root get keys of their own instead of sharing one.
-        via = F.when(F.col("ancestor") == 0, -F.col("node_no")).otherwise(F.col("ancestor"))
-        reach = reach.withColumn("via", via).join(above, [*tree, "via"], "left")
-        reach = reach.select(
-            *tree,
-            F.coalesce("next_ancestor", "ancestor").alias("ancestor"),
-            "node_no",
-            (F.col("depth") + F.coalesce("further", F.lit(0))).alias("depth"),
-        )
-    return nodes.join(reach.drop("ancestor"), [*tree, "node_no"], "left").fillna({"depth": 0})
+    return replace(model, nodes=nodes.drop("place"), num_nodes=nodes.count())

@@ -17,7 +17,8 @@ from clickscore.operators.prediction import (
     with_result,
     with_results,
 )
-from clickscore.operators.trees import votes_for_one, with_depth, with_leaves, with_staged_margins
+from clickscore.operators.tree_shape import with_depth
+from clickscore.operators.trees import votes_for_one, with_leaves, with_staged_margins
 from clickscore.schema import CLUSTER, LABEL
 from clickscore.sources.literals import small_frame
 from clickscore.sources.model_store import ModelSource

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickscore.models import Clusters, LinearModel, Model, TreeEnsemble
-from clickscore.operators.trees import with_depth
+from clickscore.operators.tree_shape import with_depth
 from clickscore.sources.literals import small_frame
 from clickscore.sources.model_store import ModelSource
 from clickscore.sources.scratch import materialise

@@ -4,8 +4,6 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.mllib.regression import LabeledPoint
-from pyspark.mllib.tree import GradientBoostedTrees
 from pyspark.sql import functions as F
 
 from clickscore.fitting import forest
@@ -13,8 +11,8 @@ from clickscore.operators.features import distinct_examples, labelled_vectors
 from clickscore.fitting.training_set import Fit, TrainingSet
 from clickscore.operators.folds import split_fold
 from clickscore.operators.metrics import accuracy
-from clickscore.fitting.boosting import fit_boosting
-from clickscore.operators.prediction import with_result
+from clickscore.operators import trees
+from clickscore.operators.prediction import with_margin
 from clickscore.schema import BASE_FEATURES, EXAMPLE_COLUMNS
 from clickscore.settings import Settings
 from tests.samples import example_rows, frame, noisy_clicks, rows_of
@@ -108,17 +106,8 @@ def test_the_forest_is_as_accurate_as_mllibs(small):
     assert ours.accuracy > 1.05 * (1 - training.positives / training.size)
 
 
-@pytest.mark.parametrize(
-    "overrides",
-    [HOURS_AS_CATEGORIES, {"loss": "leastAbsoluteError"}, {"loss": "logLoss", "learningRate": 0.5}],
-)
-def test_boosted_trees_predict_as_the_rdd_based_trainers_do(spark, examples, overrides):
-    settings = Settings("GBDT", {"numIterations": 5, **overrides})
-    ours = fit_boosting(examples, BASE_FEATURES, settings)
-    points = spark.sparkContext.parallelize([LabeledPoint(r[-1], r[:-1]) for r in EXAMPLES], 1)
-    theirs = GradientBoostedTrees.trainClassifier(points, **settings.reported)
-    expected = theirs.predict(points.map(lambda point: point.features)).collect()
-    predicted = with_result(examples, ours)
-    assert [row[-1] for row in rows_of(predicted)] == expected
-    assert (ours.num_trees, ours.num_nodes) == (5, ours.nodes.count())
-    assert predicted.agg(accuracy()).first()[0] > 0.85
+def test_a_grown_forest_scores_the_same_when_it_is_too_large_to_broadcast(examples, monkeypatch):
+    grown = grow(examples, numTrees=4, **HOURS_AS_CATEGORIES)
+    broadcast = rows_of(with_margin(examples, grown))
+    monkeypatch.setattr(trees, "BROADCAST_NODES", grown.num_nodes // 4)
+    assert rows_of(with_margin(examples, grown)) == broadcast

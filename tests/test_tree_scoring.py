@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from clickscore.models import TreeEnsemble
 from clickscore.operators import skew, trees
 from clickscore.operators.prediction import with_result
+from clickscore.operators.tree_shape import with_depth
 from clickscore.schema import CLUSTERED_FEATURES, TREE_NODES
 from tests.samples import by_number, frame, in_order, random_trees, rows_of, walk
 
@@ -26,14 +27,14 @@ def expected_leaves(nodes: list[tuple], num_trees: int, row: tuple) -> list[tupl
     return [walk(numbered, tree_no, row[1:]) for tree_no in range(num_trees)]
 
 
-@pytest.fixture(params=["broadcast", "joins"])
+@pytest.fixture(params=["broadcast", "shuffled"])
 def depth(request, monkeypatch) -> int:
-    """Run a test on both routes; joins take a job per level, so their trees are shallower."""
-    if request.param == "broadcast":
-        return 30
-    monkeypatch.setattr(trees, "BROADCAST_NODES", 0)
-    monkeypatch.setattr(skew, "HOT_KEYS", 3)
-    return 3
+    """Run a test on both routes; on the second, only two levels fit the broadcast."""
+    if request.param == "shuffled":
+        monkeypatch.setattr(trees, "BROADCAST_NODES", 50)
+        monkeypatch.setattr(trees, "GROUP_NODES", 100)
+        monkeypatch.setattr(trees, "GROUP_ROWS", 150)
+    return 30
 
 
 def test_forest_margins_are_votes_for_minus_votes_against(spark, depth):
@@ -58,8 +59,8 @@ def test_staged_margins_and_leaves_follow_each_tree(spark, depth):
         assert staged == list(accumulate(leaf[1] * leaf[-1] for leaf in reached))
 
 
-def test_a_batch_without_wanted_rows_gives_nulls(spark):
-    model, _ = random_trees(spark, "GBDT", trees=3, depth=5)
+def test_a_batch_without_wanted_rows_gives_nulls(spark, depth):
+    model, _ = random_trees(spark, "GBDT", trees=3, depth=depth)
     rows = frame(spark, [(0, None, *[1] * 7)], COLUMNS)
     scored = trees.with_leaves(with_result(rows, model), model, "leaves")
     assert rows_of(scored.select("result", "leaves")) == [(None, None)]
@@ -77,7 +78,7 @@ def test_depths_count_the_edges_from_the_root(spark):
     for tree_no, _, number, feature, _, _, left, right, _ in sorted(nodes, key=lambda n: n[2]):
         if feature >= 0:
             depths[tree_no, left] = depths[tree_no, right] = depths[tree_no, number] + 1
-    found = trees.with_depth(forest.nodes).select("tree_no", "node_no", "depth")
+    found = with_depth(forest.nodes).select("tree_no", "node_no", "depth")
     assert rows_of(found) == sorted((*key, depth) for key, depth in depths.items())
     assert max(depths.values()) == 30
 
