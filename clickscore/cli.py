@@ -2,35 +2,49 @@
 
 import argparse
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickscore.plans.evaluation import measure_accuracy, measure_auc
 from clickscore.plans.ingestion import ExampleCounts, quarantine_lines
 from clickscore.plans.inventory import describe_models
 from clickscore.plans.scoring import score_files
-from clickscore.plans.training import TrainingOptions, train_from_files
+from clickscore.plans.training import TrainingOptions, resume_training, train_from_files
 from clickscore.plans.uploads import score_landing_folder
+from clickscore.schema import TRAIN_CLICKS
 from clickscore.settings import CLASSIFIERS, DEFAULT_CLASSIFIER
+from clickscore.sources.click_csv import read_clicks
 from clickscore.sources.csv_blocks import file_blocks
+from clickscore.sources.mllib_models import MllibStore
 from clickscore.sources.model_store import ModelStore
 from clickscore.sources.model_tables import PublishedStore
+from clickscore.sources.scratch import scratch_space
+from clickscore.streaming.shards import example_table, watch_shards
 
 _SHOWN_ROWS = 50
+_MEASURES = {"accuracy": measure_accuracy, "auc": measure_auc}
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    options = TrainingOptions(
+    options = _options(args, save=args.save, overwrite=args.overwrite, max_folds=args.max_folds)
+    run = train_from_files(spark, args.files, ModelStore(spark, args.store), args.reports, options)
+    return run.report.drop("params", "kmeans_params")
+
+
+def _resume(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    options, store = _options(args), ModelStore(spark, args.store)
+    return resume_training(read_clicks(spark, args.files, TRAIN_CLICKS), store, options)
+
+
+def _options(args: argparse.Namespace, **others) -> TrainingOptions:
+    return TrainingOptions(
         model_types=args.model or [DEFAULT_CLASSIFIER],
         clustering=args.clustering,
-        save=args.save,
-        overwrite=args.overwrite,
         overrides=args.settings,
-        max_folds=args.max_folds,
         strict=args.strict,
+        **others,
     )
-    run = train_from_files(spark, args.files, ModelStore(spark, args.store), args.reports, options)
-    return run.report.drop("params", "kmeans_params")
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -52,6 +66,11 @@ def _score_folder(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return score_landing_folder(spark, args.folder, store, args.output, args.model)
 
 
+def _evaluate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    clicks = read_clicks(spark, args.files, TRAIN_CLICKS)
+    return _MEASURES[args.measure](clicks, ModelStore(spark, args.store))
+
+
 def _quarantine(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     failed = quarantine_lines(file_blocks(spark, args.files), args.clicks, args.quarantine)
     return failed.groupBy("column_name", "reason").count()
@@ -63,8 +82,18 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return counts.read().groupBy("change_type").count()
 
 
+def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    examples = example_table(spark, args.table)
+    watch_shards(spark, args.folder, examples, args.checkpoint, args.interval).awaitTermination()
+    return examples.read().groupBy("is_attributed").count()
+
+
 def _import_models(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    ModelStore(spark, args.store).copy_from(PublishedStore(spark, args.tables, args.name))
+    if args.name:
+        source = PublishedStore(spark, args.folder, args.name)
+    else:
+        source = MllibStore(spark, args.folder)
+    ModelStore(spark, args.store).copy_from(source)
     return _list_models(spark, args)
 
 
@@ -76,7 +105,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="clickscore", description="Predict installs from clicks.")
     jobs = parser.add_subparsers(required=True, metavar="job")
 
-    def job(name: str, run, summary: str, store: bool = True) -> argparse.ArgumentParser:
+    def job(name: str, run: Callable, summary: str, store: bool = True) -> argparse.ArgumentParser:
         command = jobs.add_parser(name, help=summary, description=summary)
         command.set_defaults(run=run)
         if store:
@@ -85,38 +114,49 @@ def build_parser() -> argparse.ArgumentParser:
 
     train = job("train", _train, "validate classifiers on labelled CSV files and save them")
     train.add_argument("--reports", required=True, help="the folder for validation reports")
-    train.add_argument("--model", action="append", choices=CLASSIFIERS, help="may be repeated")
-    train.add_argument("--settings", type=json.loads, help='such as {"RF": {"numTrees": 50}}')
     train.add_argument("--max-folds", type=int, default=1, help="how many of 5 folds to validate")
     train.add_argument("--no-save", dest="save", action="store_false", help="only validate")
     train.add_argument("--overwrite", action="store_true", help="replace saved classifiers")
 
+    resume = job("resume", _resume, "train only the classifiers that the store lacks")
+
     score = job("score", _score, "score CSV files with a saved classifier")
     score.add_argument("--keep-ids", action="store_true", help="a row per click, not per profile")
 
-    folder = job("score-folder", _score_folder, "score each CSV file of a folder separately")
-    folder.add_argument("folder")
+    by_file = job("score-folder", _score_folder, "score each CSV file of a folder separately")
+
+    evaluate = job("evaluate", _evaluate, "measure the saved classifiers on labelled CSV files")
+    evaluate.add_argument("--measure", choices=_MEASURES, default="accuracy")
 
     quarantine = job("quarantine", _quarantine, "set aside unusable training lines", store=False)
     quarantine.add_argument("--clicks", required=True, help="the table for usable lines")
     quarantine.add_argument("--quarantine", required=True, help="the table for the others")
 
-    merge = job("merge", _merge, "merge a folder's new files into a table of examples", store=False)
-    merge.add_argument("folder")
-    merge.add_argument("--table", required=True)
+    merge = job("merge", _merge, "add a folder's new files to the example counts", store=False)
+
+    watch = job("watch", _watch, "stream a folder's files into distinct examples", store=False)
+    watch.add_argument("--checkpoint", required=True, help="the folder to resume from")
+    watch.add_argument("--interval", help='such as "1 minute"; without it, catch up and stop')
 
-    published = job("import-models", _import_models, "copy published models into a store")
-    published.add_argument("tables", help="the folder with the four model tables")
-    published.add_argument("name", help="their store_name")
+    imported = job("import-models", _import_models, "copy models from elsewhere into a store")
+    imported.add_argument("folder", help="models saved by pyspark.mllib, or the four model tables")
+    imported.add_argument("name", nargs="?", help="with model tables, the store_name to copy")
 
     job("models", _list_models, "describe the models in a store")
 
-    for command in (train, score, quarantine):
+    for command in (train, resume, score, evaluate, quarantine):
         command.add_argument("files", nargs="+", help="headered CSV files, folders or patterns")
-    for command in (train, score):
+    for command in (by_file, merge, watch):
+        command.add_argument("folder", help="a folder of headered CSV files")
+    for command in (merge, watch):
+        command.add_argument("--table", required=True, help="the folder of the table to update")
+    for command in (train, resume, score):
         command.add_argument("--no-clustering", dest="clustering", action="store_false")
         command.add_argument("--strict", action="store_true", help="stop on any invalid click")
-    for command in (score, folder):
+    for command in (train, resume):
+        command.add_argument("--model", action="append", choices=CLASSIFIERS, help="repeatable")
+        command.add_argument("--settings", type=json.loads, help='such as {"RF": {"numTrees": 50}}')
+    for command in (score, by_file):
         command.add_argument("--model", choices=CLASSIFIERS, default=DEFAULT_CLASSIFIER)
         command.add_argument("--output", required=True, help="the folder for predictions")
     return parser
@@ -126,4 +166,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job in the session that the launcher has configured, and print its summary."""
     args = build_parser().parse_args(argv)
     spark = SparkSession.builder.appName("clickscore").getOrCreate()
-    args.run(spark, args).show(_SHOWN_ROWS, truncate=False)
+    with scratch_space():
+        args.run(spark, args).show(_SHOWN_ROWS, truncate=False)

@@ -148,8 +148,8 @@ class Boosting:
         outputs = np.zeros((len(trees), 2 ** (_LEAVES - 1) + 1))
         for tree_no, tree in enumerate(trees):
             for node_no, (feature_no, left) in tree.splits.items():
-                ruled_out = np.where(left, _leaves_below(2 * node_no + 2), _leaves_below(2 * node_no + 1))
-                reachable[feature_no, :, tree_no] &= ~ruled_out
+                on_left, on_right = (_leaves_below(2 * node_no + side) for side in (1, 2))
+                reachable[feature_no, :, tree_no] &= ~np.where(left, on_right, on_left)
             for leaf in range(_LEAVES - 1, 2 * _LEAVES - 1):
                 outputs[tree_no, _leaves_below(leaf)] = tree.weight * tree.means[leaf]
         return SmallTrees(reachable, outputs)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickscore.fitting.binning import BINS, Binning, bin_of
-from clickscore.functions.vectors import label_sign
+from clickscore.functions.vectors import bit_set, label_sign
 from clickscore.models import TreeEnsemble
 from clickscore.schema import LABEL
 from clickscore.settings import Settings
@@ -77,15 +77,13 @@ def _node_table(saved: DataFrame, binning: Binning, learning_rate: float) -> Dat
     values = split["leftCategoriesOrThreshold"]
     last_left_bin = F.floor(F.get(values, 0)).cast("int") - 1
     threshold = F.lit(binning.edges)[split["featureIndex"]][last_left_bin]
-    no_bits = F.lit(0).cast("bigint")
-    mask = F.aggregate(values, no_bits, lambda bits, value: bits + F.pow(2, value).cast("bigint"))
     return saved.select(
         F.col("treeID").alias("tree_no"),
         F.when(F.col("treeID") == 0, 1.0).otherwise(float(learning_rate)).alias("tree_weight"),
         node["id"].alias("node_no"),
         F.when(is_leaf, -1).otherwise(split["featureIndex"]).alias("feature_no"),
         F.when(is_leaf | is_categorical, 0.0).otherwise(threshold).alias("threshold"),
-        F.when(is_categorical, mask).otherwise(no_bits).alias("left_categories"),
+        F.when(is_categorical, bit_set(values)).otherwise(0).alias("left_categories"),
         node["leftChild"].alias("left_no"),
         node["rightChild"].alias("right_no"),
         F.when(is_leaf, node["prediction"]).otherwise(0.0).alias("leaf_value"),

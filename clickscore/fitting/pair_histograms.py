@@ -89,7 +89,8 @@ def measure_block(sizes: Sequence[int], requests: Sequence[Request], block: Bloc
     """Per request and pair of features, the weights and weighted targets by side and bins."""
     signs = np.frombuffer(block["signs"], np.int8)
     bins = np.frombuffer(block["bins"], np.uint8).reshape(len(sizes), -1).astype(np.intp)
-    weights, margins = (np.frombuffer(block[n]).reshape(-1, len(signs)) for n in ("weights", "margins"))
+    weights = np.frombuffer(block["weights"]).reshape(-1, len(signs))
+    margins = np.frombuffer(block["margins"]).reshape(weights.shape)
     histograms = []
     for request in requests:
         weight = weights[request.fit_no]

@@ -77,7 +77,7 @@ def with_states(rows: DataFrame, states: Iterable[Iterable[float]]) -> DataFrame
     """Each row once per list of numbers, with the list's ``STATE_NO``; read it with ``state``.
 
     Number literals would be compiled into the query's code, anew for every step. An array behind
-    a generator is passed by reference, so all steps run the same compiled code.
+    a generator stays outside that code, so all steps run the same compiled code.
     """
     listed = (", ".join(f"{float(number)!r}D" for number in numbers) for numbers in states)
     arrays = ", ".join(f"array({numbers})" for numbers in listed)

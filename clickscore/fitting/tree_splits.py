@@ -7,6 +7,7 @@ part of a tree on its own.
 
 import sys
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +29,32 @@ SIZED_SPLITS = f"{SPLITS}, left_cells bigint, right_cells bigint"
 _MODULUS = 2**31 - 1
 _MULTIPLIERS = (48271, 69621)
 
+# Below a node with fewer cells, whole levels are split at once and still fit the CPU's cache.
+_LEVEL_CELLS = 60_000
+
 Level = dict[str, np.ndarray]
 
 
+class Cells(NamedTuple):
+    """The cells of some nodes; ``place`` is the position of each cell's node among those."""
+
+    bins: np.ndarray
+    label: np.ndarray
+    weight: np.ndarray
+    place: np.ndarray
+
+    def of_node(self, values: np.ndarray) -> np.ndarray:
+        """For each cell, its own node's value."""
+        return values[0] if len(values) == 1 else values.take(self.place)
+
+    def bin_of(self, feature_nos: np.ndarray) -> np.ndarray:
+        return self.bins >> self.of_node(feature_nos * np.int64(BIN_BITS)) & BIN_MASK
+
+    def where(self, wanted: np.ndarray) -> "Cells":
+        kept = np.flatnonzero(wanted)
+        return Cells(*(column.take(kept) for column in self))
+
+
 @dataclass(frozen=True)
 class Splitter:
     """``edges`` holds the top of each feature's bins, ``subsets`` the sets a node may draw."""
@@ -66,26 +90,23 @@ class Splitter:
         """Grow everything from one node down, given all the cells in that node."""
         tree_no, node_nos = rows["tree_no"][0].as_py(), np.array([rows["node_no"][0].as_py()])
         bins, label, weight = (rows[name].to_numpy() for name in ("bins", "label", "weight"))
-        place, levels = np.zeros(len(rows), np.intp), []
-        while len(node_nos):
-            cells = len(node_nos) * self.edges.shape[1]
-            first_cell = label * np.intp(cells) + place * self.edges.shape[1]
-            by_candidate = [
-                np.bincount(first_cell + (bins >> shift.take(place) & BIN_MASK), weight, 2 * cells)
-                for shift in self.subsets[self.subset_no(tree_no, node_nos)].T * BIN_BITS
-            ]
-            histogram = np.stack([h.reshape(2, len(node_nos), -1) for h in by_candidate], axis=2)
-            level = self._split(tree_no, node_nos, histogram)
-            levels.append(pa.table(level))
-
-            is_split = level["feature_no"] >= 0
-            kept = np.flatnonzero(is_split.take(place))
-            bins, label, weight, place = (a.take(kept) for a in (bins, label, weight, place))
-            bin_no = bins >> level["feature_no"].take(place) * BIN_BITS & BIN_MASK
-            goes_left = level["left_bins"].take(place) >> bin_no & 1
-            place = 2 * is_split.cumsum().take(place) - 1 - goes_left
-            node_nos = (2 * node_nos[is_split, None] + [1, 2]).ravel()
-        return pa.concat_tables(levels)
+        cells = Cells(bins, label, weight.astype(float), np.zeros(len(rows), np.intp))
+        pending, levels = [(node_nos, cells)], []
+        while pending:
+            node_nos, cells = pending.pop()
+            level = self._split(tree_no, node_nos, self._histogram(tree_no, node_nos, cells))
+            levels.append(level)
+            pending += _children(level, cells)
+        return pa.table({name: np.concatenate([level[name] for level in levels]) for name in level})
+
+    def _histogram(self, tree_no: int, node_nos: np.ndarray, cells: Cells) -> np.ndarray:
+        nodes, bins = len(node_nos), self.edges.shape[1]
+        first = (cells.label * np.intp(nodes) + cells.place) * bins
+        by_candidate = [
+            np.bincount(first + cells.bin_of(feature_nos), cells.weight, 2 * nodes * bins)
+            for feature_nos in self.subsets[self.subset_no(tree_no, node_nos)].T
+        ]
+        return np.stack([counts.reshape(2, nodes, bins) for counts in by_candidate], axis=2)
 
     def _split(self, tree_no: int, node_nos: np.ndarray, histogram: np.ndarray) -> Level:
         """The best split of each node; the histogram's axes are label, node, candidate and bin."""
@@ -120,6 +141,20 @@ class Splitter:
         }
 
 
+def _children(level: Level, cells: Cells) -> list[tuple[np.ndarray, Cells]]:
+    """The nodes below a level with their cells, in the batches to split them in."""
+    is_split = level["feature_no"] >= 0
+    if not is_split.any():
+        return []
+    node_nos = (2 * level["node_no"][is_split, None].astype(np.int64) + [1, 2]).ravel()
+    if not is_split.all():
+        cells = cells.where(cells.of_node(is_split))
+    goes_left = cells.of_node(level["left_bins"]) >> cells.bin_of(level["feature_no"]) & 1
+    if len(goes_left) > _LEVEL_CELLS:
+        return [(node_nos[[side]], cells.where(goes_left != side)) for side in (0, 1)]
+    return [(node_nos, cells._replace(place=cells.of_node(2 * is_split.cumsum() - 1) - goes_left))]
+
+
 def _gini_mass(counts: np.ndarray) -> np.ndarray:
     """Half the Gini impurity times the size, from the weights of the two labels."""
     return counts[0] * counts[1] / np.maximum(counts[0] + counts[1], 1)

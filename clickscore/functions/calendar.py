@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+WEEK_SLOTS = 7 * 24
+
 
 def click_weekday(time: Column) -> Column:
     """Monday is 0 and Sunday is 6."""

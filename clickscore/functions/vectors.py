@@ -28,6 +28,12 @@ def nearest_centre(features: Sequence[str], centres: Sequence[Sequence[float | C
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
+def bit_set(numbers: Column) -> Column:
+    """An array of distinct whole numbers from 0 to 62, as a bigint with those bits set."""
+    no_bits = F.lit(0).cast("bigint")
+    return F.aggregate(numbers, no_bits, lambda bits, no: bits + F.pow(2, no).cast("bigint"))
+
+
 def hard_label(margin: Column) -> Column:
     """1 for a positive margin; 0 for any other, a tied vote included."""
     return (margin > 0).cast("int")

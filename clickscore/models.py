@@ -4,8 +4,11 @@ import json
 from dataclasses import dataclass
 from typing import ClassVar
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from clickscore.functions.calendar import WEEK_SLOTS, slot_number
 from clickscore.functions.vectors import dot, nearest_centre
 from clickscore.schema import SLOT
 from clickscore.settings import KMEANS, Settings
@@ -21,7 +24,16 @@ class Clusters:
     model_type: ClassVar[str] = KMEANS
 
     def nearest(self) -> Column:
-        return nearest_centre(self.features, self.centres)
+        """The number of the nearest centre, the lowest on ties.
+
+        A week has just 168 hours, so for those it is looked up instead of being worked out per row.
+        """
+        if self.features != SLOT:
+            return nearest_centre(self.features, self.centres)
+        slots = np.column_stack(np.divmod(range(WEEK_SLOTS), 24))
+        numbers = np.square(slots[:, None] - np.array(self.centres)).sum(axis=2).argmin(axis=1)
+        table = F.expr(f"array({', '.join(map(str, numbers))})")
+        return F.get(table, slot_number(*map(F.col, SLOT)).cast("int"))
 
     def settings_json(self) -> str:
         return self.settings.to_json() if self.settings else json.dumps({"k": len(self.centres)})

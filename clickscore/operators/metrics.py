@@ -103,8 +103,7 @@ def area_under_roc(scored: DataFrame, model_types: Sequence[str]) -> DataFrame:
         return F.coalesce(F.sum(F.when(F.col("model_type") == name, F.col(column))), F.lit(0))
 
     columns = ("positives", "negatives", "ordered_pairs")
-    totals = one_row_each(
-        ranges, ({"model_type": F.lit(n), **{c: of_model(n, c) for c in columns}} for n in model_types)
-    )
+    sums = ({"model_type": F.lit(n), **{c: of_model(n, c) for c in columns}} for n in model_types)
+    totals = one_row_each(ranges, sums)
     auc = share("ordered_pairs", positives.cast("double") * negatives)
     return totals.select("model_type", "positives", "negatives", auc.alias("auc"))

@@ -44,7 +44,8 @@ def with_margin(
     """Add the number whose sign decides the prediction."""
     if not isinstance(model, LinearModel):
         return with_tree_margin(rows, model, name, wanted)
-    return rows.withColumn(name, model.margin() if wanted is None else F.when(wanted, model.margin()))
+    margin = model.margin()
+    return rows.withColumn(name, margin if wanted is None else F.when(wanted, margin))
 
 
 def with_result(

@@ -6,10 +6,10 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickscore.fitting.kmeans import WEIGHT, PointSummary, fit_kmeans, lloyd, weighted_points
 from clickscore.functions.vectors import share, squared_distance
 from clickscore.models import Clusters
 from clickscore.operators.features import counted_examples, distinct_examples, valid_features
-from clickscore.fitting.kmeans import WEIGHT, PointSummary, fit_kmeans, lloyd, weighted_points
 from clickscore.plans.training import ensure_clusters
 from clickscore.schema import CLUSTER, LABEL, SLOT
 from clickscore.settings import KMEANS, Settings
@@ -18,7 +18,9 @@ from clickscore.sources.model_store import ModelStore
 from clickscore.sources.scratch import materialise
 
 
-def cluster_slots(clicks: DataFrame, store: ModelStore, settings: Settings | None = None) -> DataFrame:
+def cluster_slots(
+    clicks: DataFrame, store: ModelStore, settings: Settings | None = None
+) -> DataFrame:
     """Each weekday and hour with its examples, its cluster and that cluster's centre.
 
     The store's KMeans is used; if there is none, one is fitted and saved.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickscore.functions.hashing import seeded_hash, to_bucket
 from clickscore.functions.vectors import hard_label, label_sign, share
+from clickscore.models import Clusters
 from clickscore.operators import metrics
 from clickscore.operators.features import distinct_examples, with_cluster
 from clickscore.operators.folds import SEED, sample_examples
@@ -18,7 +19,7 @@ from clickscore.operators.prediction import (
     with_results,
 )
 from clickscore.operators.tree_shape import with_depth
-from clickscore.operators.trees import votes_for_one, with_leaves, with_staged_margins
+from clickscore.operators.trees import NODE_KEY, votes_for_one, with_leaves, with_staged_margins
 from clickscore.schema import CLUSTER, LABEL
 from clickscore.sources.literals import small_frame
 from clickscore.sources.model_store import ModelSource
@@ -35,22 +36,22 @@ def mark_examples(clicks: DataFrame, scorer: Scorer) -> DataFrame:
 
 def measure_accuracy(clicks: DataFrame, store: ModelSource) -> DataFrame:
     """Each saved classifier's right and wrong counts, next to always predicting 0."""
-    models = store.load_classifiers(store.classifier_names())
-    return metrics.confusion(with_results(_examples(clicks, store), models), list(models))
+    models, clusters = store.load_usable()
+    return metrics.confusion(with_results(_examples(clicks, clusters), models), list(models))
 
 
 def measure_auc(clicks: DataFrame, store: ModelSource) -> DataFrame:
     """Each saved classifier's exact area under the ROC curve."""
-    models = store.load_classifiers(store.classifier_names())
-    return metrics.area_under_roc(with_margins(_examples(clicks, store), models), list(models))
+    models, clusters = store.load_usable()
+    return metrics.area_under_roc(with_margins(_examples(clicks, clusters), models), list(models))
 
 
 def estimate_accuracy(
     clicks: DataFrame, store: ModelSource, fraction: float = 0.1, seed: int = SEED
 ) -> DataFrame:
     """Each saved classifier's accuracy on one random sample, with its standard error."""
-    models = store.load_classifiers(store.classifier_names())
-    sample = sample_examples(_examples(clicks, store), fraction, seed)
+    models, clusters = store.load_usable()
+    sample = sample_examples(_examples(clicks, clusters), fraction, seed)
     measured = metrics.one_row_each(
         with_results(sample, models),
         (
@@ -65,7 +66,7 @@ def estimate_accuracy(
 def vote_threshold_curve(clicks: DataFrame, store: ModelSource) -> DataFrame:
     """The saved forest's precision, recall and accuracy for every number of votes to demand."""
     forest = store.load_classifier("RF")
-    scored = with_margin(_examples(clicks, store), forest)
+    scored = with_margin(_examples(clicks, store.load_clusters()), forest)
     by_votes = scored.groupBy(votes_for_one(F.col("margin"), forest).alias("min_votes")).agg(
         F.count("*").alias("examples"), F.sum(LABEL).alias("positives")
     )
@@ -87,7 +88,7 @@ def vote_threshold_curve(clicks: DataFrame, store: ModelSource) -> DataFrame:
 def staged_accuracy(clicks: DataFrame, store: ModelSource) -> DataFrame:
     """The saved boosted model's accuracy and squared error if it stopped after each tree."""
     model = store.load_classifier("GBDT")
-    staged = with_staged_margins(_examples(clicks, store), model, "margins")
+    staged = with_staged_margins(_examples(clicks, store.load_clusters()), model, "margins")
     stages = staged.select(LABEL, F.posexplode_outer("margins").alias("stage", "margin"))
     error = F.col("margin") - label_sign(F.col(LABEL))
     measured = (
@@ -95,13 +96,14 @@ def staged_accuracy(clicks: DataFrame, store: ModelSource) -> DataFrame:
         .groupBy((F.col("stage") + 1).alias("rounds"))
         .agg(metrics.accuracy().alias("accuracy"), F.avg(error * error).alias("squared_error"))
     )
-    return _numbers(clicks, "rounds", range(1, model.num_trees + 1)).join(measured, "rounds", "left")
+    every = _numbers(clicks, "rounds", range(1, model.num_trees + 1))
+    return every.join(measured, "rounds", "left")
 
 
 def leaf_coverage(clicks: DataFrame, store: ModelSource) -> DataFrame:
     """Every leaf of the saved forest, with the examples that reach it and that it gets right."""
     forest = store.load_classifier("RF")
-    reached = with_leaves(_examples(clicks, store), forest, "leaves")
+    reached = with_leaves(_examples(clicks, store.load_clusters()), forest, "leaves")
     counts = (
         reached.select(LABEL, F.posexplode_outer("leaves").alias("tree_no", "node_no"))
         .groupBy("tree_no", "node_no")
@@ -113,9 +115,7 @@ def leaf_coverage(clicks: DataFrame, store: ModelSource) -> DataFrame:
     return (
         leaves.join(counts, ["tree_no", "node_no"], "left")
         .fillna(0, ["examples", "positives"])
-        .select(
-            "tree_no", "node_no", "depth", vote.alias("vote"), "examples", correct.alias("correct_rows")
-        )
+        .select(*NODE_KEY, "depth", vote.alias("vote"), "examples", correct.alias("correct_rows"))
     )
 
 
@@ -142,21 +142,19 @@ def permutation_importance(clicks: DataFrame, scorer: Scorer, seed: int = SEED)
     scored = with_result(rows.withColumn("donor", donor).select(LABEL, variants), model)
 
     def accuracy(shuffled: str | None) -> Column:
-        rows_of_variant = F.col("feature").eqNullSafe(shuffled)
-        return share(F.count_if(rows_of_variant & metrics.is_correct()), F.count_if(rows_of_variant))
+        of_variant = F.col("feature").eqNullSafe(shuffled)
+        return share(F.count_if(of_variant & metrics.is_correct()), F.count_if(of_variant))
 
-    measured = metrics.one_row_each(
-        scored,
-        (
-            {"feature": F.lit(name), "accuracy": accuracy(None), "shuffled_accuracy": accuracy(name)}
-            for name in model.features
-        ),
+    figures = (
+        {"feature": F.lit(name), "accuracy": accuracy(None), "shuffled_accuracy": accuracy(name)}
+        for name in model.features
     )
+    measured = metrics.one_row_each(scored, figures)
     return measured.withColumn("importance", F.col("accuracy") - F.col("shuffled_accuracy"))
 
 
-def _examples(clicks: DataFrame, store: ModelSource) -> DataFrame:
-    return with_cluster(distinct_examples(clicks), store.load_clusters())
+def _examples(clicks: DataFrame, clusters: Clusters | None) -> DataFrame:
+    return with_cluster(distinct_examples(clicks), clusters)
 
 
 def _numbers(like: DataFrame, name: str, values: range) -> DataFrame:

@@ -11,11 +11,15 @@ from clickscore.operators.features import counted_examples, distinct_examples, w
 from clickscore.operators.file_checks import check_training_lines
 from clickscore.schema import EXAMPLE_COLUMNS, EXAMPLE_KEY, TRAIN_CLICKS
 from clickscore.sources.click_csv import parse_clicks
+from clickscore.sources.commit_log import Commit
 from clickscore.sources.csv_blocks import file_blocks, file_columns, file_names, text_blocks
 from clickscore.sources.filesystem import escape_glob
+from clickscore.sources.literals import small_frame
 from clickscore.sources.scratch import ScratchTable
 from clickscore.sources.updatable_table import UpdatableTable
 
+_LEDGER = "file_name string"
+
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path``, and return it as stored."""
@@ -64,39 +68,37 @@ class ExampleCounts:
 
     def start(self, clicks: DataFrame) -> None:
         """Write the starting table, unless there is one already."""
-        if not self._table.exists():
-            self._table.append(counted_examples(clicks).withColumn("change_type", F.lit("unchanged")))
+        if not self._table.latest().version:
+            counts = counted_examples(clicks)
+            self._table.append(counts.withColumn("change_type", F.lit("unchanged")))
 
     def merge_texts(self, files: DataFrame) -> None:
         """Merge in the rows of ``file_name`` and ``file_text`` whose names are new."""
-        new = self._unmerged(files.select("file_name", "file_text"))
-        texts = new.groupBy("file_name").agg(F.max("file_text").alias("file_text"))
-        self._merge(new.select("file_name").distinct(), text_blocks(texts))
+        at = self._table.latest()
+        new = files.join(self._merged_names(at), "file_name", "left_anti")
+        if not new.isEmpty():
+            texts = new.groupBy("file_name").agg(F.max("file_text").alias("file_text"))
+            self._merge(new.select("file_name").distinct(), text_blocks(texts), at)
 
     def merge_folder(self, folder: str) -> None:
         """Merge in the files of a folder whose names are new; the others are not even opened."""
-        new = self._unmerged(file_names(self._spark, escape_glob(folder)))
+        at, names = self._table.latest(), file_names(self._spark, escape_glob(folder))
+        new = names.join(self._merged_names(at), "file_name", "left_anti")
         if paths := [escape_glob(f"{folder}/{name}") for (name,) in new.collect()]:
-            self._merge(new, file_blocks(self._spark, paths))
-
-    def _ledgers(self) -> list[str]:
-        return self._table.notes().get("ledgers", [])
-
-    def _read_names(self, ledgers: list[str]) -> DataFrame:
-        paths = [f"{self._table.path}/{ledger}" for ledger in ledgers]
-        return self._spark.read.schema("file_name string").parquet(*paths)
+            self._merge(new, file_blocks(self._spark, paths), at)
 
-    def _unmerged(self, files: DataFrame) -> DataFrame:
-        ledgers = self._ledgers()
-        return files.join(self._read_names(ledgers), "file_name", "left_anti") if ledgers else files
+    def _merged_names(self, at: Commit) -> DataFrame:
+        ledger = at.content.get("notes", {}).get("ledger")
+        if ledger is None:
+            return small_frame(self._spark, [], _LEDGER)
+        return self._spark.read.schema(_LEDGER).parquet(f"{escape_glob(self._table.path)}/{ledger}")
 
-    def _merge(self, names: DataFrame, blocks: DataFrame) -> None:
-        if names.isEmpty():
-            return
+    def _merge(self, names: DataFrame, blocks: DataFrame, at: Commit) -> None:
         ledger = f"merged-files/{uuid.uuid4().hex}"
-        names.write.parquet(f"{self._table.path}/{ledger}")
+        all_names = names.unionByName(self._merged_names(at)).hint("rebalance")
+        all_names.write.parquet(f"{self._table.path}/{ledger}")
         delivered = counted_examples(parse_clicks(blocks, TRAIN_CLICKS))
-        self._table.merge(delivered, _add_counts, {"ledgers": [*self._ledgers(), ledger]})
+        self._table.merge(delivered, _add_counts, {"ledger": ledger}, at)
 
 
 def _add_counts(stored: DataFrame, delivered: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ def describe_models(spark: SparkSession, stores: Mapping[str, ModelSource]) -> D
     ``components`` counts centres, weights or trees. ``abs_sum`` adds up the absolute values of
     the centres' coordinates, the weights or the weighted leaves.
     """
-    models = [(label, store.load(name)) for label, store in stores.items() for name in store.names()]
+    models = [(label, store.load(n)) for label, store in stores.items() for n in store.names()]
     described = small_frame(
         spark,
         ((label, m.model_type, len(m.features), *_components(m)) for label, m in models),
@@ -52,8 +52,8 @@ def _components(model: Model) -> tuple[int, float | None]:
 
 def _describe_trees(spark: SparkSession, tables: list[DataFrame]) -> DataFrame:
     if not tables:
-        columns = "store_name string, model_type string, nodes bigint, max_depth int, leaf_sum double"
-        return small_frame(spark, [], columns)
+        figures = "nodes bigint, max_depth int, leaf_sum double"
+        return small_frame(spark, [], f"store_name string, model_type string, {figures}")
     nodes = with_depth(materialise(reduce(DataFrame.unionByName, tables), "nodes"), *_KEY)
     output = F.when(F.col("feature_no") < 0, F.col("tree_weight") * F.col("leaf_value"))
     return nodes.groupBy(*_KEY).agg(

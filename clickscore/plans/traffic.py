@@ -13,6 +13,7 @@ from clickscore.operators.validation import has_binary_label
 from clickscore.schema import BASE_FEATURES, CODES, LABEL, SLOT
 from clickscore.sources.literals import small_frame
 from clickscore.sources.model_store import ModelSource
+from clickscore.sources.scratch import materialise
 
 
 def rank_slots(new_clicks: DataFrame, scorer: Scorer) -> DataFrame:
@@ -37,11 +38,12 @@ def top_unattributed_addresses(
     past_clicks: DataFrame, new_clicks: DataFrame, scorer: Scorer, top: int = 100
 ) -> DataFrame:
     """The ``top`` addresses by new clicks predicted not to be attributed, with their history."""
+    unattributed = F.count_if(F.col("result") == 0).alias("unattributed")
     order = [F.desc("unattributed"), F.asc("ip")]
     suspects = (
         scorer.score(valid_features(new_clicks, labelled=False))
         .groupBy("ip")
-        .agg(F.count("*").alias("new_clicks"), F.count_if(F.col("result") == 0).alias("unattributed"))
+        .agg(F.count("*").alias("new_clicks"), unattributed)
         .where("unattributed > 0")
         .orderBy(*order)
         .limit(top)
@@ -85,6 +87,7 @@ def unseen_codes(past_clicks: DataFrame, new_clicks: DataFrame) -> DataFrame:
         .groupBy("feature", "code")
         .agg(F.bool_or("past").alias("trained"), F.count_if(~F.col("past")).alias("profiles"))
     )
+    seen = materialise(seen, "codes")
     code, trained, profiles = F.col("code"), F.col("trained"), F.col("profiles")
     ranges = seen.groupBy("feature").agg(
         F.min(F.when(trained, code)).alias("least"),
@@ -109,8 +112,10 @@ def unseen_codes(past_clicks: DataFrame, new_clicks: DataFrame) -> DataFrame:
 
 def model_agreement(new_clicks: DataFrame, store: ModelSource) -> DataFrame:
     """For each pair of saved classifiers, on how many profiles they agree and differ."""
-    models = store.load_classifiers(store.classifier_names())
-    profiles = with_cluster(distinct_profiles(new_clicks), store.load_clusters())
+    models, clusters = store.load_usable()
+    if len(models) < 2:
+        raise ValueError(f"{store} holds only one classifier, so there is nothing to compare")
+    profiles = with_cluster(distinct_profiles(new_clicks), clusters)
     patterns = with_results(profiles, models).groupBy(*models).count()
 
     def profiles_where(condition: Column) -> Column:
@@ -143,5 +148,6 @@ def prediction_changes(new_clicks: DataFrame, old: ModelSource, new: ModelSource
         )
         for name in shared
     ]
-    changes = rows.select(*BASE_FEATURES, F.inline(F.array(*pairs))).where("old_result != new_result")
+    compared = rows.select(*BASE_FEATURES, F.inline(F.array(*pairs)))
+    changes = compared.where("old_result != new_result")
     return changes.select("model_type", *BASE_FEATURES, "old_result", "new_result")

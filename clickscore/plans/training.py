@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickscore.concurrency import map_concurrently
-from clickscore.models import Clusters
 from clickscore.fitting.descent import DESCENT_MODELS
+from clickscore.fitting.kmeans import fit_kmeans, weighted_points
+from clickscore.fitting.passes import Fit
+from clickscore.fitting.training_set import TrainingSet, Validation
+from clickscore.models import Clusters
 from clickscore.operators.features import distinct_examples
-from clickscore.fitting.training_set import Fit, TrainingSet, Validation
 from clickscore.operators.folds import FOLDS, SEED
-from clickscore.fitting.kmeans import fit_kmeans, weighted_points
 from clickscore.operators.metrics import accuracy, one_row_each
 from clickscore.operators.prediction import with_results
 from clickscore.schema import TRAIN_CLICKS

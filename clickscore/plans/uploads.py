@@ -59,7 +59,8 @@ def score_uploads(uploads: DataFrame, store: ModelSource, output_dir: str) -> Da
     requests = latest_accepted(uploads, list(models)).drop("uploaded_at")
     scored = score_requests(requests, store.load_clusters(), models)
     named = output_name(*map(F.col, OUTPUT_KEY)).alias("output_name")
-    scored = materialise(scored.select("upload_id", named, *CLUSTERED_FEATURES, "result"), "uploads")
+    columns = ["upload_id", named, *CLUSTERED_FEATURES, "result"]
+    scored = materialise(scored.select(*columns), "uploads")
     write_named_predictions(scored.drop("upload_id"), output_dir)
     return scored.where(F.col("result").isNotNull())
 

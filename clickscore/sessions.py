@@ -16,8 +16,26 @@ def session_with(spark: SparkSession, settings: Mapping[str, str | int]) -> Spar
     return session
 
 
+def reading_session(spark: SparkSession) -> SparkSession:
+    """A sibling session with the settings for reading many files, or large ones twice.
+
+    By default, Spark starts a task for every path that it lists, and sizes splits by the number
+    of executors that are alive, so that two scans need not cut a file in the same places.
+    """
+    cores, least_splits = spark.sparkContext.defaultParallelism, "spark.sql.files.minPartitionNum"
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": 2 * cores,
+        least_splits: spark.conf.get(least_splits) or cores,
+    }
+    return session_with(spark, settings)
+
+
 def with_settings(rows: DataFrame, settings: Mapping[str, str | int]) -> DataFrame:
     """The same rows, for queries that are to run under other settings."""
+    return in_session(rows, session_with(rows.sparkSession, settings))
+
+
+def in_session(rows: DataFrame, session: SparkSession) -> DataFrame:
+    """The same rows as a DataFrame of a sibling session."""
     # A union belongs to the session of its left side, and the optimiser drops an empty side.
-    empty = small_frame(session_with(rows.sparkSession, settings), [], rows.schema.toDDL())
-    return empty.unionByName(rows)
+    return small_frame(session, [], rows.schema.toDDL()).unionByName(rows)

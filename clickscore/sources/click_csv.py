@@ -41,7 +41,7 @@ def parse_lines(blocks: DataFrame, schema: StructType) -> DataFrame:
     ]
     kept = [*file_columns(blocks), "header", "line_no", "line"]
     texts = [f"{name}_text" for name in schema.names]
-    fields = [F.get("fields", F.col(f"{name}_place")).alias(f"{name}_text") for name in schema.names]
+    fields = [F.get("fields", F.col(f"{n}_place")).alias(f"{n}_text") for n in schema.names]
     rows = (
         block_lines(blocks, "header", *places)
         .select(*kept, *fields)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from clickscore.functions import csv_text
 from clickscore.functions.file_names import decoded_name
+from clickscore.sessions import in_session, reading_session
 from clickscore.sources.filesystem import FileSystem, escape_glob
 from clickscore.sources.literals import small_frame
 from clickscore.sources.scratch import materialise
@@ -28,6 +29,10 @@ BLOCK_LINES = 2000
 # A file up to this size is read in one piece; a larger one is split among tasks.
 WHOLE_FILE_BYTES = 8 * 1024 * 1024
 
+# The list of splits is broadcast up to this size, which covers 100 TB in splits of 128 MB.
+# Beyond it, the lines are shuffled by split, and so no group is larger than a split.
+BROADCAST_BYTES = 400 * 1024 * 1024
+
 _CSV_ENDING = ".[cC][sS][vV]"
 
 Paths = str | Sequence[str]
@@ -53,17 +58,14 @@ def file_blocks(spark: SparkSession, paths: Paths, name_pattern: str = "*") -> D
     As everywhere in Spark, files of no bytes and names that start with ``_`` or ``.`` are skipped.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    small = (
-        spark.read.text(paths, wholetext=True, pathGlobFilter=name_pattern)
-        .where(F.col("_metadata.file_size") <= WHOLE_FILE_BYTES)
-        .select(
-            decoded_name(F.col("_metadata.file_name")).alias("file_name"),
-            F.col("value").alias("file_text"),
-        )
-    )
-    blocks = _cut_texts(small)
-    large = _large_file_lines(spark, paths, name_pattern)
-    return blocks if large.isEmpty() else blocks.unionByName(_number_lines(large))
+    session, is_small = reading_session(spark), F.col("_metadata.file_size") <= WHOLE_FILE_BYTES
+    texts = session.read.text(paths, wholetext=True, pathGlobFilter=name_pattern).where(is_small)
+    name = decoded_name(F.col("_metadata.file_name")).alias("file_name")
+    blocks = _cut_texts(texts.select(name, F.col("value").alias("file_text")))
+    lines = session.read.text(paths, lineSep="\n", pathGlobFilter=name_pattern).where(~is_small)
+    if not lines.isEmpty():
+        blocks = blocks.unionByName(_number_lines(_with_splits(lines)))
+    return in_session(blocks, spark)
 
 
 def landed_blocks(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,25 +110,15 @@ def _cut_texts(files: DataFrame) -> DataFrame:
     return split.select(*keys, "header", F.inline_outer(blocks))
 
 
-def _large_file_lines(spark: SparkSession, paths: list[str], name_pattern: str) -> DataFrame:
-    """The lines of the large files, each with its split and its order within that split."""
-    # These lines are scanned twice. Split sizes normally follow the number of live executors,
-    # so they are pinned in a copy of the session to be the same both times.
-    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
-    setting = "spark.sql.files.minPartitionNum"
-    session.conf.set(setting, spark.conf.get(setting) or spark.sparkContext.defaultParallelism)
+def _with_splits(lines: DataFrame) -> DataFrame:
+    """Each line of a text scan, without a closing CR, with its split and its order within that."""
     line = F.col("value")
-    return (
-        session.read.text(paths, lineSep="\n", pathGlobFilter=name_pattern)
-        .where(F.col("_metadata.file_size") > WHOLE_FILE_BYTES)
-        .select(
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.col("_metadata.file_path"),
-            F.monotonically_increasing_id().alias("row_id"),
-            F.when(line.endswith("\r"), F.left(line, F.length(line) - 1))
-            .otherwise(line)
-            .alias("line"),
-        )
+    bare = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return lines.select(
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("_metadata.file_path"),
+        F.monotonically_increasing_id().alias("row_id"),
+        bare.alias("line"),
     )
 
 
@@ -152,8 +144,12 @@ def _number_lines(lines: DataFrame) -> DataFrame:
             F.col("top.no").alias("header_no"),
         )
     )
+    splits = materialise(splits, "csv-splits")
+    [size] = splits.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    if size <= BROADCAST_BYTES:
+        splits = F.broadcast(splits)
     line_no = F.col("row_id") + F.col("shift")
-    return lines.join(materialise(splits, "csv-splits"), ["split_start", "file_path"]).select(
+    return lines.join(splits, ["split_start", "file_path"]).select(
         "file_name",
         "header",
         line_no.alias("first_line_no"),

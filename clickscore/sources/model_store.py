@@ -64,6 +64,14 @@ class ModelSource(ABC):
     ) -> dict[str, Classifier]:
         return {name: self.load_classifier(name, clustering) for name in model_types}
 
+    def load_usable(self) -> tuple[dict[str, Classifier], Clusters | None]:
+        """Every classifier that can score, whatever its clustering choice, and the clusters."""
+        clusters = self.load_clusters() if KMEANS in self.names() else None
+        usable = self.classifier_names(False) + (self.classifier_names() if clusters else [])
+        if not usable:
+            raise ModelNotFoundError(f"{self} holds no classifier that can score")
+        return {name: self.load(name) for name in CLASSIFIERS if name in usable}, clusters
+
     def _not_found(self, name: str) -> ModelNotFoundError:
         held = ", ".join(self.names()) or "nothing"
         return ModelNotFoundError(f"{self} has no model {name!r}; it holds {held}")

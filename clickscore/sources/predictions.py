@@ -32,7 +32,8 @@ def write_named_predictions(predictions: DataFrame, output_dir: str) -> None:
     _replacing(rows.select(folder, *columns)).csv(output_dir, header=True)
 
     sizes = predictions.groupBy("output_name").agg(F.count("result").alias("size"))
-    headers = sizes.where("size = 0").select(folder, *(F.lit(n).alias(n) for n in columns))
+    empty = sizes.where("size = 0").repartition(sizes.sparkSession.sparkContext.defaultParallelism)
+    headers = empty.select(folder, *(F.lit(name).alias(name) for name in columns))
     _replacing(headers).csv(output_dir, header=False)
 
 

@@ -4,12 +4,13 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_live_tables: set["ScratchTable"] = set()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may do without."""
@@ -35,12 +36,10 @@ class ScratchTable:
     As a context manager, it gives the rows and frees the folder afterwards.
     """
 
-    _live: ClassVar[set["ScratchTable"]] = set()
-
     def __init__(self, rows: DataFrame, purpose: str):
         self._spark = rows.sparkSession
         self._path = fresh_folder(self._spark, purpose)
-        self._live.add(self)
+        _live_tables.add(self)
         rows.write.parquet(self._path)
         self._schema = rows.schema
 
@@ -58,12 +57,20 @@ class ScratchTable:
         folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._path)
         settings = self._spark.sparkContext._jsc.hadoopConfiguration()
         folder.getFileSystem(settings).delete(folder, True)
-        self._live.discard(self)
+        _live_tables.discard(self)
+
+
+@contextmanager
+def scratch_space() -> Iterator[None]:
+    """Afterwards, free the scratch tables that this process made during the block.
 
-    @classmethod
-    def discard_all(cls) -> None:
-        """Free every table that this process has made; call it once all results are stored."""
-        for table in list(cls._live):
+    Results may still depend on those tables, so store or show them within the block.
+    """
+    earlier = set(_live_tables)
+    try:
+        yield
+    finally:
+        for table in _live_tables - earlier:
             table.discard()
 
 

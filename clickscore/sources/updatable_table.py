@@ -7,21 +7,26 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from clickscore.sources.commit_log import CommitLog
-from clickscore.sources.filesystem import FileSystem
+from clickscore.sessions import in_session, reading_session
+from clickscore.sources.commit_log import Commit, CommitLog
+from clickscore.sources.filesystem import FileSystem, escape_glob
 from clickscore.sources.literals import small_frame
 from clickscore.sources.scratch import cached
 
 PART = "part"
 
+# A part that has been added to this many times is rewritten in one piece.
+MAX_FOLDERS = 16
+
 
 class UpdatableTable:
     """Rows are filed under an integer ``part``, and an update rewrites only the parts it touches.
 
     ``part`` must be a function of the table's key with a modest number of values, such as the
     hour of the week. The commit record lists each part's current folders and carries the
-    writer's notes, so rows and progress are stored together or not at all. Folders that newer
-    commits no longer list are left for a retention job.
+    writer's notes, so rows and progress are stored together or not at all. An update fails if
+    another was committed after it began. Folders that newer commits no longer list are left for a
+    retention job.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, part: Column):
@@ -32,20 +37,19 @@ class UpdatableTable:
         self._part = part
         self._log = CommitLog(spark, path)
 
-    def exists(self) -> bool:
-        return self._log.latest().version > 0
-
-    def notes(self) -> dict[str, Any]:
-        return self._log.latest().content.get("notes", {})
+    def latest(self) -> Commit:
+        """The current version, with its ``parts`` and ``notes``; version 0 is the absent table."""
+        return self._log.latest()
 
-    def read(self, parts: Iterable[int] | None = None) -> DataFrame:
-        """The current rows of the given parts, or of all."""
-        listed = self._log.latest().content.get("parts", {})
-        wanted = listed if parts is None else map(str, parts)
-        folders = [f"{self.path}/{folder}" for part in wanted for folder in listed.get(part, [])]
+    def read(self, parts: Iterable[int] | None = None, at: Commit | None = None) -> DataFrame:
+        """The rows of the given parts, or of all, in the current version or another."""
+        listed = _folders(at or self.latest())
+        wanted = listed if parts is None else parts
+        folders = [f"{escape_glob(self.path)}/{f}" for part in wanted for f in listed.get(part, [])]
         if not folders:
             return small_frame(self.spark, [], self._schema)
-        return self.spark.read.schema(self._schema).parquet(*folders)
+        rows = reading_session(self.spark).read.schema(self._schema).parquet(*folders)
+        return in_session(rows, self.spark)
 
     def parts_of(self, rows: DataFrame) -> list[int]:
         return [part for (part,) in rows.select(self._part).distinct().collect()]
@@ -55,38 +59,56 @@ class UpdatableTable:
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         notes: Mapping[str, Any] | None = None,
+        at: Commit | None = None,
     ) -> None:
-        """Replace the parts that ``changes`` touch by ``combine(stored rows, changes)``."""
+        """Replace the parts that ``changes`` touch by ``combine(stored rows, changes)``.
+
+        ``at`` is the version that the changes were worked out from, if they depend on one.
+        """
+        at = at or self.latest()
         with cached(changes):
             parts = self.parts_of(changes)
-            self._commit(combine(self.read(parts), changes), parts, notes)
+            self._commit(combine(self.read(parts, at), changes), parts, at, notes)
 
     def upsert(self, rows: DataFrame, key: list[str]) -> None:
         """Store the rows in place of any with the same key."""
         self.merge(rows, lambda stored, new: stored.join(new, key, "left_anti").unionByName(new))
 
     def insert_new(self, rows: DataFrame, key: list[str]) -> None:
-        """Add the rows whose key is not stored yet, without rewriting anything."""
+        """Add the rows whose key is not stored yet."""
+        at = self.latest()
         with cached(rows):
-            self.append(rows.join(self.read(self.parts_of(rows)), key, "left_anti"))
-
-    def append(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
-        self._commit(rows, [], notes)
+            parts = self.parts_of(rows)
+            # This way round, Spark broadcasts a batch that it has measured to be small, and then
+            # the stored rows are only scanned.
+            known = self.read(parts, at).join(rows, key, "left_semi")
+            new = rows.join(known, key, "left_anti")
+            listed = _folders(at)
+            crowded = [part for part in parts if len(listed.get(part, [])) >= MAX_FOLDERS]
+            self._commit(new.unionByName(self.read(crowded, at)), crowded, at)
+
+    def append(self, rows: DataFrame) -> None:
+        self._commit(rows, [], self.latest())
 
     def _commit(
-        self, rows: DataFrame, replaced: list[int], notes: Mapping[str, Any] | None
+        self,
+        rows: DataFrame,
+        replaced: list[int],
+        after: Commit,
+        notes: Mapping[str, Any] | None = None,
     ) -> None:
-        current = self._log.latest()
         folder = f"data/{uuid.uuid4().hex}"
         filed = rows.select(*self._columns).withColumn(PART, self._part).hint("rebalance", PART)
         filed.write.partitionBy(PART).parquet(f"{self.path}/{folder}")
 
-        parts = dict(current.content.get("parts", {}))
-        for part in replaced:
-            parts.pop(str(part), None)
+        parts = {part: own for part, own in _folders(after).items() if part not in replaced}
         for name in FileSystem(self.spark).names_in(f"{self.path}/{folder}"):
             if name.startswith(f"{PART}="):
-                part = name.removeprefix(f"{PART}=")
+                part = int(name.removeprefix(f"{PART}="))
                 parts[part] = [*parts.get(part, []), f"{folder}/{name}"]
-        notes = {**current.content.get("notes", {}), **(notes or {})}
-        self._log.append({"parts": parts, "notes": notes}, after=current)
+        notes = {**after.content.get("notes", {}), **(notes or {})}
+        self._log.append({"parts": parts, "notes": notes}, after)
+
+
+def _folders(commit: Commit) -> dict[int, list[str]]:
+    return {int(part): folders for part, folders in commit.content.get("parts", {}).items()}

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clickscore.operators.features import distinct_examples
 from clickscore.plans.ingestion import table_by_slot
 from clickscore.schema import EXAMPLE_COLUMNS, EXAMPLE_KEY, TRAIN_CLICKS
+from clickscore.sessions import reading_session
 from clickscore.sources.click_csv import read_clicks
 from clickscore.sources.filesystem import escape_glob
 from clickscore.sources.updatable_table import UpdatableTable
@@ -36,7 +37,8 @@ def watch_shards(
     examples of just its own weekdays and hours, and adds nothing when it is repeated.
     """
     arrivals = (
-        spark.readStream.format("binaryFile")
+        reading_session(spark)
+        .readStream.format("binaryFile")
         .schema(_FILE_LISTING)
         .options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
         .load(escape_glob(folder))

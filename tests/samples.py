@@ -4,6 +4,7 @@ import csv
 import random
 import re
 from datetime import datetime, timedelta
+from itertools import chain, repeat
 from pathlib import Path
 
 import numpy as np
@@ -83,7 +84,7 @@ def read_lines(text: str) -> list[tuple[int, str, dict[str, str]]]:
     numbered = [(no, line) for no, line in enumerate(re.split(r"\r?\n", text), 1) if line]
     parsed = [next(csv.reader([line])) for _, line in numbered]
     return [
-        (no, line, dict(reversed(list(zip(parsed[0], fields + [""] * len(parsed[0]), strict=False)))))
+        (no, line, dict(reversed(list(zip(parsed[0], chain(fields, repeat("")), strict=False)))))
         for (no, line), fields in zip(numbered[1:], parsed[1:], strict=True)
     ]
 

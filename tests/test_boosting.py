@@ -64,7 +64,8 @@ def test_fits_that_share_passes_each_grow_the_exact_greedy_trees(spark, monkeypa
     for fit, model in zip(fits, boosting.boost(rows, fits), strict=True):
         scored = np.array(rows_of(with_margin(rows.where(fit.learns_from()), model)))
         assert scored[:, -1] == pytest.approx(plain_boosting(scored, fit.settings), abs=1e-9)
-        assert (model.num_trees, model.num_nodes) == (fit.settings["numIterations"], model.nodes.count())
+        assert model.num_trees == fit.settings["numIterations"]
+        assert model.num_nodes == model.nodes.count()
 
 
 @pytest.mark.parametrize(

@@ -1,6 +1,9 @@
+from pathlib import Path
+
 import pytest
 
 from clickscore.cli import main
+from clickscore.sources.scratch import shared_folder
 from tests.samples import csv_output, csv_text, example_rows, noisy_clicks
 
 CLICKS = noisy_clicks(300)
@@ -18,7 +21,8 @@ def run(folder, command: str, *extra: str) -> None:
 
 
 def test_train_then_score(folder, capsys):
-    run(folder, "train @clicks --store @m --reports @r --model RF --settings", '{"RF": {"numTrees": 3}}')
+    settings = '{"RF": {"numTrees": 3}}'
+    run(folder, "train @clicks --store @m --reports @r --model RF --settings", settings)
     run(folder, "score @clicks/log.csv --store @m --model RF --output @each --keep-ids")
     run(folder, "score-folder @clicks --store @m --model RF --output @by-file")
     assert len(csv_output(folder / "each")) == len(CLICKS)
@@ -32,6 +36,22 @@ def test_quarantine_and_merge(folder, capsys):
     assert "bad_label" in printed and f"|inserted   |{len(example_rows(CLICKS))}" in printed
 
 
+def test_resume_and_evaluate_without_clustering_leave_no_scratch_table(spark, folder, capsys):
+    scratch = Path(shared_folder(spark).removeprefix("file:"), "clickscore")
+    before = set(scratch.glob("*"))
+    run(folder, "resume @clicks --store @m --no-clustering")
+    accuracy = capsys.readouterr().out.split("|trained|")[1].split("|")[1].strip()
+    run(folder, "evaluate @clicks --store @m")
+    assert f"|{accuracy}" in capsys.readouterr().out
+    assert set(scratch.glob("*")) == before
+
+
+def test_watch_catches_up_and_stops(folder, capsys):
+    run(folder, "watch @clicks --table @examples --checkpoint @progress")
+    positives = sum(row[-1] for row in example_rows(CLICKS))
+    assert f"|1            |{positives} " in capsys.readouterr().out
+
+
 def test_import_and_list_models(folder, tiny, capsys):
     run(folder, "import-models --store @m", tiny.folder, "stopped")
     assert "|GBDT      |8           |100" in capsys.readouterr().out

@@ -4,8 +4,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from clickscore.models import Clusters
 from clickscore.fitting import kmeans
+from clickscore.models import Clusters
 from clickscore.plans import clustering
 from clickscore.settings import Settings
 from tests.samples import click, example_rows, frame, noisy_clicks, rows_of
@@ -33,7 +33,8 @@ def test_fitted_centres_are_the_means_of_their_nearest_examples(spark, store):
 def test_the_fit_ignores_layout_and_a_later_run_reuses_it(spark, store):
     clustering.cluster_slots(frame(spark, CLICKS), store)
     first = store.load_clusters()
-    shuffled = frame(spark, SLOTS[::-1].astype(int).tolist(), "weekday int, hour int").repartition(5)
+    backwards = SLOTS[::-1].astype(int).tolist()
+    shuffled = frame(spark, backwards, "weekday int, hour int").repartition(5)
     assert kmeans.fit_kmeans(kmeans.weighted_points(shuffled)).centres == first.centres
     clustering.cluster_slots(frame(spark, [click()]), store, Settings("KMeans", {"k": 2}))
     assert store.load_clusters() == first
@@ -58,7 +59,8 @@ def test_separate_groups_of_codes_are_found_on_every_route(spark, monkeypatch, l
         for ip in range(a + 1)
     ]
     settings = Settings("KMeans", {"k": 3, **overrides})
-    points = clustering.cluster_columns(frame(spark, clicks), ["app", "channel"], settings).collect()
+    codes = ["app", "channel"]
+    points = clustering.cluster_columns(frame(spark, clicks), codes, settings).collect()
     groups = {(row.app // 90, row.channel // 90, row.cluster_no) for row in points}
     assert len(groups) == 3
     assert {row.cluster_no for row in points} == set(range(settings["k"]))
@@ -70,7 +72,10 @@ def test_refreshing_matches_lloyds_steps_on_the_examples_themselves(spark):
     centres, steps, moved = np.array(saved), 0, 1.0
     while moved > 1e-4:
         members = nearest(SLOTS, centres)
-        means = [SLOTS[members == no].mean(axis=0) if no in members else c for no, c in enumerate(centres)]
+        means = [
+            SLOTS[members == no].mean(axis=0) if no in members else centre
+            for no, centre in enumerate(centres)
+        ]
         moved = max(map(math.dist, means, centres))
         centres, steps = np.array(means), steps + 1
     sizes = np.bincount(nearest(SLOTS, centres), minlength=4)
@@ -87,7 +92,8 @@ def test_each_k_reports_the_cost_of_its_own_clusters(spark):
     for k in (2, 3, 8):
         slots, weights, numbers, cost = np.split(rows[rows[:, 0] == k, 1:], [2, 3, 4], axis=1)
         numbers, weights = numbers.ravel().astype(int), weights.ravel()
-        means = np.array([np.average(slots[numbers == n], 0, weights[numbers == n]) for n in range(k)])
+        members = [numbers == no for no in range(k)]
+        means = np.array([np.average(slots[own], 0, weights[own]) for own in members])
         assert (nearest(slots, means) == numbers).all()
         assert cost == pytest.approx(weights @ np.square(slots - means[numbers]).sum(axis=1))
         costs.append(cost[0, 0])
@@ -95,6 +101,6 @@ def test_each_k_reports_the_cost_of_its_own_clusters(spark):
 
 
 def test_a_cluster_without_examples_is_still_described(spark):
-    clicks = [click(1, hours=1, label=1), click(1, hours=1, label=1), click(1, hours=2), click(2, hours=2)]
+    clicks = [click(1, hours=1, label=1)] * 2 + [click(1, hours=2), click(2, hours=2)]
     described = clustering.describe_clusters(frame(spark, clicks), Clusters(((0, 0.0), (6, 20.0))))
     assert rows_of(described) == [(0, 2, 4, 3, 2, 1 / 3, 9.0), (1, 0, 0, 0, 0, None, 0.0)]

@@ -14,7 +14,9 @@ GOOD = "7,1,2,3,4,2024-03-10 02:30:00,,1"
 # All of these texts are made up for the tests, and most are corrupted on purpose.
 ODD_FILES = {
     "plain.csv": f"{TRAIN_HEADER}\n{GOOD}\n{GOOD}\n",
-    "reordered.csv": "is_attributed,click_time,channel,os,device,app,ip\n1,2024-03-01 10:00:00,4,3,2,1,7",
+    "reordered.csv": (
+        "is_attributed,click_time,channel,os,device,app,ip\n1,2024-03-01 10:00:00,4,3,2,1,7"
+    ),
     "crlf and gaps.csv": f"\r\n\n{TRAIN_HEADER}\r\n\r\n{GOOD}\r\n \r\n{GOOD}",
     "März 霧+50%=[x].csv": f'remark,{TRAIN_HEADER}\n"a, ""b"", ü",{GOOD}\n"open,{GOOD}\n,{GOOD},9,9',
     "twice.csv": f'ip,{TRAIN_HEADER}\n8,{GOOD}\nip,{TRAIN_HEADER}\n"9"',
@@ -46,7 +48,7 @@ def random_files(count: int) -> dict[str, str]:
 
 FILES = ODD_FILES | random_files(30)
 EXPECTED = in_order(
-    (name, line_no, line, *(read_value(column, fields.get(column)) for column in TRAIN_CLICKS.names))
+    (name, line_no, line, *(read_value(col, fields.get(col)) for col in TRAIN_CLICKS.names))
     for name, text in FILES.items()
     for line_no, line, fields in read_lines(text)
 )
@@ -102,7 +104,8 @@ def test_a_landing_folder_includes_hidden_and_empty_files(spark, tmp_path):
         (tmp_path / name).touch()
     blocks = csv_blocks.landed_blocks(spark, str(tmp_path))
     assert {row.file_name for row in blocks.collect()} == {*counted, "empty.csv", "_empty.csv"}
-    assert sorted(row.file_name for row in parse_clicks(blocks, TRAIN_CLICKS).collect()) == sorted(counted)
+    clicks = parse_clicks(blocks, TRAIN_CLICKS).collect()
+    assert sorted(row.file_name for row in clicks) == sorted(counted)
 
 
 def test_a_failed_line_names_its_first_fault(spark):
@@ -122,7 +125,9 @@ def test_a_failed_line_names_its_first_fault(spark):
 
 def test_a_column_gets_the_narrowest_type_that_fits_every_field(spark):
     time = "2024-03-05 10:00:00"
-    text = f'a,b,c,d,"e,f",,a\n1,1,1.5,{time},1,,x\n"-2",3000000000,{"9" * 30},,{time}\n,,,{time},,,,8'
+    text = (
+        f'a,b,c,d,"e,f",,a\n1,1,1.5,{time},1,,x\n"-2",3000000000,{"9" * 30},,{time}\n,,,{time},,,,8'
+    )
     inferred = infer_column_types(blocks_of(spark, {"f": text, "g": "only", "h": "\n"}))
     assert rows_of(inferred) == [
         ("f", 1, "a", 2, "int"),

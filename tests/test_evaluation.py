@@ -10,7 +10,15 @@ from clickscore.operators.features import distinct_examples
 from clickscore.operators.prediction import Scorer
 from clickscore.plans import evaluation, traffic
 from clickscore.schema import BASE_FEATURES
-from tests.samples import APP_OVER_CHANNEL, CLUSTERS, click, example_rows, frame, noisy_clicks, rows_of
+from tests.samples import (
+    APP_OVER_CHANNEL,
+    CLUSTERS,
+    click,
+    example_rows,
+    frame,
+    noisy_clicks,
+    rows_of,
+)
 
 
 def test_auc_counts_the_same_pairs_as_listing_them(spark):
@@ -68,10 +76,12 @@ def test_reports_keep_their_rows_when_no_click_is_valid(spark, tiny):
     assert figures(evaluation.measure_auc(clicks, store), 1) == (5, {(0, 0, None)})
     assert figures(evaluation.estimate_accuracy(clicks, store), 1) == (5, {(0, None, None)})
     assert figures(evaluation.staged_accuracy(clicks, store), 1) == (100, {(None, None)})
-    assert figures(evaluation.vote_threshold_curve(clicks, store), 1) == (21, {(0, 0, None, None, None)})
+    curve = evaluation.vote_threshold_curve(clicks, store)
+    assert figures(curve, 1) == (21, {(0, 0, None, None, None)})
     assert figures(evaluation.leaf_coverage(clicks, store), 4)[1] == {(0, 0)}
     assert figures(traffic.model_agreement(clicks, store), 2) == (10, {(0, 0, 0, 0, None)})
-    assert figures(traffic.unseen_codes(clicks, frame(spark, [click()])), 1) == (5, {(0, 1, 1, 1, 0)})
+    unseen = traffic.unseen_codes(clicks, frame(spark, [click()]))
+    assert figures(unseen, 1) == (5, {(0, 1, 1, 1, 0)})
     assert rows_of(traffic.top_unattributed_addresses(clicks, clicks, Scorer.load(store))) == []
     assert rows_of(sketches.daily_distinct_counts(clicks)) == [("all", 0, 0, 0)]
     assert rows_of(sketches.heavy_addresses(clicks)) == []

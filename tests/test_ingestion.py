@@ -1,8 +1,10 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickscore.plans import ingestion
+from clickscore.sources import updatable_table
 from clickscore.sources.commit_log import CommitLog
 from clickscore.sources.csv_blocks import text_blocks
 from tests.samples import CLUSTERS, click, csv_text, frame, rows_of
@@ -66,6 +68,30 @@ def test_a_merge_rewrites_only_the_slots_that_it_touches(spark, counts):
     assert rows_of(spark.read.parquet(*kept).select("ip")) == [(3,)]
 
 
+def test_a_merge_fails_rather_than_lose_one_that_overtook_it(spark, counts, monkeypatch):
+    first, second = (frame(spark, [shard], FILES) for shard in list(SHARDS.items())[:2])
+
+    def overtaken(texts):
+        monkeypatch.undo()
+        counts.merge_texts(second)
+        return text_blocks(texts)
+
+    monkeypatch.setattr(ingestion, "text_blocks", overtaken)
+    with pytest.raises(FileExistsError):
+        counts.merge_texts(first)
+    counts.merge_texts(frame(spark, SHARDS.items(), FILES))
+    assert stored(counts) == MERGED
+
+
+def test_a_part_that_is_added_to_again_and_again_is_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(updatable_table, "MAX_FOLDERS", 2)
+    table = updatable_table.UpdatableTable(spark, f"{tmp_path}/[t]", "id int", F.col("id") % 2)
+    for ids in ([0, 1], [0, 2], [2, 4], [6]):
+        table.insert_new(frame(spark, zip(ids), "id int"), ["id"])
+    assert rows_of(table.read()) == [(0,), (1,), (2,), (4,), (6,)]
+    assert len(table.read([0]).inputFiles()) == 2
+
+
 def test_every_line_is_either_usable_or_quarantined(spark, tmp_path):
     clicks, quarantine = str(tmp_path / "clicks"), str(tmp_path / "quarantine")
     for _ in range(2):

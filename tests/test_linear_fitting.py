@@ -5,8 +5,8 @@ from pyspark.mllib.regression import LabeledPoint
 from pyspark.sql import functions as F
 
 from clickscore.fitting.descent import Descent, descend
-from clickscore.operators.folds import with_fold
 from clickscore.fitting.logistic import Newton, fit_by_lbfgs, fit_by_newton
+from clickscore.operators.folds import with_fold
 from clickscore.plans import tuning
 from clickscore.schema import BASE_FEATURES, EXAMPLE_COLUMNS
 from clickscore.settings import Settings
@@ -54,7 +54,10 @@ def test_descents_that_share_passes_each_match_the_rdd_based_trainer(spark, exam
         {"iterations": 4, "regType": None, "step": 0.001},
     ]
     settings = [Settings(model_type, change) for model_type in trainers for change in changes]
-    fits = [Descent(chosen, BASE_FEATURES, held_out=no % 2 or None) for no, chosen in enumerate(settings)]
+    fits = [
+        Descent(chosen, BASE_FEATURES, held_out=no % 2 or None)
+        for no, chosen in enumerate(settings)
+    ]
     descend(examples, fits)
     rows = rows_of(examples)
     for fit in fits:
@@ -79,8 +82,9 @@ def test_scaled_descents_stop_when_the_plain_recurrence_does(spark):
 
 def test_mini_batches_stay_near_full_batches_and_empty_ones_change_nothing(examples):
     def fit(fraction: float) -> Descent:
-        changes = {"iterations": 15, "step": 1e-5, "convergenceTol": 0, "miniBatchFraction": fraction}
-        return Descent(Settings("SVM", changes), BASE_FEATURES[1:])
+        changes = {"iterations": 15, "step": 1e-5, "convergenceTol": 0}
+        settings = Settings("SVM", {**changes, "miniBatchFraction": fraction})
+        return Descent(settings, BASE_FEATURES[1:])
 
     full, half, none = fits = [fit(1.0), fit(0.5), fit(0.0)]
     descend(examples, fits)
@@ -146,7 +150,8 @@ def test_l1_weights_meet_the_conditions_for_a_minimum(spark):
         rows = [row for row in path if row.reg_param == penalty]
         weights = np.array([row.weight for row in rows])
         pull = (1 / (1 + np.exp(-x @ weights)) - Y) @ x / len(Y) / spread
-        assert pull[weights != 0] == pytest.approx(-penalty * np.sign(weights[weights != 0]), abs=1e-4)
+        kept = weights != 0
+        assert pull[kept] == pytest.approx(-penalty * np.sign(weights[kept]), abs=1e-4)
         assert (np.abs(pull[weights == 0]) <= penalty).all()
         objective = mean_log_loss(x, Y, weights) + penalty * np.abs(weights) @ spread
         assert [row.objective for row in rows] == pytest.approx([objective] * 8)

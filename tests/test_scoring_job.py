@@ -68,7 +68,8 @@ def test_profiles_are_written_as_headered_csv_in_place_of_earlier_output(
 def test_keeping_ids_gives_every_click_its_row(spark, deployed, csv_file, tmp_path):
     scored = scoring.score_files(spark, csv_file, deployed, str(tmp_path / "out"), keep_ids=True)
     results = [1, 1, 1, 0, None, None]
-    assert rows_of(scored) == in_order((*row, result) for row, result in zip(CLICKS, results, strict=True))
+    expected = ((*row, result) for row, result in zip(CLICKS, results, strict=True))
+    assert rows_of(scored) == in_order(expected)
 
 
 def test_fractions_of_a_second_survive_the_output(spark, deployed, tmp_path):
@@ -96,7 +97,9 @@ def test_strict_scoring_stops_on_invalid_clicks(spark, deployed, csv_file, tmp_p
 
 
 def test_each_model_gets_an_output_of_its_own(tiny, tmp_path):
-    scored = scoring.score_side_by_side(tiny.score_clicks, tiny.store(), str(tmp_path), ["RF", "SVM"])
+    scored = scoring.score_side_by_side(
+        tiny.score_clicks, tiny.store(), str(tmp_path), ["RF", "SVM"]
+    )
     for name in ("RF", "SVM"):
         alone = scoring.score_profiles(tiny.score_clicks, Scorer.load(tiny.store(), name))
         written = sorted(tuple(map(int, row.values())) for row in csv_output(tmp_path / name))
@@ -136,7 +139,9 @@ def test_each_upload_gets_its_first_refusal_and_the_latest_one_wins(spark):
 def test_outputs_stay_inside_their_folder_whatever_the_name(spark, deployed, tmp_path):
     # These hostile file names are made up for the test.
     names = ["../../escape.csv", "/abs.csv", "a=50%,b.csv", "霧.csv", "灯.csv", "x" * 400 + ".csv"]
-    requests = [(no, TIME, name, "LRlbfgs", TEXT) for no, name in enumerate([*names, "A.csv", "a.csv"])]
+    requests = [
+        (no, TIME, name, "LRlbfgs", TEXT) for no, name in enumerate([*names, "A.csv", "a.csv"])
+    ]
     requests.append((99, TIME, "unserved.csv", "RF", TEXT))
     output = tmp_path / "deep" / "er" / "out"
     scored = rows_of(uploads.score_uploads(frame(spark, requests, UPLOADS), deployed, str(output)))

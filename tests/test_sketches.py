@@ -28,8 +28,10 @@ def clicks(spark):
 
 def test_daily_counts_are_within_five_percent(clicks):
     valid = clicks.dropna().withColumn("period", F.col("click_time").cast("date").cast("string"))
-    example = F.struct(*BASE_FEATURES[:5], F.weekday("click_time"), F.hour("click_time"), "is_attributed")
-    exact = valid.rollup("period").agg(F.count("*"), F.count_distinct("ip"), F.count_distinct(example))
+    slot = F.weekday("click_time"), F.hour("click_time")
+    example = F.struct(*BASE_FEATURES[:5], *slot, "is_attributed")
+    counts = F.count("*"), F.count_distinct("ip"), F.count_distinct(example)
+    exact = valid.rollup("period").agg(*counts)
     exact = {period or "all": counts for period, *counts in exact.collect()}
     found = {period: counts for period, *counts in sketches.daily_distinct_counts(clicks).collect()}
     assert found.keys() == exact.keys()

@@ -68,7 +68,8 @@ def test_each_profile_is_scored_once_however_late_it_comes_again(spark, tmp_path
     feed, output = Feed(spark, tmp_path), str(tmp_path / "out")
     scorer = Scorer(random_trees(spark, "RF", trees=3, depth=6)[0], CLUSTERS)
     feed.run(
-        DELIVERIES, lambda: profiles.score_new_profiles(feed.stream(), scorer, output, feed.checkpoint)
+        DELIVERIES,
+        lambda: profiles.score_new_profiles(feed.stream(), scorer, output, feed.checkpoint),
     )
     at_once = score_profiles(frame(spark, EVERYTHING), scorer)
     assert rows_of(profiles.read_scored_profiles(spark, output)) == rows_of(at_once)
@@ -79,7 +80,8 @@ def test_late_clicks_update_their_hour(spark, tmp_path):
     feed, scorer = Feed(spark, tmp_path), Scorer(APP_OVER_CHANNEL, CLUSTERS)
     figures = monitoring.hourly_figures(spark, str(tmp_path / "hours"))
     feed.run(
-        DELIVERIES, lambda: monitoring.monitor_accuracy(feed.stream(), scorer, figures, feed.checkpoint)
+        DELIVERIES,
+        lambda: monitoring.monitor_accuracy(feed.stream(), scorer, figures, feed.checkpoint),
     )
     valid = [row for row in EVERYTHING if example_rows([row])]
     clicks = Counter(row[5] for row in valid)
@@ -101,14 +103,19 @@ def test_an_older_upload_that_arrives_late_replaces_nothing(spark, store, tmp_pa
         return (number, MONDAY + timedelta(hours=hours), name, model_type, text)
 
     deliveries = [
-        [upload(1, 5, "a.csv", [1, 3, 3, 4]), upload(2, 5, "b.csv", [3]), upload(3, 5, "c.csv", [3])],
+        [
+            upload(1, 5, "a.csv", [1, 3, 3, 4]),
+            upload(2, 5, "b.csv", [3]),
+            upload(3, 5, "c.csv", [3]),
+        ],
         [upload(4, 9, "a.txt", [3]), upload(5, 9, "a.csv", [3], model_type="Bayes")],
         [upload(6, 4, "a.csv", [9]), upload(7, 5, "b.csv", []), upload(8, 1, "d.csv", [1])],
     ]
     feed = Feed(spark, tmp_path, UPLOADS)
     results = uploads.upload_results(spark, str(tmp_path / "results"))
     feed.run(
-        deliveries, lambda: uploads.track_upload_results(feed.stream(), store, results, feed.checkpoint)
+        deliveries,
+        lambda: uploads.track_upload_results(feed.stream(), store, results, feed.checkpoint),
     )
     assert rows_of(results.read().drop("model_type", "uploaded_at")) == [
         ("a.csv", 1, 3, 2),

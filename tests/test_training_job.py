@@ -5,8 +5,9 @@ from statistics import fmean
 import numpy as np
 import pytest
 
+from clickscore.fitting.passes import Fit
+from clickscore.fitting.training_set import TrainingSet
 from clickscore.operators.features import distinct_examples
-from clickscore.fitting.training_set import Fit, TrainingSet
 from clickscore.operators.prediction import Scorer
 from clickscore.operators.validation import InvalidClicksError
 from clickscore.plans import scoring, training
@@ -92,7 +93,8 @@ def test_a_second_run_keeps_the_models_and_replaces_the_report(spark, store, rep
     store.save(APP_OVER_CHANNEL)
     before, clicks = files_in(store.path), frame(spark, CLICKS)
 
-    folds = training.train_models(clicks, store, reports, TrainingOptions(max_folds=5)).report.collect()
+    every_fold = TrainingOptions(max_folds=5)
+    folds = training.train_models(clicks, store, reports, every_fold).report.collect()
     assert sum(row.valid_rows for row in folds) == len(EXAMPLES)
     assert {row.mean_accuracy for row in folds} == {fmean(row.accuracy for row in folds)}
     assert {row.kmeans_params for row in folds} == {'{"k": 3}'}
