@@ -1,4 +1,5 @@
 import os
+from contextlib import chdir
 
 import pytest
 from pyspark.sql import SparkSession
@@ -10,29 +11,37 @@ pytest.register_assert_rewrite("tests.duck")
 
 
 @pytest.fixture(scope="session")
-def spark():
-    """A session whose time zone skips an hour on 10 March 2024, within the click logs."""
-    session = (
+def spark(tmp_path_factory):
+    """A session whose time zone skips an hour on 10 March 2024, within the click logs.
+
+    It starts in an empty folder, so that as on a cluster, tasks cannot import the package.
+    """
+    builder = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
     )
+    with chdir(tmp_path_factory.mktemp("session")):
+        session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
+def sample_tables(scale: str) -> str:
+    return os.path.abspath(os.path.join(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def tiny(spark) -> Dataset:
-    return Dataset(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return Dataset(spark, sample_tables("sf0.001"))
 
 
 @pytest.fixture(scope="session")
 def small(spark) -> Dataset:
-    return Dataset(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return Dataset(spark, sample_tables("sf0.01"))
 
 
 @pytest.fixture
