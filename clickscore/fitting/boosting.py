@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from clickscore.fitting import pair_histograms
 from clickscore.fitting.binning import BINS, Binning
-from clickscore.fitting.pair_histograms import BLOCKS, SUMS, Request, SmallTrees
+from clickscore.fitting.pair_histograms import BLOCKS, Request, SmallTrees
 from clickscore.fitting.passes import Fit, for_passes
+from clickscore.fitting.task_sums import TaskSums
 from clickscore.models import TreeEnsemble
 from clickscore.schema import LABEL, TREE_NODES
 from clickscore.settings import Settings
@@ -28,17 +29,15 @@ from clickscore.sources.scratch import ScratchTable, cached
 
 DEPTH = 3
 
-# A task is given about this many cells at least, and about this many at most.
-TASK_CELLS = (50_000, 4_000_000)
-
-# No task, and no collect, receives the sums of many more tasks than this.
-MERGED_TASKS = 64
+# There is a task per core, as long as that gives each a number of cells in this range.
+MIN_TASK_CELLS = 50_000
+MAX_TASK_CELLS = 4_000_000
 
 # A pass applies the trees grown since the blocks were cached, so they are renewed this often.
 CACHED_PASSES = 32
 
 # About how far a target falls when the margin rises by 1. Only the guessed root depends on it.
-_STEEPNESS = {"leastSquaresError": 2.0, "leastAbsoluteError": 10.0, "logLoss": 0.8}
+_STEEPNESS = {"leastSquaresError": 2.0, "leastAbsoluteError": 0.0, "logLoss": 0.8}
 
 _LEAVES = 2**DEPTH
 
@@ -194,28 +193,21 @@ def boost(examples: DataFrame, fits: Sequence[Fit]) -> list[TreeEnsemble]:
 
 def _advance_all(cells: DataFrame, states: Sequence[Boosting], sizes: Sequence[int]) -> None:
     """Blocks are always made from the stored cells, so a lost one is rebuilt in a single step."""
-    most, fewest = np.ceil(cells.count() / np.array(TASK_CELLS)).astype(int).tolist()
-    tasks = min(most, max(fewest, cells.sparkSession.sparkContext.defaultParallelism))
-    cells = for_passes(cells).repartition(tasks, BINS)
+    size, cores = cells.count(), cells.sparkSession.sparkContext.defaultParallelism
+    task_cells = min(max(math.ceil(size / cores), MIN_TASK_CELLS), MAX_TASK_CELLS)
+    cells = for_passes(cells).repartition(math.ceil(size / task_cells), BINS)
     while not all(state.finished for state in states):
         trees = [state.trees_to_cache() for state in states]
         pack = partial(pair_histograms.pack_blocks, len(sizes), trees)
         with cached(cells.mapInArrow(pack, BLOCKS)) as blocks:
+            sums = TaskSums(blocks)
             for _ in range(CACHED_PASSES):
                 if running := [state for state in states if not state.finished]:
-                    _run_pass(blocks, tasks, running, sizes)
-
-
-def _run_pass(
-    blocks: DataFrame, tasks: int, states: Sequence[Boosting], sizes: Sequence[int]
-) -> None:
-    measure = partial(pair_histograms.measure_block, sizes, [state.request() for state in states])
-    sums = blocks.mapInArrow(partial(pair_histograms.add_up, measure), SUMS)
-    while tasks > MERGED_TASKS:
-        tasks = math.ceil(tasks / MERGED_TASKS)
-        merge = partial(pair_histograms.add_up, pair_histograms.read_sums)
-        sums = sums.repartition(tasks).mapInArrow(merge, SUMS)
-    total = sum(map(pair_histograms.read_sums, sums.toArrow().to_pylist()))
+                    _run_pass(sums, running, sizes)
+
+
+def _run_pass(sums: TaskSums, states: Sequence[Boosting], sizes: Sequence[int]) -> None:
+    total = sums.of(partial(pair_histograms.measure, sizes, [state.request() for state in states]))
     for state, own in zip(states, np.split(total, len(states)), strict=True):
         state.advance(pair_histograms.unfold(sizes, own))
 

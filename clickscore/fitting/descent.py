@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickscore.fitting.passes import LinearFit, many_passes, state, with_states
+from clickscore.fitting.passes import LinearFit, many_passes, state, with_state
 from clickscore.functions.hashing import seeded_hash, to_uniform
 from clickscore.functions.vectors import dot, label_sign, sigmoid
 from clickscore.operators.folds import FOLD
@@ -83,7 +83,7 @@ class _GradientPass:
 
     def run(self) -> list[np.ndarray | None]:
         numbers = [self._fits[0].steps, *np.concatenate([fit.weights for fit in self._fits])]
-        rows = with_states(self._examples, [numbers]).select("*", *self._slopes)
+        rows = with_state(self._examples, numbers).select("*", *self._slopes)
         [(sums,)] = rows.select(self._sums).collect()
         return [np.array(gradient) / size if size else None for size, *gradient in sums]
 

@@ -14,7 +14,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickscore.fitting.passes import many_passes, state, with_states
+from clickscore.fitting.passes import many_passes, state, with_state
 from clickscore.functions.hashing import seeded_hash, to_uniform
 from clickscore.functions.vectors import nearest_centre
 from clickscore.models import Clusters
@@ -120,7 +120,7 @@ def _spark_totals(points: DataFrame, k: int) -> Callable[[np.ndarray], np.ndarra
     sums = F.array(F.sum(weight), *(F.sum(weight * F.col(name)) for name in columns))
 
     def totals(centres: np.ndarray) -> np.ndarray:
-        members = with_states(points, [centres.ravel()]).groupBy(nearest.alias("cluster_no"))
+        members = with_state(points, centres.ravel()).groupBy(nearest.alias("cluster_no"))
         found = dict(members.agg(sums).collect())
         return np.array([found.get(no, [0.0] * (len(columns) + 1)) for no in range(k)])
 

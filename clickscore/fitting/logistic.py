@@ -1,7 +1,7 @@
 """Logistic regression without intercept, fitted to its minimum (the model type LRlbfgs).
 
 What a fit costs at scale is its passes over the examples. With eight features, the loss's whole
-curvature is just 36 sums, so Newton's method needs about ten passes where L-BFGS needs several
+curvature is a small matrix, so Newton's method needs about ten passes where L-BFGS needs several
 times as many, and all folds and penalties share them. Both reach the same weights; the setting
 ``solver`` selects MLlib's L-BFGS instead.
 """
@@ -12,13 +12,14 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickscore.fitting.passes import STATE_NO, LinearFit, state, with_states
-from clickscore.functions.vectors import dot, log_loss, sigmoid
+from clickscore.fitting.passes import LinearFit
+from clickscore.fitting.task_sums import Measure, TaskSums
 from clickscore.models import LinearModel
 from clickscore.operators.features import labelled_vectors
 from clickscore.operators.folds import FOLD
@@ -26,6 +27,7 @@ from clickscore.schema import LABEL
 from clickscore.settings import Settings
 
 _BACKTRACK = 0.25
+_ROUNDING = 1e-13
 _MAX_SWEEPS = 10_000
 
 
@@ -66,20 +68,26 @@ class Newton(LinearFit):
         self.penalty = Penalty(np.diag(self.weights))
         self.shape: LossShape | None = None
         self._best_weights, self._best_objective = self.weights, math.inf
+        self._first_curvature: np.ndarray | None = None
 
     def advance(self, shape: LossShape) -> None:
         """Step on from the current weights or, if they overshot, most of the way back."""
         self.steps += 1
         objective = shape.loss + self.penalty.at(self.weights)
-        if objective > self._best_objective:
+        if objective > self._best_objective + _ROUNDING:
             self.weights = self._best_weights + _BACKTRACK * (self.weights - self._best_weights)
             return
         self.shape, self._best_weights, self._best_objective = shape, self.weights, objective
         gradient = shape.gradient + self.penalty.ridge @ self.weights - self.penalty.pull
         curvature = shape.curvature + self.penalty.ridge
         step = self._step(gradient, curvature)
-        self.converged = step @ curvature @ step / 2 <= self.settings["tolerance"]
         self.weights = self.weights + step
+        # One extreme code can hold a weight back until its example's loss has all but vanished.
+        # Such steps gain next to nothing, but they are not small by the first curvature.
+        if self.steps == 1:
+            self._first_curvature = curvature
+        sizes = [step @ bends @ step / 2 for bends in (curvature, self._first_curvature)]
+        self.converged = max(sizes[0], min(sizes[1], shape.loss)) <= self.settings["tolerance"]
 
     def _step(self, gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
         free = np.flatnonzero((curvature.diagonal() > 0) & np.logical_not(self.penalty.pinned))
@@ -109,70 +117,76 @@ class Newton(LinearFit):
 
 
 class LossPass:
-    """The aggregation that measures the loss for several fits, each on its own examples."""
+    """Measures the loss for several fits at once, each on the examples that it learns from."""
 
-    def __init__(self, features: Sequence[str]):
+    def __init__(self, examples: DataFrame, features: Sequence[str]):
         self._features = list(features)
-        values = [F.col(name).cast("double") for name in features]
-        margin, chance, label = F.col("margin"), F.col("chance"), F.col(LABEL)
-        residual, bend = chance - label, chance * (1 - chance)
-        self._margin = dot(features, state(1, len(features)))
-        self._spreads = F.array(*(F.coalesce(F.stddev(value), F.lit(0.0)) for value in values))
-        self._sums = F.array(
-            F.count("*"),
-            F.sum(log_loss(margin, label)),
-            *(F.sum(residual * value) for value in values),
-            *(F.sum(bend * a * b) for no, a in enumerate(values) for b in values[: no + 1]),
-        )
-
-    def spreads(self, examples: DataFrame, fits: Sequence[Newton]) -> list[np.ndarray]:
-        """The sample standard deviations of each fit's features."""
-        found = self._per_fit(examples, fits, self._spreads)
-        return [spreads[self._places(fit)] for fit, spreads in zip(fits, found, strict=True)]
+        fold = F.col(FOLD) if FOLD in examples.columns else F.lit(0).alias(FOLD)
+        self._rows = examples.select(*features, LABEL, fold)
+        self._sums = TaskSums(self._rows)
 
-    def shapes(self, examples: DataFrame, fits: Sequence[Newton]) -> list[LossShape]:
+    def spreads(self, fits: Sequence[Newton]) -> list[np.ndarray]:
+        """The sample standard deviations of each fit's features."""
+        folds = F.array(*(F.lit(fold).cast("int") for fold in {fit.held_out for fit in fits}))
+        rows = self._rows.withColumn("held_out", F.explode(folds))
+        rows = rows.where(~F.col(FOLD).eqNullSafe(F.col("held_out")))
+        spreads = F.array(*(F.coalesce(F.stddev(name), F.lit(0.0)) for name in self._features))
+        found = dict(rows.groupBy("held_out").agg(spreads).collect())
+        return [np.array(found[fit.held_out])[self._places(fit)] for fit in fits]
+
+    def shapes(self, fits: Sequence[Newton]) -> list[LossShape]:
         """The loss around each fit's current weights."""
         size, shapes = len(self._features), []
-        for fit, sums in zip(fits, self._per_fit(examples, fits, self._sums), strict=True):
-            [loss], gradient, triangle = np.split(sums[1:] / sums[0], [1, 1 + size])
-            curvature, own = np.zeros((size, size)), self._places(fit)
-            curvature[np.tril_indices(size)] = curvature.T[np.tril_indices(size)] = triangle
+        weights = np.zeros((len(fits), size))
+        for own, fit in zip(weights, fits, strict=True):
+            own[self._places(fit)] = fit.weights
+        totals = self._sums.of(_loss_sums(weights, [fit.held_out for fit in fits]))
+        for fit, sums in zip(fits, np.split(totals, len(fits)), strict=True):
+            [loss], gradient, curvature = np.split(sums[1:] / sums[0], [1, 1 + size])
+            own, curvature = self._places(fit), curvature.reshape(size, size)
             shapes.append(LossShape(loss, gradient[own], curvature[np.ix_(own, own)]))
         return shapes
 
-    def minimise(self, examples: DataFrame, fits: Sequence[Newton]) -> None:
+    def minimise(self, fits: Sequence[Newton]) -> None:
         """Advance the fits until each has converged or used up its iterations."""
         while running := [fit for fit in fits if not fit.finished]:
-            for fit, shape in zip(running, self.shapes(examples, running), strict=True):
+            for fit, shape in zip(running, self.shapes(running), strict=True):
                 fit.advance(shape)
 
     def _places(self, fit: Newton) -> list[int]:
         return [self._features.index(name) for name in fit.features]
 
-    def _per_fit(
-        self, examples: DataFrame, fits: Sequence[Newton], aggregate: Column
-    ) -> list[np.ndarray]:
-        states = np.zeros((len(fits), 1 + len(self._features)))
-        for numbers, fit in zip(states, fits, strict=True):
-            numbers[0] = -1 if fit.held_out is None else fit.held_out
-            numbers[1:][self._places(fit)] = fit.weights
-        rows = with_states(examples, states)
-        if any(fit.held_out is not None for fit in fits):
-            [held_out] = state(0, 1)
-            rows = rows.where(F.col(FOLD) != held_out)
-        rows = rows.withColumn("margin", self._margin)
-        rows = rows.withColumn("chance", sigmoid(F.col("margin")))
-        found = dict(rows.groupBy(STATE_NO).agg(aggregate).collect())
-        return [np.array(found[number]) for number in range(len(fits))]
+
+def _loss_sums(weights: np.ndarray, held_out: Sequence[int | None]) -> Measure:
+    """Per fit, a batch's count and its summed loss, gradient and curvature.
+
+    The curvature is one matrix product, which is several times faster than as many aggregates.
+    """
+
+    def measure(batch: pa.RecordBatch) -> np.ndarray:
+        table = np.array([column.to_numpy() for column in batch.columns], float)
+        x, signs, folds = table[:-2], 2 * table[-2] - 1, table[-1]
+        sums = []
+        for errors, fold in zip(-signs * (weights @ x), held_out, strict=True):
+            used = np.ones_like(folds) if fold is None else (folds != fold).astype(float)
+            # In terms of these odds, nothing overflows however large the margin is.
+            odds = np.exp(-np.abs(errors))
+            loss = used @ (np.maximum(errors, 0) + np.log1p(odds))
+            slopes = -signs * used * np.where(errors > 0, 1, odds) / (1 + odds)
+            bends = used * odds / (1 + odds) ** 2
+            sums += [[used.sum(), loss], x @ slopes, (x * bends @ x.T).ravel()]
+        return np.concatenate(sums)
+
+    return measure
 
 
 def fit_by_newton(examples: DataFrame, fits: Sequence[Newton]) -> None:
     """Take all the fits to their minimum together, under the penalties of their settings."""
-    losses = LossPass(list(dict.fromkeys(name for fit in fits for name in fit.features)))
+    losses = LossPass(examples, list(dict.fromkeys(name for fit in fits for name in fit.features)))
     if penalised := [fit for fit in fits if fit.settings["regParam"] and fit.settings["regType"]]:
-        for fit, spreads in zip(penalised, losses.spreads(examples, penalised), strict=True):
+        for fit, spreads in zip(penalised, losses.spreads(penalised), strict=True):
             fit.penalty = Penalty.standardised(fit.settings, spreads)
-    losses.minimise(examples, fits)
+    losses.minimise(fits)
 
 
 def fit_by_lbfgs(examples: DataFrame, features: Sequence[str], settings: Settings) -> LinearModel:

@@ -6,7 +6,7 @@ their margins so far.
 """
 
 import sys
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -20,10 +20,8 @@ from clickscore.fitting.tree_splits import BIN_BITS, BIN_MASK
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCKS = "bins binary, signs binary, weights binary, margins binary"
-SUMS = "sums binary"
 
 Batches = Iterator[pa.RecordBatch]
-Block = dict[str, pa.Buffer]
 
 
 @dataclass(frozen=True)
@@ -85,12 +83,21 @@ def pack_blocks(features: int, trees: Sequence[SmallTrees], cells: Batches) -> B
         yield pa.record_batch({name: [array.tobytes()] for name, array in arrays.items()})
 
 
-def measure_block(sizes: Sequence[int], requests: Sequence[Request], block: Block) -> np.ndarray:
+def measure(sizes: Sequence[int], requests: Sequence[Request], batch: pa.RecordBatch) -> np.ndarray:
     """Per request and pair of features, the weights and weighted targets by side and bins."""
-    signs = np.frombuffer(block["signs"], np.int8)
-    bins = np.frombuffer(block["bins"], np.uint8).reshape(len(sizes), -1).astype(np.intp)
-    weights = np.frombuffer(block["weights"]).reshape(-1, len(signs))
-    margins = np.frombuffer(block["margins"]).reshape(weights.shape)
+    return sum(_measure_block(sizes, requests, block) for block in batch.to_struct_array())
+
+
+def _measure_block(
+    sizes: Sequence[int], requests: Sequence[Request], block: pa.StructScalar
+) -> np.ndarray:
+    signs = np.frombuffer(block["signs"].as_buffer(), np.int8)
+
+    def rows_of(name: str, data_type: type) -> np.ndarray:
+        return np.frombuffer(block[name].as_buffer(), data_type).reshape(-1, len(signs))
+
+    bins = rows_of("bins", np.uint8).astype(np.intp)
+    weights, margins = rows_of("weights", float), rows_of("margins", float)
     histograms = []
     for request in requests:
         weight = weights[request.fit_no]
@@ -117,18 +124,3 @@ def unfold(sizes: Sequence[int], sums: np.ndarray) -> np.ndarray:
         alone = pairs[:, no, :, :, no - 1].sum(axis=-1, keepdims=True)
         pairs[:, no, :, :, no] = alone * np.eye(bins)[:, None]
     return pairs
-
-
-def add_up(measure: Callable[[Block], np.ndarray], batches: Batches) -> Batches:
-    """The total of ``measure`` over a task's rows, as one row of ``SUMS``."""
-    total = None
-    for batch in batches:
-        for row_no in range(len(batch)):
-            sums = measure({name: batch[name][row_no].as_buffer() for name in batch.column_names})
-            total = sums if total is None else total + sums
-    if total is not None:
-        yield pa.record_batch({"sums": [total.tobytes()]})
-
-
-def read_sums(row: Block) -> np.ndarray:
-    return np.frombuffer(row["sums"])

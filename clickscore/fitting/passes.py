@@ -15,8 +15,6 @@ from clickscore.sessions import with_settings
 from clickscore.settings import Settings
 from clickscore.sources.scratch import cached
 
-STATE_NO = "state_no"
-
 # A pass ends in a handful of groups, so planning it again between its stages only costs time.
 _PASS_SETTINGS = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": 4}
 
@@ -73,15 +71,14 @@ def many_passes(rows: DataFrame) -> Iterator[DataFrame]:
         yield for_passes(doubles)
 
 
-def with_states(rows: DataFrame, states: Iterable[Iterable[float]]) -> DataFrame:
-    """Each row once per list of numbers, with the list's ``STATE_NO``; read it with ``state``.
+def with_state(rows: DataFrame, numbers: Iterable[float]) -> DataFrame:
+    """Give every row the numbers that change from step to step; read them with ``state``.
 
     Number literals would be compiled into the query's code, anew for every step. An array behind
     a generator stays outside that code, so all steps run the same compiled code.
     """
-    listed = (", ".join(f"{float(number)!r}D" for number in numbers) for numbers in states)
-    arrays = ", ".join(f"array({numbers})" for numbers in listed)
-    return rows.selectExpr("*", f"posexplode(array({arrays})) AS ({STATE_NO}, state)")
+    listed = ", ".join(f"{float(number)!r}D" for number in numbers)
+    return rows.selectExpr("*", f"explode(array(array({listed}))) AS state")
 
 
 def state(start: int, count: int) -> list[Column]:

@@ -15,18 +15,13 @@ from clickscore.sources.commit_log import Commit
 from clickscore.sources.csv_blocks import file_blocks, file_columns, file_names, text_blocks
 from clickscore.sources.filesystem import escape_glob
 from clickscore.sources.literals import small_frame
+from clickscore.sources.outputs import write_table
 from clickscore.sources.scratch import ScratchTable
 from clickscore.sources.updatable_table import UpdatableTable
 
 _LEDGER = "file_name string"
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at ``path``, and return it as stored."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def write_examples(clicks: DataFrame, clusters: Clusters | None, path: str) -> DataFrame:
     """Store the distinct examples, with the cluster feature if clusters are given."""
     return write_table(with_cluster(distinct_examples(clicks), clusters), path)

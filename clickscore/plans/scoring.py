@@ -16,7 +16,7 @@ from clickscore.settings import CLASSIFIERS, DEFAULT_CLASSIFIER
 from clickscore.sources.click_csv import read_clicks
 from clickscore.sources.csv_blocks import Paths
 from clickscore.sources.model_store import ModelSource
-from clickscore.sources.predictions import write_predictions
+from clickscore.sources.outputs import write_predictions
 from clickscore.sources.scratch import materialise
 
 

@@ -22,8 +22,10 @@ from clickscore.schema import TRAIN_CLICKS
 from clickscore.settings import DEFAULT_CLASSIFIER, KMEANS, Settings, check_classifier
 from clickscore.sources.click_csv import read_clicks
 from clickscore.sources.csv_blocks import Paths
+from clickscore.sources.filesystem import escape_glob
 from clickscore.sources.literals import small_frame
 from clickscore.sources.model_store import ModelStore
+from clickscore.sources.outputs import replacing
 
 # One row per validated fold. kmeans_params is null with clustering off.
 REPORT = (
@@ -192,11 +194,12 @@ def validation_report(
 
 def write_report(report: DataFrame, report_dir: str, name: str) -> None:
     """Write a few rows as JSON lines, in place of the earlier report of that name."""
-    report.coalesce(1).write.mode("overwrite").json(f"{report_dir}/{name}")
+    path = f"{report_dir}/{name}"
+    replacing(report.coalesce(1), path).json(path)
 
 
 def read_reports(spark: SparkSession, report_dir: str, names: Sequence[str]) -> DataFrame:
-    return spark.read.schema(REPORT).json([f"{report_dir}/{name}" for name in names])
+    return spark.read.schema(REPORT).json([escape_glob(f"{report_dir}/{name}") for name in names])
 
 
 def _prepare(

@@ -17,7 +17,7 @@ from clickscore.sources.click_csv import parse_lines
 from clickscore.sources.csv_blocks import file_columns, landed_blocks, text_blocks
 from clickscore.sources.filesystem import FileSystem
 from clickscore.sources.model_store import ModelSource
-from clickscore.sources.predictions import write_named_predictions
+from clickscore.sources.outputs import write_named_predictions
 from clickscore.sources.scratch import materialise
 
 

@@ -6,7 +6,7 @@ from clickscore.operators.admission import admission_decisions
 from clickscore.operators.prediction import Scorer
 from clickscore.plans import scoring, uploads
 from clickscore.sources.dataset import WEB_STORE, Dataset
-from clickscore.sources.predictions import write_predictions
+from clickscore.sources.outputs import write_predictions
 from clickscore.sources.scratch import fresh_folder
 
 RESULT_COLUMNS = {

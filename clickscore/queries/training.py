@@ -14,7 +14,7 @@ from clickscore.settings import CLASSIFIERS, KMEANS
 from clickscore.sources.dataset import Dataset
 from clickscore.sources.literals import small_frame
 from clickscore.sources.model_store import ModelStore
-from clickscore.sources.predictions import write_predictions
+from clickscore.sources.outputs import write_predictions
 from clickscore.sources.scratch import fresh_folder
 
 HOLDOUT_COLUMNS = ("model_type", "examples", "positives", "valid_rows", "correct_rows", "accuracy")

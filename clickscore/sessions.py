@@ -35,6 +35,19 @@ def with_settings(rows: DataFrame, settings: Mapping[str, str | int]) -> DataFra
     return in_session(rows, session_with(rows.sparkSession, settings))
 
 
+def spread_by(rows: DataFrame, column: str) -> DataFrame:
+    """Arrange rows for a write that makes a folder per value of the column.
+
+    Rows are gathered by value, and an overfull task is split. Creating the files is the slow
+    part, so the tasks are not merged just because they have few bytes.
+    """
+    settings = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": 1,
+    }
+    return with_settings(rows, settings).hint("rebalance", column)
+
+
 def in_session(rows: DataFrame, session: SparkSession) -> DataFrame:
     """The same rows as a DataFrame of a sibling session."""
     # A union belongs to the session of its left side, and the optimiser drops an empty side.

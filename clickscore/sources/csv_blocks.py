@@ -9,10 +9,8 @@ up in one shape: the columns that identify the file, then
 ``lines``          lines that follow the header, empty ones included
 """
 
-from collections.abc import Iterator, Sequence
-from urllib.parse import quote
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +18,7 @@ from clickscore.functions import csv_text
 from clickscore.functions.file_names import decoded_name
 from clickscore.sessions import in_session, reading_session
 from clickscore.sources.filesystem import FileSystem, escape_glob
+from clickscore.sources.hidden_files import is_hidden, read_in_pieces
 from clickscore.sources.literals import small_frame
 from clickscore.sources.scratch import materialise
 
@@ -33,6 +32,9 @@ WHOLE_FILE_BYTES = 8 * 1024 * 1024
 # Beyond it, the lines are shuffled by split, and so no group is larger than a split.
 BROADCAST_BYTES = 400 * 1024 * 1024
 
+# The endings by which Spark knows a compressed file.
+COMPRESSED_NAME = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
+
 _CSV_ENDING = ".[cC][sS][vV]"
 
 Paths = str | Sequence[str]
@@ -52,35 +54,35 @@ def text_blocks(files: DataFrame) -> DataFrame:
     return blocks.repartition(*file_columns(blocks), "first_line_no")
 
 
-def file_blocks(spark: SparkSession, paths: Paths, name_pattern: str = "*") -> DataFrame:
+def file_blocks(spark: SparkSession, paths: Paths, **options: str | bool) -> DataFrame:
     """The blocks of files, folders or glob patterns, identified by ``file_name``.
 
     As everywhere in Spark, files of no bytes and names that start with ``_`` or ``.`` are skipped.
+    The ``options`` are those of Spark's file sources, such as ``pathGlobFilter``.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     session, is_small = reading_session(spark), F.col("_metadata.file_size") <= WHOLE_FILE_BYTES
-    texts = session.read.text(paths, wholetext=True, pathGlobFilter=name_pattern).where(is_small)
+    texts = session.read.options(**options).text(paths, wholetext=True).where(is_small)
     name = decoded_name(F.col("_metadata.file_name")).alias("file_name")
     blocks = _cut_texts(texts.select(name, F.col("value").alias("file_text")))
-    lines = session.read.text(paths, lineSep="\n", pathGlobFilter=name_pattern).where(~is_small)
+    lines = session.read.options(**options).text(paths, lineSep="\n").where(~is_small)
     if not lines.isEmpty():
         blocks = blocks.unionByName(_number_lines(_with_splits(lines)))
     return in_session(blocks, spark)
 
 
 def landed_blocks(spark: SparkSession, folder: str) -> DataFrame:
-    """The blocks of every ``.csv`` file in a folder, in any letter case, even hidden or empty."""
-    visible, name_pattern = escape_glob(folder), f"*{_CSV_ENDING}"
-    listed = file_names(spark, visible, name_pattern).withColumn("file_text", F.lit(""))
-    blocks = file_blocks(spark, visible, name_pattern).unionByName(_cut_texts(listed))
-    hidden = FileSystem(spark).files_matching(folder, f"{{,[._]*}}{_CSV_ENDING}")
-    hidden = [path for path in hidden if not _is_listed(path.rpartition("/")[2])]
-    return blocks.unionByName(text_blocks(_fetch_texts(spark, hidden))) if hidden else blocks
-
+    """The blocks of every ``.csv`` file in a folder, in any letter case, even hidden or empty.
 
-def _is_listed(name: str) -> bool:
-    """Spark hides names that start with ``.``, and with ``_`` unless they hold an ``=``."""
-    return not name.startswith(".") and (not name.startswith("_") or "=" in name)
+    A large hidden file is read in pieces, and its lines are numbered within each piece.
+    """
+    visible, name_pattern = escape_glob(folder), f"*{_CSV_ENDING}"
+    blocks = file_blocks(spark, visible, pathGlobFilter=name_pattern)
+    texts = file_names(spark, visible, name_pattern).withColumn("file_text", F.lit(""))
+    odd_names = FileSystem(spark).file_sizes(folder, f"{{,[._]*}}{_CSV_ENDING}")
+    if hidden := {path: size for path, size in odd_names.items() if is_hidden(path)}:
+        texts = texts.unionByName(read_in_pieces(spark, hidden, WHOLE_FILE_BYTES))
+    return blocks.unionByName(_cut_texts(texts))
 
 
 def file_names(spark: SparkSession, paths: Paths, name_pattern: str = "*") -> DataFrame:
@@ -155,21 +157,3 @@ def _number_lines(lines: DataFrame) -> DataFrame:
         line_no.alias("first_line_no"),
         F.array(F.when(line_no > F.col("header_no"), F.col("line"))).alias("lines"),
     )
-
-
-def _fetch_texts(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Open files from the tasks directly, for the names that no Spark file source will list."""
-
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyarrow import fs
-
-        for batch in batches:
-            for path in batch["path"].to_pylist():
-                uri = quote(path, safe="/:@").replace("s3a://", "s3://", 1)
-                system, location = fs.FileSystem.from_uri(uri)
-                with system.open_input_stream(location) as stream:
-                    text = stream.read().decode(errors="replace")
-                yield pa.record_batch({"file_name": [path.rpartition("/")[2]], "file_text": [text]})
-
-    files = small_frame(spark, ([path] for path in paths), "path string")
-    return files.mapInArrow(fetch, "file_name string, file_text string")

@@ -33,11 +33,11 @@ class FileSystem:
             return []
         return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
-    def files_matching(self, folder: str, pattern: str) -> list[str]:
-        """The qualified paths of a folder's files whose names match a glob pattern."""
+    def file_sizes(self, folder: str, pattern: str) -> dict[str, int]:
+        """The bytes of a folder's files whose names match a glob pattern, by qualified path."""
         system, location = self._locate(f"{escape_glob(folder)}/{pattern}")
         entries = system.globStatus(location) or []
-        return [entry.getPath().toString() for entry in entries if entry.isFile()]
+        return {entry.getPath().toString(): entry.getLen() for entry in entries if entry.isFile()}
 
     def read_text(self, path: str) -> str:
         system, location = self._locate(path)

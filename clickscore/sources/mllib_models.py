@@ -33,8 +33,8 @@ class MllibStore(ModelSource):
         self._metadata: dict[str, dict[str, Any]] = {
             name: json.loads(files.read_text(part))
             for name in MODEL_NAMES
-            if files.files_matching(f"{path}/{name}/data", "part-*")
-            for part in files.files_matching(f"{path}/{name}/metadata", "part-00000*")
+            if files.file_sizes(f"{path}/{name}/data", "part-*")
+            for part in files.file_sizes(f"{path}/{name}/metadata", "part-00000*")
         }
         self._clustering = KMEANS in self._metadata if clustering is None else clustering
 

@@ -19,6 +19,7 @@ from clickscore.settings import (
     check_classifier,
 )
 from clickscore.sources.commit_log import CommitLog
+from clickscore.sources.filesystem import escape_glob
 
 
 class ModelNotFoundError(LookupError):
@@ -144,7 +145,8 @@ class ModelStore(ModelSource):
             return Clusters(tuple(map(tuple, record["centres"])), features, settings)
         if name in LINEAR_MODELS:
             return LinearModel(name, features, tuple(record["weights"]), settings)
-        nodes = self.spark.read.schema(TREE_NODES).parquet(f"{self.path}/{name}/{record['nodes']}")
+        folder = escape_glob(f"{self.path}/{name}/{record['nodes']}")
+        nodes = self.spark.read.schema(TREE_NODES).parquet(folder)
         return TreeEnsemble(
             name, features, nodes, record["num_trees"], record["num_nodes"], settings
         )

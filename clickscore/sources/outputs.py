@@ -1,21 +1,44 @@
-"""Predictions as headered CSV."""
+"""Writing tables and predictions in place of their earlier versions."""
+
+import re
 
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from clickscore.functions.file_names import folder_name
+from clickscore.sessions import spread_by
+from clickscore.sources.filesystem import FileSystem, escape_glob
 
 OUTPUT_PARTITION = "output"
 
+_WRITTEN_BY_SPARK = re.compile(r"\.?(part-\d+.*|_SUCCESS(\.crc)?|_temporary|spark-staging-.*)")
+
+
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that overwrites ``path``, provided that it holds nothing but an earlier output.
+
+    Overwriting empties the folder, so a mistyped path could otherwise cost the input or a store.
+    """
+    for name in FileSystem(rows.sparkSession).names_in(path):
+        if not _WRITTEN_BY_SPARK.fullmatch(name):
+            raise FileExistsError(f"{path} is not an earlier output: it holds {name!r}")
+    return rows.write.mode("overwrite")
+
+
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Replace the Parquet table at ``path``, and return it as stored."""
+    replacing(rows, path).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
+
 
 def write_predictions(predictions: DataFrame, path: str) -> DataFrame:
     """Replace the folder's content with the predictions, and return them as stored."""
     # Cast to text, a time shows a fraction of a second only if it has one.
     times = [f.name for f in predictions.schema if isinstance(f.dataType, TimestampNTZType)]
     as_text = predictions.withColumns({name: F.col(name).cast("string") for name in times})
-    as_text.write.mode("overwrite").csv(path, header=True)
-    return predictions.sparkSession.read.csv(path, predictions.schema, header=True)
+    replacing(as_text, path).csv(path, header=True)
+    return predictions.sparkSession.read.csv(escape_glob(path), predictions.schema, header=True)
 
 
 def write_named_predictions(predictions: DataFrame, output_dir: str) -> None:
@@ -27,16 +50,15 @@ def write_named_predictions(predictions: DataFrame, output_dir: str) -> None:
     """
     columns = [name for name in predictions.columns if name != "output_name"]
     folder = folder_name(F.col("output_name")).alias(OUTPUT_PARTITION)
-    # Rebalancing gathers each small output in one task and spreads a large one over many.
-    rows = predictions.where(F.col("result").isNotNull()).hint("rebalance", "output_name")
-    _replacing(rows.select(folder, *columns)).csv(output_dir, header=True)
+    rows = spread_by(predictions.where(F.col("result").isNotNull()), "output_name")
+    _by_output(rows.select(folder, *columns)).csv(output_dir, header=True)
 
     sizes = predictions.groupBy("output_name").agg(F.count("result").alias("size"))
     empty = sizes.where("size = 0").repartition(sizes.sparkSession.sparkContext.defaultParallelism)
     headers = empty.select(folder, *(F.lit(name).alias(name) for name in columns))
-    _replacing(headers).csv(output_dir, header=False)
+    _by_output(headers).csv(output_dir, header=False)
 
 
-def _replacing(rows: DataFrame) -> DataFrameWriter:
+def _by_output(rows: DataFrame) -> DataFrameWriter:
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     return writer.partitionBy(OUTPUT_PARTITION)

@@ -3,13 +3,14 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_live_tables: set["ScratchTable"] = set()
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_space", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,7 +40,8 @@ class ScratchTable:
     def __init__(self, rows: DataFrame, purpose: str):
         self._spark = rows.sparkSession
         self._path = fresh_folder(self._spark, purpose)
-        _live_tables.add(self)
+        if scope := _scope.get():
+            scope.callback(self.discard)
         rows.write.parquet(self._path)
         self._schema = rows.schema
 
@@ -57,21 +59,17 @@ class ScratchTable:
         folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._path)
         settings = self._spark.sparkContext._jsc.hadoopConfiguration()
         folder.getFileSystem(settings).delete(folder, True)
-        _live_tables.discard(self)
 
 
 @contextmanager
 def scratch_space() -> Iterator[None]:
-    """Afterwards, free the scratch tables that this process made during the block.
+    """Afterwards, free the scratch tables that the block itself has made.
 
     Results may still depend on those tables, so store or show them within the block.
     """
-    earlier = set(_live_tables)
-    try:
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
         yield
-    finally:
-        for table in _live_tables - earlier:
-            table.discard()
 
 
 def materialise(rows: DataFrame, purpose: str) -> DataFrame:

@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from clickscore.sessions import in_session, reading_session
+from clickscore.sessions import in_session, reading_session, spread_by
 from clickscore.sources.commit_log import Commit, CommitLog
 from clickscore.sources.filesystem import FileSystem, escape_glob
 from clickscore.sources.literals import small_frame
@@ -98,7 +98,7 @@ class UpdatableTable:
         notes: Mapping[str, Any] | None = None,
     ) -> None:
         folder = f"data/{uuid.uuid4().hex}"
-        filed = rows.select(*self._columns).withColumn(PART, self._part).hint("rebalance", PART)
+        filed = spread_by(rows.select(*self._columns).withColumn(PART, self._part), PART)
         filed.write.partitionBy(PART).parquet(f"{self.path}/{folder}")
 
         parts = {part: own for part, own in _folders(after).items() if part not in replaced}

@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from clickscore.sources.scratch import scratch_space
+
 
 def start_batches(
     stream: DataFrame,
@@ -17,9 +19,14 @@ def start_batches(
 
     After a failure Spark offers the last batch again, so ``handle`` must be safe to repeat.
     """
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        with scratch_space():
+            handle(batch, batch_id)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(handle)
+        stream.writeStream.foreachBatch(run)
         .outputMode(output_mode)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(**trigger)

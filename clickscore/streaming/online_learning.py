@@ -21,9 +21,10 @@ from clickscore.operators.metrics import accuracy
 from clickscore.operators.prediction import with_result
 from clickscore.schema import LABEL
 from clickscore.settings import Settings
+from clickscore.sources.filesystem import FileSystem
 from clickscore.sources.literals import small_frame
 from clickscore.sources.model_store import ModelStore
-from clickscore.sources.scratch import cached
+from clickscore.sources.scratch import ScratchTable
 from clickscore.streaming.batches import start_batches
 
 MODEL_TYPE = "LRsgd"
@@ -67,7 +68,7 @@ class OnlineLearner:
         model = self.store.load_classifier(MODEL_TYPE, self.clustering)
         first = replace(model, weights=tuple(state.get("first_weights", model.weights)))
         clusters = self.store.load_clusters() if self.clustering else None
-        with cached(with_cluster(distinct_examples(clicks), clusters)) as examples:
+        with ScratchTable(with_cluster(distinct_examples(clicks), clusters), "batch") as examples:
             batch = _measure(examples, model, first)
             if not batch.examples:
                 return
@@ -89,20 +90,22 @@ class OnlineLearner:
         self, model: LinearModel, examples: DataFrame, size: int, past: list | None
     ) -> tuple[list, list]:
         """The next weights, and the summed curvature to remember."""
-        fit, losses = Newton(_BATCH_SOLVER, model.features), LossPass(model.features)
+        fit, losses = Newton(_BATCH_SOLVER, model.features), LossPass(examples, model.features)
         fit.weights = np.array(model.weights)
-        [shape] = losses.shapes(examples, [fit])
+        [shape] = losses.shapes([fit])
         tie = self.prior_examples * shape.curvature if past is None else np.array(past)
         settings = model.settings or Settings(MODEL_TYPE)
         decay = settings["regParam"] * (settings["regType"] == "l2") * np.eye(len(tie))
         fit.penalty = Penalty(decay + tie / size, pull=tie @ fit.weights / size)
         fit.advance(shape)
-        losses.minimise(examples, [fit])
+        losses.minimise([fit])
         return fit.weights.tolist(), (self.memory * (tie + size * fit.shape.curvature)).tolist()
 
 
 def read_progress(spark: SparkSession, progress_dir: str) -> DataFrame:
     """One row per batch that was learnt from, with the weights that it led to."""
+    if not FileSystem(spark).exists(progress_dir):
+        return small_frame(spark, [], _PROGRESS)
     return spark.read.schema(_PROGRESS).json(progress_dir, recursiveFileLookup=True)
 
 

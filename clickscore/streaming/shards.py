@@ -1,5 +1,10 @@
 """Keeping the table of distinct examples up to date with a folder of training files."""
 
+import re
+from collections import defaultdict
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -7,7 +12,8 @@ from clickscore.operators.features import distinct_examples
 from clickscore.plans.ingestion import table_by_slot
 from clickscore.schema import EXAMPLE_COLUMNS, EXAMPLE_KEY, TRAIN_CLICKS
 from clickscore.sessions import reading_session
-from clickscore.sources.click_csv import read_clicks
+from clickscore.sources.click_csv import parse_clicks
+from clickscore.sources.csv_blocks import COMPRESSED_NAME, file_blocks
 from clickscore.sources.filesystem import escape_glob
 from clickscore.sources.updatable_table import UpdatableTable
 from clickscore.streaming.batches import start_batches
@@ -46,8 +52,20 @@ def watch_shards(
     )
 
     def add(files: DataFrame, _: int) -> None:
-        if paths := [escape_glob(path) for (path,) in files.collect()]:
-            clicks = read_clicks(spark, paths, TRAIN_CLICKS)
-            examples.insert_new(distinct_examples(clicks), list(EXAMPLE_KEY))
+        if paths := [path for (path,) in files.collect()]:
+            examples.insert_new(distinct_examples(_read_arrivals(spark, paths)), list(EXAMPLE_KEY))
 
     return start_batches(arrivals, add, checkpoint_dir, interval)
+
+
+def _read_arrivals(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The files' clicks. A damaged archive is logged and passed over, or it would fail for ever.
+
+    Plain files cannot be damaged in that way, so an error in reading one does stop the stream,
+    which then tries that batch again when it is resumed.
+    """
+    by_kind = defaultdict(list)
+    for path in paths:
+        by_kind[bool(re.search(COMPRESSED_NAME, path))].append(escape_glob(path))
+    blocks = (file_blocks(spark, own, ignoreCorruptFiles=packed) for packed, own in by_kind.items())
+    return parse_clicks(reduce(DataFrame.unionByName, blocks), TRAIN_CLICKS)

@@ -3,7 +3,7 @@ import pytest
 from pyspark.mllib.regression import LabeledPoint
 from pyspark.mllib.tree import GradientBoostedTrees
 
-from clickscore.fitting import boosting
+from clickscore.fitting import boosting, task_sums
 from clickscore.fitting.mllib_boosting import boost_by_levels
 from clickscore.fitting.passes import Fit
 from clickscore.fitting.training_set import TrainingSet
@@ -50,8 +50,8 @@ def plain_boosting(table: np.ndarray, settings: Settings) -> np.ndarray:
 
 
 def test_fits_that_share_passes_each_grow_the_exact_greedy_trees(spark, monkeypatch):
-    monkeypatch.setattr(boosting, "TASK_CELLS", (200, 200))
-    monkeypatch.setattr(boosting, "MERGED_TASKS", 3)
+    monkeypatch.setattr(boosting, "MAX_TASK_CELLS", 200)
+    monkeypatch.setattr(task_sums, "MERGED_TASKS", 3)
     monkeypatch.setattr(boosting, "CACHED_PASSES", 7)
     # With few values per feature, the bins hold every possible threshold. Some rows are copies.
     table = np.array(EXAMPLES + EXAMPLES[:50]) % [20, 99, 99, 99, 20, 99, 99, 99]
@@ -93,6 +93,23 @@ def test_a_single_profile_gives_trees_of_one_leaf(spark, labels, margin):
     assert {row.margin for row in with_margin(rows, model).collect()} == {margin}
 
 
+def test_losing_the_cached_blocks_changes_no_tree(spark, examples, monkeypatch):
+    fits = [Fit(Settings("GBDT", {"numIterations": 5}), clustering=False)]
+    [undisturbed] = boosting.boost(examples, fits)
+    sum_up = task_sums.TaskSums.of
+
+    def after_a_loss(sums, measure):
+        for cache in spark.sparkContext._jsc.getPersistentRDDs().values():
+            blocks = spark.sparkContext._jsc.sc().env().blockManager().master()
+            blocks.removeRdd(cache.id(), True)
+        return sum_up(sums, measure)
+
+    monkeypatch.setattr(boosting, "CACHED_PASSES", 3)
+    monkeypatch.setattr(task_sums.TaskSums, "of", after_a_loss)
+    [disturbed] = boosting.boost(examples, fits)
+    assert np.array(rows_of(disturbed.nodes)) == pytest.approx(np.array(rows_of(undisturbed.nodes)))
+
+
 def test_any_depth_can_be_asked_for(examples):
     settings = [Settings("GBDT", {"numIterations": 2, "maxDepth": depth}) for depth in (1, 3, 4)]
     models = TrainingSet.of(examples).fit([Fit(chosen, clustering=False) for chosen in settings])

@@ -108,6 +108,18 @@ def test_a_landing_folder_includes_hidden_and_empty_files(spark, tmp_path):
     assert sorted(row.file_name for row in clicks) == sorted(counted)
 
 
+@pytest.mark.parametrize("piece_bytes", [31, 700])
+def test_hidden_files_that_are_read_in_pieces_keep_every_line_once(
+    spark, tmp_path, monkeypatch, piece_bytes
+):
+    monkeypatch.setattr(csv_blocks, "WHOLE_FILE_BYTES", piece_bytes)
+    for name, text in FILES.items():
+        (tmp_path / f".{name}").write_bytes(text.encode())
+    found = numbered(csv_blocks.landed_blocks(spark, str(tmp_path)))
+    expected = in_order((f".{name}", *values) for name, _, *values in EXPECTED)
+    assert in_order((name, *values) for name, _, *values in found) == expected
+
+
 def test_a_failed_line_names_its_first_fault(spark):
     lines = [GOOD, "", "7,,x", "7,1,x,,4", GOOD[:-1] + "9", GOOD.replace(",,", ",junk,"), "7,1,2"]
     files = {"a": "\n".join([TRAIN_HEADER, *lines]), "b": "ip,device\n1,2"}

@@ -134,6 +134,14 @@ def test_separable_and_collinear_examples_give_finite_weights(spark):
     assert mean_log_loss(table[:, :7], table[:, 7], fit.weights) < 1e-8
 
 
+def test_one_enormous_code_does_not_hold_its_weight_back(spark):
+    exact = newton_logistic(X, Y)
+    agreeing = [2**63 - 1, 1, 1, 1, 1, 1, 1, int(exact[0] > 0)]
+    fit = Newton(Settings("LRlbfgs"), BASE_FEATURES)
+    fit_by_newton(frame(spark, [*TABLE.tolist(), agreeing], EXAMPLE_COLUMNS).coalesce(1), [fit])
+    assert fit.weights == pytest.approx(exact, rel=1e-6)
+
+
 def test_newton_recovers_from_weights_that_make_it_overshoot(examples):
     fit = Newton(Settings("LRlbfgs"), BASE_FEATURES)
     fit.weights = np.full(len(BASE_FEATURES), 0.1)

@@ -9,7 +9,7 @@ from clickscore.operators.validation import InvalidClicksError
 from clickscore.plans import scoring, uploads
 from clickscore.schema import SCORE_CLICKS, UPLOADS
 from clickscore.sources.model_store import ModelNotFoundError
-from clickscore.sources.predictions import write_predictions
+from clickscore.sources.outputs import write_predictions
 from tests.samples import (
     APP_OVER_CHANNEL,
     CLUSTERS,

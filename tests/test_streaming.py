@@ -1,5 +1,6 @@
 """Each stream is stopped and resumed, and is also offered a batch that it has already stored."""
 
+import gzip
 from collections import Counter
 from dataclasses import replace
 from datetime import timedelta
@@ -141,6 +142,23 @@ def test_new_files_add_only_new_examples(spark, tmp_path):
     assert rows_of(table.read()) == example_rows(EVERYTHING)
 
 
+def test_a_damaged_archive_does_not_stop_the_stream(spark, tmp_path):
+    feed, packed = Feed(spark, tmp_path), gzip.compress(csv_text([click(1)]).encode())
+    # The last two files are made up, and damaged on purpose.
+    files = {"a.csv.gz": packed, "b.csv": csv_text([click(2)]).encode()}
+    files |= {"cut.csv.gz": packed[:20], "plain.csv.gz": b"not an archive"}
+    Path(feed.arrivals).mkdir()
+    for name, content in files.items():
+        Path(feed.arrivals, name).write_bytes(content)
+    table = shards.example_table(spark, str(tmp_path / "examples"))
+    shards.watch_shards(spark, feed.arrivals, table, feed.checkpoint).awaitTermination()
+    assert rows_of(table.read()) == example_rows([click(1), click(2)])
+
+
+def test_online_learning_has_no_progress_before_its_first_valid_click(spark, tmp_path):
+    assert online_learning.read_progress(spark, str(tmp_path / "progress")).isEmpty()
+
+
 def test_online_learning_approaches_the_batch_fit_and_learns_no_batch_twice(spark, store, tmp_path):
     stale = replace(APP_OVER_CHANNEL, model_type="LRsgd", weights=(1e-3, -0.1, 0, 0, 0.05, 0, 0, 0))
     store.save(CLUSTERS)
