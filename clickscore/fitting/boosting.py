@@ -8,18 +8,24 @@ fits share the passes, and what a task returns has a fixed size of about 0.5 MB
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickscore.fitting import pair_histograms
 from clickscore.fitting.binning import BINS, Binning
 from clickscore.fitting.pair_histograms import BLOCKS, Request, SmallTrees
 from clickscore.fitting.passes import Fit, for_passes
+from clickscore.fitting.regression_tree import (
+    Split,
+    Tree,
+    as_bit_tables,
+    best_split,
+    whole_histogram,
+)
 from clickscore.fitting.task_sums import TaskSums
 from clickscore.models import TreeEnsemble
 from clickscore.schema import LABEL, TREE_NODES
@@ -27,8 +33,6 @@ from clickscore.settings import Settings
 from clickscore.sources.literals import small_frame
 from clickscore.sources.scratch import ScratchTable, cached
 
-DEPTH = 3
-
 # There is a task per core, as long as that gives each a number of cells in this range.
 MIN_TASK_CELLS = 50_000
 MAX_TASK_CELLS = 4_000_000
@@ -39,135 +43,53 @@ CACHED_PASSES = 32
 # About how far a target falls when the margin rises by 1. Only the guessed root depends on it.
 _STEEPNESS = {"leastSquaresError": 2.0, "leastAbsoluteError": 0.0, "logLoss": 0.8}
 
-_LEAVES = 2**DEPTH
-
-
-class Split(NamedTuple):
-    """Which of a feature's bins go ``left``; all of them do if no split gains anything."""
-
-    feature_no: int
-    left: np.ndarray
-
-    @property
-    def halves(self) -> tuple[np.ndarray, np.ndarray]:
-        return self.left, ~self.left
-
-    def same_as(self, other: "Split") -> bool:
-        return self.feature_no == other.feature_no and np.array_equal(self.left, other.left)
-
-
-class Tree(NamedTuple):
-    """Node n's children are 2n + 1 and 2n + 2; ``means`` holds every node's mean target."""
-
-    weight: float
-    splits: dict[int, Split]
-    means: dict[int, float]
-
-
-def best_split(histogram: np.ndarray, categorical: np.ndarray) -> Split:
-    """The split that leaves the least variance, given weights and targets by feature and bin."""
-    weights, targets = histogram
-    means = np.divide(targets, weights, out=np.full(weights.shape, np.inf), where=weights > 0)
-    # The best set of categories is a prefix in the order of their means.
-    order = np.where(categorical[:, None], means.argsort(stable=True), np.arange(means.shape[1]))
-    left_weight, left_sum = np.take_along_axis(histogram, order[None], axis=2).cumsum(axis=2)
-    weight, whole_sum = left_weight[:, -1:], left_sum[:, -1:]
-    balance = left_weight * (weight - left_weight) * weight**2
-    gains = (left_sum * weight - whole_sum * left_weight) ** 2 / np.where(balance, balance, np.inf)
-    feature_no, cut = np.unravel_index(gains.argmax(), gains.shape)
-    if gains[feature_no, cut] < 1e-20:
-        return Split(0, np.ones(means.shape[1], bool))
-    return Split(int(feature_no), order[feature_no].argsort() <= cut)
-
 
 class Boosting:
     """A model on its way from no trees to all of them."""
 
     def __init__(self, fit_no: int, settings: Settings, binning: Binning):
-        self.settings = settings
-        self.trees: list[Tree] = []
         self._fit_no = fit_no
+        self._settings = settings
         self._binning = binning
         self._categorical = np.isin(range(len(binning.sizes)), list(settings.categories))
-        self._root, self._is_confirmed = Split(0, np.ones(max(binning.sizes), bool)), False
+        self._trees: list[Tree] = []
         self._cached_trees = 0
+        self._root, self._root_is_guess = Split(0, np.ones(max(binning.sizes), bool)), True
 
     @property
     def finished(self) -> bool:
-        return len(self.trees) >= self.settings["numIterations"]
+        return len(self._trees) >= self._settings["numIterations"]
 
     def trees_to_cache(self) -> SmallTrees:
         """All trees so far; later requests carry only the ones that follow."""
-        self._cached_trees = len(self.trees)
-        return self._as_bit_tables(self.trees)
+        self._cached_trees = len(self._trees)
+        return as_bit_tables(self._trees, self._binning.sizes)
 
     def request(self) -> Request:
-        loss = self.settings["loss"] if self.trees else None
-        new_trees = self._as_bit_tables(self.trees[self._cached_trees :])
+        loss = self._settings["loss"] if self._trees else None
+        new_trees = as_bit_tables(self._trees[self._cached_trees :], self._binning.sizes)
         return Request(self._fit_no, loss, new_trees, self._root.feature_no, ~self._root.left)
 
     def advance(self, pairs: np.ndarray) -> None:
         """Grow the next tree or, if the pass was for the wrong root, ask for the right one."""
-        root = best_split(pairs[:, 0].sum(axis=(0, 1)), self._categorical)
-        if self._is_confirmed or root.same_as(self._root):
-            self._root, self._is_confirmed = self._grow(pairs), False
-        else:
-            self._root, self._is_confirmed = root, True
-
-    def _grow(self, pairs: np.ndarray) -> Split:
-        """Add the tree below the current root, and return the likely root of the next one."""
-        histograms = {0: pairs[:, 0].sum(axis=(0, 1))}
-        splits, leaf_weights = {0: self._root}, {}
-        for top, side in enumerate(pairs, 1):
-            histograms[top] = side[0].sum(axis=0)
-            splits[top] = best_split(histograms[top], self._categorical)
-            for middle, half in enumerate(splits[top].halves, 2 * top + 1):
-                histograms[middle] = side[splits[top].feature_no, half].sum(axis=0)
-                splits[middle] = last = best_split(histograms[middle], self._categorical)
-                share = _ratio(histograms[middle][0], histograms[top][0])
-                for leaf, quarter in enumerate(last.halves, 2 * middle + 1):
-                    histograms[leaf] = histograms[middle][:, [last.feature_no]] * quarter
-                    # An estimate: it takes the two lower splits as independent within each bin.
-                    leaf_weights[leaf] = share * side[last.feature_no, quarter, 0].sum(axis=0)
-        totals = {no: histogram[:, 0].sum(axis=1) for no, histogram in histograms.items()}
-        means = {no: float(_ratio(targets, weight)) for no, (weight, targets) in totals.items()}
-        fitted = sum(
-            totals[leaf][1] * _ratio(weights, weights.sum(axis=1, keepdims=True))
-            for leaf, weights in leaf_weights.items()
-        )
-        rate = self.settings["learningRate"] if self.trees else 1.0
-        fall = rate * _STEEPNESS[self.settings["loss"]] if self.trees else 1.0
-        self.trees.append(Tree(rate, splits, means))
-        weights, targets = histograms[0]
-        return best_split(np.array([weights, targets - fall * fitted]), self._categorical)
-
-    def _as_bit_tables(self, trees: Sequence[Tree]) -> SmallTrees:
-        sizes = self._binning.sizes
-        reachable = np.full((len(sizes), max(sizes), len(trees)), 0xFF, np.uint8)
-        outputs = np.zeros((len(trees), 2 ** (_LEAVES - 1) + 1))
-        for tree_no, tree in enumerate(trees):
-            for node_no, (feature_no, left) in tree.splits.items():
-                on_left, on_right = (_leaves_below(2 * node_no + side) for side in (1, 2))
-                reachable[feature_no, :, tree_no] &= ~np.where(left, on_right, on_left)
-            for leaf in range(_LEAVES - 1, 2 * _LEAVES - 1):
-                outputs[tree_no, _leaves_below(leaf)] = tree.weight * tree.means[leaf]
-        return SmallTrees(reachable, outputs)
-
-    def node_rows(self, tree_no: int, node_no: int = 0) -> Iterator[tuple]:
-        """A node and all below it as rows of ``schema.TREE_NODES``, in the features' own units."""
-        tree = self.trees[tree_no]
-        split, key = tree.splits.get(node_no), (tree_no, float(tree.weight), node_no)
-        if split is None or split.left.all():
-            yield *key, -1, 0.0, 0, -1, -1, tree.means[node_no]
+        histogram = whole_histogram(pairs)
+        best_root = best_split(histogram, self._categorical)
+        if self._root_is_guess and not best_root.same_as(self._root):
+            self._root, self._root_is_guess = best_root, False
             return
-        left_bins, children = np.flatnonzero(split.left), (2 * node_no + 1, 2 * node_no + 2)
-        if self._categorical[split.feature_no]:
-            condition = 0.0, int(np.sum(1 << left_bins))
-        else:
-            condition = self._binning.edges[split.feature_no][left_bins[-1]], 0
-        yield *key, split.feature_no, *condition, *children, 0.0
-        for child in children:
-            yield from self.node_rows(tree_no, child)
+        # The first tree fits the labels themselves, and counts in full.
+        weight = float(self._settings["learningRate"]) if self._trees else 1.0
+        steepness = _STEEPNESS[self._settings["loss"]] if self._trees else 1.0
+        self._trees.append(Tree.grow(weight, self._root, pairs, self._categorical))
+        histogram[1] -= weight * steepness * self._trees[-1].fitted
+        self._root, self._root_is_guess = best_split(histogram, self._categorical), True
+
+    def model(self, spark: SparkSession) -> TreeEnsemble:
+        binning, settings = self._binning, self._settings
+        edges = [[] if no in settings.categories else own for no, own in enumerate(binning.edges)]
+        rows = [(no, *row) for no, tree in enumerate(self._trees) for row in tree.node_rows(edges)]
+        nodes, trees = small_frame(spark, rows, TREE_NODES.toDDL()), len(self._trees)
+        return TreeEnsemble("GBDT", binning.features, nodes, trees, len(rows), settings)
 
 
 def boost(examples: DataFrame, fits: Sequence[Fit]) -> list[TreeEnsemble]:
@@ -182,13 +104,7 @@ def boost(examples: DataFrame, fits: Sequence[Fit]) -> list[TreeEnsemble]:
     counted = binning.with_bins(examples).groupBy(BINS, LABEL).agg(*weights)
     with ScratchTable(counted, "cells") as cells:
         _advance_all(cells, states, binning.sizes)
-    models = []
-    for state in states:
-        rows = [row for tree_no in range(len(state.trees)) for row in state.node_rows(tree_no)]
-        nodes = small_frame(examples.sparkSession, rows, TREE_NODES.toDDL())
-        size = len(state.trees), len(rows)
-        models.append(TreeEnsemble("GBDT", binning.features, nodes, *size, state.settings))
-    return models
+    return [state.model(examples.sparkSession) for state in states]
 
 
 def _advance_all(cells: DataFrame, states: Sequence[Boosting], sizes: Sequence[int]) -> None:
@@ -210,14 +126,3 @@ def _run_pass(sums: TaskSums, states: Sequence[Boosting], sizes: Sequence[int])
     total = sums.of(partial(pair_histograms.measure, sizes, [state.request() for state in states]))
     for state, own in zip(states, np.split(total, len(states)), strict=True):
         state.advance(pair_histograms.unfold(sizes, own))
-
-
-def _leaves_below(node_no: int) -> np.uint8:
-    """A bit for each of the eight leaves that is the node or lies below it."""
-    count = _LEAVES >> (node_no + 1).bit_length() - 1
-    return np.uint8(2**count - 1 << (node_no + 1) * count - _LEAVES)
-
-
-def _ratio(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
-    """``part / whole``, or 0 where the whole is 0."""
-    return part / np.where(whole, whole, np.inf)

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickscore.concurrency import map_concurrently
-from clickscore.fitting import boosting
+from clickscore.fitting import regression_tree
+from clickscore.fitting.boosting import boost
 from clickscore.fitting.descent import DESCENT_MODELS, Descent, descend
 from clickscore.fitting.forest import fit_forest
 from clickscore.fitting.logistic import Newton, fit_by_lbfgs, fit_by_newton
@@ -44,8 +45,8 @@ def _trainer(fit: Fit) -> tuple[Trainer, Hashable | None]:
         return partial(_in_step, Descent, descend), Descent
     if settings.model_type == "LRlbfgs" and settings["solver"] == "newton":
         return partial(_in_step, Newton, fit_by_newton), Newton
-    if settings.model_type == "GBDT" and settings["maxDepth"] == boosting.DEPTH:
-        return boosting.boost, (fit.features, settings["maxBins"], *settings.categories.items())
+    if settings.model_type == "GBDT" and settings["maxDepth"] == regression_tree.DEPTH:
+        return boost, (fit.features, settings["maxBins"], *settings.categories.items())
     train = {"RF": fit_forest, "GBDT": boost_by_levels, "LRlbfgs": fit_by_lbfgs}
     return partial(_alone, train[settings.model_type]), None
 

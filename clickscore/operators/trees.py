@@ -38,24 +38,34 @@ _broadcasts: WeakKeyDictionary[TreeEnsemble, Broadcast] = WeakKeyDictionary()
 
 
 class _Reading(NamedTuple):
-    """Something to read off the leaves that a row reaches, on either route to them."""
+    """Something to read off the leaves that a row reaches, on either route to them.
+
+    ``from_leaves`` gives an aggregate over rows of ``tree_no``, ``node_no`` and ``output``.
+    """
 
     data_type: str
     from_batch: Callable[[tree_walk.Trees, np.ndarray], pa.Array]
-    from_leaves: Callable[[Column], Column]
+    from_leaves: Callable[[], Column]
 
 
-def _sum_outputs(leaves: Column) -> Column:
-    return F.aggregate(leaves, F.lit(0.0), lambda margin, leaf: margin + leaf["output"])
+def _in_tree_order(name: str) -> Column:
+    return F.array_sort(F.collect_list(F.struct("tree_no", name)))[name]
 
 
-def _running_sums(leaves: Column) -> Column:
-    return F.transform(leaves, lambda _, place: _sum_outputs(F.slice(leaves, 1, place + 1)))
+def _running_sums() -> Column:
+    outputs = _in_tree_order("output")
+    return F.transform(
+        outputs, lambda _, no: F.aggregate(F.slice(outputs, 1, no + 1), F.lit(0.0), _add)
+    )
+
 
+def _add(total: Column, value: Column) -> Column:
+    return total + value
 
-_MARGIN = _Reading("double", tree_walk.margins, _sum_outputs)
+
+_MARGIN = _Reading("double", tree_walk.margins, lambda: F.sum("output"))
 _STAGED_MARGINS = _Reading("array<double>", tree_walk.staged_margins, _running_sums)
-_LEAVES = _Reading("array<int>", tree_walk.leaf_numbers, lambda leaves: leaves["node_no"])
+_LEAVES = _Reading("array<int>", tree_walk.leaf_numbers, lambda: _in_tree_order("node_no"))
 
 
 def with_tree_margin(
@@ -92,7 +102,7 @@ def _with_reading(
     marks = {"row_id": F.monotonically_increasing_id(), "is_wanted": wanted}
     rows = materialise(rows.withColumns(marks), "tree-rows")
     reached = _walk_in_groups(rows.where("is_wanted").select("row_id", *model.features), model)
-    readings = reached.select("row_id", reading.from_leaves(F.col("leaves")).alias(name))
+    readings = reached.groupBy("row_id").agg(reading.from_leaves().alias(name))
     return rows.drop(name).join(readings, "row_id", "left").drop(*marks)
 
 
@@ -118,7 +128,7 @@ def _batch_walker(model: TreeEnsemble, reading: _Reading) -> Callable[..., Colum
 
 
 def _walk_in_groups(points: DataFrame, model: TreeEnsemble) -> DataFrame:
-    """Each ``row_id`` with its ``leaves``, one per tree and in tree order.
+    """The leaf that each ``row_id`` reaches in each tree, as ``tree_walk.LANDED``.
 
     Subtrees are dealt into bundles. A bundle is copied once for every ``GROUP_ROWS`` rows that
     come to it, so a popular subtree occupies many tasks.
@@ -135,21 +145,19 @@ def _walk_in_groups(points: DataFrame, model: TreeEnsemble) -> DataFrame:
     arrivals = arrivals.select("row_id", *model.features, "tree_no", "place", bundle)
     needed = F.ceil(F.count("*") / GROUP_ROWS).alias("copies")
     copies = materialise(arrivals.groupBy("bundle").agg(needed), "tree-copies")
+    tasks, features = copies.agg(F.sum("copies")).first()[0] or 1, model.features
 
     def grouped(rows: DataFrame, copy: Column) -> GroupedData:
         dealt = lookup(rows, copies, ["bundle"], bundles).withColumn("copy", copy).drop("copies")
         return dealt.repartition(tasks, "bundle", "copy").groupBy("bundle", "copy")
 
-    tasks, features = copies.agg(F.sum("copies")).first()[0] or 1, model.features
     one_copy = F.pmod(F.xxhash64("row_id"), F.col("copies"))
     every_copy = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("copies") - 1))
-    landed = (
+    return (
         grouped(arrivals, one_copy)
         .cogroup(grouped(_scoring_nodes(model).select("*", bundle), every_copy))
         .applyInArrow(lambda rows, nodes: tree_walk.land(rows, nodes, features), tree_walk.LANDED)
     )
-    leaves = F.array_sort(F.collect_list(F.struct(*NODE_KEY, "output"))).alias("leaves")
-    return landed.groupBy("row_id").agg(leaves)
 
 
 def _top_levels(model: TreeEnsemble, depth: int) -> TreeEnsemble:

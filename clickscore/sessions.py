@@ -1,7 +1,9 @@
 """Spark settings for one step, without changing the session that other jobs are using."""
 
 from collections.abc import Mapping
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from clickscore.sources.literals import small_frame
@@ -10,8 +12,11 @@ from clickscore.sources.literals import small_frame
 def session_with(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
     """A sibling session that has the same cache and settings, except for those given."""
     session = spark.newSession()
-    inherited = dict(spark.conf.getAll.items() - session.conf.getAll.items())
-    for key, value in {**inherited, **settings}.items():
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        # A repeated getOrCreate() records cluster settings that no running session can apply.
+        with suppress(AnalysisException):
+            session.conf.set(key, value)
+    for key, value in settings.items():
         session.conf.set(key, value)
     return session
 

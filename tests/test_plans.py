@@ -3,11 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import SparkSession
 
 from clickscore import Scorer, score_each_click, score_profiles
 from clickscore.operators.features import distinct_examples
 from clickscore.plans import evaluation, traffic
-from clickscore.sessions import spread_by
+from clickscore.sessions import spread_by, with_settings
 from clickscore.settings import CLASSIFIERS, TREE_MODELS
 
 
@@ -54,3 +55,12 @@ def test_a_value_with_most_rows_is_written_by_many_tasks_and_most_others_by_one(
     counts = tasks.toArrow().to_pandas().groupby("key").task.nunique()
     assert counts[-1] > 3
     assert set(counts.drop(-1).mode()) == {1}
+
+
+def test_a_steps_own_settings_add_to_the_sessions_without_changing_them(spark, configure):
+    configure({"spark.sql.files.openCostInBytes": "77"})
+    SparkSession.builder.config("spark.executor.memory", "3g").getOrCreate()
+    own = with_settings(spark.range(3), {"spark.sql.shuffle.partitions": 2}).sparkSession.conf
+    assert own.get("spark.sql.files.openCostInBytes") == "77"
+    assert own.get("spark.sql.shuffle.partitions") == "2"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
