@@ -9,6 +9,9 @@ from clickscore.sources.model_tables import PublishedStore
 BATCH_STORE = "batch"
 WEB_STORE = "web"
 
+# A backlog is worked off in batches of this size, so a failure repeats no more than that.
+BATCH_BYTES = 64 * 1024**3
+
 
 class Dataset:
     """Each table is a file or folder ``<name>.parquet``."""
@@ -24,7 +27,8 @@ class Dataset:
         """The table's files as a stream with a declared schema."""
         # A file stream accepts a folder or a pattern, and a pattern also matches a single file.
         pattern = f"{escape_glob(self.folder)}/{{{name}}}.parquet"
-        return self.spark.readStream.schema(schema).parquet(pattern)
+        reader = self.spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES)
+        return reader.parquet(pattern)
 
     @property
     def train_clicks(self) -> DataFrame:

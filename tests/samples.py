@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickscore.models import Clusters, LinearModel, TreeEnsemble
 from clickscore.schema import CLUSTERED_FEATURES, TRAIN_CLICKS, TREE_NODES
+from clickscore.settings import Settings
 from clickscore.sources.literals import small_frame
 
 MONDAY = datetime(2024, 3, 4)
@@ -142,6 +143,22 @@ def by_number(nodes) -> dict[tuple[int, int], tuple]:
     return {(node[0], node[2]): tuple(node) for node in nodes}
 
 
+def plain_descent(x: np.ndarray, y: np.ndarray, settings: Settings) -> tuple[np.ndarray, int]:
+    weights, sign = np.zeros(x.shape[1]), 2 * y - 1
+    for step in range(1, settings["iterations"] + 1):
+        margin, rate = x @ weights, settings["step"] / step**0.5
+        if settings.model_type == "SVM":
+            slope = -sign * (sign * margin < 1)
+        else:
+            slope = np.exp(-np.logaddexp(0, -margin)) - y
+        before = weights
+        weights = (1 - settings["regParam"] * rate) * weights - rate * slope @ x / len(y)
+        tolerance = settings["convergenceTol"] * max(np.linalg.norm(weights), 1)
+        if step > 1 and np.linalg.norm(weights - before) < tolerance:
+            break
+    return weights, step
+
+
 def newton_logistic(x: np.ndarray, y: np.ndarray, l2: float = 0.0) -> np.ndarray:
     """The exact minimiser of the mean log loss plus an L2 penalty on standardised weights."""
     spread = x.std(axis=0, ddof=1)

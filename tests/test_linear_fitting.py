@@ -17,6 +17,7 @@ from tests.samples import (
     mean_log_loss,
     newton_logistic,
     noisy_clicks,
+    plain_descent,
     rows_of,
 )
 
@@ -30,21 +31,6 @@ def examples(spark):
     return with_fold(frame(spark, TABLE.tolist(), EXAMPLE_COLUMNS)).coalesce(2)
 
 
-def plain_descent(x: np.ndarray, y: np.ndarray, settings: Settings) -> tuple[np.ndarray, int]:
-    weights, sign = np.zeros(x.shape[1]), 2 * y - 1
-    for step in range(1, settings["iterations"] + 1):
-        margin, rate = x @ weights, settings["step"] / step**0.5
-        if settings.model_type == "SVM":
-            slope = -sign * (sign * margin < 1)
-        else:
-            slope = np.exp(-np.logaddexp(0, -margin)) - y
-        before = weights
-        weights = (1 - settings["regParam"] * rate) * weights - rate * slope @ x / len(y)
-        if step > 1 and np.linalg.norm(weights - before) < 1e-3 * max(np.linalg.norm(weights), 1):
-            break
-    return weights, step
-
-
 @pytest.mark.filterwarnings("ignore::FutureWarning")
 def test_descents_that_share_passes_each_match_the_rdd_based_trainer(spark, examples):
     trainers = {"LRsgd": LogisticRegressionWithSGD, "SVM": SVMWithSGD}
