@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -31,18 +31,39 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/clickscore/{purpose}-{uuid.uuid4().hex}"
 
 
-class ScratchTable:
+class ScratchFolder:
+    """A fresh shared folder that its maker, or the enclosing ``scratch_space``, frees again."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark = spark
+        self.path = fresh_folder(spark, purpose)
+        if scope := _scope.get():
+            scope.callback(self.discard)
+
+    def discard(self) -> None:
+        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        settings = self._spark.sparkContext._jsc.hadoopConfiguration()
+        folder.getFileSystem(settings).delete(folder, True)
+
+
+def _write_parquet(rows: DataFrame, path: str) -> None:
+    rows.write.parquet(path)
+
+
+class ScratchTable(ScratchFolder):
     """Rows computed once into a fresh shared folder, where they outlive any executor.
 
     As a context manager, it gives the rows and frees the folder afterwards.
     """
 
-    def __init__(self, rows: DataFrame, purpose: str):
-        self._spark = rows.sparkSession
-        self._path = fresh_folder(self._spark, purpose)
-        if scope := _scope.get():
-            scope.callback(self.discard)
-        rows.write.parquet(self._path)
+    def __init__(
+        self,
+        rows: DataFrame,
+        purpose: str,
+        write: Callable[[DataFrame, str], None] = _write_parquet,
+    ):
+        super().__init__(rows.sparkSession, purpose)
+        write(rows, self.path)
         self._schema = rows.schema
 
     def __enter__(self) -> DataFrame:
@@ -52,13 +73,7 @@ class ScratchTable:
         self.discard()
 
     def read(self) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(self._path)
-
-    def discard(self) -> None:
-        """Free the folder that this table made for itself."""
-        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._path)
-        settings = self._spark.sparkContext._jsc.hadoopConfiguration()
-        folder.getFileSystem(settings).delete(folder, True)
+        return self._spark.read.schema(self._schema).parquet(self.path)
 
 
 @contextmanager
