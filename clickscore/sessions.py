@@ -6,8 +6,6 @@ from contextlib import suppress
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from clickscore.sources.literals import small_frame
-
 
 def session_with(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
     """A sibling session that has the same cache and settings, except for those given."""
@@ -56,4 +54,4 @@ def spread_by(rows: DataFrame, column: str) -> DataFrame:
 def in_session(rows: DataFrame, session: SparkSession) -> DataFrame:
     """The same rows as a DataFrame of a sibling session."""
     # A union belongs to the session of its left side, and the optimiser drops an empty side.
-    return small_frame(session, [], rows.schema.toDDL()).unionByName(rows)
+    return session.createDataFrame([], rows.schema).limit(0).union(rows)
