@@ -75,7 +75,7 @@ def by_brute_force(rows, depth):
 
 
 def in_order(rows):
-    return sorted((tuple(row)[:7] for row in rows), key=lambda row: (row[0] or 0, row[2]))
+    return sorted((row[0] or 0, int(row[1]), *row[2:7]) for row in rows)
 
 
 @pytest.mark.parametrize("depth, broadcast_entries", [(5, 200), (2, 0), (0, 10_000)])
