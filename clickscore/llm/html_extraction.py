@@ -33,7 +33,6 @@ _STAMP_PAGES, _STAMP_SHARE = 8, 0.9
 # The article holds more than this share of the unique text, and less of it is in links.
 _MAJORITY = 0.5
 
-_HEADINGS = ("h1", "h2")
 _HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)|^([^/?#:]*)"
 
 
@@ -103,9 +102,9 @@ def _article(blocks: list[Block], in_template: np.ndarray, stamped: np.ndarray)
         at for at in content if blocks[at].article
     ]
     prose = [at for at in content if blocks[at].link_share < _MAJORITY]
-    unique = [at for at in prose if not in_template[at]]
-    # If nothing is unique, the page is a copy of others, and what they share is its article.
-    if any(not stamped[at] for at in prose):
+    # A page with little of its own is a copy of others, and what they share is its article.
+    unique = [at for at in prose if not in_template[at]] or prose
+    if sum(len(blocks[at].text) * (-1 if stamped[at] else 1) for at in prose) > 0:
         content = [at for at in content if not stamped[at]]
 
     marked = [at for at in content if blocks[at].article]
@@ -113,7 +112,11 @@ def _article(blocks: list[Block], in_template: np.ndarray, stamped: np.ndarray)
         main = _heaviest_article([blocks[at] for at in marked], ~in_template[marked])
         chosen = [at for at in marked if blocks[at].article == main]
     else:
-        chosen = _unmarked_article(blocks, content, unique or prose)
+        chosen = _unmarked_article(blocks, content, unique)
+    # Many sites put the heading just before the container of the text.
+    if chosen and all(blocks[at].tag != "h1" for at in chosen):
+        before = [at for at in unique if at < chosen[0]][-1:]
+        chosen = [at for at in before if blocks[at].tag == "h1"] + chosen
     return "\n\n".join(blocks[at].text for at in chosen)
 
 
@@ -126,7 +129,7 @@ def _heaviest_article(blocks: list[Block], unique: np.ndarray) -> int:
 
 
 def _unmarked_article(blocks: list[Block], content: list[int], unique: list[int]) -> list[int]:
-    """The blocks of the innermost container that has most of the unique text, and its heading."""
+    """The blocks of the innermost container that has most of the unique text."""
     weights, n_blocks = Counter(), Counter()
     for at in unique:
         for depth, container in enumerate(blocks[at].containers):
@@ -143,7 +146,6 @@ def _unmarked_article(blocks: list[Block], content: list[int], unique: list[int]
     )
     # Repeated blocks and links stay only where they sit beside unique text.
     homes = {blocks[at].containers for at in unique if main in blocks[at].containers}
-    chosen = [at for at in content if blocks[at].containers in homes]
-    before = [at for at in unique if chosen and at < chosen[0]][-1:]
-    has_heading = any(blocks[at].tag == "h1" for at in chosen)
-    return [at for at in before if blocks[at].tag in _HEADINGS and not has_heading] + chosen
+    beside = [at for at in content if blocks[at].containers in homes]
+    # An article without a container runs from the first unique block to the last.
+    return beside if main else [at for at in beside if unique[0] <= at <= unique[-1]]

@@ -15,7 +15,7 @@ _BLOCK_TAGS = frozenset(
     " figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu"
     " nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-_CONTAINER_TAGS = frozenset("article body center div form main section td".split())
+_CONTAINER_TAGS = frozenset("article center div form main section td".split())
 _FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer label menu nav object select svg template video".split()
 )
@@ -62,7 +62,7 @@ class Block:
     # Whether it lies in a menu, footer, advert, comment or the like.
     furniture: bool
     in_form: bool
-    # The numbers of the containers around it, outermost first.
+    # The numbers of the containers around it, outermost first; the page itself is 0.
     containers: tuple[int, ...]
     # The number of the element around it that is marked as an article, or 0.
     article: int
