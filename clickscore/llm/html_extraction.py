@@ -2,7 +2,7 @@
 
 The token streams of a host's pages are concatenated, and a suffix array finds the long substrings
 that many distinct pages share. Blocks covered by those are the host's template, and go. The article
-is then the container that holds most of the unique runs that remain.
+is then the first container with a long run of the unique text that remains.
 
 Repetition alone would err both ways, so the markup is heard too: adverts and comments differ from
 page to page and still go, and an article stays whole although its host publishes it twice.
@@ -30,8 +30,10 @@ _MIN_TOKENS = 5
 _TEMPLATE_PAGES, _TEMPLATE_SHARE = 3, 0.1
 # Within the article itself, only text that nearly every page has counts as template.
 _STAMP_PAGES, _STAMP_SHARE = 8, 0.9
-# The article holds more than this share of the unique text, and less of it is in links.
-_MAJORITY = 0.5
+# A block with this share of its text in links is no prose.
+_LINK_SHARE = 0.5
+# A run of unique text is long if it has this share of the longest.
+_RUN_SHARE = 1 / 3
 
 _HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)|^([^/?#:]*)"
 
@@ -101,18 +103,15 @@ def _article(blocks: list[Block], in_template: np.ndarray, stamped: np.ndarray)
     content = [at for at in content if not blocks[at].in_form] or [
         at for at in content if blocks[at].article
     ]
-    prose = [at for at in content if blocks[at].link_share < _MAJORITY]
-    # A page with little of its own is a copy of others, and what they share is its article.
+    prose = [at for at in content if blocks[at].link_share < _LINK_SHARE]
+    # A page with nothing of its own is a copy of others, and what they share is its article.
     unique = [at for at in prose if not in_template[at]] or prose
-    if sum(len(blocks[at].text) * (-1 if stamped[at] else 1) for at in prose) > 0:
-        content = [at for at in content if not stamped[at]]
-
-    marked = [at for at in content if blocks[at].article]
-    if marked:
-        main = _heaviest_article([blocks[at] for at in marked], ~in_template[marked])
-        chosen = [at for at in marked if blocks[at].article == main]
+    if marked := [at for at in content if blocks[at].article]:
+        chosen = _marked_article(blocks, marked, set(unique))
     else:
         chosen = _unmarked_article(blocks, content, unique)
+    if sum(len(blocks[at].text) * (-1 if stamped[at] else 1) for at in chosen) > 0:
+        chosen = [at for at in chosen if not stamped[at]]
     # Many sites put the heading just before the container of the text.
     if chosen and all(blocks[at].tag != "h1" for at in chosen):
         before = [at for at in unique if at < chosen[0]][-1:]
@@ -120,32 +119,42 @@ def _article(blocks: list[Block], in_template: np.ndarray, stamped: np.ndarray)
     return "\n\n".join(blocks[at].text for at in chosen)
 
 
-def _heaviest_article(blocks: list[Block], unique: np.ndarray) -> int:
-    """Of the elements marked as articles, the one with the most prose; repeats count a tenth."""
+def _marked_article(blocks: list[Block], marked: list[int], unique: set[int]) -> list[int]:
+    """The marked article with the most prose, less its boxes of nothing but repeats and links."""
+
+    def weight(at: int) -> float:
+        return len(blocks[at].text) * (1 - blocks[at].link_share) * (1 if at in unique else 0.1)
+
     weights = Counter()
-    for block, is_unique in zip(blocks, unique):
-        weights[block.article] += len(block.text) * (1 - block.link_share) * (10 if is_unique else 1)
-    return max(weights, key=weights.get)
+    for at in marked:
+        weights[blocks[at].article] += weight(at)
+    main = max(weights, key=weights.get)
+    own = [at for at in marked if blocks[at].article == main]
+    longest = max(own, key=lambda at: len(blocks[at].text))
+    homes = {blocks[at].containers for at in own if at in unique or at == longest}
+    return [at for at in own if blocks[at].containers in homes]
 
 
 def _unmarked_article(blocks: list[Block], content: list[int], unique: list[int]) -> list[int]:
-    """The blocks of the innermost container that has most of the unique text."""
-    weights, n_blocks = Counter(), Counter()
-    for at in unique:
-        for depth, container in enumerate(blocks[at].containers):
-            weights[depth, container] += len(blocks[at].text)
-            n_blocks[depth, container] += 1
-    if not weights:
+    """The first container after the heading with a long unique run, and its like beside it."""
+    heading = next((at for at in unique if blocks[at].tag == "h1"), 0)
+    following = [at for at in unique if at >= heading]
+    runs = Counter()
+    for at in following:
+        runs[blocks[at].containers] += len(blocks[at].text)
+    if not runs:
         return []
-    # Where each paragraph has a container of its own, a long one is not yet the article.
-    alone = {(len(b.containers) - 1, b.containers[-1]) for b in blocks if b.tag == "div"}
-    _, main = max(
-        place
-        for place, weight in weights.items()
-        if weight > _MAJORITY * weights[0, 0] and (n_blocks[place] > 1 or place not in alone)
-    )
-    # Repeated blocks and links stay only where they sit beside unique text.
-    homes = {blocks[at].containers for at in unique if main in blocks[at].containers}
-    beside = [at for at in content if blocks[at].containers in homes]
-    # An article without a container runs from the first unique block to the last.
-    return beside if main else [at for at in beside if unique[0] <= at <= unique[-1]]
+    least = _RUN_SHARE * max(runs.values())
+    lead = next(blocks[at] for at in following if runs[blocks[at].containers] >= least)
+
+    def beside_lead(block: Block) -> bool:
+        siblings = (block.containers[:-1], block.style) == (lead.containers[:-1], lead.style)
+        # Plain divs look alike whatever they hold, unless they serve as paragraphs.
+        telling = lead.style != "div" or block.tag == lead.tag == "div"
+        return block.containers == lead.containers or (siblings and telling)
+
+    first, *_, last = [at for at in following if beside_lead(blocks[at])] * 2
+    between = {at for at in following if first <= at <= last}
+    chosen = [at for at in content if beside_lead(blocks[at]) or at in between]
+    # Without a container, only the unique text shows where the article starts and ends.
+    return chosen if lead.style else [at for at in chosen if first <= at <= last]

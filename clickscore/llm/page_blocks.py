@@ -6,6 +6,7 @@ The reader is forgiving, as browsers are: tags may be left open or closed withou
 import re
 from dataclasses import dataclass
 from html import unescape
+from typing import NamedTuple
 
 # Names from the HTML and ARIA standards, grouped by what they mean for the text inside.
 _HIDDEN_TEXT_TAGS = "script|style|title|textarea|noscript|iframe"
@@ -64,6 +65,8 @@ class Block:
     in_form: bool
     # The numbers of the containers around it, outermost first; the page itself is 0.
     containers: tuple[int, ...]
+    # The tag and classes of the innermost container; sections of one text tend to agree in them.
+    style: str
     # The number of the element around it that is marked as an article, or 0.
     article: int
 
@@ -78,6 +81,7 @@ class _Element:
     in_link: bool = False
     in_form: bool = False
     containers: tuple[int, ...] = (0,)
+    style: str = ""
     article: int = 0
 
 
@@ -143,12 +147,12 @@ class _Reader:
         if text := " ".join(raw.split()):
             linked = sum(len(text.strip()) for text, element in pieces if element.in_link)
             at = pieces[0][1]
-            place = (at.furniture, at.in_form, at.containers, at.article)
+            place = (at.furniture, at.in_form, at.containers, at.style, at.article)
             self.blocks.append(Block(text, at.block_tag, linked / len(text), *place))
 
 
 def _child(parent: _Element, tag: str, attributes: str, number: int) -> _Element:
-    furniture, is_header, is_body = _read_attributes(attributes) if attributes else (False,) * 3
+    furniture, is_header, is_body, classes = _read_attributes(attributes) if attributes else _Marks()
     if tag in ("html", "body", "main"):
         furniture = is_header = False
     # The header of an article holds its heading; any other belongs to the site.
@@ -157,15 +161,22 @@ def _child(parent: _Element, tag: str, attributes: str, number: int) -> _Element
         tag,
         tag if tag in _BLOCK_TAGS else parent.block_tag,
         parent.furniture or furniture or site_header or tag in _FURNITURE_TAGS,
-        (parent.in_link and tag not in _BLOCK_TAGS) or (tag == "a" and "href" in attributes.lower()),
+        (parent.in_link and tag not in _CONTAINER_TAGS) or (tag == "a" and "href" in attributes),
         parent.in_form or tag == "form",
         (*parent.containers, number) if tag in _CONTAINER_TAGS else parent.containers,
+        f"{tag} {classes}".strip() if tag in _CONTAINER_TAGS else parent.style,
         parent.article or (number if is_body or tag == "article" else 0),
     )
 
 
-def _read_attributes(attributes: str) -> tuple[bool, bool, bool]:
-    """Whether they mark the element as furniture, as a header, and as the body of an article."""
+class _Marks(NamedTuple):
+    furniture: bool = False
+    is_header: bool = False
+    is_article_body: bool = False
+    classes: str = ""
+
+
+def _read_attributes(attributes: str) -> _Marks:
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values[key] for key in ("class", "id", "itemprop") if key in values)
     words = {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names))}
@@ -177,4 +188,4 @@ def _read_attributes(attributes: str) -> tuple[bool, bool, bool]:
         or bool(_INVISIBLE_STYLE.search(values.get("style", "")))
     )
     is_header = "header" in words and words.isdisjoint(("article", "entry", "post", "story"))
-    return furniture, is_header, bool(_ARTICLE_NAME.search(names))
+    return _Marks(furniture, is_header, bool(_ARTICLE_NAME.search(names)), values.get("class", ""))

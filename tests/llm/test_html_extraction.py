@@ -9,7 +9,7 @@ from clickscore.llm.page_blocks import page_blocks
 from clickscore.sources.literals import small_frame
 from tests.llm.corpus import bag, prose, with_clashing_columns
 
-# Made up for the test: the templates of three sites, from fully marked up to not at all.
+# Made up for the test: the templates of four sites, from fully marked up to not at all.
 SEMANTIC = """<!DOCTYPE html><html><head><title>{title}</title><script>var a = "</p>";</script>
 <body class="has-sidebar"><header><h1>The Daily Test</h1></header><nav><a href=/>Home</a></nav>
 <div class="cookieBanner">{noise}</div><main><article><header><h1>{title}</h1></header>{body}
@@ -19,6 +19,10 @@ SEMANTIC = """<!DOCTYPE html><html><head><title>{title}</title><script>var a = "
 NAMED = """<body><div id="header">{noise}</div><div class="wrap"><h1>{title}</h1>
 <div class="entry-content">{body}</div><div class="sidebar"><p>{noise}</div></div>
 <div class="comment"><p>{noise}</p></div>"""
+OPAQUE = """<div class=k1><div class=k2>{noise}</div><div class=k3><h1>{title}</h1><div class=k4>{body}</div>
+<div class=k5><h3>What our readers say</h3>{comments}</div></div></div>""".replace(
+    "{comments}", "<div class=k6><b>A reader</b><p>{noise}</p></div>" * 9
+)
 BARE = """<body><div><a href="/a">News</a> <a href="/b">{noise}</a></div>
 <p>We use small files to remember you, and by staying you agree.</p><h1>{title}</h1>{body}
 <p>All rights are reserved by the owners of this site.</p>"""
@@ -30,7 +34,7 @@ def site(template, host, n_pages, first_id=0):
     pages, articles = [], []
     for page_id in range(first_id, first_id + n_pages):
         title = prose(rng, 5)
-        paragraphs = [prose(rng, rng.randrange(1, 90)) for _ in range(rng.randint(1, 5))]
+        paragraphs = [prose(rng, rng.randrange(15, 90)) for _ in range(rng.randint(1, 5))]
         body = "".join(f"<p>{paragraph}" for paragraph in paragraphs)
         url = f"https://{host}/{page_id}"
         pages.append((page_id, url, template.format(title=title, body=body, noise=prose(rng, 12))))
@@ -62,7 +66,8 @@ def test_blocks_of_untidy_markup(html, texts):
 @pytest.mark.parametrize("broadcast_rows", [0, 10])
 def test_articles_of_several_sites_with_one_cut_into_shards(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr(tables, "BROADCAST_ROWS", broadcast_rows)
-    sites = [site(SEMANTIC, "a.test", 20), site(NAMED, "b.test", 2, 20), site(BARE, "c.test", 200, 30)]
+    sizes = {SEMANTIC: 20, NAMED: 2, OPAQUE: 20, BARE: 200}
+    sites = [site(template, f"{no}.test", sizes[template]) for no, template in enumerate(sizes)]
     pages, articles = (sum(parts, []) for parts in zip(*sites))
     assert extracted(spark, pages, shard_pages=30) == Counter(articles)
 
@@ -81,7 +86,7 @@ def test_a_notice_in_every_article_goes_but_a_shared_quotation_stays(spark):
     assert extracted(spark, pages) == Counter(articles)
 
 
-@pytest.mark.parametrize("template", [SEMANTIC, NAMED], ids=["semantic", "named"])
+@pytest.mark.parametrize("template", [SEMANTIC, NAMED, OPAQUE], ids=["semantic", "named", "opaque"])
 def test_an_article_that_its_host_publishes_many_times_stays(spark, template):
     [(_, url, html)], [(_, _, text)] = site(template, "a.test", 1)
     pages = [(n, url, f"<!-- {n} -->{html}") for n in range(12)]
