@@ -16,6 +16,7 @@ from clickscore.schema import TRAIN_CLICKS
 from clickscore.settings import CLASSIFIERS, DEFAULT_CLASSIFIER
 from clickscore.sources.click_csv import read_clicks
 from clickscore.sources.csv_blocks import file_blocks
+from clickscore.sources.csv_files import list_files
 from clickscore.sources.mllib_models import MllibStore
 from clickscore.sources.model_store import ModelStore
 from clickscore.sources.model_tables import PublishedStore
@@ -28,13 +29,15 @@ _MEASURES = {"accuracy": measure_accuracy, "auc": measure_auc}
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     options = _options(args, save=args.save, overwrite=args.overwrite, max_folds=args.max_folds)
-    run = train_from_files(spark, args.files, ModelStore(spark, args.store), args.reports, options)
+    store = ModelStore(spark, args.store)
+    run = train_from_files(spark, args.files, store, args.reports, options, lenient=args.lenient)
     return run.report.drop("params", "kmeans_params")
 
 
 def _resume(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     options, store = _options(args), ModelStore(spark, args.store)
-    return resume_training(read_clicks(spark, args.files, TRAIN_CLICKS), store, options)
+    clicks = read_clicks(spark, args.files, TRAIN_CLICKS, args.lenient)
+    return resume_training(clicks, store, options)
 
 
 def _options(args: argparse.Namespace, **others) -> TrainingOptions:
@@ -57,6 +60,7 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         clustering=args.clustering,
         keep_ids=args.keep_ids,
         strict=args.strict,
+        lenient=args.lenient,
     )
     return predictions.groupBy("result").count()
 
@@ -67,12 +71,13 @@ def _score_folder(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _evaluate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    clicks = read_clicks(spark, args.files, TRAIN_CLICKS)
+    clicks = read_clicks(spark, args.files, TRAIN_CLICKS, args.lenient)
     return _MEASURES[args.measure](clicks, ModelStore(spark, args.store))
 
 
 def _quarantine(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    failed = quarantine_lines(file_blocks(spark, args.files), args.clicks, args.quarantine)
+    blocks = file_blocks(spark, list_files(spark, args.files), numbered=True)
+    failed = quarantine_lines(blocks, args.clicks, args.quarantine)
     return failed.groupBy("column_name", "reason").count()
 
 
@@ -146,6 +151,10 @@ def build_parser() -> argparse.ArgumentParser:
 
     for command in (train, resume, score, evaluate, quarantine):
         command.add_argument("files", nargs="+", help="headered CSV files, folders or patterns")
+    for command in (train, resume, score, evaluate):
+        command.add_argument(
+            "--lenient", action="store_true", help="accept ISO times, padding and byte-order marks"
+        )
     for command in (by_file, merge, watch):
         command.add_argument("folder", help="a folder of headered CSV files")
     for command in (merge, watch):

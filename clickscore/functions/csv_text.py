@@ -26,6 +26,11 @@ def split_lines(text: Column) -> Column:
     return F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
 
 
+def without_mark(text: Column) -> Column:
+    """The text without the byte-order mark that spreadsheets put before it."""
+    return F.regexp_replace(text, r"\A\uFEFF", "")
+
+
 def header_line(text: Column) -> Column:
     """The first line that is not empty, or an empty string if there is none."""
     return F.regexp_extract(text, _FIRST_LINE, 1)
@@ -59,5 +64,10 @@ def read_value(text: Column, data_type: DataType) -> Column:
     return F.when(text.rlike(pattern), text.try_cast(data_type))
 
 
+def read_value_leniently(text: Column, data_type: DataType) -> Column:
+    """Like ``read_value``, but also takes padding, a plus sign, ``7.0`` and ISO 8601 times."""
+    return F.regexp_replace(text, r"(?<=[0-9])\.0*\s*\z", "").try_cast(data_type)
+
+
 def is_decimal(text: Column) -> Column:
     return text.rlike(_DECIMAL)

@@ -5,20 +5,23 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickscore.functions.calendar import slot_number
 from clickscore.models import Clusters
 from clickscore.operators.features import counted_examples, distinct_examples, with_cluster
 from clickscore.operators.file_checks import check_training_lines
-from clickscore.schema import EXAMPLE_COLUMNS, EXAMPLE_KEY, TRAIN_CLICKS
+from clickscore.schema import EXAMPLE_COLUMNS, EXAMPLE_KEY, SLOT, TRAIN_CLICKS
 from clickscore.sources.click_csv import parse_clicks
 from clickscore.sources.commit_log import Commit
-from clickscore.sources.csv_blocks import file_blocks, file_columns, file_names, text_blocks
+from clickscore.sources.csv_blocks import file_blocks, file_columns, text_blocks
+from clickscore.sources.csv_files import list_files
 from clickscore.sources.filesystem import escape_glob
 from clickscore.sources.literals import small_frame
 from clickscore.sources.outputs import write_table
 from clickscore.sources.scratch import ScratchTable
 from clickscore.sources.updatable_table import UpdatableTable
 
+# Tables of examples are sorted by the hour of the week first, since a delivery has few of those.
+SLOT_FIRST_KEY = (*SLOT, *(name for name in EXAMPLE_KEY if name not in SLOT))
+
 _LEDGER = "file_name string"
 
 
@@ -40,23 +43,19 @@ def quarantine_lines(blocks: DataFrame, clicks_path: str, quarantine_path: str)
         return write_table(faults, quarantine_path)
 
 
-def table_by_slot(spark: SparkSession, path: str, schema: str) -> UpdatableTable:
-    """A table of examples filed by hour of the week; a delivery touches few of those."""
-    return UpdatableTable(spark, path, schema, slot_number(F.col("weekday"), F.col("hour")))
-
-
 class ExampleCounts:
     """The stored examples with their numbers of clicks, which delivered files are merged into.
 
     ``change_type`` compares a row with the starting table: unchanged, updated or inserted. The
     names of the merged files are committed along with their counts, so a file counts once however
-    often it is offered and wherever a run stops.
+    often it is offered and wherever a run stops. A merge writes only the delivery's own counts,
+    which are added to the earlier ones on reading.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         columns = f"{EXAMPLE_COLUMNS}, click_count bigint, change_type string"
-        self._table = table_by_slot(spark, path, columns)
+        self._table = UpdatableTable(spark, path, columns, SLOT_FIRST_KEY, _add_counts)
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -77,13 +76,15 @@ class ExampleCounts:
 
     def merge_folder(self, folder: str) -> None:
         """Merge in the files of a folder whose names are new; the others are not even opened."""
-        at, names = self._table.latest(), file_names(self._spark, escape_glob(folder))
+        at, files = self._table.latest(), list_files(self._spark, escape_glob(folder))
+        names = small_frame(self._spark, ([file.name] for file in files), _LEDGER)
         new = names.join(self._merged_names(at), "file_name", "left_anti")
-        if paths := [escape_glob(f"{folder}/{name}") for (name,) in new.collect()]:
-            self._merge(new, file_blocks(self._spark, paths), at)
+        if wanted := {name for (name,) in new.collect()}:
+            blocks = file_blocks(self._spark, [file for file in files if file.name in wanted])
+            self._merge(new, blocks, at)
 
     def _merged_names(self, at: Commit) -> DataFrame:
-        ledger = at.content.get("notes", {}).get("ledger")
+        ledger = self._table.notes(at).get("ledger")
         if ledger is None:
             return small_frame(self._spark, [], _LEDGER)
         return self._spark.read.schema(_LEDGER).parquet(f"{escape_glob(self._table.path)}/{ledger}")
@@ -93,17 +94,13 @@ class ExampleCounts:
         all_names = names.unionByName(self._merged_names(at)).hint("rebalance")
         all_names.write.parquet(f"{self._table.path}/{ledger}")
         delivered = counted_examples(parse_clicks(blocks, TRAIN_CLICKS))
-        self._table.merge(delivered, _add_counts, {"ledger": ledger}, at)
+        inserted = delivered.withColumn("change_type", F.lit("inserted"))
+        self._table.append(inserted, {"ledger": ledger}, at)
 
 
-def _add_counts(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    change = F.col("change_type")
-    both = stored.unionByName(delivered.withColumn("change_type", F.lit("inserted")))
-    change_type = (
-        F.when(F.bool_and(change == "inserted"), "inserted")
-        .when(F.bool_and(change == "unchanged"), "unchanged")
-        .otherwise("updated")
-    )
-    return both.groupBy(*EXAMPLE_KEY).agg(
+def _add_counts(counts: DataFrame) -> DataFrame:
+    inserted, unchanged = (F.bool_and(F.col("change_type") == c) for c in ("inserted", "unchanged"))
+    change_type = F.when(inserted, "inserted").when(unchanged, "unchanged").otherwise("updated")
+    return counts.groupBy(*EXAMPLE_KEY).agg(
         F.sum("click_count").alias("click_count"), change_type.alias("change_type")
     )

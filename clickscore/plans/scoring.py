@@ -6,18 +6,20 @@ A ``result`` of 1 predicts that an install follows the click.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickscore.concurrency import map_concurrently
 from clickscore.operators.features import distinct_profiles, with_calendar, with_cluster
 from clickscore.operators.prediction import Scorer, with_results
-from clickscore.operators.validation import conform, valid_clicks
-from clickscore.schema import SCORE_CLICKS, feature_names
+from clickscore.operators.validation import InvalidClicksError, conform, is_valid, valid_clicks
+from clickscore.schema import CLICK_COLUMNS, SCORE_CLICKS, feature_names
 from clickscore.settings import CLASSIFIERS, DEFAULT_CLASSIFIER
-from clickscore.sources.click_csv import read_clicks
-from clickscore.sources.csv_blocks import Paths
+from clickscore.sources.click_csv import parse_lines
+from clickscore.sources.csv_blocks import file_blocks
+from clickscore.sources.csv_files import Paths, list_files
 from clickscore.sources.model_store import ModelSource
 from clickscore.sources.outputs import write_predictions
-from clickscore.sources.scratch import materialise
+from clickscore.sources.scratch import ScratchTable, materialise
 
 
 def score_profiles(clicks: DataFrame, scorer: Scorer, strict: bool = False) -> DataFrame:
@@ -41,17 +43,40 @@ def score_files(
     clustering: bool = True,
     keep_ids: bool = False,
     strict: bool = False,
+    lenient: bool = False,
 ) -> DataFrame:
     """Score headered CSV files into headered CSV, replacing the earlier output.
 
-    The output has a row per profile or, with ``keep_ids``, a row per click.
+    The output has a row per profile or, with ``keep_ids``, a row per click. It is left as it was,
+    with an ``InvalidClicksError``, if a header lacks a feature or no line at all can be scored.
+    For ``lenient``, see ``read_clicks``.
     """
     scorer = Scorer.load(store, model_type, clustering)
-    clicks = read_clicks(spark, paths, SCORE_CLICKS).drop("file_name")
-    if keep_ids:
-        checked = valid_clicks(clicks, labelled=False, strict=True) if strict else clicks
-        return write_predictions(score_each_click(checked, scorer), output_dir)
-    return write_predictions(score_profiles(clicks, scorer, strict), output_dir)
+    blocks = file_blocks(spark, list_files(spark, paths), strip_mark=lenient)
+    parsed = parse_lines(blocks, SCORE_CLICKS, lenient).select(
+        "file_name", "header", F.col("line").isNotNull().alias("is_data"), *SCORE_CLICKS.names
+    )
+    absent = (F.when(~F.array_contains("header", name), name) for name in CLICK_COLUMNS)
+    marks = {"has_header": F.size("header") > 0, "lacks": F.coalesce(*absent)}
+    with ScratchTable(parsed.withColumns(marks).drop("header"), "clicks") as lines:
+        _check_scorable(lines)
+        clicks = lines.where("is_data").select(*SCORE_CLICKS.names)
+        if keep_ids:
+            checked = valid_clicks(clicks, labelled=False, strict=True) if strict else clicks
+            return write_predictions(score_each_click(checked, scorer), output_dir)
+        return write_predictions(score_profiles(clicks, scorer, strict), output_dir)
+
+
+def _check_scorable(lines: DataFrame) -> None:
+    fault = F.min(F.when(F.col("lacks").isNotNull(), F.struct("file_name", "lacks")))
+    figures = (fault, F.count("*"), F.count_if("is_data"), F.count_if(is_valid(labelled=False)))
+    fault, n_rows, n_data, n_valid = lines.where("has_header").agg(*figures).first()
+    if fault:
+        raise InvalidClicksError(f"{fault.file_name} has no column {fault.lacks!r}")
+    if not n_rows:
+        raise InvalidClicksError("no file of the input has a header")
+    if n_data and not n_valid:
+        raise InvalidClicksError(f"none of the {n_data} data lines is a valid click")
 
 
 def score_side_by_side(

@@ -21,7 +21,7 @@ from clickscore.operators.prediction import with_results
 from clickscore.schema import TRAIN_CLICKS
 from clickscore.settings import DEFAULT_CLASSIFIER, KMEANS, Settings, check_classifier
 from clickscore.sources.click_csv import read_clicks
-from clickscore.sources.csv_blocks import Paths
+from clickscore.sources.csv_files import Paths
 from clickscore.sources.filesystem import escape_glob
 from clickscore.sources.literals import small_frame
 from clickscore.sources.model_store import ModelStore
@@ -83,9 +83,12 @@ def train_from_files(
     store: ModelStore,
     report_dir: str,
     options: TrainingOptions = TrainingOptions(),
+    *,
+    lenient: bool = False,
 ) -> TrainingRun:
     """Run the training job on one or more headered CSV files or folders of them."""
-    return train_models(read_clicks(spark, paths, TRAIN_CLICKS), store, report_dir, options)
+    clicks = read_clicks(spark, paths, TRAIN_CLICKS, lenient)
+    return train_models(clicks, store, report_dir, options)
 
 
 def train_models(

@@ -14,8 +14,9 @@ from clickscore.operators.validation import is_valid
 from clickscore.schema import BASE_FEATURES, CLICKS, CLUSTERED_FEATURES
 from clickscore.settings import DEFAULT_CLASSIFIER
 from clickscore.sources.click_csv import parse_lines
-from clickscore.sources.csv_blocks import file_columns, landed_blocks, text_blocks
-from clickscore.sources.filesystem import FileSystem
+from clickscore.sources.csv_blocks import file_blocks, file_columns, text_blocks
+from clickscore.sources.csv_files import list_files
+from clickscore.sources.filesystem import FileSystem, escape_glob
 from clickscore.sources.model_store import ModelSource
 from clickscore.sources.outputs import write_named_predictions
 from clickscore.sources.scratch import materialise
@@ -65,6 +66,12 @@ def score_uploads(uploads: DataFrame, store: ModelSource, output_dir: str) -> Da
     return scored.where(F.col("result").isNotNull())
 
 
+def landed_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """The blocks of every ``.csv`` file in a folder, in any letter case, even hidden or empty."""
+    files = list_files(spark, escape_glob(folder))
+    return file_blocks(spark, [file for file in files if file.name[-4:].lower() == ".csv"])
+
+
 def score_landing_folder(
     spark: SparkSession,
     landing_dir: str,

@@ -34,7 +34,7 @@ def stream_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default classifier's accuracy per hour, corrected as late clicks arrive."""
     data, folder = Dataset(spark, data_dir), fresh_folder(spark, "accuracy-stream")
-    figures = monitoring.hourly_figures(spark, f"{folder}/hours")
+    figures = monitoring.HourlyFigures(spark, f"{folder}/hours")
     monitoring.monitor_accuracy(
         data.stream("train_clicks", TRAIN_CLICKS),
         Scorer.load(data.store()),

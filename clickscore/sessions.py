@@ -20,17 +20,9 @@ def session_with(spark: SparkSession, settings: Mapping[str, str | int]) -> Spar
 
 
 def reading_session(spark: SparkSession) -> SparkSession:
-    """A sibling session with the settings for reading many files, or large ones twice.
-
-    By default, Spark starts a task for every path that it lists, and sizes splits by the number
-    of executors that are alive, so that two scans need not cut a file in the same places.
-    """
-    cores, least_splits = spark.sparkContext.defaultParallelism, "spark.sql.files.minPartitionNum"
-    settings = {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": 2 * cores,
-        least_splits: spark.conf.get(least_splits) or cores,
-    }
-    return session_with(spark, settings)
+    """A sibling session for reading many files, which does not start a task to list each one."""
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    return session_with(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
 
 
 def with_settings(rows: DataFrame, settings: Mapping[str, str | int]) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickscore.functions import csv_text
-from clickscore.sources.csv_blocks import Paths, file_blocks, file_columns
+from clickscore.sources.csv_blocks import file_blocks, file_columns
+from clickscore.sources.csv_files import Paths, list_files
 
 
 def block_lines(blocks: DataFrame, *carried: Column | str) -> DataFrame:
@@ -30,7 +31,7 @@ def block_lines(blocks: DataFrame, *carried: Column | str) -> DataFrame:
     )
 
 
-def parse_lines(blocks: DataFrame, schema: StructType) -> DataFrame:
+def parse_lines(blocks: DataFrame, schema: StructType, lenient: bool = False) -> DataFrame:
     """The rows of ``block_lines`` with the schema's columns; an unreadable value is null.
 
     For explaining a null, ``header`` stays, and ``<column>_text`` holds each field as written.
@@ -47,22 +48,27 @@ def parse_lines(blocks: DataFrame, schema: StructType) -> DataFrame:
         .select(*kept, *fields)
         .select(*kept, *(csv_text.unquote(F.col(text)).alias(text) for text in texts))
     )
-    values = {
-        field.name: csv_text.read_value(F.col(f"{field.name}_text"), field.dataType)
-        for field in schema
-    }
+    read = csv_text.read_value_leniently if lenient else csv_text.read_value
+    values = {field.name: read(F.col(f"{field.name}_text"), field.dataType) for field in schema}
     return _with_settled_columns(rows, values)
 
 
-def parse_clicks(blocks: DataFrame, schema: StructType) -> DataFrame:
+def parse_clicks(blocks: DataFrame, schema: StructType, lenient: bool = False) -> DataFrame:
     """One row per data line: the columns that identify its file, then the schema's."""
-    lines = parse_lines(blocks, schema).where(F.col("line").isNotNull())
+    lines = parse_lines(blocks, schema, lenient).where(F.col("line").isNotNull())
     return lines.select(*file_columns(blocks), *schema.names)
 
 
-def read_clicks(spark: SparkSession, paths: Paths, schema: StructType) -> DataFrame:
-    """All data lines of one or more files or folders, whatever each file's column order."""
-    return parse_clicks(file_blocks(spark, paths), schema)
+def read_clicks(
+    spark: SparkSession, paths: Paths, schema: StructType, lenient: bool = False
+) -> DataFrame:
+    """All data lines of one or more files or folders, whatever each file's column order.
+
+    A ``lenient`` reading skips a byte-order mark, and accepts the numbers and times that Spark's
+    own type inference would, such as ``2024-03-01T10:00:00``.
+    """
+    blocks = file_blocks(spark, list_files(spark, paths), strip_mark=lenient)
+    return parse_clicks(blocks, schema, lenient)
 
 
 def _with_settled_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:

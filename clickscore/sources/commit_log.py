@@ -31,14 +31,27 @@ class CommitLog:
         self._folder = f"{folder}/commits"
 
     def latest(self) -> Commit:
-        names = [n for n in self._files.names_in(self._folder) if _RECORD_NAME.fullmatch(n)]
-        if not names:
+        """Versions are consecutive, so the last is found in a logarithmic number of probes."""
+        version, step = self._oldest_version(), 1
+        if not version:
             return NO_COMMIT
-        content = json.loads(self._files.read_text(f"{self._folder}/{names[-1]}"))
-        return Commit(int(names[-1].removesuffix(".json")), content)
+        while self._files.exists(self._record(version + step)):
+            version, step = version + step, 2 * step
+        while step := step // 2:
+            version += step * self._files.exists(self._record(version + step))
+        return Commit(version, json.loads(self._files.read_text(self._record(version))))
 
     def append(self, content: dict[str, Any], after: Commit) -> Commit:
         """Publish the successor of ``after``; this fails if it already has one."""
-        version = after.version + 1
-        self._files.publish_text(f"{self._folder}/{version:010d}.json", json.dumps(content))
-        return Commit(version, content)
+        self._files.publish_text(self._record(after.version + 1), json.dumps(content))
+        return Commit(after.version + 1, content)
+
+    def _oldest_version(self) -> int:
+        """The folder is listed only if it is new, or a retention job has removed early records."""
+        if self._files.exists(self._record(1)):
+            return 1
+        names = filter(_RECORD_NAME.fullmatch, self._files.names_in(self._folder))
+        return int(next(names, "0").removesuffix(".json"))
+
+    def _record(self, version: int) -> str:
+        return f"{self._folder}/{version:010d}.json"

@@ -9,35 +9,35 @@ up in one shape: the columns that identify the file, then
 ``lines``          lines that follow the header, empty ones included
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickscore.concurrency import map_concurrently
 from clickscore.functions import csv_text
 from clickscore.functions.file_names import decoded_name
-from clickscore.sessions import in_session, reading_session
-from clickscore.sources.filesystem import FileSystem, escape_glob
-from clickscore.sources.hidden_files import is_hidden, read_in_pieces
+from clickscore.sessions import in_session, reading_session, session_with
+from clickscore.sources.csv_files import is_compressed, is_hidden
+from clickscore.sources.filesystem import Entry, FileSystem, escape_glob
+from clickscore.sources.hidden_files import read_in_pieces
 from clickscore.sources.literals import small_frame
 from clickscore.sources.scratch import materialise
 
 BLOCK_COLUMNS = ("header", "first_line_no", "lines")
 BLOCK_LINES = 2000
 
-# A file up to this size is read in one piece; a larger one is split among tasks.
+# A plain file up to this size is read in one piece, and any other line by line, to the same effect.
 WHOLE_FILE_BYTES = 8 * 1024 * 1024
 
-# The list of splits is broadcast up to this size, which covers 100 TB in splits of 128 MB.
-# Beyond it, the lines are shuffled by split, and so no group is larger than a split.
+# The list of headers or splits is broadcast up to this size, which covers 100 TB in splits of
+# 128 MB. Beyond it, the lines are shuffled to meet it.
 BROADCAST_BYTES = 400 * 1024 * 1024
 
-# The endings by which Spark knows a compressed file.
-COMPRESSED_NAME = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
-
-_CSV_ENDING = ".[cC][sS][vV]"
-
-Paths = str | Sequence[str]
+_HEAD_BYTES = 4096
 
 
 def file_columns(blocks: DataFrame) -> list[str]:
@@ -54,42 +54,53 @@ def text_blocks(files: DataFrame) -> DataFrame:
     return blocks.repartition(*file_columns(blocks), "first_line_no")
 
 
-def file_blocks(spark: SparkSession, paths: Paths, **options: str | bool) -> DataFrame:
-    """The blocks of files, folders or glob patterns, identified by ``file_name``.
+def file_blocks(
+    spark: SparkSession, files: Sequence[Entry], *, numbered: bool = False, strip_mark: bool = False
+) -> DataFrame:
+    """The blocks of the files from ``list_files``, identified by ``file_name``; each has some.
 
-    As everywhere in Spark, files of no bytes and names that start with ``_`` or ``.`` are skipped.
-    The ``options`` are those of Spark's file sources, such as ``pathGlobFilter``.
+    ``first_line_no`` can be relied on only if ``numbered``, which costs large files a second scan.
+    A byte-order mark is part of the first column's name, unless ``strip_mark`` is set.
     """
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    session, is_small = reading_session(spark), F.col("_metadata.file_size") <= WHOLE_FILE_BYTES
-    texts = session.read.options(**options).text(paths, wholetext=True).where(is_small)
-    name = decoded_name(F.col("_metadata.file_name")).alias("file_name")
-    blocks = _cut_texts(texts.select(name, F.col("value").alias("file_text")))
-    lines = session.read.options(**options).text(paths, lineSep="\n").where(~is_small)
-    if not lines.isEmpty():
-        blocks = blocks.unionByName(_number_lines(_with_splits(lines)))
-    return in_session(blocks, spark)
+    session, routes = reading_session(spark), defaultdict(list)
+    for file in files:
+        routes[_route(file)].append(file)
+    parts = [
+        read(session, own, _Reading(numbered, strip_mark))
+        for read, own in (routes or {_empty_files: []}).items()
+    ]
+    return in_session(reduce(DataFrame.unionByName, parts), spark)
 
 
-def landed_blocks(spark: SparkSession, folder: str) -> DataFrame:
-    """The blocks of every ``.csv`` file in a folder, in any letter case, even hidden or empty.
+class _Reading(NamedTuple):
+    numbered: bool
+    strip_mark: bool
+
+
+def _route(file: Entry):
+    if not file.size:
+        return _empty_files
+    if is_hidden(file):
+        return _hidden_files
+    return _split_files if file.size > WHOLE_FILE_BYTES or is_compressed(file) else _whole_files
+
+
+def _empty_files(spark: SparkSession, files: Sequence[Entry], _: _Reading) -> DataFrame:
+    texts = ((file.name, "") for file in files)
+    return _cut_texts(small_frame(spark, texts, "file_name string, file_text string"))
 
-    A large hidden file is read in pieces, and its lines are numbered within each piece.
-    """
-    visible, name_pattern = escape_glob(folder), f"*{_CSV_ENDING}"
-    blocks = file_blocks(spark, visible, pathGlobFilter=name_pattern)
-    texts = file_names(spark, visible, name_pattern).withColumn("file_text", F.lit(""))
-    odd_names = FileSystem(spark).file_sizes(folder, f"{{,[._]*}}{_CSV_ENDING}")
-    if hidden := {path: size for path, size in odd_names.items() if is_hidden(path)}:
-        texts = texts.unionByName(read_in_pieces(spark, hidden, WHOLE_FILE_BYTES))
-    return blocks.unionByName(_cut_texts(texts))
 
+def _whole_files(spark: SparkSession, files: Sequence[Entry], reading: _Reading) -> DataFrame:
+    texts = spark.read.text([escape_glob(file.path) for file in files], wholetext=True)
+    text = csv_text.without_mark(F.col("value")) if reading.strip_mark else F.col("value")
+    name = decoded_name(F.col("_metadata.file_name"))
+    return _cut_texts(texts.select(name.alias("file_name"), text.alias("file_text")))
 
-def file_names(spark: SparkSession, paths: Paths, name_pattern: str = "*") -> DataFrame:
-    """The ``file_name`` of each visible file, from the listing alone."""
-    uris = spark.read.text(paths, pathGlobFilter=name_pattern).inputFiles()
-    names = small_frame(spark, ([uri.rpartition("/")[2]] for uri in uris), "file_name string")
-    return names.select(decoded_name(F.col("file_name")).alias("file_name"))
+
+def _hidden_files(spark: SparkSession, files: Sequence[Entry], reading: _Reading) -> DataFrame:
+    blocks = _cut_texts(read_in_pieces(spark, files, WHOLE_FILE_BYTES, *reading))
+    line_no = F.col("first_line_no") + F.col("lines_skipped")
+    return blocks.withColumn("first_line_no", line_no).drop("lines_skipped")
 
 
 def _cut_texts(files: DataFrame) -> DataFrame:
@@ -112,48 +123,103 @@ def _cut_texts(files: DataFrame) -> DataFrame:
     return split.select(*keys, "header", F.inline_outer(blocks))
 
 
-def _with_splits(lines: DataFrame) -> DataFrame:
-    """Each line of a text scan, without a closing CR, with its split and its order within that."""
+class _Ends(NamedTuple):
+    """What a scan by lines cannot tell: how a file starts, and whether its last byte is a CR."""
+
+    file_path: str
+    file_name: str
+    header: str
+    header_no: int
+    ends_in_cr: bool
+
+
+_ENDS = "file_path string, file_name string, header string, header_no bigint, ends_in_cr boolean"
+
+
+def _split_files(spark: SparkSession, files: Sequence[Entry], reading: _Reading) -> DataFrame:
+    """Blocks of one line each. Each file's two ends are read alone, and then it is scanned."""
+    ends = map_concurrently(spark, partial(_read_ends, FileSystem(spark), reading), files)
+    scans = defaultdict(dict)
+    for file, own in zip(files, ends, strict=True):
+        needs_numbers = reading.numbered or own.header_no > 1 or own.ends_in_cr
+        scans[_numbered_lines if needs_numbers else _lines_after_first][file] = own
+    parts = (
+        read(_scan(spark, list(own)), small_frame(spark, own.values(), _ENDS))
+        for read, own in scans.items()
+    )
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _read_ends(system: FileSystem, reading: _Reading, file: Entry) -> _Ends:
+    n_bytes = _HEAD_BYTES
+    while True:
+        head = system.head(file.path, n_bytes)
+        text = head.decode("utf-8-sig" if reading.strip_mark else "utf-8", errors="replace")
+        lines = text.replace("\r\n", "\n").split("\n")
+        header_no = next((no for no, line in enumerate(lines, 1) if line), len(lines))
+        if header_no < len(lines) or len(head) < n_bytes:
+            break
+        n_bytes *= 16
+    ends_in_cr = not is_compressed(file) and system.last_byte(file) == ord("\r")
+    return _Ends(system.uri(file.path), file.name, lines[header_no - 1], header_no, ends_in_cr)
+
+
+def _scan(spark: SparkSession, files: Sequence[Entry]) -> DataFrame:
+    """Each line with its split, and a ``row_id`` whose low 33 bits count from the split's start.
+
+    Every split gets a task of its own, and two scans cut the files in the same places.
+    """
+    most = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    share = sum(file.size for file in files) // spark.sparkContext.defaultParallelism + 1
+    size = min(max(share, WHOLE_FILE_BYTES // 2), most)
+    sizes = dict.fromkeys(["spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"], size)
+    paths = [escape_glob(file.path) for file in files]
     line = F.col("value")
     bare = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return lines.select(
+    return session_with(spark, sizes).read.text(paths, lineSep="\n").select(
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("_metadata.file_path"),
         F.monotonically_increasing_id().alias("row_id"),
+        line.alias("with_cr"),
         bare.alias("line"),
     )
 
 
-def _number_lines(lines: DataFrame) -> DataFrame:
-    """Blocks of one line each. A first scan finds each split's size and each file's header."""
+def _lines_after_first(lines: DataFrame, ends: DataFrame) -> DataFrame:
+    is_header = (F.col("split_start") == 0) & (F.col("row_id") % 2**33 == 0)
+    return lines.join(_with_names(ends), "file_path").select(
+        "file_name",
+        "header",
+        F.lit(None).cast("bigint").alias("first_line_no"),
+        F.array(F.when(~is_header, F.col("line"))).alias("lines"),
+    )
+
+
+def _numbered_lines(lines: DataFrame, ends: DataFrame) -> DataFrame:
+    """A first scan counts the lines of each split, which places every line in its file."""
     splits = lines.groupBy("split_start", "file_path").agg(
-        F.min("row_id").alias("first_row_id"),
-        F.count("*").alias("size"),
-        F.min(F.when(F.col("line") != "", F.struct("row_id", "line"))).alias("filled"),
+        F.min("row_id").alias("first_row_id"), F.count("*").alias("size")
     )
     in_file = Window.partitionBy("file_path")
     lines_before = F.sum("size").over(in_file.orderBy("split_start")) - F.col("size")
-    first_filled = F.struct((F.col("filled.row_id") + F.col("shift")).alias("no"), "filled.line")
-    splits = (
-        splits.withColumn("shift", lines_before + 1 - F.col("first_row_id"))
-        .withColumn("top", F.min(F.when(F.col("filled").isNotNull(), first_filled)).over(in_file))
-        .select(
-            "split_start",
-            "file_path",
-            "shift",
-            decoded_name(F.substring_index("file_path", "/", -1)).alias("file_name"),
-            csv_text.column_names(F.col("top.line")).alias("header"),
-            F.col("top.no").alias("header_no"),
-        )
-    )
-    splits = materialise(splits, "csv-splits")
-    [size] = splits.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
-    if size <= BROADCAST_BYTES:
-        splits = F.broadcast(splits)
+    places = {
+        "shift": lines_before + 1 - F.col("first_row_id"),
+        "last_no": F.sum("size").over(in_file),
+    }
+    splits = materialise(splits.withColumns(places).join(ends, "file_path"), "csv-splits")
     line_no = F.col("row_id") + F.col("shift")
-    return lines.join(splits, ["split_start", "file_path"]).select(
+    keeps_cr = F.col("ends_in_cr") & (line_no == F.col("last_no"))
+    line = F.when(keeps_cr, F.col("with_cr")).otherwise(F.col("line"))
+    return lines.join(_with_names(splits), ["split_start", "file_path"]).select(
         "file_name",
         "header",
         line_no.alias("first_line_no"),
-        F.array(F.when(line_no > F.col("header_no"), F.col("line"))).alias("lines"),
+        F.array(F.when(line_no > F.col("header_no"), line)).alias("lines"),
     )
+
+
+def _with_names(table: DataFrame) -> DataFrame:
+    """Split each ``header`` into its names, and broadcast the table if it is small enough."""
+    [size] = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    named = table.withColumn("header", csv_text.column_names(F.col("header")))
+    return F.broadcast(named) if (size or 0) <= BROADCAST_BYTES else named

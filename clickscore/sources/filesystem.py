@@ -2,14 +2,30 @@
 
 import re
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+# How Hadoop prints a FileStatus.
+_STATUS = re.compile(r"\{path=(.*); isDirectory=(?:true|false; length=(\d+));", re.S)
+
+
+class Entry(NamedTuple):
+    """A qualified path, and its bytes unless it is a folder."""
+
+    path: str
+    size: int | None
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
 
 class FileSystem:
     """Listings and small metadata files. Rows are always read and written by Spark."""
 
     def __init__(self, spark: SparkSession):
+        self._jvm = spark._jvm
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
 
@@ -26,18 +42,53 @@ class FileSystem:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def uri(self, path: str) -> str:
+        """A qualified path as Spark's ``_metadata.file_path`` shows it."""
+        return self._path(path).toUri().toString()
+
     def names_in(self, folder: str) -> list[str]:
         """The names in a folder, sorted; none if the folder is absent."""
+        return sorted(entry.name for entry in self.entries_in(folder)) if self.exists(folder) else []
+
+    def entries_in(self, folder: str) -> list[Entry]:
         system, location = self._locate(folder)
-        if not system.exists(location):
-            return []
-        return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+        return self._entries(system.listStatus(location))
+
+    def matching(self, pattern: str) -> list[Entry]:
+        """The files and folders that match a glob pattern."""
+        system, location = self._locate(pattern)
+        return self._entries(system.globStatus(location))
 
     def file_sizes(self, folder: str, pattern: str) -> dict[str, int]:
         """The bytes of a folder's files whose names match a glob pattern, by qualified path."""
-        system, location = self._locate(f"{escape_glob(folder)}/{pattern}")
-        entries = system.globStatus(location) or []
-        return {entry.getPath().toString(): entry.getLen() for entry in entries if entry.isFile()}
+        entries = self.matching(f"{escape_glob(folder)}/{pattern}")
+        return {path: size for path, size in entries if size is not None}
+
+    def _entries(self, statuses) -> list[Entry]:
+        """A listing leaves the JVM as one string, since asking for each field takes far longer."""
+        if not statuses:
+            return []
+        printed = self._jvm.scala.Predef.genericWrapArray(statuses).mkString("\0")
+        fields = (_STATUS.search(status).groups() for status in printed.split("\0"))
+        return [Entry(path, size and int(size)) for path, size in fields]
+
+    def head(self, path: str, n_bytes: int) -> bytes:
+        """The first bytes of a file, decompressed if its name says so."""
+        codecs = self._jvm.org.apache.spark.io.HadoopCodecStreams
+        stream = codecs.createInputStream(self._conf, self._path(path))
+        try:
+            return bytes(stream.readNBytes(n_bytes))
+        finally:
+            stream.close()
+
+    def last_byte(self, file: Entry) -> int:
+        system, location = self._locate(file.path)
+        stream = system.open(location)
+        try:
+            stream.seek(file.size - 1)
+            return stream.read()
+        finally:
+            stream.close()
 
     def read_text(self, path: str) -> str:
         system, location = self._locate(path)

@@ -1,20 +1,29 @@
-"""Reading CSV files whose names no Spark file source will list, such as ``_march.csv``."""
+"""Reading CSV files whose names no Spark file source will open, such as ``_march.csv``."""
 
 import io
-from collections.abc import Iterator, Mapping
+import sys
+from codecs import BOM_UTF8
+from collections.abc import Iterator, Sequence
+from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
+from clickscore.sources.csv_files import is_compressed
+from clickscore.sources.filesystem import Entry
 from clickscore.sources.literals import small_frame
 
+# These functions travel with the tasks, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def is_hidden(path: str) -> bool:
-    """Spark hides names that start with ``.``, and with ``_`` unless they hold an ``=``."""
-    name = path.rpartition("/")[2]
-    return name.startswith(".") or (name.startswith("_") and "=" not in name)
+_RANGES = "file_name string, uri string, codec string, start bigint, end bigint"
+_PIECES = "file_name string, file_text string, lines_skipped bigint"
+
+# Endings that Arrow knows under another name.
+_CODECS = {"gz": "gzip", "zst": "zstd"}
 
 
 def arrow_uri(path: str) -> str:
@@ -22,33 +31,65 @@ def arrow_uri(path: str) -> str:
     return quote(path, safe="/:@").replace("s3a://", "s3://", 1)
 
 
-def read_in_pieces(spark: SparkSession, sizes: Mapping[str, int], piece_bytes: int) -> DataFrame:
-    """The ``file_name`` and a ``file_text`` for each byte range of the files, read by the tasks.
+def read_in_pieces(
+    spark: SparkSession, files: Sequence[Entry], piece_bytes: int, numbered: bool, strip_mark: bool
+) -> DataFrame:
+    """The ``file_name`` and a ``file_text`` for each piece of the files, read by the tasks.
 
-    A text is its file's header followed by the data lines that begin within the range.
+    A text is its file's start up to the header, followed by some of the data lines. A file that is
+    compressed or to be ``numbered`` is read from end to end by one task, so that ``lines_skipped``
+    can tell how many lines lie between the header and the piece. Any other is split among tasks.
     """
+    ranges = []
+    for file in files:
+        ending = file.name.rpartition(".")[2].lower()
+        codec = _CODECS.get(ending, ending) if is_compressed(file) else None
+        step = sys.maxsize if numbered or codec else piece_bytes
+        starts = range(0, file.size, step)
+        ranges += [(file.name, arrow_uri(file.path), codec, at, at + step) for at in starts]
+    read = partial(_read_ranges, piece_bytes, strip_mark)
+    return small_frame(spark, ranges, _RANGES).mapInArrow(read, _PIECES)
+
+
+def _read_ranges(
+    piece_bytes: int, strip_mark: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for part in (part for batch in batches for part in batch.to_pylist()):
+        system, location = fs.FileSystem.from_uri(part["uri"])
+        raw = system.open_input_file(location)
+        stream = pa.CompressedInputStream(raw, part["codec"]) if part["codec"] else raw
+        with io.BufferedReader(stream) as file:
+            if strip_mark and file.peek(3).startswith(BOM_UTF8):
+                position = len(file.read(3))
+            else:
+                position = 0
+            top = _up_to_header(file)
+            skipped = 0
+            for lines in _lines_in(file, position + len(top), part["start"], part["end"], piece_bytes):
+                text = (top + lines).decode(errors="replace")
+                piece = {"file_name": part["file_name"], "file_text": text, "lines_skipped": skipped}
+                yield pa.RecordBatch.from_pylist([piece])
+                skipped += lines.count(b"\n")
+
+
+def _up_to_header(file: io.BufferedReader) -> bytes:
+    lines = [file.readline()]
+    while lines[-1] in (b"\n", b"\r\n"):
+        lines.append(file.readline())
+    return b"".join(lines)
+
 
-    def read_piece(file: io.BufferedReader, start: int) -> str:
-        header = next((line for line in file if line not in (b"\n", b"\r\n")), b"")
-        if start > file.tell():
-            file.seek(start - 1)
-            file.readline()
-        lines = file.read(max(start + piece_bytes - file.tell(), 0))
+def _lines_in(
+    file: io.BufferedReader, position: int, start: int, end: int, piece_bytes: int
+) -> Iterator[bytes]:
+    """From ``position`` on, the whole lines that begin within the range, in one piece or more."""
+    if start > position:
+        position = file.seek(start - 1) + len(file.readline())
+    while True:
+        lines = file.read(max(min(piece_bytes, end - position), 0))
         if lines and not lines.endswith(b"\n"):
             lines += file.readline()
-        return (header + lines).decode(errors="replace")
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in (piece for batch in batches for piece in batch.to_pylist()):
-            system, location = fs.FileSystem.from_uri(piece["uri"])
-            with io.BufferedReader(system.open_input_file(location)) as file:
-                text = read_piece(file, piece["start"])
-            yield pa.record_batch({"file_name": [piece["file_name"]], "file_text": [text]})
-
-    pieces = (
-        (path.rpartition("/")[2], arrow_uri(path), start)
-        for path, size in sizes.items()
-        for start in range(0, max(size, 1), piece_bytes)
-    )
-    listed = small_frame(spark, pieces, "file_name string, uri string, start bigint")
-    return listed.mapInArrow(read, "file_name string, file_text string")
+        yield lines
+        position += len(lines)
+        if position >= end or not file.peek(1):
+            return

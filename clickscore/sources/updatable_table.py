@@ -1,114 +1,115 @@
-"""A Parquet table that is updated one whole commit at a time."""
+"""A Parquet table that is updated by appending, one whole commit at a time."""
 
+import math
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickscore.sessions import in_session, reading_session, spread_by
 from clickscore.sources.commit_log import Commit, CommitLog
-from clickscore.sources.filesystem import FileSystem, escape_glob
+from clickscore.sources.filesystem import escape_glob
 from clickscore.sources.literals import small_frame
 from clickscore.sources.scratch import cached
 
-PART = "part"
+# This many folders of similar size are compacted into one.
+MAX_FOLDERS = 8
 
-# A part that has been added to this many times is rewritten in one piece.
-MAX_FOLDERS = 16
+# A scan is limited to a batch's own values of a key column if they are no more than this.
+FILTER_VALUES = 1000
+
+Notes = Mapping[str, Any]
 
 
 class UpdatableTable:
-    """Rows are filed under an integer ``part``, and an update rewrites only the parts it touches.
+    """An update writes only its own rows, into a new folder that is sorted by ``key``.
+
+    Reading applies ``combine``, which must make one row of all that share a key, and give the same
+    when applied in steps. Folders are compacted only with others of their size, so a row is
+    rewritten a logarithmic number of times and a small update never rewrites a large table.
 
-    ``part`` must be a function of the table's key with a modest number of values, such as the
-    hour of the week. The commit record lists each part's current folders and carries the
-    writer's notes, so rows and progress are stored together or not at all. An update fails if
-    another was committed after it began. Folders that newer commits no longer list are left for a
-    retention job.
+    The commit record lists the current folders and carries the writer's notes, so rows and progress
+    are stored together or not at all. An update fails if another was committed after it began.
+    Folders that newer commits no longer list are left for a retention job.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, part: Column):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
         self.spark = spark
         self.path = path
         self._schema = schema
         self._columns = StructType.fromDDL(schema).names
-        self._part = part
+        self._key = list(key)
+        self._combine = combine
         self._log = CommitLog(spark, path)
 
     def latest(self) -> Commit:
-        """The current version, with its ``parts`` and ``notes``; version 0 is the absent table."""
+        """The current version; version 0 is the absent table."""
         return self._log.latest()
 
-    def read(self, parts: Iterable[int] | None = None, at: Commit | None = None) -> DataFrame:
-        """The rows of the given parts, or of all, in the current version or another."""
-        listed = _folders(at or self.latest())
-        wanted = listed if parts is None else parts
-        folders = [f"{escape_glob(self.path)}/{f}" for part in wanted for f in listed.get(part, [])]
-        if not folders:
-            return small_frame(self.spark, [], self._schema)
-        rows = reading_session(self.spark).read.schema(self._schema).parquet(*folders)
-        return in_session(rows, self.spark)
-
-    def parts_of(self, rows: DataFrame) -> list[int]:
-        return [part for (part,) in rows.select(self._part).distinct().collect()]
-
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        notes: Mapping[str, Any] | None = None,
-        at: Commit | None = None,
-    ) -> None:
-        """Replace the parts that ``changes`` touch by ``combine(stored rows, changes)``.
-
-        ``at`` is the version that the changes were worked out from, if they depend on one.
-        """
-        at = at or self.latest()
-        with cached(changes):
-            parts = self.parts_of(changes)
-            self._commit(combine(self.read(parts, at), changes), parts, at, notes)
-
-    def upsert(self, rows: DataFrame, key: list[str]) -> None:
-        """Store the rows in place of any with the same key."""
-        self.merge(rows, lambda stored, new: stored.join(new, key, "left_anti").unionByName(new))
-
-    def insert_new(self, rows: DataFrame, key: list[str]) -> None:
+    def notes(self, at: Commit | None = None) -> Notes:
+        return (at or self.latest()).content.get("notes", {})
+
+    def read(self, at: Commit | None = None) -> DataFrame:
+        """The rows of the current version or another."""
+        return self._read(list(_sizes(at or self.latest())))
+
+    def read_matching(self, rows: DataFrame, at: Commit | None = None) -> DataFrame:
+        """The stored rows with the keys of cached ``rows``; sorting lets the scan skip others."""
+        counts = rows.agg(*map(F.approx_count_distinct, self._key)).first()
+        narrow = [name for name, count in zip(self._key, counts) if count <= FILTER_VALUES]
+        stored = self.read(at)
+        if narrow:
+            for name, values in zip(narrow, rows.agg(*map(F.collect_set, narrow)).first()):
+                stored = stored.where(F.col(name).isin(values))
+        # This way round, Spark broadcasts a batch that it has measured to be small.
+        return stored.join(rows, self._key, "left_semi")
+
+    def insert_new(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Add the rows whose key is not stored yet."""
         at = self.latest()
         with cached(rows):
-            parts = self.parts_of(rows)
-            # This way round, Spark broadcasts a batch that it has measured to be small, and then
-            # the stored rows are only scanned.
-            known = self.read(parts, at).join(rows, key, "left_semi")
-            new = rows.join(known, key, "left_anti")
-            listed = _folders(at)
-            crowded = [part for part in parts if len(listed.get(part, [])) >= MAX_FOLDERS]
-            self._commit(new.unionByName(self.read(crowded, at)), crowded, at)
-
-    def append(self, rows: DataFrame) -> None:
-        self._commit(rows, [], self.latest())
-
-    def _commit(
-        self,
-        rows: DataFrame,
-        replaced: list[int],
-        after: Commit,
-        notes: Mapping[str, Any] | None = None,
-    ) -> None:
+            self.append(rows.join(self.read_matching(rows, at), self._key, "left_anti"), notes, at)
+
+    def append(self, rows: DataFrame, notes: Notes | None = None, at: Commit | None = None) -> None:
+        """Add rows with distinct keys. ``at`` is the version they were worked out from, if any."""
+        at = at or self.latest()
+        sizes = _sizes(at) | self._write(rows)
+        while crowded := _crowded(sizes):
+            others = {folder: size for folder, size in sizes.items() if folder not in crowded}
+            sizes = others | self._write(self._read(crowded))
+        content = {"sizes": sizes, "notes": {**self.notes(at), **(notes or {})}}
+        if content != at.content:
+            self._log.append(content, at)
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return small_frame(self.spark, [], self._schema)
+        paths = (f"{escape_glob(self.path)}/{folder}" for folder in folders)
+        rows = self.spark.read.schema(self._schema).parquet(*paths)
+        return self._combine(rows).select(*self._columns) if len(folders) > 1 else rows
+
+    def _write(self, rows: DataFrame) -> dict[str, int]:
         folder = f"data/{uuid.uuid4().hex}"
-        filed = spread_by(rows.select(*self._columns).withColumn(PART, self._part), PART)
-        filed.write.partitionBy(PART).parquet(f"{self.path}/{folder}")
+        rows.select(*self._columns).sort(*self._key).write.parquet(f"{self.path}/{folder}")
+        size = self._read([folder]).count()
+        return {folder: size} if size else {}
+
 
-        parts = {part: own for part, own in _folders(after).items() if part not in replaced}
-        for name in FileSystem(self.spark).names_in(f"{self.path}/{folder}"):
-            if name.startswith(f"{PART}="):
-                part = int(name.removeprefix(f"{PART}="))
-                parts[part] = [*parts.get(part, []), f"{folder}/{name}"]
-        notes = {**after.content.get("notes", {}), **(notes or {})}
-        self._log.append({"parts": parts, "notes": notes}, after)
+def _sizes(commit: Commit) -> dict[str, int]:
+    """The number of rows in each current folder."""
+    return commit.content["sizes"] if commit.version else {}
 
 
-def _folders(commit: Commit) -> dict[int, list[str]]:
-    return {int(part): folders for part, folders in commit.content.get("parts", {}).items()}
+def _crowded(sizes: Mapping[str, int]) -> list[str]:
+    tiers = {folder: int(math.log(size, MAX_FOLDERS)) for folder, size in sizes.items()}
+    alike = ([folder for folder in tiers if tiers[folder] == tier] for tier in set(tiers.values()))
+    return next((folders for folders in alike if len(folders) >= MAX_FOLDERS), [])

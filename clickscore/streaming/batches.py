@@ -13,7 +13,6 @@ def start_batches(
     handle: Callable[[DataFrame, int], None],
     checkpoint_dir: str,
     interval: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Run a batch every ``interval`` or, without one, process what has arrived and then stop.
 
@@ -27,7 +26,6 @@ def start_batches(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(run)
-        .outputMode(output_mode)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(**trigger)
         .start()

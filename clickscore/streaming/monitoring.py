@@ -1,51 +1,78 @@
 """Watching a deployed classifier's accuracy as labelled clicks arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickscore.functions.calendar import hour_start
 from clickscore.operators.features import with_calendar
-from clickscore.operators.metrics import accuracy
 from clickscore.operators.prediction import Scorer
 from clickscore.operators.validation import valid_clicks
 from clickscore.schema import LABEL
+from clickscore.sources.filesystem import FileSystem
 from clickscore.sources.updatable_table import UpdatableTable
 from clickscore.streaming.batches import start_batches
 
-_HOURS = (
-    "hour_start timestamp_ntz, click_count bigint, attributed bigint, predicted bigint, "
-    "accuracy double"
-)
+_COUNTS = ("click_count", "attributed", "predicted", "correct")
+_HOURS = "hour_start timestamp_ntz, stream_no int, " + ", ".join(f"{n} bigint" for n in _COUNTS)
+
+
+class HourlyFigures:
+    """The table of each hour's figures, which is the sum of what each batch has counted.
+
+    A stream with a new checkpoint reads its clicks anew, so in any hour that it comes to, its
+    counts replace those of earlier streams.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = UpdatableTable(spark, path, _HOURS, ["hour_start"], _add_counts)
+
+    def read(self) -> DataFrame:
+        accuracy = (F.col("correct") / F.col("click_count")).alias("accuracy")
+        return self._table.read().select("hour_start", *_COUNTS[:-1], accuracy)
+
+    def add(self, scored: DataFrame, stream_id: str, batch_id: int) -> None:
+        """Count a batch's scored clicks, unless that batch has been counted already."""
+        at = self._table.latest()
+        batches = self._table.notes(at).get("last_batches", {})
+        if batch_id <= batches.get(stream_id, -1):
+            return
+        batches = {**batches, stream_id: batch_id}
+        counts = scored.groupBy(hour_start(F.col("click_time")).alias("hour_start")).agg(
+            F.lit(list(batches).index(stream_id)).alias("stream_no"),
+            F.count("*").alias("click_count"),
+            F.sum(LABEL).alias("attributed"),
+            F.sum("result").alias("predicted"),
+            F.count_if(F.col("result") == F.col(LABEL)).alias("correct"),
+        )
+        self._table.append(counts, {"last_batches": batches}, at)
 
 
-def hourly_figures(spark: SparkSession, path: str) -> UpdatableTable:
-    """The table of each hour's figures, filed by month."""
-    month = F.year("hour_start") * 100 + F.month("hour_start")
-    return UpdatableTable(spark, path, _HOURS, month)
+def _add_counts(counts: DataFrame) -> DataFrame:
+    newest = F.max("stream_no").over(Window.partitionBy("hour_start"))
+    current = counts.withColumn("newest", newest).where("stream_no = newest")
+    return current.groupBy("hour_start", "stream_no").agg(*(F.sum(n).alias(n) for n in _COUNTS))
 
 
 def monitor_accuracy(
     clicks: DataFrame,
     scorer: Scorer,
-    figures: UpdatableTable,
+    figures: HourlyFigures,
     checkpoint_dir: str,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep each hour's clicks, installs, predicted installs and accuracy current in ``figures``.
 
-    Without a watermark no click is too late, and the state is just a row per hour. Each batch
-    stores the running totals of the hours it changed, so repeating it is harmless.
+    There is no watermark and no state, so no click is too late. Each batch is scored like a table,
+    so a model of any size will do.
     """
-    scored = scorer.score(with_calendar(valid_clicks(clicks, labelled=True)))
-    hours = scored.groupBy(hour_start(F.col("click_time")).alias("hour_start")).agg(
-        F.count("*").alias("click_count"),
-        F.sum(LABEL).alias("attributed"),
-        F.sum("result").alias("predicted"),
-        accuracy().alias("accuracy"),
-    )
-
-    def store(changed: DataFrame, _: int) -> None:
-        figures.upsert(changed, ["hour_start"])
-
-    return start_batches(hours, store, checkpoint_dir, interval, output_mode="update")
+    files = FileSystem(clicks.sparkSession)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        stream_id = json.loads(files.read_text(f"{checkpoint_dir}/metadata"))["id"]
+        figures.add(scorer.score(batch), stream_id, batch_id)
+
+    labelled = with_calendar(valid_clicks(clicks, labelled=True))
+    return start_batches(labelled, count, checkpoint_dir, interval)

@@ -1,20 +1,22 @@
 """Keeping the table of distinct examples up to date with a folder of training files."""
 
-import re
-from collections import defaultdict
+import logging
 from collections.abc import Sequence
-from functools import reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from clickscore.operators.features import distinct_examples
-from clickscore.plans.ingestion import table_by_slot
-from clickscore.schema import EXAMPLE_COLUMNS, EXAMPLE_KEY, TRAIN_CLICKS
+from clickscore.plans.ingestion import SLOT_FIRST_KEY
+from clickscore.schema import EXAMPLE_COLUMNS, TRAIN_CLICKS
 from clickscore.sessions import reading_session
 from clickscore.sources.click_csv import parse_clicks
-from clickscore.sources.csv_blocks import COMPRESSED_NAME, file_blocks
-from clickscore.sources.filesystem import escape_glob
+from clickscore.sources.csv_blocks import file_blocks
+from clickscore.sources.csv_files import is_compressed, is_hidden, list_files
+from clickscore.sources.filesystem import Entry, escape_glob
+from clickscore.sources.scratch import scratch_space
 from clickscore.sources.updatable_table import UpdatableTable
 from clickscore.streaming.batches import start_batches
 
@@ -23,9 +25,18 @@ _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content
 # By default, Spark ignores a file that is dated a week before the newest one it has seen.
 _ANY_AGE = "36500d"
 
+_READ_ERRORS = (Py4JJavaError, PySparkException)
+
+_log = logging.getLogger(__name__)
+
 
 def example_table(spark: SparkSession, path: str) -> UpdatableTable:
-    return table_by_slot(spark, path, EXAMPLE_COLUMNS)
+    return UpdatableTable(spark, path, EXAMPLE_COLUMNS, SLOT_FIRST_KEY)
+
+
+def skipped_files(examples: UpdatableTable) -> list[str]:
+    """The archives that could not be read so far, and that every later batch tries again."""
+    return examples.notes().get("skipped", [])
 
 
 def watch_shards(
@@ -39,8 +50,10 @@ def watch_shards(
     """Add the examples of each new file in ``folder`` that ``examples`` does not hold yet.
 
     The stream carries only file paths. The batch reader then takes each file by its own header
-    and splits the large ones; unusable lines are left out. A batch is compared with the stored
-    examples of just its own weekdays and hours, and adds nothing when it is repeated.
+    and splits the large ones; unusable lines are left out. A repeated batch adds nothing.
+
+    Spark announces neither a file with a hidden name nor the repair of a damaged archive, so both
+    are looked for at the start and with every batch.
     """
     arrivals = (
         reading_session(spark)
@@ -52,20 +65,52 @@ def watch_shards(
     )
 
     def add(files: DataFrame, _: int) -> None:
-        if paths := [path for (path,) in files.collect()]:
-            examples.insert_new(distinct_examples(_read_arrivals(spark, paths)), list(EXAMPLE_KEY))
+        _catch_up(examples, folder, {path for (path,) in files.collect()})
 
+    with scratch_space():
+        _catch_up(examples, folder, announced=set())
     return start_batches(arrivals, add, checkpoint_dir, interval)
 
 
-def _read_arrivals(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The files' clicks. A damaged archive is logged and passed over, or it would fail for ever.
+def _catch_up(examples: UpdatableTable, folder: str, announced: set[str]) -> None:
+    """Add the announced files, new or grown hidden ones, and skipped ones that can now be read.
 
-    Plain files cannot be damaged in that way, so an error in reading one does stop the stream,
-    which then tries that batch again when it is resumed.
+    A damaged archive would fail for ever, so it is noted with the table and passed over. A plain
+    file cannot be damaged in that way, so an error there stops the stream until it is resumed.
     """
-    by_kind = defaultdict(list)
-    for path in paths:
-        by_kind[bool(re.search(COMPRESSED_NAME, path))].append(escape_glob(path))
-    blocks = (file_blocks(spark, own, ignoreCorruptFiles=packed) for packed, own in by_kind.items())
-    return parse_clicks(reduce(DataFrame.unionByName, blocks), TRAIN_CLICKS)
+    spark, notes = examples.spark, examples.notes()
+    listed = list_files(spark, escape_glob(folder))
+    hidden = {file.path: file.size for file in listed if is_hidden(file)}
+    changed = {path for path, _ in hidden.items() - notes.get("hidden", {}).items()}
+    waiting = set(notes.get("skipped", []))
+    due = announced | changed | waiting
+    if not due:
+        return
+    files = [file for file in listed if file.path in due]
+
+    def insert_all_but(skipped: set[str]) -> None:
+        blocks = file_blocks(spark, [file for file in files if file.path not in skipped])
+        new = distinct_examples(parse_clicks(blocks, TRAIN_CLICKS))
+        examples.insert_new(new, {"hidden": hidden, "skipped": sorted(skipped)})
+
+    damaged = _unreadable(spark, [file for file in files if file.path in waiting])
+    try:
+        insert_all_but(damaged)
+    except _READ_ERRORS:
+        archives = [file for file in files if is_compressed(file) and file.path not in damaged]
+        if not (newly_damaged := _unreadable(spark, archives)):
+            raise
+        insert_all_but(damaged | newly_damaged)
+
+
+def _unreadable(spark: SparkSession, files: Sequence[Entry]) -> set[str]:
+    """The paths of the files that cannot be read to their end, found by halving."""
+    try:
+        if files:
+            file_blocks(spark, files).count()
+        return set()
+    except _READ_ERRORS:
+        if len(files) == 1:
+            _log.warning("skipping %s until it can be read", files[0].path)
+            return {files[0].path}
+    return _unreadable(spark, files[::2]) | _unreadable(spark, files[1::2])

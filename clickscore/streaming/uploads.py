@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickscore.functions.hashing import to_bucket
 from clickscore.operators.admission import OUTPUT_KEY, latest_accepted, recency
 from clickscore.plans.uploads import score_requests, summarise_files
 from clickscore.sources.model_store import ModelSource
@@ -16,12 +15,16 @@ _RESULTS = (
     "file_name string, model_type string, upload_id bigint, uploaded_at timestamp_ntz, "
     "profiles bigint, predicted bigint"
 )
-_PARTS = 16
 
 
 def upload_results(spark: SparkSession, path: str) -> UpdatableTable:
     """The table of each file name's and model type's current result."""
-    return UpdatableTable(spark, path, _RESULTS, to_bucket(F.xxhash64(*OUTPUT_KEY), _PARTS))
+    return UpdatableTable(spark, path, _RESULTS, OUTPUT_KEY, _latest_results)
+
+
+def _latest_results(results: DataFrame) -> DataFrame:
+    latest = F.max(F.struct("uploaded_at", "upload_id", "profiles", "predicted")).alias("latest")
+    return results.groupBy(*OUTPUT_KEY).agg(latest).select(*OUTPUT_KEY, "latest.*")
 
 
 def track_upload_results(
@@ -40,8 +43,7 @@ def track_upload_results(
 
     def update(batch: DataFrame, _: int) -> None:
         with cached(latest_accepted(batch, list(models))) as latest:
-            stored = results.read(results.parts_of(latest))
-            stored = stored.select(*OUTPUT_KEY, recency().alias("stored"))
+            stored = results.read_matching(latest).select(*OUTPUT_KEY, recency().alias("stored"))
             newer = (
                 latest.join(stored, list(OUTPUT_KEY), "left")
                 .where(F.col("stored").isNull() | (recency() > F.col("stored")))
@@ -49,6 +51,6 @@ def track_upload_results(
             )
             scored = score_requests(newer, clusters, models)
             summaries = summarise_files(scored, *OUTPUT_KEY, "upload_id", "uploaded_at")
-            results.upsert(summaries.drop("data_lines"), list(OUTPUT_KEY))
+            results.append(summaries)
 
     return start_batches(uploads, update, checkpoint_dir, interval)

@@ -83,7 +83,8 @@ def csv_output(folder: Path) -> list[dict[str, str]]:
 def read_lines(text: str) -> list[tuple[int, str, dict[str, str]]]:
     """Each data line's number, text and fields by name, according to Python's csv module."""
     numbered = [(no, line) for no, line in enumerate(re.split(r"\r?\n", text), 1) if line]
-    parsed = [next(csv.reader([line])) for _, line in numbered]
+    # To the csv module a lone CR would end the line, whereas here it is an ordinary character.
+    parsed = [next(csv.reader([line.replace("\r", "?")])) for _, line in numbered]
     return [
         (no, line, dict(reversed(list(zip(parsed[0], chain(fields, repeat("")), strict=False)))))
         for (no, line), fields in zip(numbered[1:], parsed[1:], strict=True)

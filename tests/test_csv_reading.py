@@ -1,12 +1,15 @@
 import gzip
 import random
+from datetime import datetime
 
 import pytest
 
 from clickscore.operators.file_checks import check_training_lines, infer_column_types
+from clickscore.plans.uploads import landed_blocks
 from clickscore.schema import TRAIN_CLICKS
 from clickscore.sources import csv_blocks
 from clickscore.sources.click_csv import parse_clicks, parse_lines, read_clicks
+from clickscore.sources.csv_files import list_files
 from tests.samples import TRAIN_HEADER, frame, in_order, read_lines, read_value, rows_of
 
 GOOD = "7,1,2,3,4,2024-03-10 02:30:00,,1"
@@ -24,6 +27,10 @@ ODD_FILES = {
     "header only.csv": TRAIN_HEADER,
     "blank.csv": "\n\r\n",
     "empty.csv": "",
+    "marked.csv": f"\ufeff{TRAIN_HEADER}\n{GOOD}\n{GOOD}\n",
+    "mark alone.csv": f"\ufeff\r\n{TRAIN_HEADER}\n{GOOD}\n{GOOD}\n",
+    "cut after CR.csv": f"{TRAIN_HEADER}\r\n{GOOD}\r\n{GOOD}\r",
+    "long header.csv": f"{'x' * 9000},{TRAIN_HEADER}\n,{GOOD}\n",
     "long field.csv": f'remark,{TRAIN_HEADER}\n"{'a,""' * 20_000}",{GOOD}\n',
 }
 
@@ -75,18 +82,60 @@ def test_texts_in_a_table_are_read_as_the_csv_module_reads_them(spark, monkeypat
     assert numbered(blocks_of(spark, FILES)) == EXPECTED
 
 
+def listed_blocks(spark, folder, **options):
+    return csv_blocks.file_blocks(spark, list_files(spark, str(folder)), **options)
+
+
+def unnumbered(rows) -> list[tuple]:
+    return in_order((name.removeprefix("."), *values) for name, _, *values in rows)
+
+
 def test_small_files_are_read_the_same_way(spark, folder):
-    assert numbered(csv_blocks.file_blocks(spark, str(folder))) == EXPECTED
+    assert numbered(listed_blocks(spark, folder)) == EXPECTED
 
 
 def test_files_that_are_split_among_tasks_keep_their_headers_and_line_numbers(
     spark, folder, monkeypatch, configure
 ):
-    monkeypatch.setattr(csv_blocks, "WHOLE_FILE_BYTES", 100)
-    configure({"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "1"})
-    blocks = csv_blocks.file_blocks(spark, str(folder))
+    monkeypatch.setattr(csv_blocks, "WHOLE_FILE_BYTES", 1)
+    configure({"spark.sql.files.maxPartitionBytes": "1500"})
+    with_numbers, without = (listed_blocks(spark, folder, numbered=flag) for flag in (True, False))
     configure({"spark.sql.files.maxPartitionBytes": "999"})
-    assert numbered(blocks) == EXPECTED
+    assert numbered(with_numbers) == EXPECTED
+    assert unnumbered(numbered(without)) == unnumbered(EXPECTED)
+
+
+def test_a_large_file_is_scanned_once(spark, folder, monkeypatch):
+    monkeypatch.setattr(csv_blocks, "WHOLE_FILE_BYTES", 1)
+    monkeypatch.setattr(csv_blocks, "materialise", None)
+    clicks = read_clicks(spark, str(folder / "plain.csv"), TRAIN_CLICKS)
+    assert clicks._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 1
+    assert clicks.count() == 2
+
+
+@pytest.mark.parametrize("whole_file_bytes", [1, 10_000])
+def test_a_lenient_reading_is_the_same_on_every_route(spark, tmp_path, monkeypatch, whole_file_bytes):
+    monkeypatch.setattr(csv_blocks, "WHOLE_FILE_BYTES", whole_file_bytes)
+    text = f"\ufeff{TRAIN_HEADER}\n 7,+1,2.0,3.5,x,2024-03-01T10:00:00,,1\r".encode()
+    names = ["_a.csv", "_b.csv.gz", "c.csv", "d.csv.gz"]
+    for name in names:
+        (tmp_path / name).write_bytes(gzip.compress(text) if name.endswith("gz") else text)
+    values = (7, 1, 2, None, None, datetime(2024, 3, 1, 10), None, 1)
+    lenient, strict = (read_clicks(spark, str(tmp_path), TRAIN_CLICKS, flag) for flag in (True, False))
+    assert rows_of(lenient) == [(name, *values) for name in names]
+    assert rows_of(strict.select("ip", "app", "click_time")) == [(None,) * 3] * 4
+
+
+def test_only_markers_are_left_out_of_a_folder(spark, tmp_path):
+    data = [".c.csv", "_b.csv", "a.csv", "day=1/d.csv"]
+    for name in [*data, "_SUCCESS", ".gone.csv.crc", "e.csv._COPYING_", "_temporary/f.csv"]:
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(f"{TRAIN_HEADER}\n{GOOD}\n")
+    clicks = read_clicks(spark, str(tmp_path), TRAIN_CLICKS)
+    assert rows_of(clicks.select("file_name")) == [(name.split("/")[-1],) for name in data]
+    assert read_clicks(spark, str(tmp_path / "_b.csv"), TRAIN_CLICKS).count() == 1
+    with pytest.raises(FileNotFoundError):
+        read_clicks(spark, str(tmp_path / "absent.csv"), TRAIN_CLICKS)
 
 
 def test_several_paths_are_read_as_one_table(spark, folder):
@@ -102,7 +151,7 @@ def test_a_landing_folder_includes_hidden_and_empty_files(spark, tmp_path):
         (tmp_path / name).write_text(f"{TRAIN_HEADER}\n{GOOD}\n")
     for name in ("empty.csv", "_empty.csv"):
         (tmp_path / name).touch()
-    blocks = csv_blocks.landed_blocks(spark, str(tmp_path))
+    blocks = landed_blocks(spark, str(tmp_path))
     assert {row.file_name for row in blocks.collect()} == {*counted, "empty.csv", "_empty.csv"}
     clicks = parse_clicks(blocks, TRAIN_CLICKS).collect()
     assert sorted(row.file_name for row in clicks) == sorted(counted)
@@ -115,9 +164,9 @@ def test_hidden_files_that_are_read_in_pieces_keep_every_line_once(
     monkeypatch.setattr(csv_blocks, "WHOLE_FILE_BYTES", piece_bytes)
     for name, text in FILES.items():
         (tmp_path / f".{name}").write_bytes(text.encode())
-    found = numbered(csv_blocks.landed_blocks(spark, str(tmp_path)))
-    expected = in_order((f".{name}", *values) for name, _, *values in EXPECTED)
-    assert in_order((name, *values) for name, _, *values in found) == expected
+    assert unnumbered(numbered(landed_blocks(spark, str(tmp_path)))) == unnumbered(EXPECTED)
+    expected = in_order((f".{name}", *values) for name, *values in EXPECTED)
+    assert numbered(listed_blocks(spark, tmp_path, numbered=True)) == expected
 
 
 def test_a_failed_line_names_its_first_fault(spark):

@@ -7,13 +7,14 @@ from clickscore.plans import ingestion
 from clickscore.sources import updatable_table
 from clickscore.sources.commit_log import CommitLog
 from clickscore.sources.csv_blocks import text_blocks
+from clickscore.sources.filesystem import FileSystem
 from tests.samples import CLUSTERS, click, csv_text, frame, rows_of
 
 FILES = "file_name string, file_text string"
 START = [click(1), click(1), click(2), click(3, hours=50), click(4, label=9)]
 SHARDS = {
     "a.csv": csv_text([click(1), click(5), click(5), click(6, hours=None)]),
-    "b.csv": csv_text([click(5), click(7, hours=100)]),
+    "_b.csv": csv_text([click(5), click(7, hours=100)]),
     "copy of b.csv": csv_text([click(5), click(7, hours=100)]),
     "empty.csv": "",
 }
@@ -61,11 +62,15 @@ def test_a_merge_that_stops_changes_nothing_and_can_be_repeated(spark, counts, m
     assert stored(counts) == MERGED
 
 
-def test_a_merge_rewrites_only_the_slots_that_it_touches(spark, counts):
+def test_a_delivery_over_all_slots_rewrites_no_stored_file(spark, counts):
     before = set(counts.read().inputFiles())
-    counts.merge_texts(frame(spark, [("a.csv", SHARDS["a.csv"])], FILES))
-    kept = before & set(counts.read().inputFiles())
-    assert rows_of(spark.read.parquet(*kept).select("ip")) == [(3,)]
+    delivery = frame(spark, [("week.csv", csv_text([click(hours=h) for h in range(168)]))], FILES)
+    counts.merge_texts(delivery)
+    after = set(counts.read().inputFiles())
+    assert before < after
+    assert spark.read.parquet(*after - before).count() == 168
+    counts.merge_texts(delivery)
+    assert set(counts.read().inputFiles()) == after
 
 
 def test_a_merge_fails_rather_than_lose_one_that_overtook_it(spark, counts, monkeypatch):
@@ -83,13 +88,27 @@ def test_a_merge_fails_rather_than_lose_one_that_overtook_it(spark, counts, monk
     assert stored(counts) == MERGED
 
 
-def test_a_part_that_is_added_to_again_and_again_is_compacted(spark, tmp_path, monkeypatch):
+def test_small_folders_are_compacted_without_the_large_one(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(updatable_table, "MAX_FOLDERS", 2)
-    table = updatable_table.UpdatableTable(spark, f"{tmp_path}/[t]", "id int", F.col("id") % 2)
-    for ids in ([0, 1], [0, 2], [2, 4], [6]):
-        table.insert_new(frame(spark, zip(ids), "id int"), ["id"])
-    assert rows_of(table.read()) == [(0,), (1,), (2,), (4,), (6,)]
-    assert len(table.read([0]).inputFiles()) == 2
+    table = updatable_table.UpdatableTable(spark, f"{tmp_path}/[t]", "id int", ["id"])
+    for ids in (range(50), [0, 50], [50, 51], [51], [52]):
+        table.insert_new(frame(spark, zip(ids), "id int"))
+    assert rows_of(table.read()) == list(zip(range(53)))
+    assert (table.latest().version, list(table.latest().content["sizes"].values())) == (4, [50, 2, 1])
+    matching = table.read_matching(frame(spark, [(7,), (99,)], "id int"))
+    assert "In(id, [7,99])" in matching._jdf.queryExecution().sparkPlan().toString()
+    assert rows_of(matching) == [(7,)]
+
+
+def test_the_latest_commit_is_found_without_listing_them(spark, tmp_path, monkeypatch):
+    log = CommitLog(spark, str(tmp_path))
+    log.append({"number": 1}, log.latest())
+    with monkeypatch.context() as patch:
+        patch.setattr(FileSystem, "names_in", None)
+        for number in range(2, 20):
+            assert log.append({"number": number}, log.latest()).version == number
+    (tmp_path / "commits" / "0000000001.json").unlink()
+    assert log.latest() == (19, {"number": 19})
 
 
 def test_every_line_is_either_usable_or_quarantined(spark, tmp_path):

@@ -183,3 +183,27 @@ def test_a_landing_folder_is_scored_file_by_file(spark, deployed, tmp_path):
         assert sorted(outputs(output).values()) == [0, 0, 2, 2]
     with pytest.raises(ValueError, match="outside the landing folder"):
         uploads.score_landing_folder(spark, str(landing), deployed, str(landing / "out"))
+
+
+@pytest.mark.parametrize(
+    ("text", "complaint"),
+    [
+        (TEXT.replace("channel", "chan"), "bad.csv has no column 'channel'"),
+        (TEXT.replace(" ", "T"), "none of the 6 data lines"),
+        ("", "no file of the input has a header"),
+    ],
+    ids=["column", "lines", "empty"],
+)
+def test_unusable_input_leaves_the_earlier_output(spark, deployed, csv_file, tmp_path, text, complaint):
+    output, bad_file = str(tmp_path / "out"), tmp_path / "bad.csv"
+    earlier = scoring.score_files(spark, csv_file, deployed, output)
+    bad_file.write_text(text)
+    with pytest.raises(InvalidClicksError, match=complaint):
+        scoring.score_files(spark, str(bad_file), deployed, output)
+    assert rows_of(earlier) == PREDICTIONS
+
+
+def test_iso_times_are_scored_by_a_lenient_reading(spark, deployed, csv_file, tmp_path):
+    Path(csv_file).write_text(TEXT.replace(" ", "T"))
+    scored = scoring.score_files(spark, csv_file, deployed, str(tmp_path / "out"), lenient=True)
+    assert rows_of(scored) == PREDICTIONS

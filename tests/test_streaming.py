@@ -9,9 +9,10 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from clickscore.operators import trees
 from clickscore.operators.features import distinct_examples, with_cluster
 from clickscore.operators.prediction import Scorer
-from clickscore.plans.scoring import score_profiles
+from clickscore.plans.scoring import score_each_click, score_profiles
 from clickscore.schema import TRAIN_CLICKS, UPLOADS
 from clickscore.streaming import monitoring, online_learning, profiles, shards, uploads
 from tests.samples import (
@@ -79,7 +80,7 @@ def test_each_profile_is_scored_once_however_late_it_comes_again(spark, tmp_path
 
 def test_late_clicks_update_their_hour(spark, tmp_path):
     feed, scorer = Feed(spark, tmp_path), Scorer(APP_OVER_CHANNEL, CLUSTERS)
-    figures = monitoring.hourly_figures(spark, str(tmp_path / "hours"))
+    figures = monitoring.HourlyFigures(spark, str(tmp_path / "hours"))
     feed.run(
         DELIVERIES,
         lambda: monitoring.monitor_accuracy(feed.stream(), scorer, figures, feed.checkpoint),
@@ -95,6 +96,22 @@ def test_late_clicks_update_their_hour(spark, tmp_path):
     )
 
 
+def test_a_forest_too_large_to_broadcast_is_monitored_and_a_new_stream_counts_anew(
+    spark, tmp_path, monkeypatch
+):
+    feed, figures = Feed(spark, tmp_path), monitoring.HourlyFigures(spark, str(tmp_path / "hours"))
+    valid = [row for row in CLICKS if example_rows([row])]
+    feed.deliver(valid)
+    forest = Scorer(random_trees(spark, "RF", trees=3, depth=6)[0], CLUSTERS)
+    [predicted] = score_each_click(frame(spark, valid), forest).groupBy().sum("result").first()
+    monkeypatch.setattr(trees, "BROADCAST_NODES", forest.classifier.num_nodes - 1)
+    for name, scorer in {"linear": Scorer(APP_OVER_CHANNEL, CLUSTERS), "forest": forest}.items():
+        checkpoint = str(tmp_path / name)
+        monitoring.monitor_accuracy(feed.stream(), scorer, figures, checkpoint).awaitTermination()
+    totals = figures.read().groupBy().sum("click_count", "predicted")
+    assert rows_of(totals) == [(len(valid), predicted)]
+
+
 def test_an_older_upload_that_arrives_late_replaces_nothing(spark, store, tmp_path):
     store.save(CLUSTERS)
     store.save(APP_OVER_CHANNEL)
@@ -142,17 +159,25 @@ def test_new_files_add_only_new_examples(spark, tmp_path):
     assert rows_of(table.read()) == example_rows(EVERYTHING)
 
 
-def test_a_damaged_archive_does_not_stop_the_stream(spark, tmp_path):
+def test_a_damaged_archive_is_skipped_until_it_is_repaired(spark, tmp_path):
     feed, packed = Feed(spark, tmp_path), gzip.compress(csv_text([click(1)]).encode())
     # The last two files are made up, and damaged on purpose.
     files = {"a.csv.gz": packed, "b.csv": csv_text([click(2)]).encode()}
-    files |= {"cut.csv.gz": packed[:20], "plain.csv.gz": b"not an archive"}
+    longer = gzip.compress(csv_text([click(ip) for ip in range(10, 5000)]).encode())
+    files |= {"cut.csv.gz": longer[:-20], "plain.csv.gz": b"not an archive"}
     Path(feed.arrivals).mkdir()
     for name, content in files.items():
         Path(feed.arrivals, name).write_bytes(content)
     table = shards.example_table(spark, str(tmp_path / "examples"))
     shards.watch_shards(spark, feed.arrivals, table, feed.checkpoint).awaitTermination()
     assert rows_of(table.read()) == example_rows([click(1), click(2)])
+    assert [Path(path).name for path in shards.skipped_files(table)] == list(files)[2:]
+
+    Path(feed.arrivals, "cut.csv.gz").write_bytes(gzip.compress(csv_text([click(3)]).encode()))
+    Path(feed.arrivals, "_hidden.csv").write_text(csv_text([click(3), click(4)]))
+    shards.watch_shards(spark, feed.arrivals, table, feed.checkpoint).awaitTermination()
+    assert rows_of(table.read()) == example_rows([click(ip) for ip in (1, 2, 3, 4)])
+    assert [Path(path).name for path in shards.skipped_files(table)] == ["plain.csv.gz"]
 
 
 def test_online_learning_has_no_progress_before_its_first_valid_click(spark, tmp_path):
