@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from clickscore.fitting.passes import LinearFit, many_passes, state, with_state
 from clickscore.functions.hashing import seeded_hash, to_uniform
 from clickscore.functions.vectors import dot, label_sign, sigmoid
-from clickscore.operators.folds import FOLD
+from clickscore.operators.folds import FOLD, outside_fold
 from clickscore.schema import LABEL
 
 DESCENT_MODELS = ("LRsgd", "SVM")
@@ -52,7 +52,7 @@ class Descent(LinearFit):
         if self.settings["miniBatchFraction"] < 1:
             draw = seeded_hash("batch", self.settings["seed"], step, *self.features, LABEL)
             slope = F.when(to_uniform(draw) < self.settings["miniBatchFraction"], slope)
-        return slope if self.held_out is None else F.when(F.col(FOLD) != self.held_out, slope)
+        return F.when(outside_fold(self.held_out), slope)
 
 
 def descend(examples: DataFrame, fits: Sequence[Descent]) -> None:

@@ -2,7 +2,8 @@
 
 Examples are first counted by the clustered columns, which leaves the objective unchanged. For
 weekday and hour that gives at most 168 points however many clicks there are, so the whole fit
-costs one pass over the data. Where the points are many, each step is a Spark aggregation.
+costs one pass over the data. Where the points are many, each step is a Spark aggregation that all
+the random starts share. Either way, every start is fitted and ranked on all points.
 """
 
 from collections.abc import Callable, Sequence
@@ -26,11 +27,14 @@ WEIGHT = "examples"
 # No more than this many points are ever collected.
 SUMMARY_POINTS = 4096
 
-# On a summary, further random starts cost nothing and guard against a poor local optimum.
+# Several random starts guard against a poor local optimum.
 RANDOM_STARTS = 10
 
 Centres = Sequence[Sequence[float]]
 
+# For each set of centres: per centre, the weight of its points and then their weighted sums.
+Totals = Callable[[Sequence[np.ndarray]], Sequence[np.ndarray]]
+
 
 def weighted_points(examples: DataFrame, columns: Sequence[str] = SLOT) -> DataFrame:
     """The distinct values of the columns, followed by their number of ``examples``."""
@@ -39,7 +43,7 @@ def weighted_points(examples: DataFrame, columns: Sequence[str] = SLOT) -> DataF
 
 @dataclass(frozen=True)
 class PointSummary:
-    """Weighted points in sorted order: all of them if they are few, and otherwise a sample."""
+    """Weighted points in sorted order: all if they are few, else a sample to draw starts from."""
 
     columns: tuple[str, ...]
     points: np.ndarray
@@ -71,58 +75,77 @@ class PointSummary:
         """The weighted sum of squared distances to the nearest centre."""
         return float(self.weights @ self._distances(centres).min(axis=1))
 
-    def best_centres(self, settings: Settings) -> Centres:
-        """The cheapest outcome of several starts, each from k distinct random points."""
+    def starts(self, settings: Settings) -> list[np.ndarray]:
+        """Several draws of k distinct random points."""
         if not len(self.points):
             raise ValueError("there are no examples to cluster")
         random = np.random.default_rng(settings["seed"])
         k, chances = min(settings["k"], len(self.points)), self.weights / self.weights.sum()
-        starts = (random.choice(self.points, k, False, chances) for _ in range(RANDOM_STARTS))
-        return min((lloyd(self.totals, start, settings)[0] for start in starts), key=self.cost)
+        return [random.choice(self.points, k, False, chances) for _ in range(RANDOM_STARTS)]
 
+    def totals_of_each(self, candidates: Sequence[Centres]) -> list[np.ndarray]:
+        return [self.totals(centres) for centres in candidates]
+
+    def best_centres(self, settings: Settings) -> Centres:
+        return _best_outcome(self.totals_of_each, self.starts(settings), settings)
 
-def lloyd(
-    totals: Callable[[np.ndarray], np.ndarray], start: Centres, settings: Settings
-) -> tuple[Centres, int]:
-    """Move each centre to the mean of its points until they settle; also count the steps.
 
-    Ties go to the lowest number, and a centre without points stays where it is.
+def lloyd(totals: Totals, starts: Sequence[Centres], settings: Settings) -> list[tuple[Centres, int]]:
+    """From each start, move the centres to the means of their points until they settle.
+
+    Also counts each start's steps. Ties go to the lowest number, and a centre without points stays
+    where it is.
     """
-    centres, steps, moved = np.array(start, dtype=float), 0, np.inf
-    while steps < settings["maxIterations"] and moved > settings["epsilon"]:
-        sizes, sums = np.hsplit(totals(centres), [1])
-        means = np.divide(sums, sizes, out=centres.copy(), where=sizes > 0)
-        moved = np.linalg.norm(means - centres, axis=1).max()
-        centres, steps = means, steps + 1
-    return tuple(map(tuple, centres.tolist())), steps
+    centres, steps = np.array(starts, dtype=float), np.zeros(len(starts), int)
+    moving = np.arange(len(starts))
+    while len(moving) and steps.max() < settings["maxIterations"]:
+        sizes, sums = np.dsplit(np.array(totals(centres[moving])), [1])
+        means = np.divide(sums, sizes, out=centres[moving], where=sizes > 0)
+        moved = np.linalg.norm(means - centres[moving], axis=2).max(axis=1)
+        centres[moving], steps[moving] = means, steps[moving] + 1
+        moving = moving[moved > settings["epsilon"]]
+    return [(tuple(map(tuple, own)), n) for own, n in zip(centres.tolist(), steps.tolist())]
+
+
+def _best_outcome(totals: Totals, starts: Sequence[Centres], settings: Settings) -> Centres:
+    """Costs are compared without the points' own squares, which are the same for all centres."""
+    outcomes = [centres for centres, _ in lloyd(totals, starts, settings)]
+    centres = np.array(outcomes)
+    sizes, sums = np.dsplit(np.array(totals(centres)), [1])
+    return outcomes[(centres * (sizes * centres - 2 * sums)).sum(axis=(1, 2)).argmin()]
 
 
 def fit_kmeans(points: DataFrame, settings: Settings | None = None) -> Clusters:
     """Euclidean k-means on the output of ``weighted_points``, without scaling or wrapping.
 
     MLlib's random start depends on partitioning and cannot be given, so it is used only for
-    ``k-means||``. With many points, the summary chooses the start and all points refine it.
+    ``k-means||``.
     """
     settings = settings or Settings(KMEANS)
     summary = PointSummary.of(points, settings["seed"])
-    centres = summary.best_centres(settings)
-    if settings["initializationMode"] == "k-means||" and len(centres) > 1:
+    starts = summary.starts(settings)
+    if settings["initializationMode"] == "k-means||" and len(starts[0]) > 1:
         centres = _parallel_start_centres(points, settings)
-    elif not summary.is_complete:
+    elif summary.is_complete:
+        centres = summary.best_centres(settings)
+    else:
         with many_passes(points) as rows:
-            centres, _ = lloyd(_spark_totals(rows, len(centres)), centres, settings)
+            centres = _best_outcome(_spark_totals(rows, len(starts[0])), starts, settings)
     return Clusters(centres, summary.columns, settings)
 
 
-def _spark_totals(points: DataFrame, k: int) -> Callable[[np.ndarray], np.ndarray]:
+def _spark_totals(points: DataFrame, k: int) -> Totals:
     columns, weight = points.columns[:-1], F.col(WEIGHT)
-    nearest = nearest_centre(columns, [state(no * len(columns), len(columns)) for no in range(k)])
+    centres = [state(1 + no * len(columns), len(columns)) for no in range(k)]
+    place = (state(0, 1)[0] * k + nearest_centre(columns, centres)).cast("int")
     sums = F.array(F.sum(weight), *(F.sum(weight * F.col(name)) for name in columns))
 
-    def totals(centres: np.ndarray) -> np.ndarray:
-        members = with_state(points, centres.ravel()).groupBy(nearest.alias("cluster_no"))
-        found = dict(members.agg(sums).collect())
-        return np.array([found.get(no, [0.0] * (len(columns) + 1)) for no in range(k)])
+    def totals(candidates: Sequence[np.ndarray]) -> np.ndarray:
+        numbered = ([no, *own.ravel()] for no, own in enumerate(candidates))
+        found = np.zeros((len(candidates) * k, len(columns) + 1))
+        for at, own in with_state(points, *numbered).groupBy(place).agg(sums).collect():
+            found[at] = own
+        return found.reshape(len(candidates), k, -1)
 
     return totals
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickscore.models import LinearModel
-from clickscore.operators.folds import FOLD
+from clickscore.operators.folds import outside_fold
 from clickscore.schema import feature_names
 from clickscore.sessions import with_settings
 from clickscore.settings import Settings
@@ -32,7 +32,7 @@ class Fit:
         return feature_names(self.clustering)
 
     def learns_from(self) -> Column:
-        return F.lit(True) if self.held_out is None else F.col(FOLD) != self.held_out
+        return outside_fold(self.held_out)
 
 
 @dataclass
@@ -71,14 +71,16 @@ def many_passes(rows: DataFrame) -> Iterator[DataFrame]:
         yield for_passes(doubles)
 
 
-def with_state(rows: DataFrame, numbers: Iterable[float]) -> DataFrame:
+def with_state(rows: DataFrame, *states: Iterable[float]) -> DataFrame:
     """Give every row the numbers that change from step to step; read them with ``state``.
 
     Number literals would be compiled into the query's code, anew for every step. An array behind
-    a generator stays outside that code, so all steps run the same compiled code.
+    a generator stays outside that code, so all steps run the same compiled code. With several
+    states, each row comes once with each.
     """
-    listed = ", ".join(f"{float(number)!r}D" for number in numbers)
-    return rows.selectExpr("*", f"explode(array(array({listed}))) AS state")
+    listed = (", ".join(f"{float(number)!r}D" for number in numbers) for numbers in states)
+    arrays = ", ".join(f"array({numbers})" for numbers in listed)
+    return rows.selectExpr("*", f"explode(array({arrays})) AS state")
 
 
 def state(start: int, count: int) -> list[Column]:

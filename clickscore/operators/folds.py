@@ -1,6 +1,6 @@
 """Shuffled folds and samples of the examples."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickscore.functions.hashing import seeded_hash, to_bucket, to_uniform
@@ -18,9 +18,14 @@ def with_fold(examples: DataFrame, folds: int = FOLDS, seed: int = SEED) -> Data
     return examples.withColumn(FOLD, to_bucket(seeded_hash("fold", seed, *EXAMPLE_KEY), folds))
 
 
+def outside_fold(held_out: int | None) -> Column:
+    """Whether an example is for training: all are, unless a fold is held out."""
+    return F.lit(True) if held_out is None else F.col(FOLD) != held_out
+
+
 def split_fold(examples: DataFrame, fold: int) -> tuple[DataFrame, DataFrame]:
     """The other folds for training, and this one for validation."""
-    return examples.where(F.col(FOLD) != fold), examples.where(F.col(FOLD) == fold)
+    return examples.where(outside_fold(fold)), examples.where(~outside_fold(fold))
 
 
 def sample_examples(examples: DataFrame, fraction: float, seed: int = SEED) -> DataFrame:

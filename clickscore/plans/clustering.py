@@ -44,7 +44,8 @@ def cluster_columns(
 def refresh_centres(clicks: DataFrame, saved: Clusters) -> DataFrame:
     """Move the saved centres to fit the clicks, keeping their numbers, and tell how far."""
     slots = PointSummary.of(weighted_points(distinct_examples(clicks)))
-    centres, rounds = lloyd(slots.totals, saved.centres, saved.settings or Settings(KMEANS))
+    settings = saved.settings or Settings(KMEANS)
+    [(centres, rounds)] = lloyd(slots.totals_of_each, [saved.centres], settings)
     sizes = slots.totals(centres)[:, 0]
     rows = [
         (number, *centre, int(sizes[number]), math.dist(centre, saved.centres[number]), rounds)

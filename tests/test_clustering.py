@@ -67,6 +67,16 @@ def test_separate_groups_of_codes_are_found_on_every_route(spark, monkeypatch, l
     assert sum(row.examples for row in points) == len(clicks)
 
 
+def test_many_points_rank_all_starts_on_all_points_within_the_rounds_allowed(spark, monkeypatch):
+    points = kmeans.weighted_points(frame(spark, SLOTS.astype(int).tolist(), "weekday int, hour int"))
+    settings, everything = Settings("KMeans", {"maxIterations": 2}), kmeans.PointSummary.of(points)
+    monkeypatch.setattr(kmeans, "SUMMARY_POINTS", 12)
+    starts = kmeans.PointSummary.of(points, settings["seed"]).starts(settings)
+    outcomes = [kmeans.lloyd(everything.totals_of_each, [start], settings)[0][0] for start in starts]
+    best = min(outcomes, key=everything.cost)
+    assert np.array(kmeans.fit_kmeans(points, settings).centres) == pytest.approx(np.array(best))
+
+
 def test_refreshing_matches_lloyds_steps_on_the_examples_themselves(spark):
     saved = [(0.0, 2.0), (0.0, 4.0), (6.0, 23.0), (50.0, 50.0)]
     centres, steps, moved = np.array(saved), 0, 1.0
