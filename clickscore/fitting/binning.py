@@ -1,7 +1,7 @@
 """Cutting features into bins, which is as finely as a tree can see them.
 
 Examples that share all their bins, a *cell*, take the same path through any tree. The tree models
-therefore learn from counted cells, whose number is bounded however long the click log grows.
+therefore learn from counted cells, each of which fits in one integer.
 """
 
 from collections.abc import Sequence
@@ -12,16 +12,13 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickscore.fitting.histograms import fine_histograms
 from clickscore.fitting.tree_splits import BIN_BITS, BIN_MASK
-from clickscore.functions.hashing import seeded_hash, to_uniform
 from clickscore.functions.vectors import total
 from clickscore.settings import Settings
 
 BINS = "bins"
 
-# As in MLlib, the edges are quantiles of a sample. The trees learn from every example.
-EDGE_SAMPLE = 50_000
-
 
 @dataclass(frozen=True)
 class Binning:
@@ -32,15 +29,13 @@ class Binning:
 
     @classmethod
     def of(cls, examples: DataFrame, features: Sequence[str], settings: Settings) -> "Binning":
-        """Evenly filled bins for a numeric feature, and a bin per value for a categorical one."""
-        fraction = EDGE_SAMPLE / _checked_size(examples, features, settings)
-        sample = examples.where(to_uniform(seeded_hash("edges", 0, *features)) < fraction)
-        values = sample.select(F.posexplode(F.array(*features)).alias("feature_no", "value"))
-        counts = values.groupBy("feature_no", "value").count().toArrow().to_pandas()
-        edges = [
-            _even_edges(own["value"].tolist(), own["count"].tolist(), settings["maxBins"])
-            for _, own in counts.sort_values("value").groupby("feature_no")
-        ]
+        """Evenly filled bins for a numeric feature, and a bin per value for a categorical one.
+
+        The edges come from all the examples given, at any size.
+        """
+        size, spans = _checked_extent(examples, features, settings)
+        histograms = fine_histograms(examples, features, spans, size)
+        edges = [_even_edges(*zip(*ranges), settings["maxBins"]) for ranges in histograms]
         for feature_no, arity in settings.categories.items():
             edges[feature_no] = [float(value) for value in range(arity - 1)]
         return cls(tuple(features), edges)
@@ -66,19 +61,23 @@ def bin_of(feature_no: Column | int) -> Column:
     return shifted.bitwiseAND(BIN_MASK).cast("int")
 
 
-def _checked_size(examples: DataFrame, features: Sequence[str], settings: Settings) -> int:
+def _checked_extent(
+    examples: DataFrame, features: Sequence[str], settings: Settings
+) -> tuple[int, list[int]]:
+    """The number of examples, and each feature's greatest minus its least value."""
     arities = {features[no]: arity for no, arity in settings.categories.items()}
     in_range = (F.every(F.col(name).between(0, arity - 1)) for name, arity in arities.items())
-    size, *fitting = examples.agg(F.count("*"), *in_range).first()
+    bounds = (F.array(*map(end, features)) for end in (F.min, F.max))
+    size, least, greatest, *fitting = examples.agg(F.count("*"), *bounds, *in_range).first()
     if not size:
         raise ValueError("there are no examples to grow trees from")
     for name, fits in zip(arities, fitting, strict=True):
         if not fits:
             raise ValueError(f"{name} has values outside its {arities[name]} categories")
-    return size
+    return size, [high - low for low, high in zip(least, greatest, strict=True)]
 
 
-def _even_edges(values: list[float], counts: list[int], bins: int) -> list[float]:
+def _even_edges(values: Sequence[int], counts: Sequence[int], bins: int) -> list[float]:
     """Fill the bins evenly, without letting a very common value use up more than one."""
     edges, filled, unplaced = [], 0, sum(counts)
     for place, value in enumerate(values[:-1]):

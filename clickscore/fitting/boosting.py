@@ -8,6 +8,7 @@ fits share the passes, and what a task returns has a fixed size of about 0.5 MB
 """
 
 import math
+from collections import ChainMap, defaultdict
 from collections.abc import Sequence
 from functools import partial
 
@@ -15,6 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickscore.concurrency import map_concurrently
 from clickscore.fitting import pair_histograms
 from clickscore.fitting.binning import BINS, Binning
 from clickscore.fitting.pair_histograms import BLOCKS, Request, SmallTrees
@@ -28,6 +30,7 @@ from clickscore.fitting.regression_tree import (
 )
 from clickscore.fitting.task_sums import TaskSums
 from clickscore.models import TreeEnsemble
+from clickscore.operators.folds import outside_fold
 from clickscore.schema import LABEL, TREE_NODES
 from clickscore.settings import Settings
 from clickscore.sources.literals import small_frame
@@ -95,10 +98,26 @@ class Boosting:
 def boost(examples: DataFrame, fits: Sequence[Fit]) -> list[TreeEnsemble]:
     """Boosted regression trees on the labels -1 and +1; a positive sum predicts 1.
 
-    The fits must agree on features, categories and number of bins. The bins' edges come from all
-    the examples, held-out ones too, but never from a label.
+    The fits must agree on features, categories and number of bins. Those that hold out the same
+    fold share their passes, and bin edges from their own rows only. A refit on all examples joins
+    the first of those groups.
     """
-    binning = Binning.of(examples, fits[0].features, fits[0].settings)
+    first = next((fit.held_out for fit in fits if fit.held_out is not None), None)
+    groups = defaultdict(dict)
+    for place, fit in enumerate(fits):
+        groups[first if fit.held_out is None else fit.held_out][place] = fit
+
+    def fit_group(fold: int | None) -> dict[int, TreeEnsemble]:
+        return dict(zip(groups[fold], _boost_together(examples, list(groups[fold].values()), fold)))
+
+    models = ChainMap(*map_concurrently(examples.sparkSession, fit_group, groups))
+    return [models[place] for place in range(len(fits))]
+
+
+def _boost_together(
+    examples: DataFrame, fits: Sequence[Fit], fold: int | None
+) -> list[TreeEnsemble]:
+    binning = Binning.of(examples.where(outside_fold(fold)), fits[0].features, fits[0].settings)
     states = [Boosting(no, fit.settings, binning) for no, fit in enumerate(fits)]
     weights = (F.count_if(fit.learns_from()).alias(f"weight_{no}") for no, fit in enumerate(fits))
     counted = binning.with_bins(examples).groupBy(BINS, LABEL).agg(*weights)
@@ -111,15 +130,15 @@ def _advance_all(cells: DataFrame, states: Sequence[Boosting], sizes: Sequence[i
     """Blocks are always made from the stored cells, so a lost one is rebuilt in a single step."""
     size, cores = cells.count(), cells.sparkSession.sparkContext.defaultParallelism
     task_cells = min(max(math.ceil(size / cores), MIN_TASK_CELLS), MAX_TASK_CELLS)
-    cells = for_passes(cells).repartition(math.ceil(size / task_cells), BINS)
-    while not all(state.finished for state in states):
-        trees = [state.trees_to_cache() for state in states]
-        pack = partial(pair_histograms.pack_blocks, len(sizes), trees)
-        with cached(cells.mapInArrow(pack, BLOCKS)) as blocks:
-            sums = TaskSums(blocks)
-            for _ in range(CACHED_PASSES):
-                if running := [state for state in states if not state.finished]:
-                    _run_pass(sums, running, sizes)
+    with cached(for_passes(cells).repartition(math.ceil(size / task_cells), BINS)) as dealt:
+        while not all(state.finished for state in states):
+            trees = [state.trees_to_cache() for state in states]
+            pack = partial(pair_histograms.pack_blocks, len(sizes), trees)
+            with cached(dealt.mapInArrow(pack, BLOCKS)) as blocks:
+                sums = TaskSums(blocks)
+                for _ in range(CACHED_PASSES):
+                    if running := [state for state in states if not state.finished]:
+                        _run_pass(sums, running, sizes)
 
 
 def _run_pass(sums: TaskSums, states: Sequence[Boosting], sizes: Sequence[int]) -> None:

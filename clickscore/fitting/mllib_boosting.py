@@ -18,7 +18,7 @@ from clickscore.functions.vectors import bit_set, label_sign
 from clickscore.models import TreeEnsemble
 from clickscore.schema import LABEL
 from clickscore.settings import Settings
-from clickscore.sources.scratch import ScratchTable, fresh_folder
+from clickscore.sources.scratch import ScratchFolder, ScratchTable
 
 _REGRESSION_LOSSES = {"leastSquaresError": "squared", "leastAbsoluteError": "absolute"}
 
@@ -50,7 +50,7 @@ def boost_by_levels(
         vectors = cells.select(_bin_vector(len(features), settings), label.alias("label"), "count")
         fitted = estimator.fit(vectors)
 
-    folder = fresh_folder(spark, "boosting")
+    folder = ScratchFolder(spark, "boosting").path
     fitted.write().save(folder)
     nodes = _node_table(spark.read.parquet(f"{folder}/data"), binning, settings["learningRate"])
     trees, size = len(fitted.treeWeights), fitted.totalNumNodes

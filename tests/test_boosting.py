@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.mllib.regression import LabeledPoint
 from pyspark.mllib.tree import GradientBoostedTrees
+from pyspark.sql import functions as F
 
 from clickscore.fitting import boosting, task_sums
 from clickscore.fitting.mllib_boosting import boost_by_levels
@@ -93,6 +94,14 @@ def test_a_single_profile_gives_trees_of_one_leaf(spark, labels, margin):
     assert {row.margin for row in with_margin(rows, model).collect()} == {margin}
 
 
+def test_held_out_rows_have_no_effect_on_the_validation_model(examples):
+    settings, rows = Settings("GBDT", {"numIterations": 5}), with_fold(examples)
+    changed = rows.withColumn("ip", F.when(F.col("fold") == 0, 10**9).otherwise(F.col("ip")))
+    fits = [Fit(settings, None, clustering=False), Fit(settings, 0, clustering=False)]
+    one, other = (np.array(rows_of(boosting.boost(own, fits)[1].nodes)) for own in (rows, changed))
+    assert one == pytest.approx(other, abs=1e-12)
+
+
 def test_losing_the_cached_blocks_changes_no_tree(spark, examples, monkeypatch):
     fits = [Fit(Settings("GBDT", {"numIterations": 5}), clustering=False)]
     [undisturbed] = boosting.boost(examples, fits)
