@@ -10,19 +10,24 @@ Bootstrap weights and feature subsets are hashes, so a retried task grows the sa
 
 import math
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import replace
+from functools import reduce
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickscore.fitting.binning import BINS, Binning, bin_of
 from clickscore.fitting.tree_splits import SIZED_SPLITS, SPLITS, Splitter
 from clickscore.functions.hashing import seeded_hash, to_poisson
+from clickscore.functions.vectors import hard_label
 from clickscore.models import TreeEnsemble
 from clickscore.operators.skew import lookup
-from clickscore.operators.trees import NODE_KEY, with_leaves
+from clickscore.operators.tree_shape import ancestor_at, depth_of
+from clickscore.operators.trees import NODE_KEY, with_leaf_values
 from clickscore.schema import LABEL
 from clickscore.settings import Settings
 from clickscore.sources.literals import small_frame
@@ -34,11 +39,18 @@ TASK_CELLS = 2_000_000
 _LEAF = {"feature_no": -1, "threshold": 0.0, "left_categories": 0, "left_no": -1, "right_no": -1}
 
 
+class Cut(NamedTuple):
+    """A forest's first trees, at least two, cut short: just what growing only those would give."""
+
+    trees: int
+    depth: int
+
+
 def fit_forest(examples: DataFrame, features: Sequence[str], settings: Settings) -> TreeEnsemble:
     """Bagged Gini trees, each split chosen among the square root of the number of features.
 
     A single tree is grown from all rows and all features instead. Every node's ``leaf_value``
-    is its majority label, which lets ``cut_forest`` turn any node into a leaf.
+    is its majority label, which lets a ``Cut`` treat any node as a leaf.
     """
     binning, trees = Binning.of(examples, features, settings), settings["numTrees"]
     tried = len(features) if trees == 1 else math.ceil(math.sqrt(len(features)))
@@ -61,15 +73,38 @@ def fit_forest(examples: DataFrame, features: Sequence[str], settings: Settings)
     return TreeEnsemble(settings.model_type, binning.features, nodes, trees, size, settings)
 
 
-def cut_forest(forest: TreeEnsemble, trees: int, depth: int) -> TreeEnsemble:
-    """The forest that ``fit_forest`` grows with fewer trees, but at least two, and less depth."""
-    node_no, first_at_depth = F.col("node_no"), 2**depth - 1
-    kept = forest.nodes.where((F.col("tree_no") < trees) & (node_no <= 2 * first_at_depth))
-    is_above = node_no < first_at_depth
-    nodes = kept.withColumns({n: F.when(is_above, F.col(n)).otherwise(_LEAF[n]) for n in _LEAF})
-    overrides = {**forest.settings.overrides, "numTrees": trees, "maxDepth": depth}
-    settings = Settings(forest.model_type, overrides)
-    return replace(forest, nodes=nodes, num_trees=trees, num_nodes=nodes.count(), settings=settings)
+def cut_sizes(forest: TreeEnsemble, cuts: Sequence[Cut]) -> list[int]:
+    """The number of nodes in each cut of a forest that ``fit_forest`` has grown."""
+    depth = depth_of(F.col("node_no"))
+    within = ((F.col("tree_no") < cut.trees) & (depth <= cut.depth) for cut in cuts)
+    return list(forest.nodes.agg(*map(F.count_if, within)).first())
+
+
+def with_cut_results(rows: DataFrame, forest: TreeEnsemble, cuts: Sequence[Cut]) -> DataFrame:
+    """Add ``results``, what each cut predicts, from a single walk through the whole forest.
+
+    For that walk, a leaf's value has one bit per depth: the vote of its ancestor there.
+    """
+    depths = sorted({cut.depth for cut in cuts})
+    nodes = forest.nodes.withColumn("votes", F.lit(0.0))
+    sizes = cut_sizes(forest, [Cut(forest.num_trees, depth) for depth in depths])
+    for bit, (depth, size) in enumerate(zip(depths, sizes, strict=True)):
+        nodes = nodes.withColumn("vote", F.col("leaf_value"))
+        if size < forest.num_nodes:
+            above = forest.nodes.where(depth_of(F.col("node_no")) <= depth)
+            above = above.select(*NODE_KEY, "leaf_value").toDF("tree_no", "ancestor", "vote")
+            nodes = nodes.drop("vote").withColumn("ancestor", ancestor_at(depth, F.col("node_no")))
+            nodes = lookup(nodes, above, ["tree_no", "ancestor"], size)
+        nodes = nodes.withColumn("votes", F.col("votes") + F.col("vote") * 2**bit)
+    nodes = nodes.withColumn("leaf_value", F.col("votes")).select(*forest.nodes.columns)
+    walked = with_leaf_values(rows, replace(forest, nodes=nodes), "votes")
+
+    def result(cut: Cut) -> Column:
+        bit = F.lit(depths.index(cut.depth))
+        votes = F.slice(F.col("votes").cast("array<bigint>"), 1, cut.trees)
+        return hard_label(2 * F.size(F.filter(votes, lambda v: F.getbit(v, bit) == 1)) - cut.trees)
+
+    return walked.withColumn("results", F.array(*map(result, cuts))).drop("votes")
 
 
 def _bagged_cells(examples: DataFrame, binning: Binning, settings: Settings) -> DataFrame:
@@ -85,27 +120,40 @@ def _bagged_cells(examples: DataFrame, binning: Binning, settings: Settings) ->
 def _grow(cells: DataFrame, root_sizes: Sequence[int], splitter: Splitter) -> DataFrame:
     """Split the large nodes a level at a time, then finish all the small ones in one shuffle.
 
-    A level only reads the cells, and finds their nodes by walking the splits made so far.
+    A row is set aside as soon as its node fits a task, so a level reads only rows of large nodes.
     """
     rows = _per_tree(cells).withColumn("node_no", F.lit(0))
     if max(root_sizes) <= TASK_CELLS:
         return _grow_subtrees(rows, splitter, sum(root_sizes))
-    splits = _split_nodes(rows, splitter)
-    while True:
-        unsplit = materialise(_unsplit_children(splits), "forest-frontier")
-        size, any_large = unsplit.agg(F.count("*"), F.bool_or("large")).first()
-        rows = lookup(_placed(cells, splits, unsplit, splitter), unsplit, NODE_KEY, size)
-        if not any_large:
-            below = _grow_subtrees(rows.where("NOT large"), splitter, sum(root_sizes))
-            return below.unionByName(splits.select(*below.columns))
-        level = _split_nodes(rows.where("large"), splitter)
-        splits = splits.unionByName(level)
-
-
-def _per_tree(cells: DataFrame, *carried: str) -> DataFrame:
+    levels, set_aside, active = [], [rows.limit(0)], None
+    with ExitStack() as tables:
+        while rows is not None:
+            levels.append(splits := _split_nodes(rows, splitter))
+            splits = splits.where(F.col("feature_no") >= 0)
+            sides = ("left_cells", "right_cells")
+            size, any_small, any_large = splits.agg(
+                F.count("*"),
+                F.bool_or(F.least(*sides) <= TASK_CELLS),
+                F.bool_or(F.greatest(*sides) > TASK_CELLS),
+            ).first()
+            below = _to_children(rows, splits, size)
+            if any_small:
+                small = ScratchTable(below.where("NOT large").drop("large"), "small-nodes")
+                set_aside.append(tables.enter_context(small))
+            previous, active, rows = active, None, None
+            if any_large:
+                active = ScratchTable(below.where("large").drop("large"), "large-nodes")
+                rows = tables.enter_context(active)
+            if previous:
+                previous.discard()
+        subtrees = _grow_subtrees(reduce(DataFrame.union, set_aside), splitter, sum(root_sizes))
+    return subtrees.union(reduce(DataFrame.union, levels).select(*subtrees.columns))
+
+
+def _per_tree(cells: DataFrame) -> DataFrame:
     """One row per cell and tree whose sample holds it."""
     weights = F.posexplode("weights").alias("tree_no", "weight")
-    return cells.select(BINS, "label", *carried, weights).where(F.col("weight") > 0)
+    return cells.select(BINS, "label", weights).where(F.col("weight") > 0)
 
 
 def _split_nodes(rows: DataFrame, splitter: Splitter) -> DataFrame:
@@ -122,28 +170,14 @@ def _split_nodes(rows: DataFrame, splitter: Splitter) -> DataFrame:
     return materialise(splits, "forest-level")
 
 
-def _unsplit_children(splits: DataFrame) -> DataFrame:
-    """The nodes just below the splits, and whether each is too ``large`` for one task."""
-    sizes = F.posexplode(F.array("left_cells", "right_cells")).alias("side", "cells")
-    children = splits.where(F.col("feature_no") >= 0).select(*NODE_KEY, sizes)
-    return children.select(
-        "tree_no",
-        (2 * F.col("node_no") + 1 + F.col("side")).alias("node_no"),
-        (F.col("cells") > TASK_CELLS).alias("large"),
-    ).join(splits, list(NODE_KEY), "left_anti")
-
-
-def _placed(
-    cells: DataFrame, splits: DataFrame, unsplit: DataFrame, splitter: Splitter
-) -> DataFrame:
-    """The rows of ``_per_tree``, each with the ``node_no`` that the splits lead it to."""
-    bins = {f"bin_{no}": bin_of(no) for no in range(len(splitter.edges))}
-    by_bins = _node_table(splits.withColumn("left_categories", F.col("left_bins")))
-    nodes = by_bins.unionByName(_as_leaves(unsplit))
-    trees, size = nodes.agg(F.count_if(F.col("node_no") == 0), F.count("*")).first()
-    tops = TreeEnsemble("RF", tuple(bins), nodes, trees, size)
-    rows = _per_tree(with_leaves(cells.withColumns(bins), tops, "nodes"), "nodes")
-    return rows.withColumn("node_no", F.col("nodes")[F.col("tree_no")]).drop("nodes")
+def _to_children(rows: DataFrame, splits: DataFrame, size: int) -> DataFrame:
+    """Move the rows of split nodes down, and mark those whose node is too ``large`` for a task."""
+    rules = splits.select(*NODE_KEY, "feature_no", "left_bins", "left_cells", "right_cells")
+    matched = lookup(rows, rules, NODE_KEY, size).where(F.col("feature_no").isNotNull())
+    goes_left = F.getbit("left_bins", bin_of(F.col("feature_no"))).cast("int")
+    cells = F.when(goes_left == 1, F.col("left_cells")).otherwise(F.col("right_cells"))
+    moved = {"large": cells > TASK_CELLS, "node_no": 2 * F.col("node_no") + 2 - goes_left}
+    return matched.withColumns(moved).select(*rows.columns, "large")
 
 
 def _grow_subtrees(rows: DataFrame, splitter: Splitter, size: int) -> DataFrame:

@@ -118,8 +118,9 @@ class TrainingSet:
         """Count each model's right answers on its own held-out fold, all in one pass."""
         rows = self.rows.where(F.col(FOLD).isin(sorted({fit.held_out for fit in fits})))
         names = [f"result_{place}" for place in range(len(fits))]
+        share = broadcast_share(models)
         for name, fit, model in zip(names, fits, models, strict=True):
-            rows = with_result(rows, model, name, wanted=F.col(FOLD) == fit.held_out)
+            rows = with_result(rows, model, name, ~fit.learns_from(), share)
         counts = rows.agg(*(F.count_if(F.col(name) == F.col(LABEL)) for name in names)).first()
         return [
             Validation(fit, model, self.fold_sizes[fit.held_out], correct)

@@ -1,7 +1,8 @@
 """Adding a classifier's output to the rows it was computed from.
 
 The ``with_`` functions expect the cluster feature to be there already if the model uses it. A row
-that lacks a feature, or that ``wanted`` leaves out, gets null.
+that lacks a feature, or that ``wanted`` leaves out, gets null. Where a query applies several
+models, ``share`` is their ``broadcast_share``.
 """
 
 from collections.abc import Mapping
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from clickscore.functions.vectors import hard_label
 from clickscore.models import Classifier, Clusters, LinearModel
 from clickscore.operators.features import with_cluster
-from clickscore.operators.trees import with_tree_margin
+from clickscore.operators.trees import broadcast_share, with_tree_margin
 from clickscore.settings import DEFAULT_CLASSIFIER
 from clickscore.sources.model_store import ModelSource
 
@@ -39,26 +40,34 @@ class Scorer:
 
 
 def with_margin(
-    rows: DataFrame, model: Classifier, name: str = "margin", wanted: Column | None = None
+    rows: DataFrame,
+    model: Classifier,
+    name: str = "margin",
+    wanted: Column | None = None,
+    share: int | None = None,
 ) -> DataFrame:
     """Add the number whose sign decides the prediction."""
     if not isinstance(model, LinearModel):
-        return with_tree_margin(rows, model, name, wanted)
+        return with_tree_margin(rows, model, name, wanted, share)
     margin = model.margin()
     return rows.withColumn(name, margin if wanted is None else F.when(wanted, margin))
 
 
 def with_result(
-    rows: DataFrame, model: Classifier, name: str = "result", wanted: Column | None = None
+    rows: DataFrame,
+    model: Classifier,
+    name: str = "result",
+    wanted: Column | None = None,
+    share: int | None = None,
 ) -> DataFrame:
     """Add the predicted label: 1, attributed, if the margin is positive, and otherwise 0."""
-    return with_margin(rows, model, name, wanted).withColumn(name, hard_label(F.col(name)))
+    return with_margin(rows, model, name, wanted, share).withColumn(name, hard_label(F.col(name)))
 
 
 def with_margins(rows: DataFrame, models: Mapping[str, Classifier]) -> DataFrame:
     """Add one margin column per entry of ``models``, all in the same pass."""
     for name, model in models.items():
-        rows = with_margin(rows, model, name)
+        rows = with_margin(rows, model, name, share=broadcast_share(models.values()))
     return rows
 
 
@@ -69,6 +78,7 @@ def with_results(rows: DataFrame, models: Mapping[str, Classifier]) -> DataFrame
 
 def with_chosen_result(rows: DataFrame, models: Mapping[str, Classifier]) -> DataFrame:
     """Add the ``result`` of the model that each row's own ``model_type`` names."""
+    share = broadcast_share(models.values())
     for name, model in models.items():
-        rows = with_result(rows, model, name, wanted=F.col("model_type") == name)
+        rows = with_result(rows, model, name, F.col("model_type") == name, share)
     return rows.withColumn("result", F.coalesce(*models, F.lit(None).cast("int"))).drop(*models)

@@ -118,8 +118,12 @@ def margins(trees: Trees, features: np.ndarray) -> pa.Array:
 
 
 def staged_margins(trees: Trees, features: np.ndarray) -> pa.Array:
-    outputs = [trees["output"].take(leaf) for leaf in leaves(trees, features)]
-    return _lists(np.cumsum(outputs, axis=0))
+    by_tree = [trees["output"].take(leaf) for leaf in leaves(trees, features)]
+    return _lists(np.cumsum(by_tree, axis=0))
+
+
+def outputs(trees: Trees, features: np.ndarray) -> pa.Array:
+    return _lists(np.array([trees["output"].take(leaf) for leaf in leaves(trees, features)]))
 
 
 def leaf_numbers(trees: Trees, features: np.ndarray) -> pa.Array:

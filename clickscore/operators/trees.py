@@ -1,12 +1,12 @@
 """Applying forests and boosted trees to rows.
 
-An ensemble of up to ``BROADCAST_NODES`` nodes is broadcast, and scoring needs no shuffle. Of a
-larger one, only the top levels are. They lead each row to one subtree per tree, and a single
-shuffle brings the rows to their subtrees, however deep those are.
+A query broadcasts at most ``BROADCAST_NODES`` nodes, shared among its ensembles. An ensemble within
+its share is scored without a shuffle. Of a larger one, only the top levels are broadcast. They lead
+each row to one subtree per tree, and one shuffle brings the rows to those, however deep they are.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import replace
 from typing import NamedTuple
 from weakref import WeakKeyDictionary
@@ -19,15 +19,15 @@ from pyspark.sql import functions as F
 
 from clickscore.functions.hashing import to_bucket
 from clickscore.functions.vectors import label_sign
-from clickscore.models import TreeEnsemble
+from clickscore.models import Classifier, TreeEnsemble
 from clickscore.operators import tree_walk
 from clickscore.operators.skew import lookup
 from clickscore.operators.tree_shape import ancestor_at, with_place
 from clickscore.operators.validation import all_present
 from clickscore.sources.scratch import materialise
 
-# About 300 MB once packed.
-BROADCAST_NODES = 10_000_000
+# About 120 MB once packed.
+BROADCAST_NODES = 4_000_000
 
 # Below the broadcast levels, a task walks about this many rows through about this many nodes.
 GROUP_ROWS = 1_000_000
@@ -65,14 +65,28 @@ def _add(total: Column, value: Column) -> Column:
 
 _MARGIN = _Reading("double", tree_walk.margins, lambda: F.sum("output"))
 _STAGED_MARGINS = _Reading("array<double>", tree_walk.staged_margins, _running_sums)
+_OUTPUTS = _Reading("array<double>", tree_walk.outputs, lambda: _in_tree_order("output"))
 _LEAVES = _Reading("array<int>", tree_walk.leaf_numbers, lambda: _in_tree_order("node_no"))
 
 
+def broadcast_share(models: Iterable[Classifier]) -> int:
+    """The nodes that each ensemble of one query may broadcast; small ones leave more to others."""
+    sizes = sorted((m.num_nodes for m in models if isinstance(m, TreeEnsemble)), reverse=True)
+    left = BROADCAST_NODES
+    while len(sizes) > 1 and sizes[-1] * len(sizes) <= left:
+        left -= sizes.pop()
+    return left // max(len(sizes), 1)
+
+
 def with_tree_margin(
-    rows: DataFrame, model: TreeEnsemble, name: str, wanted: Column | None = None
+    rows: DataFrame,
+    model: TreeEnsemble,
+    name: str,
+    wanted: Column | None = None,
+    share: int | None = None,
 ) -> DataFrame:
     """Add the weighted leaf sum (GBDT), or the trees voting 1 minus those voting 0 (RF)."""
-    return _with_reading(rows, model, name, _MARGIN, wanted)
+    return _with_reading(rows, model, name, _MARGIN, wanted, share)
 
 
 def with_staged_margins(rows: DataFrame, model: TreeEnsemble, name: str) -> DataFrame:
@@ -85,23 +99,37 @@ def with_leaves(rows: DataFrame, model: TreeEnsemble, name: str) -> DataFrame:
     return _with_reading(rows, model, name, _LEAVES)
 
 
+def with_leaf_values(rows: DataFrame, model: TreeEnsemble, name: str) -> DataFrame:
+    """Add an array of the weighted ``leaf_value`` that the row reaches in each tree."""
+    return _with_reading(rows, replace(model, model_type="GBDT"), name, _OUTPUTS)
+
+
 def votes_for_one(margin: Column, forest: TreeEnsemble) -> Column:
     return ((margin + forest.num_trees) / 2).cast("int")
 
 
 def _with_reading(
-    rows: DataFrame, model: TreeEnsemble, name: str, reading: _Reading, wanted: Column | None = None
+    rows: DataFrame,
+    model: TreeEnsemble,
+    name: str,
+    reading: _Reading,
+    wanted: Column | None = None,
+    share: int | None = None,
 ) -> DataFrame:
     """The reading is null for a row that is not ``wanted`` or lacks a feature."""
     complete = all_present(model.features)
     wanted = complete if wanted is None else complete & wanted.eqNullSafe(True)
-    if model.num_nodes <= BROADCAST_NODES:
+    share = BROADCAST_NODES if share is None else share
+    if model.num_nodes <= share:
         return rows.withColumn(name, _batch_walker(model, reading)(wanted, *model.features))
     if rows.isStreaming:
         raise ValueError(f"{model.model_type} is too large to broadcast; score it in foreachBatch")
-    marks = {"row_id": F.monotonically_increasing_id(), "is_wanted": wanted}
+    depth = max((share // model.num_trees).bit_length() - 2, 0)
+    model = replace(model, nodes=materialise(with_place(model.nodes), "tree-nodes"))
+    places = _batch_walker(_top_levels(model, depth), _LEAVES)(wanted, *model.features)
+    marks = {"row_id": F.monotonically_increasing_id(), "places": places}
     rows = materialise(rows.withColumns(marks), "tree-rows")
-    reached = _walk_in_groups(rows.where("is_wanted").select("row_id", *model.features), model)
+    reached = _walk_in_groups(rows.select(*marks, *model.features), model, depth)
     readings = reached.groupBy("row_id").agg(reading.from_leaves().alias(name))
     return rows.drop(name).join(readings, "row_id", "left").drop(*marks)
 
@@ -127,20 +155,16 @@ def _batch_walker(model: TreeEnsemble, reading: _Reading) -> Callable[..., Colum
     return F.arrow_udf(walk, reading.data_type)
 
 
-def _walk_in_groups(points: DataFrame, model: TreeEnsemble) -> DataFrame:
-    """The leaf that each ``row_id`` reaches in each tree, as ``tree_walk.LANDED``.
+def _walk_in_groups(points: DataFrame, model: TreeEnsemble, depth: int) -> DataFrame:
+    """The leaf that each ``row_id`` reaches from its ``places`` at ``depth``, in each tree.
 
     Subtrees are dealt into bundles. A bundle is copied once for every ``GROUP_ROWS`` rows that
     come to it, so a popular subtree occupies many tasks.
     """
-    depth = max((BROADCAST_NODES // model.num_trees).bit_length() - 2, 0)
-    model = replace(model, nodes=materialise(with_place(model.nodes), "tree-nodes"))
     bundles = math.ceil(model.num_nodes / GROUP_NODES)
     subtree = F.xxhash64("tree_no", ancestor_at(depth, F.col("place")))
     bundle = to_bucket(subtree, bundles).alias("bundle")
 
-    places = _batch_walker(_top_levels(model, depth), _LEAVES)(F.lit(True), *model.features)
-    points = materialise(points.withColumn("places", places), "tree-tops")
     arrivals = points.select("*", F.posexplode("places").alias("tree_no", "place"))
     arrivals = arrivals.select("row_id", *model.features, "tree_no", "place", bundle)
     needed = F.ceil(F.count("*") / GROUP_ROWS).alias("copies")

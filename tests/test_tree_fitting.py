@@ -7,12 +7,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from clickscore.fitting import forest
+from clickscore.fitting.binning import Binning, bin_of
 from clickscore.fitting.passes import Fit
 from clickscore.fitting.training_set import TrainingSet
+from clickscore.models import TreeEnsemble
 from clickscore.operators import trees
 from clickscore.operators.features import distinct_examples, labelled_vectors
 from clickscore.operators.folds import split_fold
-from clickscore.operators.prediction import with_margin
+from clickscore.operators.prediction import with_margin, with_results
 from clickscore.schema import BASE_FEATURES, EXAMPLE_COLUMNS
 from clickscore.settings import Settings
 from tests.samples import example_rows, frame, noisy_clicks, rows_of
@@ -70,10 +72,47 @@ def test_splitting_by_histograms_grows_the_same_forest_as_single_tasks(examples,
     assert by_levels.num_nodes == in_tasks.num_nodes > 100
 
 
-def test_a_cut_forest_equals_one_grown_that_small(examples):
-    cut, grown = forest.cut_forest(grow(examples), 4, 3), grow(examples, numTrees=4, maxDepth=3)
-    assert rows_of(cut.nodes) == rows_of(grown.nodes)
-    assert (cut.num_nodes, cut.settings.reported) == (grown.num_nodes, grown.settings.reported)
+def test_a_level_reads_only_the_rows_of_large_nodes(examples, monkeypatch):
+    split_nodes, smallest = forest._split_nodes, []
+
+    def watched(rows, splitter):
+        assert not smallest or all("large-nodes" in path for path in rows.inputFiles())
+        smallest.append(min(row[-1] for row in rows.groupBy(*trees.NODE_KEY).count().collect()))
+        return split_nodes(rows, splitter)
+
+    monkeypatch.setattr(forest, "TASK_CELLS", 250)
+    monkeypatch.setattr(forest, "_split_nodes", watched)
+    grow(examples, numTrees=2, maxDepth=3)
+    assert len(smallest) > 1 and min(smallest) > 250
+
+
+def test_a_cut_forest_predicts_like_one_grown_that_small(examples):
+    whole = grow(examples, numTrees=6)
+    cuts = [forest.Cut(4, 3), forest.Cut(6, 7), forest.Cut(3, 30)]
+    grown = {f"cut_{n}": grow(examples, numTrees=n, maxDepth=depth) for n, depth in cuts}
+    one_by_one = with_results(examples, grown).select(*examples.columns, F.array(*grown))
+    assert rows_of(forest.with_cut_results(examples, whole, cuts)) == rows_of(one_by_one)
+    assert forest.cut_sizes(whole, cuts) == [model.num_nodes for model in grown.values()]
+
+
+def test_the_ensembles_of_a_query_share_one_broadcast_budget(monkeypatch):
+    def share(*sizes):
+        return trees.broadcast_share([TreeEnsemble("RF", (), None, 1, size) for size in sizes])
+
+    monkeypatch.setattr(trees, "BROADCAST_NODES", 100)
+    assert share() == share(500) == 100
+    assert [share(60, 60), share(10, 85), share(10, 85, 85)] == [50, 90, 45]
+
+
+def test_edges_come_from_all_rows_whatever_their_layout_and_span(spark):
+    rows = spark.range(320_000).select(
+        F.when(F.col("id") > 0, 3_000_000_000 + F.col("id")).otherwise(-(2**62)).alias("ip"),
+        (F.col("id") == 777).cast("int").alias("app"),
+    )
+    one = Binning.of(rows, rows.columns, Settings("RF"))
+    assert one == Binning.of(rows.repartition(3), rows.columns, Settings("RF"))
+    assert np.diff(one.edges[0]) == pytest.approx([10_000] * 30, abs=1250)
+    assert one.with_bins(rows).select(bin_of(1)).distinct().count() == 2
 
 
 def test_trees_differ_from_each_other_and_with_the_seed(examples):
