@@ -77,7 +77,8 @@ def _digest() -> Column:
 
 def _text_key() -> Column:
     text = text_or_empty()
-    return F.struct(_digest(), F.octet_length(text).alias("n_bytes"), F.xxhash64(text).alias("hash"))
+    witnesses = F.octet_length(text).alias("n_bytes"), F.xxhash64(text).alias("hash")
+    return F.struct(_digest(), *witnesses)
 
 
 def _leaf_runs(rows: DataFrame, keep: Keep, n_ranges: int) -> DataFrame:

@@ -12,9 +12,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     The choice is by a hash of the id, so reruns agree. Rows with a null id or any other label are
     ignored, and so is a document that has both labels.
     """
-    given = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("label in (0, 1)")
-    agreed = given.groupBy("doc_id").agg(F.min("label").alias("label"), F.max("label").alias("most"))
-    present = agreed.where("label = most").drop("most").join(docs.select("doc_id"), "doc_id", "semi")
+    given = labels.select("doc_id", F.col(label).cast("int").alias("label"))
+    seen = given.where("label in (0, 1)").groupBy("doc_id").agg(F.collect_set("label").alias("all"))
+    agreed = seen.where(F.size("all") == 1).select("doc_id", F.col("all")[0].alias("label"))
+    present = agreed.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     negative, positive = (
         present.where(F.col("label") == value).orderBy(F.xxhash64("doc_id")).limit(per_class)
         for value in (0, 1)

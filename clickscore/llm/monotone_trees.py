@@ -101,7 +101,8 @@ class _Grower:
         """Append the subtree for these rows, children first, and return its root's number."""
         value, own_gain = _best_value(*derivatives.sum(axis=1), bounds)
         features = range(len(self._bins) if depth and len(rows) > 1 else 0)
-        split = max((self._best_split(f, rows, derivatives, bounds) for f in features), default=None)
+        splits = (self._best_split(feature, rows, derivatives, bounds) for feature in features)
+        split = max(splits, default=None)
         if split is None or split.gain < own_gain + _MIN_GAIN:
             self._margins[rows] += self._rate * value
             itself = len(self.nodes)

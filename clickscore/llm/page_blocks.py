@@ -18,7 +18,8 @@ _BLOCK_TAGS = frozenset(
 )
 _CONTAINER_TAGS = frozenset("article center div form main section td".split())
 _FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer label menu nav object select svg template video".split()
+    "aside audio button canvas dialog footer label menu nav object select svg template"
+    " video".split()
 )
 _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation"
@@ -152,7 +153,8 @@ class _Reader:
 
 
 def _child(parent: _Element, tag: str, attributes: str, number: int) -> _Element:
-    furniture, is_header, is_body, classes = _read_attributes(attributes) if attributes else _Marks()
+    marks = _read_attributes(attributes) if attributes else _Marks()
+    furniture, is_header, is_body, classes = marks
     if tag in ("html", "body", "main"):
         furniture = is_header = False
     # The header of an article holds its heading; any other belongs to the site.

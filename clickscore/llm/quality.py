@@ -4,6 +4,7 @@ The trees are constrained, so that for instance more symbols or more repetition
 a verdict, whatever the labels happened to show.
 """
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,7 +48,8 @@ def train_quality(
     examples = labelled.groupBy("doc_id", "label").agg(F.min("features").alias("features"))
     examples = examples.toArrow().sort_by("doc_id")
     directions = [direction for _, _, direction in FEATURES]
-    return fit_boosted_trees(_matrix(examples["features"]), examples["label"].to_numpy(), directions)
+    features = _matrix(examples["features"])
+    return fit_boosted_trees(features, examples["label"].to_numpy(), directions)
 
 
 def judge_quality(
@@ -76,5 +78,5 @@ def _features() -> Column:
     return F.array(*(F.col(top) / F.greatest(bottom, F.lit(1)) for top, bottom, _ in FEATURES))
 
 
-def _matrix(features: pa.Array | pa.ChunkedArray):
+def _matrix(features: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return flat_values(features)[0].reshape(-1, len(FEATURES))

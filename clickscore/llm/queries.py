@@ -98,7 +98,7 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in repeated 400-byte strings, and a digest of the rest."""
-    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    n_removed = F.expr("aggregate(removed, 0L, (n, span) -> n + span.end - span.start)")
     return remove_repeated_strings(_documents(spark, data_dir), length=400).select(
         "doc_id",
         "n_bytes",

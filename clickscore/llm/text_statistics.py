@@ -74,7 +74,8 @@ def _word_counts(texts: Texts) -> dict[str, np.ndarray]:
     words, offsets = split_words(texts)
     numbers = _pair_numbers(owners(offsets), _numbers(words))
     starts = ranges(offsets[:-1], np.maximum(np.diff(offsets) - 2, 0))
-    windows = _pair_numbers(_pair_numbers(numbers[starts], numbers[starts + 1]), numbers[starts + 2])
+    pairs = _pair_numbers(numbers[starts], numbers[starts + 1])
+    windows = _pair_numbers(pairs, numbers[starts + 2])
     repeats = starts[np.bincount(windows)[windows] > 1]
     return {
         "n_words": np.diff(offsets),

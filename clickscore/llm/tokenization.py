@@ -196,4 +196,5 @@ class _Decoder:
         texts = byte_strings(data, piece_offsets[bounds])
         if not self._vocabulary.leading_blank:
             return texts
-        return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
+        without_first = pc.binary_replace_slice(texts, 0, 1, "")
+        return pc.if_else(pc.starts_with(texts, " "), without_first, texts)

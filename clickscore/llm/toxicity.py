@@ -118,7 +118,7 @@ def _choose_grams(
     ]
     terms = (F.when(n > 0, 2 * n * F.ln(n / due)).otherwise(0) for n, due in observed_and_expected)
     ratio = F.ln((toxic + 1) / (n_toxic + 2)) - F.ln((clean + 1) / (n_clean + 2))
-    rated = counts.select("gram", ratio.alias("ratio"), reduce(operator.add, terms).alias("evidence"))
+    rated = counts.withColumns({"ratio": ratio, "evidence": reduce(operator.add, terms)})
     best = rated.where(F.col("evidence") >= _MIN_EVIDENCE).orderBy(F.desc("evidence"), "gram")
     chosen = best.limit(max_grams).toArrow()
     return chosen["gram"].to_numpy(), chosen["ratio"].to_numpy()

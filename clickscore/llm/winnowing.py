@@ -36,7 +36,7 @@ def _choices(length: int) -> int:
 
 
 def fingerprint_runs(data: np.ndarray, offsets: np.ndarray, length: int, section: int) -> Runs:
-    """Cover all windows within documents by runs, which also end after every ``section`` windows."""
+    """Cover all windows within documents by runs, which also end every ``section`` windows."""
     ends = np.maximum(offsets[1:] - length + 1, offsets[:-1])
     n_sections = -((offsets[:-1] - ends) // section)
     section_starts = np.repeat(offsets[:-1], n_sections) + section * ranges(0, n_sections)

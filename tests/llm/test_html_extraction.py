@@ -15,11 +15,13 @@ SEMANTIC = """<!DOCTYPE html><html><head><title>{title}</title><script>var a = "
 <div class="cookieBanner">{noise}</div><main><article><header><h1>{title}</h1></header>{body}
 <div class="ad-slot">{noise}</div><form><p>{noise}<input></form>
 <section id="comments"><article><p>{noise}</p></article></section></article>
-<article><a href="/next">{noise}</a></article></main><aside>{noise}</aside><footer>{noise}</footer>"""
+<article><a href="/next">{noise}</a></article></main>
+<aside>{noise}</aside><footer>{noise}</footer>"""
 NAMED = """<body><div id="header">{noise}</div><div class="wrap"><h1>{title}</h1>
 <div class="entry-content">{body}</div><div class="sidebar"><p>{noise}</div></div>
 <div class="comment"><p>{noise}</p></div>"""
-OPAQUE = """<div class=k1><div class=k2>{noise}</div><div class=k3><h1>{title}</h1><div class=k4>{body}</div>
+OPAQUE = """<div class=k1><div class=k2>{noise}</div><div class=k3><h1>{title}</h1>
+<div class=k4>{body}</div>
 <div class=k5><h3>What our readers say</h3>{comments}</div></div></div>""".replace(
     "{comments}", "<div class=k6><b>A reader</b><p>{noise}</p></div>" * 9
 )
@@ -28,11 +30,11 @@ BARE = """<body><div><a href="/a">News</a> <a href="/b">{noise}</a></div>
 <p>All rights are reserved by the owners of this site.</p>"""
 
 
-def site(template, host, n_pages, first_id=0):
+def site(template, host, n_pages):
     """Rows of id, url and html, and of id, url and the article."""
     rng = random.Random(host)
     pages, articles = [], []
-    for page_id in range(first_id, first_id + n_pages):
+    for page_id in range(n_pages):
         title = prose(rng, 5)
         paragraphs = [prose(rng, rng.randrange(15, 90)) for _ in range(rng.randint(1, 5))]
         body = "".join(f"<p>{paragraph}" for paragraph in paragraphs)
@@ -78,7 +80,8 @@ def test_unmarked_boilerplate_is_known_only_by_its_repeats_within_a_host(spark):
 
 
 def test_a_notice_in_every_article_goes_but_a_shared_quotation_stays(spark):
-    pages, articles = site("<article><h1>{title}</h1>{body}<p>Tell your friends about us!", "a.test", 20)
+    template = "<article><h1>{title}</h1>{body}<p>Tell your friends about us!"
+    pages, articles = site(template, "a.test", 20)
     quotation = "A saying that a third of the articles happen to quote."
     for at in range(0, 20, 3):
         pages[at] = (*pages[at][:2], f"{pages[at][2]}<p>{quotation}")

@@ -47,7 +47,8 @@ class PlainContextTree:
             change = 0.0
             for node in ((context[start:], bits) for start in range(self.depth + 1)):
                 counts = [n + (bit == value) for value, n in enumerate(self.counts[node])]
-                change = self.weigh(node, counts, self.children[node] + change) - self.weighted[node]
+                weighted = self.weigh(node, counts, self.children[node] + change)
+                change = weighted - self.weighted[node]
             total += change
         return total / math.log(10)
 
@@ -83,7 +84,8 @@ def test_scores_match_the_definitions_whatever_is_broadcast(spark, depth, broadc
     rng = random.Random(depth)
     rows = [(n, prose(rng, 25).title() + " " + "long" * 9) for n in range(1, 30)] + ODD_ROWS
     docs = with_clashing_columns(documents(spark, rows))
-    scored = score_documents(docs, F.expr("doc_id % 3 != 0"), depth, broadcast_entries=broadcast_entries)
+    training = F.expr("doc_id % 3 != 0")
+    scored = score_documents(docs, training, depth, broadcast_entries=broadcast_entries)
     expected = in_order(by_brute_force(rows, depth))
     assert in_order(scored.collect()) == [pytest.approx(row, rel=1e-7) for row in expected]
 

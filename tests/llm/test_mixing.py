@@ -2,7 +2,6 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from clickscore.llm.mixing import Mixture, cyclic_weights
 from clickscore.sources.literals import small_frame
@@ -52,7 +51,8 @@ def test_each_source_comes_within_half_a_document_of_its_target(corpus, mixture)
     by_source = defaultdict(list)
     for row in mixture.plan().collect():
         by_source[row.source].append(row)
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert abs(row.copies - row.target / max(row.source_size, 1)) < 1
         assert row.taken == row.copies * row.size <= 2 * row.size
     for source, rows in by_source.items():
@@ -77,10 +77,7 @@ def test_reruns_agree_whatever_the_order_and_partitions(spark, corpus, mixture):
 
 
 def test_short_and_long_documents_keep_their_expected_copies(spark):
-    size = F.when(F.col("id") % 2 == 0, 1).otherwise(20)
-    docs = spark.range(6000).select(
-        F.col("id").alias("doc_id"), F.repeat(F.lit("w "), size).alias("text"), F.lit("s").alias("source")
-    )
+    docs = sourced(spark, [(n, "w " * (20 if n % 2 else 1), "s") for n in range(6000)])
     weights = small_frame(spark, [("s", 1.0), ("absent", 5.0)], "source string, weight double")
     plan = Mixture(docs, weights, budget=0.3, seed=1, node_rows=20).plan()
     for _, mean in plan.groupBy("size").avg("copies").collect():

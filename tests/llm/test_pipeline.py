@@ -37,7 +37,7 @@ def test_every_stage_takes_effect(spark, folder):
     assert all(row.round_trip for row in mixed)
 
 
-@pytest.mark.parametrize("rows", [[*ODD_ROWS, (999, "is there twice over")], []], ids=["odd", "empty"])
+@pytest.mark.parametrize("rows", [[*ODD_ROWS, (999, "is there twice over")], []])
 def test_stages_keep_their_columns(spark, folder, tmp_path, rows):
     source = F.when(F.col("doc_id") > 903, "web")
     docs = with_clashing_columns(described(documents(spark, rows))).withColumn("source", source)

@@ -72,7 +72,8 @@ def test_without_labels_only_the_fixed_rules_reject(spark):
     def distinct_words(count):
         return " ".join(f"w{n}" for n in range(count))
 
-    texts = [distinct_words(49), distinct_words(50), *("x " * n + distinct_words(30) for n in (30, 31))]
+    texts = [distinct_words(49), distinct_words(50)]
+    texts += ["x " * repeats + distinct_words(30) for repeats in (30, 31)]
     statistics = text_statistics(documents(spark, enumerate(texts)))
     trees = train_quality(statistics, small_frame(spark, [], "doc_id long, quality int"))
     verdicts = judge_quality(statistics, trees).orderBy("doc_id").collect()

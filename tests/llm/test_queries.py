@@ -41,8 +41,8 @@ def test_toxicity_beats_the_majority_on_held_out_documents(spark, small):
 
 
 def test_quality_verdicts_follow_the_labels_where_the_fixed_rules_pass(spark, small):
-    verdicts = queries.quality_verdicts(spark, small.folder).where("NOT base_failed").drop("quality")
-    rows = verdicts.join(small.table("labels"), "doc_id").collect()
+    verdicts = queries.quality_verdicts(spark, small.folder).where("NOT base_failed")
+    rows = verdicts.drop("quality").join(small.table("labels"), "doc_id").collect()
     assert sum(row.kept == row.quality for row in rows) >= 0.99 * len(rows) > 0
 
 
