@@ -90,7 +90,9 @@ class PointSummary:
         return _best_outcome(self.totals_of_each, self.starts(settings), settings)
 
 
-def lloyd(totals: Totals, starts: Sequence[Centres], settings: Settings) -> list[tuple[Centres, int]]:
+def lloyd(
+    totals: Totals, starts: Sequence[Centres], settings: Settings
+) -> list[tuple[Centres, int]]:
     """From each start, move the centres to the means of their points until they settle.
 
     Also counts each start's steps. Ties go to the lowest number, and a centre without points stays

@@ -172,7 +172,7 @@ def _scan(spark: SparkSession, files: Sequence[Entry]) -> DataFrame:
     most = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     share = sum(file.size for file in files) // spark.sparkContext.defaultParallelism + 1
     size = min(max(share, WHOLE_FILE_BYTES // 2), most)
-    sizes = dict.fromkeys(["spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"], size)
+    sizes = {"spark.sql.files.maxPartitionBytes": size, "spark.sql.files.openCostInBytes": size}
     paths = [escape_glob(file.path) for file in files]
     line = F.col("value")
     bare = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)

@@ -37,7 +37,8 @@ def _files_under(system: FileSystem, entries: Iterable[Entry]) -> Iterator[Entry
             yield entry
         else:
             inside = system.entries_in(entry.path)
-            yield from _files_under(system, (e for e in inside if e.size is not None or "=" in e.name))
+            wanted = (inner for inner in inside if inner.size is not None or "=" in inner.name)
+            yield from _files_under(system, wanted)
 
 
 def is_hidden(file: Entry) -> bool:

@@ -48,7 +48,8 @@ class FileSystem:
 
     def names_in(self, folder: str) -> list[str]:
         """The names in a folder, sorted; none if the folder is absent."""
-        return sorted(entry.name for entry in self.entries_in(folder)) if self.exists(folder) else []
+        entries = self.entries_in(folder) if self.exists(folder) else []
+        return sorted(entry.name for entry in entries)
 
     def entries_in(self, folder: str) -> list[Entry]:
         system, location = self._locate(folder)

@@ -59,16 +59,11 @@ def _read_ranges(
         raw = system.open_input_file(location)
         stream = pa.CompressedInputStream(raw, part["codec"]) if part["codec"] else raw
         with io.BufferedReader(stream) as file:
-            if strip_mark and file.peek(3).startswith(BOM_UTF8):
-                position = len(file.read(3))
-            else:
-                position = 0
-            top = _up_to_header(file)
-            skipped = 0
-            for lines in _lines_in(file, position + len(top), part["start"], part["end"], piece_bytes):
-                text = (top + lines).decode(errors="replace")
-                piece = {"file_name": part["file_name"], "file_text": text, "lines_skipped": skipped}
-                yield pa.RecordBatch.from_pylist([piece])
+            mark = file.read(3) if strip_mark and file.peek(3).startswith(BOM_UTF8) else b""
+            top, skipped = _up_to_header(file), 0
+            for lines in _lines_in(file, len(mark + top), part["start"], part["end"], piece_bytes):
+                piece = [[part["file_name"]], [(top + lines).decode(errors="replace")], [skipped]]
+                yield pa.record_batch(piece, ["file_name", "file_text", "lines_skipped"])
                 skipped += lines.count(b"\n")
 
 

@@ -68,12 +68,13 @@ def test_separate_groups_of_codes_are_found_on_every_route(spark, monkeypatch, l
 
 
 def test_many_points_rank_all_starts_on_all_points_within_the_rounds_allowed(spark, monkeypatch):
-    points = kmeans.weighted_points(frame(spark, SLOTS.astype(int).tolist(), "weekday int, hour int"))
+    slots = frame(spark, SLOTS.astype(int).tolist(), "weekday int, hour int")
+    points = kmeans.weighted_points(slots)
     settings, everything = Settings("KMeans", {"maxIterations": 2}), kmeans.PointSummary.of(points)
     monkeypatch.setattr(kmeans, "SUMMARY_POINTS", 12)
     starts = kmeans.PointSummary.of(points, settings["seed"]).starts(settings)
-    outcomes = [kmeans.lloyd(everything.totals_of_each, [start], settings)[0][0] for start in starts]
-    best = min(outcomes, key=everything.cost)
+    one_by_one = (kmeans.lloyd(everything.totals_of_each, [start], settings) for start in starts)
+    best = min((centres for [(centres, _)] in one_by_one), key=everything.cost)
     assert np.array(kmeans.fit_kmeans(points, settings).centres) == pytest.approx(np.array(best))
 
 

@@ -114,14 +114,15 @@ def test_a_large_file_is_scanned_once(spark, folder, monkeypatch):
 
 
 @pytest.mark.parametrize("whole_file_bytes", [1, 10_000])
-def test_a_lenient_reading_is_the_same_on_every_route(spark, tmp_path, monkeypatch, whole_file_bytes):
+def test_a_lenient_reading_is_alike_on_all_routes(spark, tmp_path, monkeypatch, whole_file_bytes):
     monkeypatch.setattr(csv_blocks, "WHOLE_FILE_BYTES", whole_file_bytes)
     text = f"\ufeff{TRAIN_HEADER}\n 7,+1,2.0,3.5,x,2024-03-01T10:00:00,,1\r".encode()
     names = ["_a.csv", "_b.csv.gz", "c.csv", "d.csv.gz"]
     for name in names:
         (tmp_path / name).write_bytes(gzip.compress(text) if name.endswith("gz") else text)
     values = (7, 1, 2, None, None, datetime(2024, 3, 1, 10), None, 1)
-    lenient, strict = (read_clicks(spark, str(tmp_path), TRAIN_CLICKS, flag) for flag in (True, False))
+    lenient = read_clicks(spark, str(tmp_path), TRAIN_CLICKS, lenient=True)
+    strict = read_clicks(spark, str(tmp_path), TRAIN_CLICKS)
     assert rows_of(lenient) == [(name, *values) for name in names]
     assert rows_of(strict.select("ip", "app", "click_time")) == [(None,) * 3] * 4
 

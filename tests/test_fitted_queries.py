@@ -8,11 +8,13 @@ import numpy as np
 import pytest
 
 from clickscore.concurrency import map_concurrently
+from clickscore.operators.features import distinct_examples, with_cluster
 from clickscore.queries import clustering, evaluation, preparation, training, tuning
 from clickscore.schema import BASE_FEATURES, CLUSTERED_FEATURES, SCORE_CLICKS
 from clickscore.settings import Settings
 from tests.duck import TABLES
 from tests.samples import (
+    click,
     example_rows,
     frame,
     mean_log_loss,
@@ -122,6 +124,18 @@ def test_the_comparison_agrees_with_the_single_jobs(results, x, folds):
     assert list(compared.accuracy_rank) == list((-compared.accuracy).rank(method="min"))
 
 
+def test_the_logistic_descent_query_follows_its_recurrence_on_small_codes(spark, tiny, tmp_path):
+    for name in (name for name in TABLES if "model" in name):
+        shutil.copyfile(f"{tiny.folder}/{name}.parquet", tmp_path / f"{name}.parquet")
+    clicks = [click(*row[:5], hours=row[6], label=row[7]) for row in (TABLE % 3).tolist()]
+    frame(spark, clicks).coalesce(1).write.parquet(f"{tmp_path}/train_clicks.parquet")
+    weights = list(training.train_descent_logistic(spark, str(tmp_path)).toPandas().weight)
+    examples = with_cluster(distinct_examples(frame(spark, clicks)), tiny.store().load_clusters())
+    table = np.array(examples.select(*CLUSTERED_FEATURES, "is_attributed").collect(), dtype=float)
+    assert weights == pytest.approx(plain_descent(table[:, :8], table[:, 8], Settings("LRsgd"))[0])
+    assert any(weights)
+
+
 def test_descents_follow_their_recurrence(results, x):
     raw, _ = plain_descent(x, Y, Settings("SVM"))
     assert list(results[training.train_svm].weight) == pytest.approx(raw)

@@ -1,7 +1,6 @@
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from clickscore.plans import ingestion
 from clickscore.sources import updatable_table
@@ -94,7 +93,8 @@ def test_small_folders_are_compacted_without_the_large_one(spark, tmp_path, monk
     for ids in (range(50), [0, 50], [50, 51], [51], [52]):
         table.insert_new(frame(spark, zip(ids), "id int"))
     assert rows_of(table.read()) == list(zip(range(53)))
-    assert (table.latest().version, list(table.latest().content["sizes"].values())) == (4, [50, 2, 1])
+    version, content = table.latest()
+    assert (version, list(content["sizes"].values())) == (4, [50, 2, 1])
     matching = table.read_matching(frame(spark, [(7,), (99,)], "id int"))
     assert "In(id, [7,99])" in matching._jdf.queryExecution().sparkPlan().toString()
     assert rows_of(matching) == [(7,)]

@@ -194,7 +194,9 @@ def test_a_landing_folder_is_scored_file_by_file(spark, deployed, tmp_path):
     ],
     ids=["column", "lines", "empty"],
 )
-def test_unusable_input_leaves_the_earlier_output(spark, deployed, csv_file, tmp_path, text, complaint):
+def test_unusable_input_leaves_the_earlier_output(
+    spark, deployed, csv_file, tmp_path, text, complaint
+):
     output, bad_file = str(tmp_path / "out"), tmp_path / "bad.csv"
     earlier = scoring.score_files(spark, csv_file, deployed, output)
     bad_file.write_text(text)
