@@ -9,16 +9,18 @@ The pairing runs up a tree. Each node settles all its documents but one, which m
 The last one of a source is rounded, so a source misses its target by at most half a document.
 """
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickscore.llm.arrays import scramble, split_words, text_chunks
-from clickscore.llm.tables import broadcast_if_small, stored
+from clickscore.llm.tables import broadcast_if_small, stored, text_or_empty
 
 NODE_ROWS = 1024
 
@@ -29,9 +31,15 @@ _REPEATS_AT_ONCE = 10_000
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """A ``weight`` per ``source``: the cycle's values in turn, by code point and with null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
+    ordered = docs.select("source").distinct().sort(F.asc_nulls_last("source"))
+    # Each partition numbers its own sources, so that no task has to see them all.
+    numbers = {"part": F.spark_partition_id(), "place": F.monotonically_increasing_id() % 2**33}
+    sources = stored(ordered.withColumns(numbers), "sources")
+    sizes = Counter(dict(sources.groupBy("part").count().collect()))
+    starts = accumulate((sizes[part] for part in range(max(sizes, default=0))), initial=0)
+    place = F.lit(list(starts))[F.col("part")] + F.col("place")
     weight = F.lit([float(value) for value in cycle])[place % len(cycle)]
-    return docs.select("source").distinct().withColumn("weight", weight)
+    return sources.select("source", weight.alias("weight"))
 
 
 class Mixture:
@@ -57,7 +65,8 @@ class Mixture:
     ):
         if budget < 0 or max_epochs <= 0 or node_rows < 2:
             raise ValueError("budget must be at least 0, max_epochs above 0, and node_rows above 1")
-        self._rows = docs.select(*_identity(seed), "text", F.struct("*").alias("row"))
+        text = text_or_empty().alias("text")
+        self._rows = docs.select(*_identity(seed), text, F.struct("*").alias("row"))
         texts = self._rows.drop("row")
         sized = texts.mapInArrow(_count_words, texts.drop("text").schema.toDDL() + ", size long")
         units = sized.groupBy(*_IDENTITY, "size").agg(F.count("*").alias("n_rows"))

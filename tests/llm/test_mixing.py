@@ -84,6 +84,13 @@ def test_short_and_long_documents_keep_their_expected_copies(spark):
         assert mean == pytest.approx(0.3, abs=0.03)
 
 
+def test_weights_cycle_across_partitions(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    names = [*(f"s{n:03}" for n in range(100)), None]
+    weights = cyclic_weights(sourced(spark, [(0, "", name) for name in names[::-1]]), (3, 1, 2))
+    assert dict(weights.collect()) == {name: (3, 1, 2)[n % 3] for n, name in enumerate(names)}
+
+
 def test_an_empty_table(spark):
     empty = mix(sourced(spark, []))
     assert empty.plan().count() == empty.documents().count() == 0
