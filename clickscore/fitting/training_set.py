@@ -20,6 +20,7 @@ from clickscore.models import Classifier, Clusters
 from clickscore.operators.features import with_cluster
 from clickscore.operators.folds import FOLD, FOLDS, SEED, with_fold
 from clickscore.operators.prediction import with_result
+from clickscore.operators.trees import broadcast_share
 from clickscore.schema import LABEL
 from clickscore.sources.scratch import materialise
 
