@@ -26,6 +26,7 @@ from clickscore.sources.filesystem import escape_glob
 from clickscore.sources.literals import small_frame
 from clickscore.sources.model_store import ModelStore
 from clickscore.sources.outputs import replacing
+from clickscore.sources.scratch import scratch_space
 
 # One row per validated fold. kmeans_params is null with clustering off.
 REPORT = (
@@ -104,6 +105,7 @@ def train_models(
     """
     training, clusters = _prepare(clicks, store, options)
 
+    @scratch_space()
     def train(model_types: Sequence[str]) -> None:
         settings = [options.settings(name) for name in model_types]
         trials = [Fit(s, f, options.clustering) for s in settings for f in range(options.max_folds)]
@@ -133,6 +135,7 @@ def resume_training(
     store.load_classifiers(kept, options.clustering)
     training, _ = _prepare(clicks, store, options)
 
+    @scratch_space()
     def train(model_types: Sequence[str]) -> None:
         fits = [Fit(options.settings(name), None, options.clustering) for name in model_types]
         for model in training.fit(fits):

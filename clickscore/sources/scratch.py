@@ -32,18 +32,26 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 
 class ScratchFolder:
-    """A fresh shared folder that its maker, or the enclosing ``scratch_space``, frees again."""
+    """An unused ``path`` within a fresh shared folder.
+
+    Its maker can free it. If not, the enclosing ``scratch_space`` does, or the application's end.
+    """
 
     def __init__(self, spark: SparkSession, purpose: str):
+        own = fresh_folder(spark, purpose)
+        self.path = f"{own}/content"
         self._spark = spark
-        self.path = fresh_folder(spark, purpose)
+        self._folder = spark._jvm.org.apache.hadoop.fs.Path(own)
+        self._system = self._folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         if scope := _scope.get():
             scope.callback(self.discard)
+        else:
+            self._system.mkdirs(self._folder)
+            self._system.deleteOnExit(self._folder)
 
     def discard(self) -> None:
-        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        settings = self._spark.sparkContext._jsc.hadoopConfiguration()
-        folder.getFileSystem(settings).delete(folder, True)
+        self._system.delete(self._folder, True)
+        self._system.cancelDeleteOnExit(self._folder)
 
 
 def _write_parquet(rows: DataFrame, path: str) -> None:

@@ -7,7 +7,7 @@ import pytest
 
 from clickscore.concurrency import map_concurrently
 from clickscore.sources.outputs import write_predictions, write_table
-from clickscore.sources.scratch import materialise, scratch_space, shared_folder
+from clickscore.sources.scratch import ScratchTable, materialise, scratch_space, shared_folder
 
 
 def is_stored(rows) -> bool:
@@ -38,6 +38,13 @@ def test_a_block_frees_its_own_tables_and_not_those_of_other_jobs(spark):
     assert [is_stored(rows) for rows in (earlier, meanwhile, *own)] == [True, True, False, False]
 
 
+def test_a_table_outside_any_block_is_due_to_be_freed_at_exit(spark):
+    table = ScratchTable(spark.range(1), "test")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(table.path).getParent()
+    system = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    assert system.cancelDeleteOnExit(folder)
+
+
 @pytest.mark.parametrize("write", [write_predictions, write_table])
 def test_only_an_earlier_output_is_ever_replaced(spark, tmp_path, write):
     write(spark.range(5), str(tmp_path / "out [1]"))
