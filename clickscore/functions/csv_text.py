@@ -9,7 +9,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, TimestampNTZType
 
-_INTEGER = r"\A-?[0-9]+\z"
 _DECIMAL = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
 _TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
@@ -60,8 +59,11 @@ def column_names(header: Column) -> Column:
 
 def read_value(text: Column, data_type: DataType) -> Column:
     """The integer or time in ``text``, or null if it is unreadable or does not fit the type."""
-    pattern = _TIME if isinstance(data_type, TimestampNTZType) else _INTEGER
-    return F.when(text.rlike(pattern), text.try_cast(data_type))
+    if isinstance(data_type, TimestampNTZType):
+        return F.when(text.rlike(_TIME), text.try_cast(data_type))
+    # The cast refuses all other faults but padding and a plus sign, which show at the two ends.
+    is_bare = (text >= "-") & (text < ":") & F.substring(text, -1, 1).between("0", "9")
+    return F.when(is_bare, text.try_cast(data_type))
 
 
 def read_value_leniently(text: Column, data_type: DataType) -> Column:

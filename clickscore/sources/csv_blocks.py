@@ -187,9 +187,13 @@ def _scan(spark: SparkSession, files: Sequence[Entry]) -> DataFrame:
 
 def _lines_after_first(lines: DataFrame, ends: DataFrame) -> DataFrame:
     is_header = (F.col("split_start") == 0) & (F.col("row_id") % 2**33 == 0)
-    return lines.join(_with_names(ends), "file_path").select(
+    named = _with_names(ends)
+    headers = {tuple(header) for (header,) in named.select("header").collect()}
+    # If all files have one header, Spark then finds the columns' places once, and not per line.
+    header = F.lit(list(*headers)).cast("array<string>") if len(headers) == 1 else F.col("header")
+    return lines.join(named, "file_path").select(
         "file_name",
-        "header",
+        header.alias("header"),
         F.lit(None).cast("bigint").alias("first_line_no"),
         F.array(F.when(~is_header, F.col("line"))).alias("lines"),
     )

@@ -36,6 +36,7 @@ ODD_FILES = {
 
 ODD_FIELDS = [
     *["", " 1", "1 ", "+1", "-0", "007", "1.0", "1e3", "0x1f", "٣", "NULL", '"5"', '""', '"1,2"'],
+    *["-", "--1", "-+1", "1-1", "1 1", ".1", "1.", "1L", "\t1", "\x7f1", "1\x7f", "1_0", "- 1"],
     *["2147483647", "2147483648", "-2147483648", "9223372036854775807", "9223372036854775808"],
     *["2024-02-29 23:59:59", "2023-02-29 10:00:00", "2024-03-05 24:00:00", "2024-03-05 10:00:60"],
     *["0000-01-01 00:00:00", "2024-3-5 1:02:03", "2024-03-05T10:00:00", "2024-03-05 10:00:00.5"],
