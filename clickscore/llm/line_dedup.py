@@ -147,14 +147,17 @@ def _hashed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
 def _without_lines(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     rows = docs.select(*_row_identity(), F.struct("*").alias("row"))
     joined = rows.join(dropped.hint("shuffle_hash"), ["holder", "text_hash"], "left")
-    split = joined.withColumn("lines", F.split(text_or_empty("row.text"), "\n"))
-    lines = F.col("lines")
-    staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
-    cleaned = F.array_join(F.transform(staying, lambda line_no: lines[line_no]), "\n")
-    row = (
-        F.col("row")
-        .withField("text", F.coalesce(cleaned, "row.text"))
-        .withField("n_lines", F.size(lines).cast("long"))
-        .withField("n_dropped", F.coalesce(F.array_size("dropped"), F.lit(0)).cast("long"))
-    )
-    return split.select(row.alias("row")).select("row.*")
+
+    def clean(lines: Column) -> Column:
+        staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
+        text = F.array_join(F.transform(staying, lambda line_no: lines[line_no]), "\n")
+        return (
+            F.col("row")
+            .withField("text", F.coalesce(text, "row.text"))
+            .withField("n_lines", F.size(lines).cast("long"))
+            .withField("n_dropped", F.coalesce(F.array_size("dropped"), F.lit(0)).cast("long"))
+        )
+
+    # As a function's argument, the text is split once, even within a filter that is pushed down.
+    row = F.transform(F.array(F.split(text_or_empty("row.text"), "\n")), clean)
+    return joined.select(F.inline_outer(row))

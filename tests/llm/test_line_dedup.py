@@ -61,7 +61,8 @@ def test_lines_match_brute_force_for_any_batching(spark, batches, fan_in):
 def test_documents_of_very_many_lines(spark):
     text = "\n".join(f"line number {n}" for n in range(100_000))
     rows = [(2, text + "\nan ending of its own"), (1, text)]
-    assert bag(drop_repeated_lines(documents(spark, rows))) == by_brute_force(rows)
+    cleaned = drop_repeated_lines(documents(spark, rows))
+    assert bag(cleaned.where("length(text) > 0")) == by_brute_force(rows)
 
 
 def test_deliveries_are_cleaned_as_they_come_and_runs_are_compacted(spark):
