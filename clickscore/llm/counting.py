@@ -7,29 +7,36 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A task sums what it holds at this many rows, and hands it over if half of them remain.
-_HELD_ROWS = 1_500_000
-
 Counter = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Table]]
 
 
-def sum_by_key(rows: DataFrame, count: Counter, schema: str) -> DataFrame:
-    """Total the tables that ``count`` makes of the rows, by their first column."""
-    partial_sums = rows.mapInArrow(partial(_sum_in_task, count), schema)
+def sum_by_key(
+    rows: DataFrame, count: Counter, schema: str, held_rows: int = 1_500_000
+) -> DataFrame:
+    """Total the tables that ``count`` makes of the rows, by their first column.
+
+    A task sums what it holds at ``held_rows`` rows, and hands that over if half of them remain.
+    """
+    partial_sums = rows.mapInArrow(partial(_sum_in_task, count, held_rows), schema)
     key, *counts = partial_sums.columns
     return partial_sums.groupBy(key).agg(*(F.sum(name).alias(name) for name in counts))
 
 
-def _sum_in_task(count: Counter, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sum_in_task(
+    count: Counter, held_rows: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     held = []
     for table in count(batches):
         held.append(table)
-        if sum(map(len, held)) >= _HELD_ROWS:
+        if sum(map(len, held)) >= held_rows:
             held = [_summed(held)]
-            if len(held[0]) >= _HELD_ROWS // 2:
+            if len(held[0]) >= held_rows // 2:
                 yield from held.pop().to_batches()
     if held:
         yield from _summed(held).to_batches()
+    # The worker lives on for other tasks, and would keep this memory.
+    held.clear()
+    pa.default_memory_pool().release_unused()
 
 
 def _summed(tables: list[pa.Table]) -> pa.Table:

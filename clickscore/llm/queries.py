@@ -14,7 +14,7 @@ from clickscore.llm.line_dedup import drop_repeated_lines
 from clickscore.llm.mixing import Mixture, cyclic_weights
 from clickscore.llm.quality import judge_quality, train_quality
 from clickscore.llm.substring_dedup import remove_repeated_strings
-from clickscore.llm.tables import stored, text_or_empty
+from clickscore.llm.tables import in_small_batches, stored, text_or_empty
 from clickscore.llm.text_statistics import text_statistics
 from clickscore.llm.tokenization import encode, load_vocabulary
 from clickscore.llm.toxicity import ToxicityModel, toxicity, train_toxicity
@@ -87,7 +87,8 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, and whether its label was kept from the classifier."""
     score = toxicity(fitted_toxicity(spark, data_dir)).alias("score")
-    scored = _documents(spark, data_dir).select("doc_id", _held_out(5).alias("held_out"), score)
+    docs = in_small_batches(_documents(spark, data_dir))
+    scored = docs.select("doc_id", _held_out(5).alias("held_out"), score)
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 

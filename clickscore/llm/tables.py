@@ -8,17 +8,19 @@ from clickscore.sources.scratch import ScratchTable
 
 BROADCAST_ROWS = 1_000_000
 
-# Once a table is written nothing reads the shuffles that led to it, and they can be as large as
-# the corpus. Small Arrow batches keep the Python workers small.
-_WRITE_SETTINGS = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
-}
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+# Once a table is written nothing reads the shuffles that led to it, which can rival the corpus.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _ROW_GROUP_BYTES = 16 * 1024**2
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The same rows, in a session that hands texts to Python a few megabytes at a time."""
+    return with_settings(rows, _SMALL_BATCHES)
+
+
 def _write(rows: DataFrame, path: str) -> None:
-    writer = with_settings(rows, _WRITE_SETTINGS).write
+    writer = with_settings(rows, _SMALL_BATCHES | _FREE_SHUFFLES).write
     writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, compression="zstd")
 
 

@@ -23,7 +23,7 @@ from clickscore.llm.arrays import Texts, lists_of, owners, sum_by_item, text_chu
 from clickscore.llm.character_grams import distinct_grams
 from clickscore.llm.counting import sum_by_key
 from clickscore.llm.labels import labelled_sample
-from clickscore.llm.tables import scratch_table, text_or_empty
+from clickscore.llm.tables import in_small_batches, scratch_table, text_or_empty
 
 EXAMPLES_PER_CLASS = 25_000
 MAX_GRAMS = 4096
@@ -33,6 +33,7 @@ _MIN_EVIDENCE = 10.8
 _L2_PENALTY = 0.3
 _LENGTH_SCALE = 1000
 _CHUNK_BYTES = 256 * 1024
+_HELD_GRAMS = 600_000
 _VECTORS_PER_TASK = 25_000
 
 
@@ -72,7 +73,7 @@ def train_toxicity(
     distinct = texts.join(sample, "doc_id").select("text", "label").distinct()
     with scratch_table(distinct, "toxicity-examples") as examples:
         n_toxic, n_clean = examples.agg(*(F.count_if(F.col("label") == k) for k in (1, 0))).first()
-        grams, ratios = _choose_grams(examples, n_toxic, n_clean, max_grams)
+        grams, ratios = _choose_grams(in_small_batches(examples), n_toxic, n_clean, max_grams)
         if not len(grams):
             odds = (n_toxic + 1e-9) / (n_clean + 1)
             return ToxicityModel(grams, ratios, np.zeros(0), float(np.log(odds)))
@@ -99,7 +100,7 @@ def toxicity(model: ToxicityModel, text: str = "text") -> Column:
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows, with all their columns, whose toxicity is below the threshold."""
-    return docs.where(toxicity(model) < threshold)
+    return in_small_batches(docs).where(toxicity(model) < threshold)
 
 
 def _choose_grams(
@@ -107,7 +108,7 @@ def _choose_grams(
 ) -> tuple[np.ndarray, np.ndarray]:
     if not (n_toxic and n_clean):
         return np.zeros(0, np.int64), np.zeros(0)
-    counts = sum_by_key(examples, _count_grams, "gram long, toxic long, clean long")
+    counts = sum_by_key(examples, _count_grams, "gram long, toxic long, clean long", _HELD_GRAMS)
     toxic, clean = F.col("toxic"), F.col("clean")
     share = (toxic + clean) / (n_toxic + n_clean)
     observed_and_expected = [
