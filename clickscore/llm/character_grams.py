@@ -9,7 +9,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from clickscore.llm.arrays import Texts, offsets_of, starts_run
 
@@ -18,17 +17,22 @@ LONGEST_WORD_START = 16
 
 _GRAM_BITS = 40
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_SLICE_CHARS = 1 << 16
+_SLICE_CHARS = 1 << 15
+_SIEVE_MASK = (1 << 19) - 1
 _SEPARATORS_AS_BLANKS = bytes(
     code if code > 127 or chr(code).isalnum() else ord(" ") for code in range(256)
 )
 
 
-def distinct_grams(texts: Texts, among: pa.Array | None = None) -> tuple[np.ndarray, np.ndarray]:
+def distinct_grams(texts: Texts, among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct grams in ascending order, and their offsets.
 
-    With ``among``, only those grams are looked for, and each is given as its place in that array.
+    With an ascending ``among``, only those grams are looked for, and given as their places in it.
     """
+    # Most other grams are told apart by their low bits alone, which spares sorting them.
+    sieve = np.zeros(_SIEVE_MASK + 1, bool)
+    if among is not None:
+        sieve[among & _SIEVE_MASK] = True
     padded = [_padded(text or b"") for text in texts.cast(pa.large_binary()).to_pylist()]
     points = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
     rows = np.repeat(np.arange(len(padded), dtype=np.int32), list(map(len, padded)))
@@ -36,14 +40,16 @@ def distinct_grams(texts: Texts, among: pa.Array | None = None) -> tuple[np.ndar
     for start in range(0, len(points), _SLICE_CHARS):
         for places, grams in _grams(points[start : start + _SLICE_CHARS + LONGEST_WORD_START]):
             if among is not None:
-                grams = pc.index_in(grams, value_set=among).fill_null(-1).to_numpy()
-                places, grams = places[grams >= 0], grams[grams >= 0]
+                passing = np.flatnonzero(sieve.take(grams & _SIEVE_MASK))
+                places, grams = places[passing], grams[passing]
             pairs = np.sort(rows[start + places].astype(np.int64) << _GRAM_BITS | grams)
             found.append(pairs[starts_run(pairs)])
     pairs = np.sort(np.concatenate(found), kind="stable")
-    pairs = pairs[starts_run(pairs)]
-    counts = np.bincount(pairs >> _GRAM_BITS, minlength=len(padded))
-    return pairs & (1 << _GRAM_BITS) - 1, offsets_of(counts)
+    owners, grams = np.divmod(pairs[starts_run(pairs)], 1 << _GRAM_BITS)
+    if among is not None:
+        wanted = np.isin(grams, among)
+        owners, grams = owners[wanted], np.searchsorted(among, grams[wanted])
+    return grams, offsets_of(np.bincount(owners, minlength=len(padded)))
 
 
 def _padded(text: bytes) -> str:
@@ -56,7 +62,7 @@ def _grams(points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     places = np.arange(len(points) - 1)
     hashes = points[:-1] * _MULTIPLIER
     for size in range(2, LONGEST_WORD_START + 1):
-        last = points[size - 1 :][places]
+        last = points[size - 1 :].take(places)
         hashes = ((hashes ^ hashes >> np.uint64(32)) + last) * _MULTIPLIER
         if size >= GRAM_SIZES[0]:
             yield places, (hashes >> np.uint64(64 - _GRAM_BITS)).view(np.int64)
@@ -64,4 +70,4 @@ def _grams(points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         if size == GRAM_SIZES[-1]:
             growing &= blank[places]
         growing = np.flatnonzero(growing)
-        places, hashes = places[growing], hashes[growing]
+        places, hashes = places.take(growing), hashes.take(growing)

@@ -121,7 +121,7 @@ def _choose_grams(
     ratio = F.ln((toxic + 1) / (n_toxic + 2)) - F.ln((clean + 1) / (n_clean + 2))
     rated = counts.withColumns({"ratio": ratio, "evidence": reduce(operator.add, terms)})
     best = rated.where(F.col("evidence") >= _MIN_EVIDENCE).orderBy(F.desc("evidence"), "gram")
-    chosen = best.limit(max_grams).toArrow()
+    chosen = best.limit(max_grams).toArrow().sort_by("gram")
     return chosen["gram"].to_numpy(), chosen["ratio"].to_numpy()
 
 
@@ -136,7 +136,7 @@ def _features(
     texts: Texts, grams: np.ndarray, ratios: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sparse rows: the places of the grams present, their values, and each text's offsets."""
-    slots, offsets = distinct_grams(texts, among=pa.array(grams))
+    slots, offsets = distinct_grams(texts, among=grams)
     scales = np.sqrt(1 + np.asarray(pc.binary_length(texts).fill_null(0)) / _LENGTH_SCALE)
     return slots, ratios[slots] / scales[owners(offsets)], offsets
 
