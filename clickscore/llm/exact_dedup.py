@@ -49,8 +49,9 @@ def mark_copies(
         stride *= fan_in
         runs = _merge_round(runs, stride)
 
+    # A plain ``inline`` would add a filter on ``run``, which repeats the merge for every entry.
+    copied = runs.select(F.inline_outer("run")).where(F.col("group_size") > 1)
     # The leaf is part of the join key, which spreads a text with very many copies.
-    copied = runs.select(F.inline("run")).where(F.col("group_size") > 1)
     all_leaves = F.sequence(F.lit(0), F.lit(_LEAVES - 1))
     leaves = F.filter(all_leaves, lambda leaf: F.getbit("leaves", leaf) == 1)
     verdicts = copied.select("key", "best", "group_size", F.explode(leaves).alias("leaf"))
