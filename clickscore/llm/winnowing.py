@@ -60,7 +60,7 @@ def _least_substrings(data: np.ndarray, length: int) -> tuple[np.ndarray, np.nda
     span = min(_SLICE_WINDOWS + length - 1, len(data))
     powers = np.cumprod(np.full(span, _BASE, np.uint64))
     inverse_powers = np.cumprod(np.full(span, pow(_BASE, -1, 1 << 64), np.uint64))
-    position_mask = np.uint64((1 << span.bit_length()) - 1)
+    position_mask = np.uint64((1 << (_SLICE_WINDOWS + length).bit_length()) - 1)
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))]
     for start in range(0, len(data) - length + 1, _SLICE_WINDOWS):
         piece = data[start : start + span]
