@@ -49,6 +49,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Python refuses to read a number of thousands of digits.
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 # Browsers stop nesting at this depth too; text further in is kept.
@@ -111,7 +113,7 @@ class _Reader:
         self._pieces: list[tuple[str, _Element]] = []
 
     def add_text(self, text: str) -> None:
-        self._pieces.append((unescape(text), self._open[-1]))
+        self._pieces.append((unescape(_ENDLESS_NUMBER.sub("\ufffd", text)), self._open[-1]))
 
     def open(self, tag: str, attributes: str, number: int) -> None:
         if tag in _BLOCK_TAGS:
@@ -154,20 +156,19 @@ class _Reader:
 
 def _child(parent: _Element, tag: str, attributes: str, number: int) -> _Element:
     marks = _read_attributes(attributes) if attributes else _Marks()
-    furniture, is_header, is_body, classes = marks
-    if tag in ("html", "body", "main"):
-        furniture = is_header = False
     # The header of an article holds its heading; any other belongs to the site.
-    site_header = (is_header or tag == "header") and not parent.article
+    site_header = (marks.is_header or tag == "header") and not parent.article
+    furniture = parent.furniture or marks.furniture or site_header or tag in _FURNITURE_TAGS
+    is_container = tag in _CONTAINER_TAGS
     return _Element(
-        tag,
-        tag if tag in _BLOCK_TAGS else parent.block_tag,
-        parent.furniture or furniture or site_header or tag in _FURNITURE_TAGS,
-        (parent.in_link and tag not in _CONTAINER_TAGS) or (tag == "a" and "href" in attributes),
-        parent.in_form or tag == "form",
-        (*parent.containers, number) if tag in _CONTAINER_TAGS else parent.containers,
-        f"{tag} {classes}".strip() if tag in _CONTAINER_TAGS else parent.style,
-        parent.article or (number if is_body or tag == "article" else 0),
+        tag=tag,
+        block_tag=tag if tag in _BLOCK_TAGS else parent.block_tag,
+        furniture=furniture and tag not in ("html", "body", "main"),
+        in_link="href" in attributes.lower() if tag == "a" else parent.in_link and not is_container,
+        in_form=parent.in_form or tag == "form",
+        containers=(*parent.containers, number) if is_container else parent.containers,
+        style=f"{tag} {marks.classes}".strip() if is_container else parent.style,
+        article=parent.article or (number if marks.is_article_body or tag == "article" else 0),
     )
 
 

@@ -58,13 +58,19 @@ def extracted(spark, pages, **options):
         ("<p>text <button>Like</button>goes on<p> &nbsp; <p", ["text goes on"]),
         ("<div>" * 5000 + "deep", ["deep"]),
         ('<a href="' * 20_000, []),
+        (f"a&#{'9' * 5000};b", ["a\ufffdb"]),
     ],
-    ids=["references", "attributes", "stray", "inline-furniture", "deep", "unclosed"],
+    ids=["references", "attributes", "stray", "inline-furniture", "deep", "unclosed", "number"],
 )
 def test_blocks_of_untidy_markup(html, texts):
     assert [block.text for block in page_blocks(html)] == texts
 
 
+def test_the_main_element_is_no_furniture_whatever_its_wrapper_is_called():
+    blocks = page_blocks('<div class="content-sidebar-wrap"><main>text</main><p>links</div>')
+    assert [block.furniture for block in blocks] == [False, True]
+
+
 @pytest.mark.parametrize("broadcast_rows", [0, 10])
 def test_articles_of_several_sites_with_one_cut_into_shards(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr(tables, "BROADCAST_ROWS", broadcast_rows)
