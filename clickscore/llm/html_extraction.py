@@ -30,6 +30,9 @@ _MIN_TOKENS = 5
 _TEMPLATE_PAGES, _TEMPLATE_SHARE = 3, 0.1
 # Within the article itself, only text that nearly every page has counts as template.
 _STAMP_PAGES, _STAMP_SHARE = 8, 0.9
+# More of that than this, and than the page's own text, is an article that was copied instead.
+_STAMP_CHARS = 300
+_SUBHEADINGS = ("h2", "h3", "h4", "h5", "h6")
 # A block with this share of its text in links is no prose.
 _LINK_SHARE = 0.5
 # A run of unique text is long if it has this share of the longest.
@@ -110,8 +113,10 @@ def _article(blocks: list[Block], in_template: np.ndarray, stamped: np.ndarray)
         chosen = _marked_article(blocks, marked, set(unique))
     else:
         chosen = _unmarked_article(blocks, content, unique)
-    if sum(len(blocks[at].text) * (-1 if stamped[at] else 1) for at in chosen) > 0:
-        chosen = [at for at in chosen if not stamped[at]]
+    own = [at for at in chosen if not stamped[at]]
+    n_own, n_all = (sum(len(blocks[at].text) for at in some) for some in (own, chosen))
+    if own and n_all - n_own <= max(n_own, _STAMP_CHARS):
+        chosen = own
     # Many sites put the heading just before the container of the text.
     if chosen and all(blocks[at].tag != "h1" for at in chosen):
         before = [at for at in unique if at < chosen[0]][-1:]
@@ -139,22 +144,37 @@ def _unmarked_article(blocks: list[Block], content: list[int], unique: list[int]
     """The first container after the heading with a long unique run, and its like beside it."""
     heading = next((at for at in unique if blocks[at].tag == "h1"), 0)
     following = [at for at in unique if at >= heading]
-    runs = Counter()
-    for at in following:
-        runs[blocks[at].containers] += len(blocks[at].text)
-    if not runs:
+    if not following:
         return []
-    least = _RUN_SHARE * max(runs.values())
-    lead = next(blocks[at] for at in following if runs[blocks[at].containers] >= least)
+    # A heading of the template, such as "Comments", opens something else.
+    later = set(range(following[0], len(blocks))) - set(unique)
+    end = min((at for at in later if blocks[at].tag in _SUBHEADINGS), default=len(blocks))
+    opening = [blocks[at] for at in following if at < end and blocks[at].tag != "h1"]
+    lead = _first_long_run(opening or [blocks[at] for at in following])
 
     def beside_lead(block: Block) -> bool:
         siblings = (block.containers[:-1], block.style) == (lead.containers[:-1], lead.style)
-        # Plain divs look alike whatever they hold, unless they serve as paragraphs.
-        telling = lead.style != "div" or block.tag == lead.tag == "div"
+        # Plain divs and cells look alike whatever they hold, unless the divs serve as paragraphs.
+        telling = lead.style not in ("div", "td") or block.tag == lead.tag == "div"
         return block.containers == lead.containers or (siblings and telling)
 
-    first, *_, last = [at for at in following if beside_lead(blocks[at])] * 2
-    between = {at for at in following if first <= at <= last}
-    chosen = [at for at in content if beside_lead(blocks[at]) or at in between]
-    # Without a container, only the unique text shows where the article starts and ends.
-    return chosen if lead.style else [at for at in chosen if first <= at <= last]
+    run = [at for at in following if beside_lead(blocks[at])]
+
+    def belongs(at: int) -> bool:
+        block = blocks[at]
+        if run[0] <= at <= run[-1]:
+            return at not in later or beside_lead(block)
+        # Only a container shows that repeated text at either end is the article's.
+        contained = lead.style and block.containers == lead.containers
+        return bool(contained) and at >= heading and block.link_share < _LINK_SHARE
+
+    return list(filter(belongs, content))
+
+
+def _first_long_run(blocks: list[Block]) -> Block:
+    """The first block of the first container that has much of these blocks' text."""
+    runs = Counter()
+    for block in blocks:
+        runs[block.containers] += len(block.text)
+    least = _RUN_SHARE * max(runs.values())
+    return next(block for block in blocks if runs[block.containers] >= least)

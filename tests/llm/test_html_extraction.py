@@ -9,7 +9,7 @@ from clickscore.llm.page_blocks import page_blocks
 from clickscore.sources.literals import small_frame
 from tests.llm.corpus import bag, prose, with_clashing_columns
 
-# Made up for the test: the templates of four sites, from fully marked up to not at all.
+# Made up for the test: the templates of five sites, from fully marked up to not at all.
 SEMANTIC = """<!DOCTYPE html><html><head><title>{title}</title><script>var a = "</p>";</script>
 <body class="has-sidebar"><header><h1>The Daily Test</h1></header><nav><a href=/>Home</a></nav>
 <div class="cookieBanner">{noise}</div><main><article><header><h1>{title}</h1></header>{body}
@@ -23,8 +23,10 @@ NAMED = """<body><div id="header">{noise}</div><div class="wrap"><h1>{title}</h1
 OPAQUE = """<div class=k1><div class=k2>{noise}</div><div class=k3><h1>{title}</h1>
 <div class=k4>{body}</div>
 <div class=k5><h3>What our readers say</h3>{comments}</div></div></div>""".replace(
-    "{comments}", "<div class=k6><b>A reader</b><p>{noise}</p></div>" * 9
+    "{comments}", "<div class=k6><b>A reader</b><p>{noise} {noise}</p></div>" * 9
 )
+TABLES = """<table><tr><td><a href=/>Home</a><p>{noise}<td><h1>{title}</h1>{body}<td><p>{noise}
+<tr><td>Best viewed in any browser at all.</table>"""
 BARE = """<body><div><a href="/a">News</a> <a href="/b">{noise}</a></div>
 <p>We use small files to remember you, and by staying you agree.</p><h1>{title}</h1>{body}
 <p>All rights are reserved by the owners of this site.</p>"""
@@ -36,7 +38,7 @@ def site(template, host, n_pages):
     pages, articles = [], []
     for page_id in range(n_pages):
         title = prose(rng, 5)
-        paragraphs = [prose(rng, rng.randrange(15, 90)) for _ in range(rng.randint(1, 5))]
+        paragraphs = [prose(rng, rng.choice([2, 15, 40, 90])) for _ in range(rng.randint(1, 5))]
         body = "".join(f"<p>{paragraph}" for paragraph in paragraphs)
         url = f"https://{host}/{page_id}"
         pages.append((page_id, url, template.format(title=title, body=body, noise=prose(rng, 12))))
@@ -74,14 +76,14 @@ def test_the_main_element_is_no_furniture_whatever_its_wrapper_is_called():
 @pytest.mark.parametrize("broadcast_rows", [0, 10])
 def test_articles_of_several_sites_with_one_cut_into_shards(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr(tables, "BROADCAST_ROWS", broadcast_rows)
-    sizes = {SEMANTIC: 20, NAMED: 2, OPAQUE: 20, BARE: 200}
+    sizes = {SEMANTIC: 20, NAMED: 2, OPAQUE: 60, TABLES: 9, BARE: 200}
     sites = [site(template, f"{no}.test", sizes[template]) for no, template in enumerate(sizes)]
     pages, articles = (sum(parts, []) for parts in zip(*sites))
     assert extracted(spark, pages, shard_pages=30) == Counter(articles)
 
 
 def test_unmarked_boilerplate_is_known_only_by_its_repeats_within_a_host(spark):
-    pages = [site(BARE, f"host{n}.test", 1, n)[0][0] for n in range(10)]
+    pages = [site(BARE, f"host{n}.test", 1)[0][0] for n in range(10)]
     assert all("All rights are reserved" in text for _, _, text in extracted(spark, pages))
 
 
