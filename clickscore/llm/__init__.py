@@ -1,7 +1,11 @@
 """Preparing text corpora for language-model training. Nothing else in the library needs this.
 
 Documents are rows with an integer ``doc_id`` and a ``text``. Each operator states in its docstring
-what becomes of nulls, empty texts and repeated rows. An empty table gives an empty result.
+what becomes of nulls, empty texts, ties and repeated rows. Three rules hold for all of them:
+
+- A text is read whole however long it is, and costs one task memory in proportion to its length.
+- Other columns may have any name. They are either left out of the result or passed on unchanged.
+- An empty table gives an empty result with the usual columns.
 """
 
 import sys

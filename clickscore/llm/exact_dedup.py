@@ -32,7 +32,8 @@ def mark_copies(
 
     Returns one row per input row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and the binary
     SHA-256 ``digest``. A null text equals the empty text. A null ``doc_id`` loses to any other.
-    Exactly one row of each text is kept, even among repeated rows.
+    Exactly one row of each text is kept, even among repeated rows. Texts of any length are hashed
+    whole. Other columns are ignored; no rows give no rows.
     """
     if keep not in ("smallest", "largest") or fan_in < 2:
         raise ValueError("keep must be 'smallest' or 'largest', and fan_in at least 2")

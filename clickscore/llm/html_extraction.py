@@ -49,7 +49,8 @@ def extract_main_text(pages: DataFrame, shard_pages: int = SHARD_PAGES) -> DataF
     template, so every page is searched and no task holds a whole host.
 
     A page with null html or no article gives an empty text. Pages without a host count as one host.
-    Repeated rows each get their text, and count once as evidence.
+    Repeated rows each get their text, and count once as evidence. A page of any length is read
+    whole. Other columns are ignored; no rows give no rows.
     """
     found = (F.regexp_extract(text_or_empty("url"), _HOST, group) for group in (1, 2))
     rows = pages.select(

@@ -34,6 +34,7 @@ def drop_repeated_lines(
     Returns every input row with its ``text`` cleaned, ``n_lines`` before dropping and
     ``n_dropped``; input columns of those names are replaced. A null text stays null and counts as
     one empty line. Rows with the same ``doc_id`` are one document, and a null id comes last.
+    Texts may have any number of lines. Other columns are passed on; no rows give no rows.
     """
     with scratch_table(_hashed_lines(docs, min_chars), "line-hashes") as lines:
         shares = [number / batches for number in range(1, batches)] or [1.0]

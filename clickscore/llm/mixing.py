@@ -50,7 +50,8 @@ class Mixture:
     the excess is shared among the others. The same rows and ``seed`` always give the same result.
 
     A null source is a source of its own. Null and empty texts have size 0, and are copied at their
-    source's rate like any other. Repeated rows each count, and ``doc_id`` may be null.
+    source's rate like any other. Repeated rows each count, and ``doc_id`` may be null. A document
+    is taken whole or not at all, however long. Other columns have no effect; no rows give no rows.
     """
 
     def __init__(

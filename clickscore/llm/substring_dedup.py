@@ -74,6 +74,7 @@ def remove_repeated_strings(
     Returns one row per input row: ``doc_id``, ``n_bytes``, the maximal ``removed`` byte ranges
     (end excluded) and the ``kept`` bytes, which are binary because a cut can split a character.
     A null text is empty. Repeated rows are copies of each other, and ``doc_id`` may be null.
+    A very long text is searched in sections. Other columns are ignored; no rows give no rows.
     """
     if length < 1:
         raise ValueError("length must be at least 1")

@@ -39,7 +39,11 @@ STATISTICS = {
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
-    """Per input row, its ``doc_id`` and the counts in ``STATISTICS``; all 0 for a null text."""
+    """Per input row, its ``doc_id`` and the counts in ``STATISTICS``.
+
+    All are 0 for a null or empty text. Texts of any length are counted whole, and repeated rows and
+    null ids each get their row. Other columns are ignored; no rows give no rows.
+    """
     schema = ", ".join(f"{name} long" for name in ("doc_id", *STATISTICS))
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text"))
     return texts.mapInArrow(_measure, schema)

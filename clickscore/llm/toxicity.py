@@ -89,7 +89,10 @@ def train_toxicity(
 
 
 def toxicity(model: ToxicityModel, text: str = "text") -> Column:
-    """The probability, from 0 to 1, that a text is toxic. Null scores like the empty text."""
+    """The probability, from 0 to 1, that a text is toxic.
+
+    It depends on the whole text and on nothing else. Null scores like the empty text.
+    """
 
     @F.arrow_udf("double")
     def probability(texts: pa.Array) -> pa.Array:
@@ -99,7 +102,10 @@ def toxicity(model: ToxicityModel, text: str = "text") -> Column:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """The rows, with all their columns, whose toxicity is below the threshold."""
+    """The rows, with all their columns, whose toxicity is below the threshold.
+
+    Repeated rows share their fate, ids may be null, and no rows give no rows.
+    """
     return in_small_batches(docs).where(toxicity(model) < threshold)
 
 

@@ -1,7 +1,9 @@
 """From raw documents to the token ids of a training mix, in five stages.
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder that holds the
-``documents`` and ``labels`` tables. All stages but the last return the columns they were given.
+``documents`` and ``labels`` tables. All stages but the last return the columns they were given,
+whatever their names. Every stage reads texts of any length whole, accepts nulls in any column, and
+makes no rows of no rows. Repeated rows count as near copies, so one stays if they have any words.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -9,6 +9,7 @@ from clickscore.sources.literals import small_frame
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
 
 NOTICE = "a line that every document ends with"
+AWKWARD_ROWS = [*ODD_ROWS, (998, prose(random.Random(1), 200_000)), (999, "is there twice over")]
 
 
 @pytest.fixture(scope="module")
@@ -37,7 +38,7 @@ def test_every_stage_takes_effect(spark, folder):
     assert all(row.round_trip for row in mixed)
 
 
-@pytest.mark.parametrize("rows", [[*ODD_ROWS, (999, "is there twice over")], []])
+@pytest.mark.parametrize("rows", [AWKWARD_ROWS, []], ids=["odd", "empty"])
 def test_stages_keep_their_columns(spark, folder, tmp_path, rows):
     source = F.when(F.col("doc_id") > 903, "web")
     docs = with_clashing_columns(described(documents(spark, rows))).withColumn("source", source)

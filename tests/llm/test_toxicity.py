@@ -64,6 +64,13 @@ def test_held_out_documents_are_classified(spark, corpus, model):
     assert all((score >= 0.5) == (doc_id % 7 == 0) for doc_id, score in scored.collect())
 
 
+def test_the_end_of_a_very_long_text_counts(spark, model):
+    blanks = " " * 2_000_000
+    docs = documents(spark, [(1, blanks + "x" * 7), (2, blanks + INSULTS[0])])
+    clean, insulting = docs.orderBy("doc_id").select(toxicity(model)).collect()
+    assert clean[0] < insulting[0]
+
+
 def test_odd_rows_get_a_score_and_stay_whole(spark, corpus, model):
     docs = with_clashing_columns(documents(spark, [corpus[0], *ODD_ROWS]))
     kept = drop_toxic(docs, model)
