@@ -120,8 +120,10 @@ def split_words(texts: Texts, lower: bool = False) -> tuple[pa.LargeBinaryArray,
 
 
 def chunk_ranges(weights: np.ndarray, limit: int) -> Iterator[slice]:
-    """Consecutive ranges of items, each under ``limit`` in weight but for its last item."""
-    cuts = run_offsets(starts_run(offsets_of(weights)[:-1] // limit)).tolist()
+    """Consecutive ranges of items that weigh about ``limit`` each, and about the same."""
+    offsets = offsets_of(weights)
+    share = offsets[-1] // max(round(offsets[-1] / limit), 1) + 1
+    cuts = run_offsets(starts_run(offsets[:-1] // share)).tolist()
     return map(slice, cuts, cuts[1:])
 
 
