@@ -1,42 +1,50 @@
-"""Connected components of a table of links, without bringing any of it to the driver."""
+"""Connected components of a table of links, without collecting any of it."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickscore.llm.tables import scratch_table
+from clickscore.sources.scratch import ScratchTable
+
+_LINKS_PER_FILE = 1_000_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """From two columns of linked numbers to ``node`` and ``root``, the least number it can reach.
+    """From two stored columns of linked numbers to ``node`` and the least it reaches, its ``root``.
 
     Roots have no row. Every link points from the greater number to the lesser. In each round a
     node hands its other links to its least neighbour and jumps to that neighbour's own least one,
     until only stars remain. Both sides of each join are stored, which lets Spark split a hub.
     """
-    ends = links.columns
-    edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("peer"))
-    table = scratch_table(edges.where("node > peer").distinct(), "links")
-    while True:
-        edges = table.read()
-        with scratch_table(edges.groupBy("node").agg(F.min("peer").alias("least")), "least") as least:
-            following = scratch_table(_contract(edges.select("node", "peer"), least), "links")
-        table.discard()
-        table = following
-        if table.read().where("moved").isEmpty():
-            return table.read().select("node", F.col("peer").alias("root"))
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    n_files = max(2 * cores, links.count() // _LINKS_PER_FILE)
+
+    def store(rows: DataFrame) -> ScratchTable:
+        return scratch_table(rows.coalesce(n_files), "links")
+
+    def neighbours_in(edges: DataFrame) -> ScratchTable:
+        ends = F.min("peer").alias("least"), F.max("peer").alias("greatest")
+        return store(edges.groupBy("node").agg(*ends))
+
+    edges = links.select(F.greatest(*links.columns), F.least(*links.columns)).toDF("node", "peer")
+    edges = edges.where("node > peer")
+    tables = [neighbours_in(edges)]
+    while not _are_stars(neighbours := tables[-1].read()):
+        contracted = store(_contract(edges, neighbours.drop("greatest")))
+        for table in tables:
+            table.discard()
+        edges = contracted.read()
+        tables = [contracted, neighbours_in(edges)]
+    return neighbours.select("node", F.col("least").alias("root"))
+
+
+def _are_stars(neighbours: DataFrame) -> bool:
+    chained = neighbours.select(F.col("least").alias("node")).join(neighbours, "node", "left_semi")
+    return neighbours.where("least < greatest").isEmpty() and chained.isEmpty()
 
 
 def _contract(edges: DataFrame, least: DataFrame) -> DataFrame:
-    hooked = edges.join(least, "node")
-    handed_over = F.col("peer") != F.col("least")
-    relinked = hooked.select(
-        F.when(handed_over, F.col("peer")).otherwise(F.col("node")).alias("node"),
-        F.col("least").alias("peer"),
-        handed_over.alias("moved"),
-    )
-    jumped = relinked.join(least.toDF("peer", "further"), "peer", "left").select(
-        "node",
-        F.coalesce("further", "peer").alias("peer"),
-        (F.col("moved") | F.col("further").isNotNull()).alias("moved"),
-    )
-    return jumped.groupBy("node", "peer").agg(F.bool_or("moved").alias("moved"))
+    handed_over = F.when(F.col("peer") != F.col("least"), F.col("peer")).otherwise(F.col("node"))
+    relinked = edges.join(least, "node").select(handed_over, "least").toDF("node", "peer")
+    jumped = relinked.join(least.toDF("peer", "further"), "peer", "left")
+    return jumped.select("node", F.coalesce("further", "peer").alias("peer")).distinct()
