@@ -7,14 +7,17 @@ and by the position of the common shingle; the survivors are expanded to their m
 verified on the words themselves.
 
 A family of near copies must not cost all its pairs. So groups are first tried against one pivot
-per shingle, which joins most of a family. All remaining pairs are then tried, except those that are
-already connected. The components are exactly those of the full join.
+per shingle, which joins most of a family, and then against ever more partners for as long as very
+many pairs are open. At last all pairs are tried that are not connected yet, so the components are
+exactly those of the full join.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickscore.functions.hashing import to_uniform
 from clickscore.llm.arrays import (
     CHUNK_BYTES,
     Texts,
@@ -43,6 +47,9 @@ _BYTES_PER_WORD = 6
 # The groups under one shingle are paired in tiles of about this many.
 _TILE_GROUPS = 128
 
+# How many partners per shingle a group may try in the first round; each round allows eightfold.
+_FIRST_REACH = 32
+
 _PROFILES = (
     "row_no long, doc_id long, size long, set_digest binary, group_digest binary,"
     " n_unique long, prefix array<long>, text binary"
@@ -100,7 +107,7 @@ class JaccardJoin:
         self._groups = stored(_groups(self._sets), "prefix-groups")
 
     def components(self) -> DataFrame:
-        """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the least id it is linked to."""
+        """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the least id it reaches."""
         component_id = F.coalesce("first.doc_id", "doc_id").alias("component_id")
         return self._classified().select("doc_id", F.col("size").alias("n_shingles"), component_id)
 
@@ -120,7 +127,8 @@ class JaccardJoin:
         cells = self._groups.withColumn("root", F.col("leader_no"))
         members = self._members.join(cells.select("group_digest", "leader_no"), "group_digest")
         itself = cells.select(F.col("leader_no").alias("left_no"), "leader_no")
-        candidates = _expand(self._unconnected_pairs(cells).union(itself), members)
+        pairs = self._unconnected_pairs(cells, _contested_shingles(cells))
+        candidates = _expand(pairs.union(itself), members)
         names = self._sets.select("set_no", "doc_id")
         named = self._verify(candidates).join(names.toDF("left_no", "one"), "left_no")
         return named.join(names.toDF("right_no", "other"), "right_no").select(
@@ -144,15 +152,27 @@ class JaccardJoin:
         likely = self._verify(self._pivot_pairs().union(to_leader))
         roots = connected_components(likely.select("left_no", "right_no"))
 
+        for reach in (_FIRST_REACH * 8**round_no for round_no in count()):
+            roots, complete = self._join_components(roots, reach)
+            if complete:
+                return roots
+
+    def _join_components(self, roots: DataFrame, reach: int) -> tuple[DataFrame, bool]:
+        """Try all open pairs if they are within ``reach``, else some; and tell which it was."""
         # A cell is the part of a group that lies in one of the components found so far.
         members = _with_roots(self._members, roots)
         cells = members.groupBy("group_digest", "root").agg(F.min("set_no").alias("leader_no"))
         cells = stored(cells.join(self._groups.drop("leader_no"), "group_digest"), "prefix-cells")
-        members = members.join(cells, ["group_digest", "root"])
-        others = self._verify(_expand(self._unconnected_pairs(cells), members))
-        if others.isEmpty():
-            return roots
-        return connected_components(others.select("left_no", "right_no").union(roots))
+        contested = _contested_shingles(cells)
+        [mean_reach] = contested.selectExpr("sum(1D * n_seekers * n_cells) / sum(n_cells)").first()
+        if mean_reach is None:
+            return roots, True
+        complete = mean_reach <= reach
+        pairs = self._unconnected_pairs(cells, contested, math.inf if complete else reach)
+        links = self._verify(_expand(pairs, members.join(cells, ["group_digest", "root"])))
+        if not links.isEmpty():
+            roots = connected_components(links.select("left_no", "right_no").union(roots))
+        return roots, complete
 
     def _pivot_pairs(self) -> DataFrame:
         """Each group with, for each of its shingles, the group there with the least own text."""
@@ -163,26 +183,23 @@ class JaccardJoin:
         passing = paired.where(self._may_link(F.col("side"), F.col("pivot")))
         return passing.select("side.leader_no", F.col("pivot.leader_no").alias("pivot_no"))
 
-    def _unconnected_pairs(self, cells: DataFrame) -> DataFrame:
-        """All pairs of cells with different roots that share a shingle and pass the filter.
+    def _unconnected_pairs(
+        self, cells: DataFrame, contested: DataFrame, reach: float = math.inf
+    ) -> DataFrame:
+        """The pairs of cells with different roots that share a shingle and pass the filter.
 
-        Under each shingle, only cells outside its largest component look for partners, so pairs
-        within that component are never formed. Crowded shingles are cut into tiles.
+        Under each shingle, only cells outside its largest component look for partners, up to about
+        ``reach``, so pairs within that component are never formed. Crowded shingles come in tiles.
         """
-        postings = _postings(cells, "root")
-        shares = postings.groupBy("shingle", "root").count()
-        contested = shares.groupBy("shingle").agg(
-            F.count("*").alias("n_roots"),
-            F.max_by("root", "count").alias("main_root"),
-            F.ceil(F.sum("count") / _TILE_GROUPS).alias("n_tiles"),
-        )
-        contested = stored(contested.where("n_roots > 1"), "contested-shingles")
-        postings = stored(postings.join(contested, "shingle"), "contested-postings")
+        postings = stored(_postings(cells, "root").join(contested, "shingle"), "contested-postings")
+        n_partners = F.least("n_cells", F.lit(float(reach)))
+        postings = postings.withColumn("n_tiles", F.ceil(n_partners / _TILE_GROUPS))
+        draw = to_uniform(F.xxhash64(F.lit(reach), "side.leader_no"))
         every_tile = F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1))
         seekers = postings.where("root != main_root").select(
             "shingle", every_tile.alias("tile"), "root", "side"
         )
-        partners = postings.select(
+        partners = postings.where(draw <= n_partners / F.col("n_cells")).select(
             "shingle",
             F.pmod(F.xxhash64("side.leader_no"), F.col("n_tiles")).alias("tile"),
             F.nullif("root", "main_root").alias("other_root"),
@@ -238,6 +255,17 @@ def _postings(groups: DataFrame, *more: str) -> DataFrame:
     return listed.select("shingle", "size", "n_unique", side, *more)
 
 
+def _contested_shingles(cells: DataFrame) -> DataFrame:
+    """The shingles under which several components meet, and the largest of those."""
+    shares = _postings(cells, "root").groupBy("shingle", "root").count()
+    shingles = shares.groupBy("shingle").agg(
+        F.max_by("root", "count").alias("main_root"),
+        F.sum("count").alias("n_cells"),
+        (F.sum("count") - F.max("count")).alias("n_seekers"),
+    )
+    return stored(shingles.where("n_seekers > 0"), "contested-shingles")
+
+
 def _with_roots(sets: DataFrame, roots: DataFrame) -> DataFrame:
     joined = sets.join(roots.toDF("set_no", "root"), "set_no", "left")
     return joined.withColumn("root", F.coalesce("root", "set_no"))
@@ -276,7 +304,8 @@ def _profile_block(similarity: Similarity, block: pa.Table, repeats: RepeatedKey
     shared = np.flatnonzero((counts > 1) & suspect[rows])
     rarest_first = shared[np.lexsort((keys[shared], counts[shared], rows[shared]))]
     row_starts = offsets_of((sizes - n_unique) * suspect)[:-1]
-    prefixes, prefix_offsets = keys[rarest_first[ranges(row_starts, n_listed)]], offsets_of(n_listed)
+    prefixes = keys[rarest_first[ranges(row_starts, n_listed)]]
+    prefix_offsets = offsets_of(n_listed)
     return pa.table(
         {
             "row_no": block["row_no"],

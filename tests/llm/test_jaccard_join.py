@@ -89,7 +89,8 @@ def test_one_whole_row_of_each_component_stays(drifting):
 
 def test_no_link_between_different_sets_is_lost(drifting):
     rows, _, join = drifting
-    names = {shingles(t, 5): n for n, t in sorted(rows, key=lambda r: null_last(r[0]), reverse=True)}
+    least_last = sorted(rows, key=lambda row: null_last(row[0]), reverse=True)
+    names = {shingles(text, 5): doc_id for doc_id, text in least_last}
     expected = Counter(
         (*sorted([names[a], names[b]]), len(a & b), len(a | b))
         for a, b in combinations(names, 2)
@@ -98,7 +99,8 @@ def test_no_link_between_different_sets_is_lost(drifting):
     assert bag(join.links()) == expected
 
 
-def test_another_similarity_with_crowded_shingles_in_tiles(spark, monkeypatch):
+def test_another_similarity_with_crowded_shingles_in_tiles_and_rounds(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_FIRST_REACH", 1)
     monkeypatch.setattr(jaccard_join, "_TILE_GROUPS", 4)
     rows, similarity = drifting_corpus(1), Similarity(width=2, threshold=0.875)
     found = JaccardJoin(documents(spark, rows), similarity).components()
