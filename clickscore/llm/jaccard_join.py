@@ -78,7 +78,8 @@ class JaccardJoin:
     """The documents of a corpus, prepared for the questions below.
 
     A null text, or one without words, has no shingles and links with nothing. Repeated rows link
-    like any other copies. Ids only name the results, so they may be null or repeated.
+    like any other copies. Ids only name the results, so they may be null or repeated. Texts of any
+    length are compared whole. Other columns are only passed on; no rows give no rows.
     """
 
     def __init__(
