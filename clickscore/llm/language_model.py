@@ -30,6 +30,7 @@ from clickscore.llm.arrays import (
 )
 from clickscore.llm.context_tree import MAX_DEPTH, gram_scores
 from clickscore.llm.counting import sum_by_key
+from clickscore.llm.key_table import KeyTable
 from clickscore.llm.tables import scratch_table, stored, text_or_empty
 
 BROADCAST_ENTRIES = 600_000
@@ -163,32 +164,37 @@ def _count_grams(depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.T
     for rows in text_chunks(batches, _CHUNK_BYTES):
         for weight, chosen in ((1, rows["training"]), (0, pc.invert(rows["training"]))):
             words = split_words(rows["text"].filter(chosen), lower=True)
-            grams, counts = pc.value_counts(_grams(*words, depth)[0]).flatten()
-            yield pa.table({"gram": grams, "count": pc.multiply(counts, weight)})
+            grams, counts = np.unique(_grams(*words, depth)[0], return_counts=True)
+            yield pa.table({"gram": grams, "count": counts * weight})
 
 
 def _score_common(
     depth: int, shared: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     common_words, common_grams = shared.value
+    gram_table = KeyTable(common_grams["gram"].to_numpy())
     for rows in text_chunks(batches, _CHUNK_BYTES):
         words, word_offsets = split_words(rows["text"], lower=True)
         grams, gram_offsets = _grams(words, word_offsets, depth)
+        words = words.cast(pa.binary())
+        word_places = pc.index_in(words, common_words["word"]).fill_null(len(common_words))
+        gram_places = gram_table.places_of(grams)
         yield pa.record_batch(
             {
                 "doc_id": rows["doc_id"],
                 "training": rows["training"],
                 "n_words": np.diff(word_offsets),
                 "n_bytes": np.diff(gram_offsets),
-                "words": _settle(words.cast(pa.binary()), word_offsets, common_words),
-                "grams": _settle(pa.array(grams), gram_offsets, common_grams),
+                "words": _settle(words, word_offsets, common_words, word_places.to_numpy()),
+                "grams": _settle(pa.array(grams), gram_offsets, common_grams, gram_places),
             }
         )
 
 
-def _settle(keys: pa.Array, offsets: np.ndarray, common: pa.Table) -> pa.StructArray:
+def _settle(
+    keys: pa.Array, offsets: np.ndarray, common: pa.Table, places: np.ndarray
+) -> pa.StructArray:
     """Per text, the summed score of its common keys, and the list of its other keys."""
-    places = pc.index_in(keys, value_set=common.column(0)).fill_null(len(common)).to_numpy()
     scores = np.append(common["score"].to_numpy(), 0.0)[places]
     rare = places == len(common)
     unsettled = lists_of(keys.filter(rare), offsets_of(sum_by_item(rare, offsets)))

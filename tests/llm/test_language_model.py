@@ -2,9 +2,11 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from clickscore.llm.key_table import KeyTable
 from clickscore.llm.language_model import score_documents
 from tests.llm.corpus import ODD_ROWS, documents, lowered, prose, with_clashing_columns, words
 
@@ -106,5 +108,12 @@ def test_without_training_rows_a_byte_costs_eight_bits(spark):
     assert row.bits_per_byte == pytest.approx(8)
 
 
+@pytest.mark.parametrize("size", [0, 1, 50_000])
+def test_a_key_table_finds_just_its_own_keys(size):
+    keys = np.append(np.random.default_rng(0).integers(1, 2**62, 2 * size), 0)
+    places = KeyTable(keys[:size]).places_of(keys)
+    assert places.tolist() == [min(place, size) for place in range(len(keys))]
+
+
 def test_an_empty_table(spark):
     assert score_documents(documents(spark, []), F.lit(True), depth=1).count() == 0
