@@ -28,6 +28,7 @@ from clickscore.llm.arrays import (
     text_chunks,
 )
 from clickscore.llm.piece_lattice import PieceLattice
+from clickscore.llm.tables import in_small_batches
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
@@ -94,7 +95,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     schema = "doc_id long, ids array<int>, n_tokens long, round_trip boolean"
-    return texts.mapInArrow(partial(_encode_batches, vocabulary), schema)
+    return in_small_batches(texts).mapInArrow(partial(_encode_batches, vocabulary), schema)
 
 
 def decode(tokens: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -115,9 +116,8 @@ def _encode_batches(
     vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     encoder = decoder = None
-    for group in text_chunks(batches, _TRIE_BYTES):
+    for chunks in _gathered(text_chunks(batches)):
         encoder, decoder = encoder or _Encoder(vocabulary), decoder or _Decoder(vocabulary)
-        chunks = list(text_chunks([group]))
         for rows, ids in zip(chunks, encoder.encode([rows["text"] for rows in chunks])):
             original = rows["text"].fill_null(b"").cast(pa.large_binary())
             yield pa.record_batch(
@@ -130,6 +130,17 @@ def _encode_batches(
             )
 
 
+def _gathered(chunks: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    group = []
+    for chunk in chunks:
+        group.append(chunk)
+        if sum(rows.nbytes for rows in group) >= _TRIE_BYTES:
+            yield group
+            group = []
+    if group:
+        yield group
+
+
 class _Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
