@@ -91,7 +91,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     ``round_trip`` says that decoding the ids gave back the text. The ids are SentencePiece's own,
     except that the character U+2581 is spelt in bytes, where SentencePiece would turn it into a
-    blank. Null and empty texts have no tokens. Repeated rows are each encoded.
+    blank. Null and empty texts have no tokens. Repeated rows are each encoded, and texts of any
+    length are encoded whole. Ids may be null. Other columns are ignored; no rows give no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     schema = "doc_id long, ids array<int>, n_tokens long, round_trip boolean"
