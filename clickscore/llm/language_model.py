@@ -24,9 +24,12 @@ from clickscore.llm.arrays import (
     lists_of,
     offsets_of,
     ranges,
+    run_offsets,
     split_words,
+    starts_run,
     sum_by_item,
     text_chunks,
+    text_ranges,
 )
 from clickscore.llm.context_tree import MAX_DEPTH, gram_scores
 from clickscore.llm.counting import sum_by_key
@@ -38,6 +41,8 @@ BROADCAST_ENTRIES = 600_000
 # Longer words are never broadcast, so the bound on entries is one on bytes too.
 _BROADCAST_WORD_BYTES = 32
 _CHUNK_BYTES = 4 * 1024**2
+# Scoring takes several longs per byte, so it goes by smaller steps.
+_SCORED_BYTES = 256 * 1024
 
 _PARTIAL_SCORES = (
     "doc_id long, training boolean, n_words long, n_bytes long,"
@@ -149,7 +154,8 @@ def _grams(words: pa.Array, offsets: np.ndarray, depth: int) -> tuple[np.ndarray
     last_eight = np.ndarray(max(len(data) - 7, 0), ">i8", data, strides=(1,))
     coded = np.ones(len(data), bool)
     coded[ranges(bounds[:-1], np.full(len(joined), 8))] = False
-    grams = last_eight[coded[7:]].astype(np.int64) & 256 ** (depth + 1) - 1
+    grams = last_eight[coded[7:]].byteswap(inplace=True).view("<i8")
+    grams &= 256 ** (depth + 1) - 1
     return grams, offsets_of(np.diff(bounds) - 8)
 
 
@@ -164,31 +170,40 @@ def _count_grams(depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.T
     for rows in text_chunks(batches, _CHUNK_BYTES):
         for weight, chosen in ((1, rows["training"]), (0, pc.invert(rows["training"]))):
             words = split_words(rows["text"].filter(chosen), lower=True)
-            grams, counts = np.unique(_grams(*words, depth)[0], return_counts=True)
+            grams, counts = _tally(_grams(*words, depth)[0])
             yield pa.table({"gram": grams, "count": counts * weight})
 
 
+def _tally(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct grams and their counts, sorting in place where ``np.unique`` would copy."""
+    grams.sort()
+    offsets = run_offsets(starts_run(grams))
+    return grams[offsets[:-1]], np.diff(offsets)
+
+
 def _score_common(
     depth: int, shared: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     common_words, common_grams = shared.value
     gram_table = KeyTable(common_grams["gram"].to_numpy())
     for rows in text_chunks(batches, _CHUNK_BYTES):
-        words, word_offsets = split_words(rows["text"], lower=True)
-        grams, gram_offsets = _grams(words, word_offsets, depth)
-        words = words.cast(pa.binary())
-        word_places = pc.index_in(words, common_words["word"]).fill_null(len(common_words))
-        gram_places = gram_table.places_of(grams)
-        yield pa.record_batch(
-            {
-                "doc_id": rows["doc_id"],
-                "training": rows["training"],
-                "n_words": np.diff(word_offsets),
-                "n_bytes": np.diff(gram_offsets),
-                "words": _settle(words, word_offsets, common_words, word_places.to_numpy()),
-                "grams": _settle(pa.array(grams), gram_offsets, common_grams, gram_places),
-            }
-        )
+        words, offsets = split_words(rows["text"], lower=True)
+        keys = words.cast(pa.binary())
+        places = pc.index_in(keys, common_words["word"]).fill_null(len(common_words)).to_numpy()
+        word_scores = _settle(keys, offsets, common_words, places)
+        for part in text_ranges(rows["text"], _SCORED_BYTES):
+            grams, gram_offsets = _grams(words, offsets[part.start : part.stop + 1], depth)
+            places = gram_table.places_of(grams)
+            yield pa.record_batch(
+                {
+                    "doc_id": rows["doc_id"][part],
+                    "training": rows["training"][part],
+                    "n_words": np.diff(offsets)[part],
+                    "n_bytes": np.diff(gram_offsets),
+                    "words": word_scores[part],
+                    "grams": _settle(pa.array(grams), gram_offsets, common_grams, places),
+                }
+            )
 
 
 def _settle(
