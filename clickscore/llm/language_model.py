@@ -70,7 +70,8 @@ def score_documents(
       the number of ``train_tokens``.
 
     A null text is empty, so it has just its end. A null ``training`` is false. Repeated rows count
-    as often as they occur. With nothing to learn from, a byte costs 8 bits.
+    as often as they occur. With nothing to learn from, a byte costs 8 bits. Texts of any length
+    are scored whole. Ids may be null. Other columns are ignored; no rows give no rows.
     """
     if not 0 <= depth <= MAX_DEPTH or smoothing <= 0:
         raise ValueError(f"depth must be from 0 to {MAX_DEPTH}, and smoothing above 0")
