@@ -10,7 +10,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from clickscore.llm.arrays import Texts, offsets_of, starts_run
+from clickscore.llm.arrays import Texts, offsets_of, owners, ranges, starts_run
 
 GRAM_SIZES = range(3, 7)
 LONGEST_WORD_START = 16
@@ -29,13 +29,46 @@ def distinct_grams(texts: Texts, among: np.ndarray | None = None) -> tuple[np.nd
 
     With an ascending ``among``, only those grams are looked for, and given as their places in it.
     """
+    points, lengths = _code_points(texts)
+    return _grams_by_part(points, lengths, among)
+
+
+def window_grams(
+    texts: Texts, among: np.ndarray, step: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same per window, and also each text's offsets among the windows.
+
+    A window starts every ``step`` characters and holds the grams that start within two steps, so
+    none is cut or left out. A text of two steps or less is one window, even if it is empty.
+    """
+    points, lengths = _code_points(texts)
+    n_steps = np.maximum(-(-lengths // step), 2)
+    step_lengths = np.clip(np.repeat(lengths, n_steps) - step * ranges(0, n_steps), 0, step)
+    slots, offsets = _grams_by_part(points, step_lengths, among)
+    first_steps = ranges(offsets_of(n_steps)[:-1], n_steps - 1)
+    sizes = offsets[first_steps + 2] - offsets[first_steps]
+    slots = slots[ranges(offsets[first_steps], sizes)]
+    pairs = np.sort(owners(offsets_of(sizes)) << _GRAM_BITS | slots, kind="stable")
+    windows, slots = np.divmod(pairs[starts_run(pairs)], 1 << _GRAM_BITS)
+    return slots, offsets_of(np.bincount(windows, minlength=len(sizes))), offsets_of(n_steps - 1)
+
+
+def _code_points(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of all padded texts end to end, and how many each text has."""
+    padded = [_padded(text or b"") for text in texts.cast(pa.large_binary()).to_pylist()]
+    points = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
+    return points, np.fromiter(map(len, padded), np.int64, len(padded))
+
+
+def _grams_by_part(
+    points: np.ndarray, lengths: np.ndarray, among: np.ndarray | None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct grams that start in each of the consecutive parts, and their offsets."""
     # Most other grams are told apart by their low bits alone, which spares sorting them.
     sieve = np.zeros(_SIEVE_MASK + 1, bool)
     if among is not None:
         sieve[among & _SIEVE_MASK] = True
-    padded = [_padded(text or b"") for text in texts.cast(pa.large_binary()).to_pylist()]
-    points = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
-    rows = np.repeat(np.arange(len(padded), dtype=np.int32), list(map(len, padded)))
+    rows = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
     found = [np.zeros(0, np.int64)]
     for start in range(0, len(points), _SLICE_CHARS):
         for places, grams in _grams(points[start : start + _SLICE_CHARS + LONGEST_WORD_START]):
@@ -45,11 +78,11 @@ def distinct_grams(texts: Texts, among: np.ndarray | None = None) -> tuple[np.nd
             pairs = np.sort(rows[start + places].astype(np.int64) << _GRAM_BITS | grams)
             found.append(pairs[starts_run(pairs)])
     pairs = np.sort(np.concatenate(found), kind="stable")
-    owners, grams = np.divmod(pairs[starts_run(pairs)], 1 << _GRAM_BITS)
+    parts, grams = np.divmod(pairs[starts_run(pairs)], 1 << _GRAM_BITS)
     if among is not None:
         wanted = np.isin(grams, among)
-        owners, grams = owners[wanted], np.searchsorted(among, grams[wanted])
-    return grams, offsets_of(np.bincount(owners, minlength=len(padded)))
+        parts, grams = parts[wanted], np.searchsorted(among, grams[wanted])
+    return grams, offsets_of(np.bincount(parts, minlength=len(lengths)))
 
 
 def _padded(text: bytes) -> str:

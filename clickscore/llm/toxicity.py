@@ -1,8 +1,11 @@
 """A toxicity classifier on character n-grams scaled by naive Bayes log-count ratios.
 
 After Wang and Manning (2012): a gram's feature is its presence times the log of how much likelier
-it is in toxic than in clean documents, and a logistic regression is fitted on those features. They
-are divided by the root of the text's length, so that chance matches in long texts do not add up.
+it is in toxic than in clean documents, and a logistic regression is fitted on those features.
+
+Features are taken per window, and a text is as toxic as its worst one. Windows overlap by half and
+cover the whole text, so chance matches far apart do not add up, and text outside a window cannot
+dilute it. All windows are scaled alike, so a passage weighs the same in a text of any length.
 """
 
 import operator
@@ -12,7 +15,6 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickscore.llm.arrays import Texts, lists_of, owners, sum_by_item, text_chunks, text_ranges
-from clickscore.llm.character_grams import distinct_grams
+from clickscore.llm.character_grams import distinct_grams, window_grams
 from clickscore.llm.counting import sum_by_key
 from clickscore.llm.labels import labelled_sample
 from clickscore.llm.tables import in_small_batches, scratch_table, text_or_empty
@@ -32,6 +34,7 @@ MAX_GRAMS = 4096
 _MIN_EVIDENCE = 10.8
 _L2_PENALTY = 0.3
 _LENGTH_SCALE = 1000
+_WINDOW_CHARS = 4000
 _CHUNK_BYTES = 256 * 1024
 _HELD_GRAMS = 600_000
 _VECTORS_PER_TASK = 25_000
@@ -49,8 +52,9 @@ class ToxicityModel:
     def probabilities(self, texts: Texts) -> np.ndarray:
         margins = np.full(len(texts), self.intercept)
         for rows in text_ranges(texts, _CHUNK_BYTES):
-            slots, values, offsets = _features(texts[rows], self.grams, self.ratios)
-            margins[rows] += sum_by_item(values * self.weights[slots], offsets)
+            slots, values, offsets, windows = _features(texts[rows], self.grams, self.ratios)
+            evidence = sum_by_item(values * self.weights[slots], offsets)
+            margins[rows] += np.maximum.reduceat(evidence, windows[:-1])
         return np.exp(-np.logaddexp(0, -margins))
 
 
@@ -67,6 +71,9 @@ def train_toxicity(
     ``labels`` has a ``doc_id`` and the 0 or 1 ``label``; null and contradictory labels are ignored.
     Copies of a text count once. The model keeps the ``max_grams`` grams most related to the label.
     If there is none, it gives every text the share of toxic examples, or 0 without examples.
+
+    The regression learns from every window of a clean text, since none of them may be flagged, and
+    from the most suspect window of a toxic text, since the others may well be clean.
     """
     sample = labelled_sample(docs, labels, label, examples_per_class)
     texts = docs.select("doc_id", text_or_empty().cast("binary").alias("text"))
@@ -80,7 +87,7 @@ def train_toxicity(
         schema = StructType().add("label", "integer").add("features", VectorUDT())
         vectors = examples.mapInArrow(partial(_vectorise, grams, ratios), schema)
         with scratch_table(vectors, "toxicity-vectors") as vectors:
-            n_examples = n_toxic + n_clean
+            n_examples = vectors.count()
             regression = LogisticRegression(
                 regParam=_L2_PENALTY / n_examples, standardization=False, maxIter=60
             )
@@ -89,7 +96,7 @@ def train_toxicity(
 
 
 def toxicity(model: ToxicityModel, text: str = "text") -> Column:
-    """The probability, from 0 to 1, that a text is toxic.
+    """The probability, from 0 to 1, that the worst window of a text is toxic.
 
     It depends on the whole text and on nothing else. Null scores like the empty text.
     """
@@ -140,23 +147,26 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 def _features(
     texts: Texts, grams: np.ndarray, ratios: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sparse rows: the places of the grams present, their values, and each text's offsets."""
-    slots, offsets = distinct_grams(texts, among=grams)
-    scales = np.sqrt(1 + np.asarray(pc.binary_length(texts).fill_null(0)) / _LENGTH_SCALE)
-    return slots, ratios[slots] / scales[owners(offsets)], offsets
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A sparse row per window, as places, values and offsets; and each text's offsets in those."""
+    slots, offsets, windows = window_grams(texts, grams, _WINDOW_CHARS // 2)
+    return slots, ratios[slots] / np.sqrt(1 + _WINDOW_CHARS / _LENGTH_SCALE), offsets, windows
 
 
 def _vectorise(
     grams: np.ndarray, ratios: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for examples in text_chunks(batches, _CHUNK_BYTES):
-        slots, values, offsets = _features(examples["text"], grams, ratios)
+        slots, values, offsets, windows = _features(examples["text"], grams, ratios)
+        labels = examples["label"].to_numpy()[owners(windows)]
+        by_suspicion = np.lexsort((-sum_by_item(values, offsets), owners(windows)))
+        learnt = labels == 0
+        learnt[by_suspicion[windows[:-1]]] = True
         sparse_vector = {
-            "type": np.zeros(len(examples), np.int8),
-            "size": np.full(len(examples), len(grams), np.int32),
+            "type": np.zeros(len(labels), np.int8),
+            "size": np.full(len(labels), len(grams), np.int32),
             "indices": lists_of(slots.astype(np.int32), offsets),
             "values": lists_of(values, offsets),
         }
         features = pa.record_batch(sparse_vector).to_struct_array()
-        yield pa.record_batch({"label": examples["label"], "features": features})
+        yield pa.record_batch({"label": labels, "features": features}).filter(learnt)

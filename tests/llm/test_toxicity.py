@@ -1,12 +1,18 @@
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from clickscore.llm.character_grams import GRAM_SIZES, LONGEST_WORD_START, distinct_grams
+from clickscore.llm.character_grams import (
+    GRAM_SIZES,
+    LONGEST_WORD_START,
+    distinct_grams,
+    window_grams,
+)
 from clickscore.llm.labels import labelled_sample
 from clickscore.llm.toxicity import drop_toxic, toxicity, train_toxicity
 from clickscore.sources.literals import small_frame
@@ -59,6 +65,17 @@ def test_no_gram_of_a_very_long_text_is_lost():
     assert len(distinct_grams(pa.array([text]))[0]) == len(plain_grams(text))
 
 
+@given(st.lists(st.none() | st.text("aabBé😀 .", max_size=60), max_size=3), st.integers(1, 40))
+@settings(deadline=None)
+def test_the_windows_of_a_text_hold_all_its_grams_and_no_others(texts, step):
+    texts = pa.array(texts, pa.string())
+    grams, offsets = distinct_grams(texts)
+    among = np.unique(grams)
+    slots, window_offsets, windows = window_grams(texts, among, step)
+    found = np.split(among[slots], window_offsets[windows])
+    assert list(map(set, found)) == list(map(set, np.split(grams, offsets)))
+
+
 def test_held_out_documents_are_classified(spark, corpus, model):
     scored = documents(spark, corpus[400:]).select("doc_id", toxicity(model).alias("score"))
     assert all((score >= 0.5) == (doc_id % 7 == 0) for doc_id, score in scored.collect())
@@ -71,6 +88,14 @@ def test_the_end_of_a_very_long_text_counts(spark, model):
     assert clean[0] < insulting[0]
 
 
+def test_long_texts_go_if_toxic_throughout_or_in_one_passage(spark, corpus, model):
+    passage, clean = corpus[406][1], prose(random.Random(1), 170_000)
+    texts = [clean, clean[:100_000], f"{passage} " * (1_000_000 // len(passage) + 1)]
+    texts += [f"{clean[:at]} {passage} {clean[at:100_000]}" for at in (0, 3900, 51_000, 100_000)]
+    kept = drop_toxic(documents(spark, list(enumerate(texts))), model)
+    assert bag(kept.select("doc_id")) == {(0,): 1, (1,): 1}
+
+
 def test_odd_rows_get_a_score_and_stay_whole(spark, corpus, model):
     docs = with_clashing_columns(documents(spark, [corpus[0], *ODD_ROWS]))
     kept = drop_toxic(docs, model)
