@@ -2,21 +2,24 @@
 
 The token streams of a host's pages are concatenated, and a suffix array finds the long substrings
 that many distinct pages share. Blocks covered by those are the host's template, and go. The article
-is then the first container with a long run of the unique text that remains.
+is then the first container with a long run of the unique text that remains. A large host has a
+suffix array per shard, and the pages of each substring are summed over all its shards.
 
 Repetition alone would err both ways, so the markup is heard too: adverts and comments differ from
 page to page and still go, and an article stays whole although its host publishes it twice.
 """
 
 from collections import Counter
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickscore.llm.arrays import covered, offsets_of, owners, ranges, split_words, sum_by_item
+from clickscore.llm.arrays import covered, flat_values, offsets_of, split_words, sum_by_item
+from clickscore.llm.host_counts import SHARD, count_over_hosts, window_digests, window_starts
 from clickscore.llm.page_blocks import Block, page_blocks
 from clickscore.llm.suffix_arrays import window_classes
 from clickscore.llm.tables import broadcast_if_small, stored, text_or_empty
@@ -26,8 +29,10 @@ SHARD_BYTES = 8 * 1024**2
 
 # A substring is long from this many tokens on: words, and a tag at either end of each block.
 _MIN_TOKENS = 5
-# Template text is on at least so many of a shard's distinct pages, and at least that share of them.
+# Template text is on at least so many of a host's distinct pages, and at least that share of them.
 _TEMPLATE_PAGES, _TEMPLATE_SHARE = 3, 0.1
+# The template of a section needs no more pages than this, however large the rest of its host is.
+_SECTION_PAGES = 10
 # Within the article itself, only text that nearly every page has counts as template.
 _STAMP_PAGES, _STAMP_SHARE = 8, 0.9
 # More of that than this, and than the page's own text, is an article that was copied instead.
@@ -45,8 +50,8 @@ def extract_main_text(pages: DataFrame, shard_pages: int = SHARD_PAGES) -> DataF
     """Per row of ``page_id``, ``url`` and ``html``: the first two and the article's ``text``.
 
     Blocks are joined by an empty line, with references decoded and white space collapsed. A large
-    host is dealt by hash into shards of about ``shard_pages`` pages, each a fair sample of its
-    template, so every page is searched and no task holds a whole host.
+    host is dealt by hash into shards of about ``shard_pages`` pages, so that no task holds a whole
+    host. Repeats are counted on the whole host, so the result does not depend on the shards.
 
     A page with null html or no article gives an empty text. Pages without a host count as one host.
     Repeated rows each get their text, and count once as evidence. A page of any length is read
@@ -64,52 +69,93 @@ def extract_main_text(pages: DataFrame, shard_pages: int = SHARD_PAGES) -> DataF
     large_hosts = broadcast_if_small(stored(sizes.where("n_shards > 1"), "large-hosts"))
     shard_no = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("n_shards", F.lit(1)))
     sharded = rows.join(large_hosts, "host", "left").withColumn("shard_no", shard_no)
-    return sharded.groupBy("host", "shard_no").applyInArrow(
+    distinct = stored(_distinct_pages(sharded.where("n_shards > 1")), "distinct-pages")
+    host_pages = stored(distinct.groupBy("host").agg(F.count("*").alias("host_pages")), "hosts")
+    copies = broadcast_if_small(distinct.where("first_shard < last_shard"))
+    evidence = sharded.where("n_shards > 1").withColumn("page", _page_digest())
+    evidence = evidence.join(copies, ["host", "page"], "left")
+    counted = F.coalesce(F.col("shard_no") == F.col("first_shard"), F.lit(True))
+    evidence = evidence.select(*SHARD, "n_shards", counted.alias("counted"), "html")
+    repeats = count_over_hosts(evidence, _page_stream, _MIN_TOKENS, _TEMPLATE_PAGES)
+    shards = sharded.join(broadcast_if_small(host_pages), "host", "left").groupBy(*SHARD)
+    return shards.cogroup(repeats.groupBy(*SHARD)).applyInArrow(
         _extract_shard, "page_id long, url string, text string"
     )
 
 
-def _extract_shard(shard: pa.Table) -> pa.Table:
+def _page_digest() -> Column:
+    return F.unhex(F.sha2("html", 256))
+
+
+def _distinct_pages(sharded: DataFrame) -> DataFrame:
+    """Each host's distinct pages, with the first and the last shard that holds a copy."""
+    pages = sharded.groupBy("host", _page_digest().alias("page"))
+    return pages.agg(F.min("shard_no").alias("first_shard"), F.max("shard_no").alias("last_shard"))
+
+
+def _block_stream(block: Block) -> str:
+    return f"<{block.tag}> {block.text} </{block.tag}>"
+
+
+def _page_stream(html: bytes) -> str:
+    return " ".join(map(_block_stream, page_blocks(html.decode(errors="replace"))))
+
+
+def _extract_shard(shard: pa.Table, repeats: pa.Table) -> pa.Table:
     htmls = shard["html"].combine_chunks().dictionary_encode()
     pages = [page_blocks(html.decode(errors="replace")) for html in htmls.dictionary.to_pylist()]
-    texts = [_article(*page) for page in zip(pages, *_find_repeats(pages))]
-    text = pa.array(texts, pa.string()).take(htmls.indices)
-    return pa.table({"page_id": shard["page_id"], "url": shard["url"], "text": text})
+    found = _find_repeats(pages, shard["host_pages"][0].as_py(), repeats)
+    text = pa.array([_article(*page) for page in zip(pages, *found)], pa.string())
+    return shard.select(["page_id", "url"]).append_column("text", text.take(htmls.indices))
 
 
-def _find_repeats(pages: list[list[Block]]) -> list[list[np.ndarray]]:
-    """Per page and block, whether it is covered by template text; and the same for stamps."""
-    streams = [f"<{block.tag}> {block.text} </{block.tag}>" for block in chain.from_iterable(pages)]
+def _find_repeats(
+    pages: list[list[Block]], host_pages: int | None, repeats: pa.Table
+) -> list[list[np.ndarray]]:
+    """Per page and block, whether the host's template covers it; a section's; and stamps.
+
+    Without ``host_pages`` these pages are their whole host. Otherwise ``repeats`` has its counts.
+    """
+    streams = list(map(_block_stream, chain.from_iterable(pages)))
     tokens, block_offsets = split_words(pa.array(streams, pa.large_string()))
+    tokens = tokens.dictionary_encode()
     first_blocks = offsets_of(list(map(len, pages)))
-    page_offsets = block_offsets[first_blocks]
-    n_windows = np.maximum(np.diff(page_offsets) - _MIN_TOKENS + 1, 0)
-    starts = ranges(page_offsets[:-1], n_windows)
-    classes = window_classes(tokens.dictionary_encode().indices.to_numpy(), _MIN_TOKENS)[starts]
-
-    recurring = np.bincount(classes)[classes] >= _TEMPLATE_PAGES
-    starts, classes = starts[recurring], classes[recurring]
-    sightings = np.unique(classes * len(pages) + owners(offsets_of(n_windows))[recurring])
-    n_pages = np.bincount(sightings // len(pages))[classes]
-
-    def blocks_on(least_pages: int, least_share: float) -> list[np.ndarray]:
-        common = starts[n_pages >= max(least_pages, least_share * len(pages))]
+    starts, page_nos = window_starts(block_offsets[first_blocks], _MIN_TOKENS)
+    classes = window_classes(tokens.indices.to_numpy(), _MIN_TOKENS)[starts]
+
+    if host_pages is None:
+        host_pages = len(pages)
+        n_pages = np.bincount(np.unique(classes * host_pages + page_nos) // host_pages)[classes]
+    else:
+        examples = np.zeros(classes.max(initial=-1) + 1, np.int64)
+        examples[classes] = starts
+        digests, counts = (flat_values(repeats[name])[0] for name in ("digests", "n_pages"))
+        places = pc.index_in(window_digests(tokens, examples, _MIN_TOKENS), pa.array(digests))
+        n_pages = pa.array(counts).take(places).fill_null(0).to_numpy()[classes]
+
+    def blocks_on(least_pages: float) -> list[np.ndarray]:
+        common = starts[n_pages >= least_pages]
         n_covered = sum_by_item(covered(common, common + _MIN_TOKENS, len(tokens)), block_offsets)
         # A tenth may differ, as a date or a number does in a notice.
         return np.split(n_covered >= 0.9 * np.diff(block_offsets), first_blocks[1:-1])
 
-    return [blocks_on(_TEMPLATE_PAGES, _TEMPLATE_SHARE), blocks_on(_STAMP_PAGES, _STAMP_SHARE)]
+    template = max(_TEMPLATE_PAGES, _TEMPLATE_SHARE * host_pages)
+    stamp = max(_STAMP_PAGES, _STAMP_SHARE * host_pages)
+    return [blocks_on(template), blocks_on(min(template, _SECTION_PAGES)), blocks_on(stamp)]
 
 
-def _article(blocks: list[Block], in_template: np.ndarray, stamped: np.ndarray) -> str:
+def _article(
+    blocks: list[Block], in_template: np.ndarray, in_section: np.ndarray, stamped: np.ndarray
+) -> str:
     content = [at for at, block in enumerate(blocks) if not block.furniture]
     # Some sites wrap their whole page in one form.
     content = [at for at in content if not blocks[at].in_form] or [
         at for at in content if blocks[at].article
     ]
     prose = [at for at in content if blocks[at].link_share < _LINK_SHARE]
+    uncommon = [at for at in prose if not in_template[at]]
     # A page with nothing of its own is a copy of others, and what they share is its article.
-    unique = [at for at in prose if not in_template[at]] or prose
+    unique = _less_section_template(blocks, uncommon, in_section) or uncommon or prose
     if marked := [at for at in content if blocks[at].article]:
         chosen = _marked_article(blocks, marked, set(unique))
     else:
@@ -125,6 +171,15 @@ def _article(blocks: list[Block], in_template: np.ndarray, stamped: np.ndarray)
     return "\n\n".join(blocks[at].text for at in chosen)
 
 
+def _less_section_template(blocks: list[Block], prose: list[int], shared: np.ndarray) -> list[int]:
+    """The prose that is not shared, unless heading and opening both are, as in a copied article."""
+    own = [at for at in prose if not shared[at]]
+    copied = all(blocks[at].tag != "h1" for at in own) and any(
+        blocks[at].tag == "h1" and shared[following] for at, following in pairwise(prose)
+    )
+    return prose if copied else own
+
+
 def _marked_article(blocks: list[Block], marked: list[int], unique: set[int]) -> list[int]:
     """The marked article with the most prose, less its boxes of nothing but repeats and links."""
 

@@ -104,6 +104,44 @@ def test_an_article_that_its_host_publishes_many_times_stays(spark, template):
     assert extracted(spark, pages) == Counter((n, url, text) for n in range(12))
 
 
+def test_the_footers_of_sections_go_from_a_large_host(spark):
+    pages, articles = site(BARE, "a.test", 600)
+    for every, first in [(8, 0), (20, 1), (60, 2)]:
+        footer = prose(random.Random(every), 40)
+        for at in range(first, 600, every):
+            pages[at] = (*pages[at][:2], f"{pages[at][2]}<p>{footer} {at}")
+    assert extracted(spark, pages, shard_pages=30) == Counter(articles)
+
+
+@pytest.mark.parametrize("n_notices, stays", [(184, False), (176, True)])
+def test_a_notice_is_judged_by_its_share_of_the_whole_host(spark, n_notices, stays):
+    pages, articles = site("<article><h1>{title}</h1>{body}", "a.test", 200)
+    notice = "Tell your friends about us!"
+    for at in range(n_notices):
+        pages[at] = (*pages[at][:2], f"{pages[at][2]}<p>{notice}")
+        articles[at] = (*articles[at][:2], articles[at][2] + f"\n\n{notice}" * stays)
+    assert extracted(spark, pages, shard_pages=20) == Counter(articles)
+
+
+def test_shards_change_nothing_with_copies_and_empty_pages_among_them(spark):
+    pages = site(BARE, "a.test", 20)[0]
+    pages += [(n, pages[0][1], f"{pages[0][2]}<p>A late addition.") for n in range(20, 60)]
+    pages += [(n, "//b.test", None if n % 2 else "word") for n in range(12)]
+    assert extracted(spark, pages, shard_pages=2) == extracted(spark, pages)
+
+
+@pytest.mark.parametrize("template", [BARE, OPAQUE], ids=["bare", "opaque"])
+def test_a_copied_article_on_a_large_host_is_no_section_template(spark, template):
+    pages, articles = site(template, "a.test", 300)
+    rng = random.Random(0)
+    title, body = prose(rng, 5), prose(rng, 80)
+    for n in range(300, 315):
+        html = template.format(title=title, body=f"<p>{body}", noise=prose(rng, 12))
+        pages.append((n, "//a.test", html))
+        articles.append((n, "//a.test", f"{title}\n\n{body}"))
+    assert extracted(spark, pages) == Counter(articles)
+
+
 def test_odd_rows_and_a_very_long_page(spark):
     paragraphs = [f"paragraph {n} " + "word " * 40 + "end" for n in range(20_000)]
     pages = [(1, None, None), (2, "", ""), (None, "no url", "bare"), (None, "no url", "bare")]
