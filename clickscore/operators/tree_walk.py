@@ -1,7 +1,7 @@
 """The per-batch arithmetic of sending rows down trees. It runs inside Spark's tasks."""
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +12,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Trees = dict[str, np.ndarray]
 
-LANDED = "row_id bigint, tree_no int, node_no int, output double"
+# The features of this many rows fit the CPU's cache.
+_CACHED_ROWS = 12_000
 
 _TOP_LEVELS = 3
 _TOP_SPLITS = 2**_TOP_LEVELS - 1
@@ -24,16 +25,35 @@ def pack(nodes: pa.Table) -> Trees:
     return trees | _top_tables(trees, np.flatnonzero(trees["node_no"] == 0))
 
 
-def land(rows: pa.Table, nodes: pa.Table, features: Sequence[str]) -> pa.Table:
-    """The leaf that each row reaches from its ``tree_no`` and ``place``, given that subtree."""
-    nodes = _in_order(nodes)
-    subtrees, places = _flatten(nodes), _keys(nodes, "place")
-    by_place = places.argsort()
-    starts = by_place[np.searchsorted(places[by_place], _keys(rows, "place"))]
-    values = np.array([rows[name].to_numpy() for name in features], dtype=float)
-    reached = _descend(subtrees, values, starts)
-    found = {name: subtrees[name].take(reached) for name in ("node_no", "output")}
-    return pa.table({"row_id": rows["row_id"], "tree_no": rows["tree_no"], **found})
+def land(nodes: np.ndarray, starts: np.ndarray, points: np.ndarray, field: str) -> np.ndarray:
+    """A field of the leaf that each record of features reaches, given the subtree it starts in.
+
+    ``nodes`` and ``starts`` are records with a ``tree_no`` and a ``place``.
+    """
+
+    def keys(records: np.ndarray) -> np.ndarray:
+        return (records["tree_no"].astype(np.int64) << 32) + records["place"]
+
+    nodes = nodes.take(keys(nodes).argsort())
+    place = nodes["place"].astype(np.int64)
+    numbers = {"node_no": place, "left_no": 2 * place + 1, "right_no": 2 * place + 2}
+    columns = {name: nodes[name].copy() for name in nodes.dtype.names}
+    subtrees = _flatten(pa.table(columns | numbers))
+    subtrees["node_no"] = place + nodes["renumbered"]
+    roots = np.searchsorted(keys(nodes), keys(starts))
+    reached = [_descend(subtrees, features, roots[part]) for part, features in _in_parts(points)]
+    return subtrees[field].take(np.concatenate(reached))
+
+
+def leaves_of_records(trees: Trees, points: np.ndarray) -> np.ndarray:
+    """By tree and record of features, the leaf that is reached."""
+    return np.hstack([list(leaves(trees, features)) for _, features in _in_parts(points)])
+
+
+def _in_parts(points: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    for start in range(0, len(points), _CACHED_ROWS):
+        part = slice(start, start + _CACHED_ROWS)
+        yield part, np.array([points[name][part] for name in points.dtype.names], dtype=float)
 
 
 def _in_order(nodes: pa.Table) -> pa.Table:
@@ -113,21 +133,16 @@ def _descend(trees: Trees, features: np.ndarray, starts: np.ndarray) -> np.ndarr
     return reached
 
 
-def margins(trees: Trees, features: np.ndarray) -> pa.Array:
-    return pa.array(sum(trees["output"].take(leaf) for leaf in leaves(trees, features)))
-
-
-def staged_margins(trees: Trees, features: np.ndarray) -> pa.Array:
-    by_tree = [trees["output"].take(leaf) for leaf in leaves(trees, features)]
-    return _lists(np.cumsum(by_tree, axis=0))
+def summed(by_tree: Iterable[np.ndarray]) -> pa.Array:
+    return pa.array(sum(by_tree))
 
 
-def outputs(trees: Trees, features: np.ndarray) -> pa.Array:
-    return _lists(np.array([trees["output"].take(leaf) for leaf in leaves(trees, features)]))
+def running_sums(by_tree: Iterable[np.ndarray]) -> pa.Array:
+    return _lists(np.cumsum(list(by_tree), axis=0))
 
 
-def leaf_numbers(trees: Trees, features: np.ndarray) -> pa.Array:
-    return _lists(np.array([trees["node_no"].take(leaf) for leaf in leaves(trees, features)]))
+def listed(by_tree: Iterable[np.ndarray]) -> pa.Array:
+    return _lists(np.array(list(by_tree)))
 
 
 def _lists(by_tree: np.ndarray) -> pa.Array:

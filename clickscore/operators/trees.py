@@ -3,6 +3,7 @@
 A query broadcasts at most ``BROADCAST_NODES`` nodes, shared among its ensembles. An ensemble within
 its share is scored without a shuffle. Of a larger one, only the top levels are broadcast. They lead
 each row to one subtree per tree, and one shuffle brings the rows to those, however deep they are.
+Rows, nodes and answers cross the shuffles in compressed parcels, at a few bytes per row and tree.
 """
 
 import math
@@ -16,11 +17,12 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from clickscore.functions.hashing import to_bucket
 from clickscore.functions.vectors import label_sign
 from clickscore.models import Classifier, TreeEnsemble
-from clickscore.operators import tree_walk
+from clickscore.operators import subtree_walk, tree_walk
 from clickscore.operators.skew import lookup
 from clickscore.operators.tree_shape import ancestor_at, with_place
 from clickscore.operators.validation import all_present
@@ -33,6 +35,9 @@ BROADCAST_NODES = 4_000_000
 GROUP_ROWS = 1_000_000
 GROUP_NODES = 250_000
 
+# Rows are sent off, and their answers gathered, in blocks of this many rows times trees.
+BLOCK_VISITS = 2_000_000
+
 NODE_KEY = ("tree_no", "node_no")
 _broadcasts: WeakKeyDictionary[TreeEnsemble, Broadcast] = WeakKeyDictionary()
 
@@ -40,33 +45,18 @@ _broadcasts: WeakKeyDictionary[TreeEnsemble, Broadcast] = WeakKeyDictionary()
 class _Reading(NamedTuple):
     """Something to read off the leaves that a row reaches, on either route to them.
 
-    ``from_leaves`` gives an aggregate over rows of ``tree_no``, ``node_no`` and ``output``.
+    ``combine`` is given that ``field`` of the leaves, as an array of all rows for each tree.
     """
 
     data_type: str
-    from_batch: Callable[[tree_walk.Trees, np.ndarray], pa.Array]
-    from_leaves: Callable[[], Column]
-
-
-def _in_tree_order(name: str) -> Column:
-    return F.array_sort(F.collect_list(F.struct("tree_no", name)))[name]
+    field: str
+    combine: Callable[[Iterable[np.ndarray]], pa.Array]
 
 
-def _running_sums() -> Column:
-    outputs = _in_tree_order("output")
-    return F.transform(
-        outputs, lambda _, no: F.aggregate(F.slice(outputs, 1, no + 1), F.lit(0.0), _add)
-    )
-
-
-def _add(total: Column, value: Column) -> Column:
-    return total + value
-
-
-_MARGIN = _Reading("double", tree_walk.margins, lambda: F.sum("output"))
-_STAGED_MARGINS = _Reading("array<double>", tree_walk.staged_margins, _running_sums)
-_OUTPUTS = _Reading("array<double>", tree_walk.outputs, lambda: _in_tree_order("output"))
-_LEAVES = _Reading("array<int>", tree_walk.leaf_numbers, lambda: _in_tree_order("node_no"))
+_MARGIN = _Reading("double", "output", tree_walk.summed)
+_STAGED_MARGINS = _Reading("array<double>", "output", tree_walk.running_sums)
+_OUTPUTS = _Reading("array<double>", "output", tree_walk.listed)
+_LEAVES = _Reading("array<int>", "node_no", tree_walk.listed)
 
 
 def broadcast_share(models: Iterable[Classifier]) -> int:
@@ -126,11 +116,10 @@ def _with_reading(
         raise ValueError(f"{model.model_type} is too large to broadcast; score it in foreachBatch")
     depth = max((share // model.num_trees).bit_length() - 2, 0)
     model = replace(model, nodes=materialise(with_place(model.nodes), "tree-nodes"))
-    places = _batch_walker(_top_levels(model, depth), _LEAVES)(wanted, *model.features)
-    marks = {"row_id": F.monotonically_increasing_id(), "places": places}
+    marks = {"row_id": F.monotonically_increasing_id(), "row_wanted": wanted}
     rows = materialise(rows.withColumns(marks), "tree-rows")
-    reached = _walk_in_groups(rows.select(*marks, *model.features), model, depth)
-    readings = reached.groupBy("row_id").agg(reading.from_leaves().alias(name))
+    points = rows.where("row_wanted").select("row_id", *model.features)
+    readings = _walk_in_groups(points, model, depth, reading).toDF("row_id", name)
     return rows.drop(name).join(readings, "row_id", "left").drop(*marks)
 
 
@@ -141,58 +130,91 @@ def _scoring_nodes(model: TreeEnsemble) -> DataFrame:
     return model.nodes.withColumn("output", output).drop("tree_weight", "leaf_value")
 
 
-def _batch_walker(model: TreeEnsemble, reading: _Reading) -> Callable[..., Column]:
+def _broadcast(model: TreeEnsemble) -> Broadcast:
     if model not in _broadcasts:
         trees = tree_walk.pack(_scoring_nodes(model).toArrow())
         _broadcasts[model] = model.nodes.sparkSession.sparkContext.broadcast(trees)
-    shared, from_batch = _broadcasts[model], reading.from_batch
+    return _broadcasts[model]
+
+
+def _batch_walker(model: TreeEnsemble, reading: _Reading) -> Callable[..., Column]:
+    shared, field, combine = _broadcast(model), reading.field, reading.combine
 
     def walk(wanted: pa.Array, *features: pa.Array) -> pa.Array:
         values = np.array([feature.filter(wanted).to_numpy() for feature in features], dtype=float)
         chosen = wanted.to_numpy(zero_copy_only=False)
-        return from_batch(shared.value, values).take(pa.array(chosen.cumsum() - 1, mask=~chosen))
+        trees = shared.value
+        found = combine(map(trees[field].take, tree_walk.leaves(trees, values)))
+        return found.take(pa.array(chosen.cumsum() - 1, mask=~chosen))
 
     return F.arrow_udf(walk, reading.data_type)
 
 
-def _walk_in_groups(points: DataFrame, model: TreeEnsemble, depth: int) -> DataFrame:
-    """The leaf that each ``row_id`` reaches from its ``places`` at ``depth``, in each tree.
+def _walk_in_groups(
+    points: DataFrame, model: TreeEnsemble, depth: int, reading: _Reading
+) -> DataFrame:
+    """Each ``row_id`` with its ``reading``, from the subtrees that start at ``depth``.
 
     Subtrees are dealt into bundles. A bundle is copied once for every ``GROUP_ROWS`` rows that
     come to it, so a popular subtree occupies many tasks.
     """
     bundles = math.ceil(model.num_nodes / GROUP_NODES)
-    subtree = F.xxhash64("tree_no", ancestor_at(depth, F.col("place")))
-    bundle = to_bucket(subtree, bundles).alias("bundle")
-
-    arrivals = points.select("*", F.posexplode("places").alias("tree_no", "place"))
-    arrivals = arrivals.select("row_id", *model.features, "tree_no", "place", bundle)
-    needed = F.ceil(F.count("*") / GROUP_ROWS).alias("copies")
-    copies = materialise(arrivals.groupBy("bundle").agg(needed), "tree-copies")
-    tasks, features = copies.agg(F.sum("copies")).first()[0] or 1, model.features
+    bundle = to_bucket(F.xxhash64("tree_no", ancestor_at(depth, F.col("place"))), bundles)
+    visits = subtree_walk.Visits(
+        top=_broadcast(_top_levels(model, depth, bundle)),
+        num_trees=model.num_trees,
+        features=_narrowest_layout(points.select(*model.features)),
+        field=reading.field,
+        block_rows=math.ceil(BLOCK_VISITS / model.num_trees),
+        parcel_visits=math.ceil(GROUP_ROWS / 16),
+    )
+    counts = points.mapInArrow(lambda rows: visits.count(rows), subtree_walk.VISIT_COUNTS)
+    needed = F.ceil(F.sum("visits") / GROUP_ROWS).alias("copies")
+    copies = materialise(counts.groupBy("bundle").agg(needed), "tree-copies")
+    tasks = copies.agg(F.sum("copies")).first()[0] or 1
 
     def grouped(rows: DataFrame, copy: Column) -> GroupedData:
         dealt = lookup(rows, copies, ["bundle"], bundles).withColumn("copy", copy).drop("copies")
         return dealt.repartition(tasks, "bundle", "copy").groupBy("bundle", "copy")
 
-    one_copy = F.pmod(F.xxhash64("row_id"), F.col("copies"))
+    renumbered = F.col("node_no").cast("bigint") - F.col("place")
+    nodes = _scoring_nodes(model).withColumns({"bundle": bundle, "renumbered": renumbered})
+    nodes = nodes.drop("node_no", "left_no", "right_no")
+    one_copy = F.pmod(F.xxhash64("block", "parcel"), F.col("copies"))
     every_copy = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("copies") - 1))
-    return (
-        grouped(arrivals, one_copy)
-        .cogroup(grouped(_scoring_nodes(model).select("*", bundle), every_copy))
-        .applyInArrow(lambda rows, nodes: tree_walk.land(rows, nodes, features), tree_walk.LANDED)
+    answers = (
+        grouped(points.mapInArrow(lambda rows: visits.send(rows), subtree_walk.VISITS), one_copy)
+        .cogroup(grouped(nodes.mapInArrow(subtree_walk.pack_nodes, subtree_walk.NODES), every_copy))
+        .applyInArrow(lambda sent, subtrees: visits.answer(sent, subtrees), subtree_walk.ANSWERS)
+    )
+    combine = reading.combine
+    by_block = answers.repartition(math.ceil(tasks * GROUP_ROWS / BLOCK_VISITS), "block")
+    return by_block.groupBy("block").applyInArrow(
+        lambda own: visits.read(own, combine), f"row_id bigint, reading {reading.data_type}"
     )
 
 
-def _top_levels(model: TreeEnsemble, depth: int) -> TreeEnsemble:
-    """The trees cut off at ``depth``, with every node numbered by its ``place``."""
+def _narrowest_layout(numbers: DataFrame) -> np.dtype:
+    """The smallest records that hold all these rows exactly."""
+    ranges = numbers.agg(*(F.struct(F.min(name), F.max(name)) for name in numbers.columns)).first()
+    layout = []
+    for column, (least, greatest) in zip(numbers.schema, ranges, strict=True):
+        whole = isinstance(column.dataType, IntegralType) and least is not None
+        layout.append((column.name, np.min_scalar_type(min(least, ~greatest)) if whole else float))
+    return np.dtype(layout)
+
+
+def _top_levels(model: TreeEnsemble, depth: int, output: Column) -> TreeEnsemble:
+    """The trees cut off at ``depth``, with that output, and each node numbered by its ``place``."""
     place, first_at_depth = F.col("place"), 2**depth - 1
     nodes = model.nodes.where(place <= 2 * first_at_depth).withColumns(
         {
+            "tree_weight": F.lit(1.0),
             "node_no": place,
             "feature_no": F.when(place < first_at_depth, F.col("feature_no")).otherwise(-1),
             "left_no": 2 * place + 1,
             "right_no": 2 * place + 2,
+            "leaf_value": output.cast("double"),
         }
     )
-    return replace(model, nodes=nodes.drop("place"), num_nodes=nodes.count())
+    return replace(model, model_type="GBDT", nodes=nodes.drop("place"), num_nodes=nodes.count())

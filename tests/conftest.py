@@ -1,4 +1,5 @@
 import os
+import uuid
 from contextlib import chdir
 
 import pytest
@@ -64,3 +65,24 @@ def configure(spark):
     yield change
     for key, value in before.items():
         spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+@pytest.fixture
+def stages_of(spark):
+    """Run an action, and give Spark's metrics of each stage that it took."""
+    context = spark.sparkContext
+
+    def measure(action) -> list:
+        group, tracker, engine = uuid.uuid4().hex, context.statusTracker(), context._jsc.sc()
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            action()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        engine.listenerBus().waitUntilEmpty()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+        numbers = {number for job in jobs for number in job.stageIds}
+        known = (number for number in numbers if tracker.getStageInfo(number))
+        return list(map(engine.statusStore().lastStageAttempt, known))
+
+    return measure

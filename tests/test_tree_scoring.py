@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from clickscore.models import TreeEnsemble
 from clickscore.operators import skew, trees
 from clickscore.operators.prediction import with_result
-from clickscore.operators.tree_shape import with_depth
+from clickscore.operators.tree_shape import depth_of, with_depth
 from clickscore.schema import CLUSTERED_FEATURES, TREE_NODES
 from tests.samples import by_number, frame, in_order, random_trees, rows_of, walk
 
@@ -95,3 +95,20 @@ def test_lookup_is_a_left_join_whichever_keys_are_hot(spark, monkeypatch, table_
         table_rows,
     )
     assert rows_of(joined) == in_order((number, key, table.get(key)) for number, key in rows)
+
+
+def test_rows_reach_a_large_forest_without_a_shuffled_row_per_tree(spark, monkeypatch, stages_of):
+    splits = [(no, no % 8, 4.0, 0, 2 * no + 1, 2 * no + 2, 0.0) for no in range(31)]
+    leaves = [(no, -1, 0.0, 0, -1, -1, float(no % 2)) for no in range(31, 63)]
+    nodes = [(tree_no, 1.0, *node) for tree_no in range(20) for node in splits + leaves]
+    forest = TreeEnsemble("RF", CLUSTERED_FEATURES, frame(spark, nodes, TREE_NODES), 20, len(nodes))
+    values = {name: F.xxhash64("id", F.lit(name)) % 10 for name in CLUSTERED_FEATURES}
+    rows, found = spark.range(0, 20_000, 1, 3).withColumns(values), []
+    expected = rows_of(trees.with_tree_margin(rows, forest, "margin"))
+    monkeypatch.setattr(trees, "BROADCAST_NODES", 200)
+    monkeypatch.setattr(trees, "GROUP_NODES", 300)
+    monkeypatch.setattr(trees, "BLOCK_VISITS", 70_000, raising=False)
+    stages = stages_of(lambda: found.extend(rows_of(trees.with_tree_margin(rows, forest, "m"))))
+    assert found == expected
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 3 * 20_000
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 15 * 20 * 20_000
