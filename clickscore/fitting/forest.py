@@ -4,15 +4,16 @@ At depth 30, noisy labels give about two nodes per example. MLlib's trainer gath
 in one process, which caps the data it can learn from. Here the growing follows PLANET (Panda et
 al., 2009): while a node holds more than ``TASK_CELLS`` cells, it is split from a histogram that
 Spark aggregates; a smaller node's cells are shuffled to one task, which finishes the subtree.
+The cells are stored once for all trees, and cross that shuffle in compressed parcels.
 
 Bootstrap weights and feature subsets are hashes, so a retried task grows the same nodes.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 from itertools import combinations
 from typing import NamedTuple
 
@@ -20,7 +21,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickscore.fitting import top_splits
 from clickscore.fitting.binning import BINS, Binning, bin_of
+from clickscore.fitting.top_splits import Node, TopSplits, unpack_cells
 from clickscore.fitting.tree_splits import SIZED_SPLITS, SPLITS, Splitter
 from clickscore.functions.hashing import seeded_hash, to_poisson
 from clickscore.functions.vectors import hard_label
@@ -36,6 +39,12 @@ from clickscore.sources.scratch import ScratchTable, materialise
 # The most cells that one task is given at a time; growing from them takes about 500 MB.
 TASK_CELLS = 2_000_000
 
+# Examples are merged into cells, and those are stored, in blocks of up to this many.
+BLOCK_CELLS = 250_000
+
+# The rows of the large nodes get a table of their own once they are as few as this many trees'.
+_STORED_TREES = 2
+
 _LEAF = {"feature_no": -1, "threshold": 0.0, "left_categories": 0, "left_no": -1, "right_no": -1}
 
 
@@ -61,10 +70,12 @@ def fit_forest(examples: DataFrame, features: Sequence[str], settings: Settings)
         max_depth=settings["maxDepth"],
         seed=settings["seed"],
     )
-    with ScratchTable(_bagged_cells(examples, binning, settings), "cells") as cells:
-        in_sample = (F.count_if(F.col("weights")[no] > 0) for no in range(trees))
-        root_sizes = list(cells.agg(*in_sample).first())
-        nodes = _node_table(_grow(cells, root_sizes, splitter))
+    pack = partial(top_splits.pack_blocks, BLOCK_CELLS)
+    packed = _bagged_cells(examples, binning, settings).mapInArrow(pack, top_splits.BLOCKS)
+    with ScratchTable(packed, "cells") as blocks:
+        in_sample = (F.sum(F.col("in_sample")[no]) for no in range(trees))
+        root_sizes = list(blocks.agg(*in_sample).first())
+        nodes = _node_table(_grow(blocks.select("parcel"), root_sizes, splitter))
     # A tree whose bootstrap sample drew no example at all is a single leaf that votes 0.
     unsampled = [(tree_no, 0) for tree_no, size in enumerate(root_sizes) if not size]
     roots = small_frame(examples.sparkSession, unsampled, "tree_no int, node_no int")
@@ -117,75 +128,85 @@ def _bagged_cells(examples: DataFrame, binning: Binning, settings: Settings) ->
     return cells.agg(F.array(*map(F.sum, draws)).alias("weights"))
 
 
-def _grow(cells: DataFrame, root_sizes: Sequence[int], splitter: Splitter) -> DataFrame:
+def _grow(blocks: DataFrame, root_sizes: Sequence[int], splitter: Splitter) -> DataFrame:
     """Split the large nodes a level at a time, then finish all the small ones in one shuffle.
 
-    A row is set aside as soon as its node fits a task, so a level reads only rows of large nodes.
+    While the large nodes hold many rows, a level is counted straight from the blocks and writes
+    no rows. Once they hold few, a level reads only those. Just their splits are collected.
     """
-    rows = _per_tree(cells).withColumn("node_no", F.lit(0))
-    if max(root_sizes) <= TASK_CELLS:
-        return _grow_subtrees(rows, splitter, sum(root_sizes))
-    levels, set_aside, active = [], [rows.limit(0)], None
+    top, levels, small, stored = TopSplits(len(root_sizes), {}), [], {}, None
+    sizes = {(tree_no, 0): size for tree_no, size in enumerate(root_sizes) if size}
     with ExitStack() as tables:
-        while rows is not None:
-            levels.append(splits := _split_nodes(rows, splitter))
-            splits = splits.where(F.col("feature_no") >= 0)
-            sides = ("left_cells", "right_cells")
-            size, any_small, any_large = splits.agg(
-                F.count("*"),
-                F.bool_or(F.least(*sides) <= TASK_CELLS),
-                F.bool_or(F.greatest(*sides) > TASK_CELLS),
-            ).first()
-            below = _to_children(rows, splits, size)
-            if any_small:
-                small = ScratchTable(below.where("NOT large").drop("large"), "small-nodes")
-                set_aside.append(tables.enter_context(small))
-            previous, active, rows = active, None, None
-            if any_large:
-                active = ScratchTable(below.where("large").drop("large"), "large-nodes")
-                rows = tables.enter_context(active)
-            if previous:
-                previous.discard()
-        subtrees = _grow_subtrees(reduce(DataFrame.union, set_aside), splitter, sum(root_sizes))
-    return subtrees.union(reduce(DataFrame.union, levels).select(*subtrees.columns))
-
-
-def _per_tree(cells: DataFrame) -> DataFrame:
-    """One row per cell and tree whose sample holds it."""
-    weights = F.posexplode("weights").alias("tree_no", "weight")
-    return cells.select(BINS, "label", weights).where(F.col("weight") > 0)
+        while large := {node: size for node, size in sizes.items() if size > TASK_CELLS}:
+            small |= {node: size for node, size in sizes.items() if node not in large}
+            if sum(large.values()) > _STORED_TREES * max(root_sizes):
+                counts = blocks.mapInArrow(partial(top.counts, large, splitter), top_splits.COUNTS)
+                levels.append(_split_counted(counts, splitter))
+            else:
+                if previous := stored:
+                    rows = _to_large_children(previous.read(), levels[-1], len(sizes) // 2)
+                else:
+                    rows = blocks.mapInArrow(partial(top.rows, large), top_splits.ROWS)
+                stored = ScratchTable(rows, "large-nodes", _write_deltas)
+                if previous:
+                    previous.discard()
+                levels.append(_split_nodes(tables.enter_context(stored), splitter))
+            rules, sizes = dict(top.rules), {}
+            for split in levels[-1].where(F.col("feature_no") >= 0).collect():
+                rules[split.tree_no, split.node_no] = split.feature_no, split.left_bins
+                sizes[split.tree_no, 2 * split.node_no + 1] = split.left_cells
+                sizes[split.tree_no, 2 * split.node_no + 2] = split.right_cells
+            top = replace(top, rules=rules)
+    subtrees = _grow_subtrees(blocks, top, small | sizes, splitter)
+    return reduce(DataFrame.union, (level.select(*subtrees.columns) for level in levels), subtrees)
+
+
+def _write_deltas(rows: DataFrame, path: str) -> None:
+    """Parquet's second format stores ascending bins as their small differences."""
+    rows.write.option("parquet.writer.version", "v2").parquet(path, compression="zstd")
 
 
 def _split_nodes(rows: DataFrame, splitter: Splitter) -> DataFrame:
-    """One split per node, from a histogram that is summed before it is shuffled."""
+    """One split per node, from its cells."""
     subsets = F.array(*(F.lit(subset.astype(np.int32)) for subset in splitter.subsets))
     drawn = splitter.subset_no(*(F.col(name).cast("bigint") for name in NODE_KEY))
+    tried = rows.select("*", F.posexplode(subsets[drawn]).alias("candidate", "feature_no"))
+    counts = tried.withColumns({"bin": bin_of(F.col("feature_no")), "cells": F.lit(1)})
+    return _split_counted(counts, splitter)
+
+
+def _split_counted(counts: DataFrame, splitter: Splitter) -> DataFrame:
+    """One split per node, from a histogram that is summed before it is shuffled."""
     histograms = (
-        rows.select("*", F.posexplode(subsets[drawn]).alias("candidate", "feature_no"))
-        .groupBy(*NODE_KEY, "label", "candidate", bin_of(F.col("feature_no")).alias("bin"))
-        .agg(F.sum("weight").alias("weight"), F.count("*").alias("cells"))
+        counts.groupBy(*NODE_KEY, "label", "candidate", "bin")
+        .agg(F.sum("weight").alias("weight"), F.sum("cells").alias("cells"))
         .groupBy(*NODE_KEY)
     )
     splits = histograms.applyInArrow(lambda counts: splitter.split_node(counts), SIZED_SPLITS)
     return materialise(splits, "forest-level")
 
 
-def _to_children(rows: DataFrame, splits: DataFrame, size: int) -> DataFrame:
-    """Move the rows of split nodes down, and mark those whose node is too ``large`` for a task."""
+def _to_large_children(rows: DataFrame, level: DataFrame, size: int) -> DataFrame:
+    """Move rows down a level's ``size`` splits, and keep those whose node does not fit a task."""
+    splits = level.where(F.col("feature_no") >= 0)
     rules = splits.select(*NODE_KEY, "feature_no", "left_bins", "left_cells", "right_cells")
-    matched = lookup(rows, rules, NODE_KEY, size).where(F.col("feature_no").isNotNull())
+    matched = lookup(rows, rules, NODE_KEY, size)
     goes_left = F.getbit("left_bins", bin_of(F.col("feature_no"))).cast("int")
     cells = F.when(goes_left == 1, F.col("left_cells")).otherwise(F.col("right_cells"))
-    moved = {"large": cells > TASK_CELLS, "node_no": 2 * F.col("node_no") + 2 - goes_left}
-    return matched.withColumns(moved).select(*rows.columns, "large")
-
-
-def _grow_subtrees(rows: DataFrame, splitter: Splitter, size: int) -> DataFrame:
-    """Finish the subtrees of nodes that each fit a task, and hold up to ``size`` cells in all."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    by_node = rows.repartition(max(4 * cores, math.ceil(size / TASK_CELLS)), *NODE_KEY)
-    grown = by_node.groupBy(*NODE_KEY).applyInArrow(lambda c: splitter.grow_subtree(c), SPLITS)
-    return materialise(grown, "subtrees")
+    large = matched.where(cells > TASK_CELLS)
+    return large.withColumn("node_no", 2 * F.col("node_no") + 2 - goes_left).select(*rows.columns)
+
+
+def _grow_subtrees(
+    blocks: DataFrame, top: TopSplits, sizes: Mapping[Node, int], splitter: Splitter
+) -> DataFrame:
+    """Finish the subtrees of nodes that each fit a task; ``sizes`` has their numbers of cells."""
+    cores = blocks.sparkSession.sparkContext.defaultParallelism
+    tasks = max(4 * cores, math.ceil(sum(sizes.values()) / TASK_CELLS))
+    parcels = blocks.mapInArrow(partial(top.parcels, sizes), top_splits.PARCELS)
+    by_node = parcels.repartition(tasks, *NODE_KEY).groupBy(*NODE_KEY)
+    grown = by_node.applyInArrow(lambda own: splitter.grow_subtree(unpack_cells(own)), SPLITS)
+    return materialise(grown.drop("left_bins"), "subtrees")
 
 
 def _as_leaves(nodes: DataFrame) -> DataFrame:

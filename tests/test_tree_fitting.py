@@ -150,3 +150,18 @@ def test_a_grown_forest_scores_the_same_when_it_is_too_large_to_broadcast(exampl
     broadcast = rows_of(with_margin(examples, grown))
     monkeypatch.setattr(trees, "BROADCAST_NODES", grown.num_nodes // 4)
     assert rows_of(with_margin(examples, grown)) == broadcast
+
+
+def many_examples(spark):
+    values = {name: F.pmod(F.xxhash64("id", F.lit(name)), F.lit(20)) for name in BASE_FEATURES}
+    label = (sum(values.values()) > 67).cast("int").alias("is_attributed")
+    return spark.range(0, 40_000, 1, 2).select(*(v.alias(n) for n, v in values.items()), label)
+
+
+def test_the_top_levels_write_no_row_per_cell_and_tree(spark, monkeypatch, stages_of):
+    rows, grown = many_examples(spark), []
+    in_tasks = grow(rows, maxDepth=4)
+    monkeypatch.setattr(forest, "TASK_CELLS", 8_000)
+    stages = stages_of(lambda: grown.append(grow(rows, maxDepth=4)))
+    assert rows_of(grown[0].nodes) == rows_of(in_tasks.nodes)
+    assert sum(stage.outputRecords() for stage in stages) < 2 * 40_000
