@@ -122,7 +122,11 @@ def _bagged_cells(examples: DataFrame, binning: Binning, settings: Settings) ->
     """Each cell and label with its ``weights``: how often each tree's sample drew its examples."""
     identity = seeded_hash("bootstrap", settings["seed"], *binning.features, LABEL)
     hashes = {f"hash_{no}": F.xxhash64("identity", F.lit(no)) for no in range(settings["numTrees"])}
-    rows = binning.with_bins(examples).withColumn("identity", identity).withColumns(hashes)
+    rows = binning.with_bins(examples).select(BINS, LABEL, identity.alias("identity"))
+    # The weights are drawn after the shuffle, which so carries one number instead of one per tree.
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * math.ceil(examples.count() / BLOCK_CELLS / cores)
+    rows = rows.repartition(tasks, BINS).withColumns(hashes)
     draws = [F.lit(1)] if len(hashes) == 1 else map(to_poisson, hashes)
     cells = rows.groupBy(BINS, F.col(LABEL).cast("tinyint").alias("label"))
     return cells.agg(F.array(*map(F.sum, draws)).alias("weights"))

@@ -165,3 +165,8 @@ def test_the_top_levels_write_no_row_per_cell_and_tree(spark, monkeypatch, stage
     stages = stages_of(lambda: grown.append(grow(rows, maxDepth=4)))
     assert rows_of(grown[0].nodes) == rows_of(in_tasks.nodes)
     assert sum(stage.outputRecords() for stage in stages) < 2 * 40_000
+
+
+def test_growing_shuffles_a_few_bytes_per_example_and_tree(spark, stages_of):
+    stages = stages_of(lambda: grow(many_examples(spark), maxDepth=2))
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 5 * 20 * 40_000
