@@ -124,3 +124,24 @@ def test_any_depth_can_be_asked_for(examples):
     models = TrainingSet.of(examples).fit([Fit(chosen, clustering=False) for chosen in settings])
     depths = [max(rows_of(with_depth(model.nodes).select("depth"))) for model in models]
     assert depths == [(1,), (3,), (4,)]
+
+
+def totals_collected(examples, fits, monkeypatch) -> set[int]:
+    """How many tasks' totals the passes of a fit bring back, when each pass has many tasks."""
+    collect, counts = type(examples).toArrow, set()
+
+    def watched(rows):
+        table = collect(rows)
+        counts.add(len(table))
+        return table
+
+    monkeypatch.setattr(boosting, "MAX_TASK_CELLS", 100)
+    monkeypatch.setattr(type(examples), "toArrow", watched)
+    boosting.boost(with_fold(examples), fits)
+    return counts
+
+
+def test_a_pass_for_several_losses_collects_one_total(examples, monkeypatch):
+    settings = [Settings("GBDT", {"numIterations": 2, "loss": loss}) for loss in GRADIENTS]
+    fits = [Fit(chosen, 0, clustering=False) for chosen in settings]
+    assert totals_collected(examples, fits, monkeypatch) == {1}
