@@ -32,6 +32,7 @@ from clickscore.operators.skew import lookup
 from clickscore.operators.tree_shape import ancestor_at, depth_of
 from clickscore.operators.trees import NODE_KEY, with_leaf_values
 from clickscore.schema import LABEL
+from clickscore.sessions import with_settings
 from clickscore.settings import Settings
 from clickscore.sources.literals import small_frame
 from clickscore.sources.scratch import ScratchTable, materialise
@@ -72,7 +73,7 @@ def fit_forest(examples: DataFrame, features: Sequence[str], settings: Settings)
     )
     pack = partial(top_splits.pack_blocks, BLOCK_CELLS)
     packed = _bagged_cells(examples, binning, settings).mapInArrow(pack, top_splits.BLOCKS)
-    with ScratchTable(packed, "cells") as blocks:
+    with ScratchTable(packed, "cells", _write_blocks) as blocks:
         in_sample = (F.sum(F.col("in_sample")[no]) for no in range(trees))
         root_sizes = list(blocks.agg(*in_sample).first())
         nodes = _node_table(_grow(blocks.select("parcel"), root_sizes, splitter))
@@ -165,6 +166,11 @@ def _grow(blocks: DataFrame, root_sizes: Sequence[int], splitter: Splitter) -> D
     return reduce(DataFrame.union, (level.select(*subtrees.columns) for level in levels), subtrees)
 
 
+def _write_blocks(blocks: DataFrame, path: str) -> None:
+    """In one generated method, all trees' draws would be too long for the JVM to compile."""
+    with_settings(blocks, {"spark.sql.codegen.hugeMethodLimit": 8000}).write.parquet(path)
+
+
 def _write_deltas(rows: DataFrame, path: str) -> None:
     """Parquet's second format stores ascending bins as their small differences."""
     rows.write.option("parquet.writer.version", "v2").parquet(path, compression="zstd")

@@ -18,11 +18,10 @@ def with_place(nodes: DataFrame, *model_columns: str) -> DataFrame:
     Trees that were grown here are numbered that way already. In others, every join doubles the
     distance to the ancestor that a node knows its turns from, so five joins reach any root.
     """
-    splits, node_no = nodes.where(F.col("feature_no") >= 0), F.col("node_no")
-    twice = 2 * node_no.cast("bigint")
-    if splits.where((F.col("left_no") != twice + 1) | (F.col("right_no") != twice + 2)).isEmpty():
-        return nodes.withColumn("place", node_no)
+    if is_numbered_by_place(nodes):
+        return nodes.withColumn("place", F.col("node_no"))
 
+    splits, node_no = nodes.where(F.col("feature_no") >= 0), F.col("node_no")
     tree = [*model_columns, "tree_no"]
     children = F.posexplode(F.array("left_no", "right_no")).alias("turns", "node_no")
     reach = splits.select(*tree, node_no.alias("ancestor"), children, F.lit(1).alias("edges"))
@@ -43,8 +42,15 @@ def with_place(nodes: DataFrame, *model_columns: str) -> DataFrame:
     return nodes.join(places, [*tree, "node_no"], "left").fillna({"place": 0})
 
 
+def is_numbered_by_place(nodes: DataFrame) -> bool:
+    twice = 2 * F.col("node_no").cast("bigint")
+    misplaced = (F.col("left_no") != twice + 1) | (F.col("right_no") != twice + 2)
+    return nodes.where((F.col("feature_no") >= 0) & misplaced).isEmpty()
+
+
 def depth_of(place: Column) -> Column:
-    return F.length(F.bin(place + 1)) - 1
+    # The extra half keeps the logarithm clear of whole numbers, so rounding cannot tip it.
+    return F.log2(place + 1.5).cast("int")
 
 
 def ancestor_at(depth: int, place: Column) -> Column:

@@ -24,7 +24,7 @@ from clickscore.functions.vectors import label_sign
 from clickscore.models import Classifier, TreeEnsemble
 from clickscore.operators import subtree_walk, tree_walk
 from clickscore.operators.skew import lookup
-from clickscore.operators.tree_shape import ancestor_at, with_place
+from clickscore.operators.tree_shape import ancestor_at, is_numbered_by_place, with_place
 from clickscore.operators.validation import all_present
 from clickscore.sources.scratch import materialise
 
@@ -115,7 +115,10 @@ def _with_reading(
     if rows.isStreaming:
         raise ValueError(f"{model.model_type} is too large to broadcast; score it in foreachBatch")
     depth = max((share // model.num_trees).bit_length() - 2, 0)
-    model = replace(model, nodes=materialise(with_place(model.nodes), "tree-nodes"))
+    if is_numbered_by_place(model.nodes):
+        model = replace(model, nodes=model.nodes.withColumn("place", F.col("node_no")))
+    else:
+        model = replace(model, nodes=materialise(with_place(model.nodes), "tree-nodes"))
     marks = {"row_id": F.monotonically_increasing_id(), "row_wanted": wanted}
     rows = materialise(rows.withColumns(marks), "tree-rows")
     points = rows.where("row_wanted").select("row_id", *model.features)

@@ -112,3 +112,10 @@ def test_rows_reach_a_large_forest_without_a_shuffled_row_per_tree(spark, monkey
     assert found == expected
     assert sum(stage.shuffleWriteRecords() for stage in stages) < 3 * 20_000
     assert sum(stage.shuffleWriteBytes() for stage in stages) < 15 * 20 * 20_000
+
+
+def test_depths_of_places_are_exact_without_spelling_out_their_bits(spark):
+    places = [(2**depth - 1 + step, depth) for depth in range(31) for step in (0, 2**depth - 1)]
+    depth = depth_of(F.col("place"))
+    assert rows_of(frame(spark, places, "place int, depth int").select("place", depth)) == places
+    assert "bin(" not in str(depth)
