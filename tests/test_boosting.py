@@ -145,3 +145,10 @@ def test_a_pass_for_several_losses_collects_one_total(examples, monkeypatch):
     settings = [Settings("GBDT", {"numIterations": 2, "loss": loss}) for loss in GRADIENTS]
     fits = [Fit(chosen, 0, clustering=False) for chosen in settings]
     assert totals_collected(examples, fits, monkeypatch) == {1}
+
+
+def test_a_fit_and_its_refit_collect_one_total_after_several_merges(examples, monkeypatch):
+    monkeypatch.setattr(task_sums, "MERGED_TASKS", 4)
+    settings = Settings("GBDT", {"numIterations": 2})
+    fits = [Fit(settings, held_out, clustering=False) for held_out in (0, None)]
+    assert totals_collected(examples, fits, monkeypatch) == {1}
