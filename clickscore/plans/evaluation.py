@@ -21,6 +21,7 @@ from clickscore.operators.prediction import (
 from clickscore.operators.tree_shape import with_depth
 from clickscore.operators.trees import NODE_KEY, votes_for_one, with_leaves, with_staged_margins
 from clickscore.schema import CLUSTER, LABEL
+from clickscore.sessions import in_small_tasks
 from clickscore.sources.literals import small_frame
 from clickscore.sources.model_store import ModelSource
 from clickscore.sources.scratch import materialise
@@ -28,6 +29,9 @@ from clickscore.sources.scratch import materialise
 # Features are shuffled within random groups of about this many examples.
 SHUFFLE_GROUP_ROWS = 10_000
 
+# Margins are nearly all distinct, so a task that counts them holds an entry per click and model.
+AUC_TASK_CLICKS = 250_000
+
 
 def mark_examples(clicks: DataFrame, scorer: Scorer) -> DataFrame:
     """Each example with its ``result`` and its ``outcome``, Yes or No."""
@@ -43,7 +47,8 @@ def measure_accuracy(clicks: DataFrame, store: ModelSource) -> DataFrame:
 def measure_auc(clicks: DataFrame, store: ModelSource) -> DataFrame:
     """Each saved classifier's exact area under the ROC curve."""
     models, clusters = store.load_usable()
-    return metrics.area_under_roc(with_margins(_examples(clicks, clusters), models), list(models))
+    examples = _examples(in_small_tasks(clicks, AUC_TASK_CLICKS), clusters)
+    return metrics.area_under_roc(with_margins(examples, models), list(models))
 
 
 def estimate_accuracy(

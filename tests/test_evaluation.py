@@ -86,3 +86,14 @@ def test_reports_keep_their_rows_when_no_click_is_valid(spark, tiny):
     assert rows_of(sketches.daily_distinct_counts(clicks)) == [("all", 0, 0, 0)]
     assert rows_of(sketches.heavy_addresses(clicks)) == []
     assert rows_of(sketches.quantile_edges(distinct_examples(clicks), BASE_FEATURES)) == []
+
+
+def test_more_clicks_give_the_auc_more_tasks_instead_of_larger_ones(tiny, monkeypatch, capsys):
+    clicks, store = tiny.train_clicks, tiny.store()
+    expected = rows_of(evaluation.measure_auc(clicks, store))
+    monkeypatch.setattr(evaluation, "AUC_TASK_CLICKS", 100, raising=False)
+    for rows in (clicks, clicks.union(clicks)):
+        report = evaluation.measure_auc(rows, store)
+        report.explain()
+        assert f", {math.ceil(rows.count() / 100)}), ENSURE_REQUIREMENTS" in capsys.readouterr().out
+        assert rows_of(report) == expected
