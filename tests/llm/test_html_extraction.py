@@ -1,9 +1,13 @@
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from clickscore.llm import page_blocks as reading
 from clickscore.llm import tables
+from clickscore.llm.host_counts import window_digests
 from clickscore.llm.html_extraction import extract_main_text
 from clickscore.llm.page_blocks import page_blocks
 from clickscore.sources.literals import small_frame
@@ -149,3 +153,22 @@ def test_odd_rows_and_a_very_long_page(spark):
     texts = ["", "", "bare", "bare", "\n\n".join(paragraphs)]
     assert extracted(spark, pages) == Counter((*page[:2], text) for page, text in zip(pages, texts))
     assert not extracted(spark, [])
+
+
+def test_attributes_that_a_site_repeats_are_read_once(monkeypatch):
+    read, seen = reading._read_attributes, []
+    monkeypatch.setattr(reading, "_read_attributes", lambda text: seen.append(text) or read(text))
+    for _ in range(3):
+        blocks = page_blocks('<div class="promo of-the-day">Buy</div><p>Text')
+        assert [block.furniture for block in blocks] == [True, False]
+    assert seen.count(' class="promo of-the-day"') == 1
+
+
+def test_windows_share_a_digest_exactly_if_they_share_their_tokens():
+    words = [b"a" * size + end for size in range(26) for end in (b"a", b"b", b"\0")]
+    words += [b"12345678abcdefgh", b"abcdefgh12345678"]
+    tokens = random.Random(0).choices(words, k=30_000)
+    digests = window_digests(pa.array(tokens), np.arange(len(tokens) - 1), 2).tolist()
+    windows = list(zip(tokens, tokens[1:]))
+    assert len(set(digests)) == len(set(windows)) == len(set(zip(digests, windows)))
+    assert not len(window_digests(pa.array([], pa.binary()), np.arange(0), 5))
