@@ -56,3 +56,14 @@ def test_exact_copies_lose_all_their_bytes(spark, tiny):
     results = queries.deduplicated_strings(spark, tiny.folder)
     rows = results.join(documents.join(copied, "text"), "doc_id").collect()
     assert rows and all((row.n_removed, row.n_spans) == (row.n_bytes, 1) for row in rows)
+
+
+def test_a_shared_passage_goes_by_its_bytes_and_not_by_its_words(spark, tmp_path):
+    # Made up for the test: two passages of 60 words, of 359 and 419 bytes, and a text of its own.
+    short, long, own = (" ".join(f"{w}{n:03}" for n in range(60)) for w in ("ab", "cde", "fgh"))
+    texts = [f"A{short}B", f"C{short}D", f"E{long}F", f"G{long}H", own]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sorted(queries.deduplicated_strings(spark, str(tmp_path)).collect())
+    assert [row.n_bytes for row in rows] == list(map(len, texts))
+    assert [row.n_removed for row in rows] == [0, 0, 419, 419, 0]
