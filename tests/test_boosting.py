@@ -12,7 +12,7 @@ from clickscore.operators.folds import with_fold
 from clickscore.operators.metrics import accuracy
 from clickscore.operators.prediction import with_margin, with_result
 from clickscore.operators.tree_shape import with_depth
-from clickscore.schema import BASE_FEATURES, EXAMPLE_COLUMNS
+from clickscore.schema import BASE_FEATURES, EXAMPLE_COLUMNS, LABEL
 from clickscore.settings import Settings
 from tests.samples import example_rows, frame, noisy_clicks, rows_of
 
@@ -152,3 +152,17 @@ def test_a_fit_and_its_refit_collect_one_total_after_several_merges(examples, mo
     settings = Settings("GBDT", {"numIterations": 2})
     fits = [Fit(settings, held_out, clustering=False) for held_out in (0, None)]
     assert totals_collected(examples, fits, monkeypatch) == {1}
+
+
+def test_ten_times_the_examples_bring_back_about_as_many_bytes(spark, stages_of, monkeypatch):
+    monkeypatch.setattr(boosting, "MAX_TASK_CELLS", 500)
+    settings = Settings("GBDT", {"numIterations": 1})
+    fits = [Fit(settings, held_out, clustering=False) for held_out in (0, None)]
+
+    def bytes_returned(size: int) -> int:
+        codes = (F.pmod(F.xxhash64("id", F.lit(name)), F.lit(32)) for name in BASE_FEATURES)
+        rows = spark.range(size, numPartitions=1).select(*codes).toDF(*BASE_FEATURES)
+        rows = with_fold(rows.withColumn(LABEL, (F.col("app") < 8).cast("int")))
+        return sum(stage.resultSize() for stage in stages_of(lambda: boosting.boost(rows, fits)))
+
+    assert 0 < bytes_returned(5000) < 1.25 * bytes_returned(500)
